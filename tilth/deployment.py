@@ -1,7 +1,6 @@
 """Both flows together: their sources, running them side by side, and accounting for records."""
 
 from collections.abc import Callable, Collection
-from contextlib import ExitStack
 from dataclasses import dataclass
 from threading import Event
 
@@ -12,11 +11,10 @@ from tilth.flows import SalesFlow, SensorFlow
 from tilth.session import concurrently
 from tilth.sources.files import FileSource
 from tilth.sources.topics import Topic
+from tilth.streaming.runner import run_until
 
 STAGES = ("alerter", "delivery", "loader", "summary")
 
-_WATCH_SECONDS = 0.5
-
 
 @dataclass(frozen=True)
 class Deployment:
@@ -43,15 +41,7 @@ class Deployment:
             "loader": lambda: self.sales.start_loader(self.raw_sales.stream(spark)),
             "summary": lambda: self.sales.start_summary(spark),
         }
-        with ExitStack() as running:
-            queries = []
-            for stage in stages:
-                queries.append(starters[stage]())
-                running.callback(queries[-1].stop)
-            while queries and not stop.wait(_WATCH_SECONDS):
-                for ended in [query for query in queries if not query.isActive]:
-                    ended.awaitTermination()
-                    queries.remove(ended)
+        run_until(stop, *(starters[stage] for stage in stages))
 
     def tally(self, spark: SparkSession) -> DataFrame:
         """The number of `records` at each `stage` of both flows, counted from what is written."""

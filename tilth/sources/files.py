@@ -7,12 +7,14 @@ from pyspark.sql.types import StructType
 
 from tilth.storage import SharedPath
 
+BATCH_BYTES_SETTING = "spark.tilth.batchBytes"
 BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """How much input one micro-batch should take; it grows with the cluster."""
-    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    """How much input one micro-batch should take. Unless set, it grows with the cluster."""
+    chosen = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return int(chosen) if chosen else spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
 
 @dataclass(frozen=True)

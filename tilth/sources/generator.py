@@ -8,12 +8,14 @@ redone exactly.
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.times import to_micros
 from tilth.schemas import CATEGORIES, DECLARED_RANGES, MEASURES
 
 _FRACTION_BITS = 53
@@ -113,3 +115,14 @@ def generate_stream(
     """The records of `generate` as an endless stream."""
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=rows_per_batch)
     return _records(ticks.select(F.col("value").alias("row_id")), domains, key, seed)
+
+
+def as_log(records: DataFrame, partitions: int, start: datetime, per_second: float) -> DataFrame:
+    """Give generated records the log columns, as if published by key at a steady rate."""
+    micros = f"{to_micros(start)} + bigint(row_id * {1e6 / per_second}D)"
+    return records.selectExpr(
+        f"pmod(xxhash64(record_key), {partitions}) AS log_partition",
+        "row_id AS log_offset",
+        f"timestamp_micros({micros}) AS record_ts",
+        "* EXCEPT (row_id)",
+    )

@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTINGS_LOCK = Lock()
+_WATCH_SECONDS = 0.2
+
 
 @dataclass(frozen=True)
 class Run:
@@ -95,7 +99,7 @@ def start_stateful(
     """
     spark = stream.sparkSession
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, {**partitions, **(settings or {})}):
+    with _SETTINGS_LOCK, _defaults(spark, {**partitions, **(settings or {})}):
         return start(stream, handle, run, mode)
 
 
@@ -107,6 +111,19 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
+def run_until(stop: Event, *starters: Callable[[], StreamingQuery]) -> None:
+    """Run queries side by side until `stop` is set, one fails or all end; then stop them all."""
+    with ExitStack() as running:
+        queries = []
+        for start_query in starters:
+            queries.append(start_query())
+            running.callback(queries[-1].stop)
+        while queries and not stop.wait(_WATCH_SECONDS):
+            for ended in [query for query in queries if not query.isActive]:
+                finish(ended)
+                queries.remove(ended)
+
+
 def run_replay(
     replay: Replay, start_job: Callable[[DataFrame], StreamingQuery], part: int | None = None
 ) -> None:
