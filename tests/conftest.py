@@ -1,10 +1,13 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_data import write_awkward_datasets
 from tilth.session import build_session
+from tilth.sources.tables import JdbcTable, ParquetTable
+from tilth.streaming.runner import Run
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +66,17 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["medium_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["parquet", "jdbc"])
+def table(request, tmp_path):
+    """The JDBC table lives in Derby's in-memory engine, inside the test's own JVM."""
+    if request.param == "parquet":
+        return ParquetTable(f"{tmp_path}/table")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return JdbcTable(url, connections=3, column_names={"inserted_at": "timestamp"})
+
+
+@pytest.fixture
+def run(tmp_path):
+    return Run(f"{tmp_path}/progress")

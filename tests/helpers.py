@@ -6,12 +6,16 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tilth.sources.datasets import DATASETS
 from tilth.sources.files import FileSource
+from tilth.streaming.runner import finish
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -82,3 +86,8 @@ class CrashAfter:
             raise Crash("crashed after writing")
 
         return write_and_crash
+
+
+def expect_crash(query: StreamingQuery, message: str = "crashed after writing") -> None:
+    with pytest.raises(StreamingQueryException, match=message):
+        finish(query)

@@ -73,7 +73,7 @@ def _threshold(measure: str, **limit: float) -> Threshold:
 
 def _rule(alert_type: str, when: list[Settings], message: str = "") -> Rule:
     first, *others = (_threshold(**condition) for condition in when)
-    return Rule(alert_type, first, message, others)
+    return Rule(alert_type, first, message, tuple(others))
 
 
 def _with_environment(settings: Settings) -> dict[str, Any]:

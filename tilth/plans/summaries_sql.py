@@ -30,13 +30,26 @@ SELECT category, {_TOTALS}, window_start, window_start + 60000 AS window_end
 FROM {_CLOCKED_SALES} WHERE NOT is_late GROUP BY category, window_start
 """
 
+_HALVED_SALES = f"""(
+    SELECT *, 2 * log_offset <= ends AS in_first_half FROM {_CLOCKED_SALES}
+    JOIN (SELECT log_partition, min(log_offset) + max(log_offset) AS ends FROM sales_feed
+          GROUP BY log_partition) USING (log_partition)
+)"""
+
 SALES_SUMMARY_RESTART_SQL = f"""
 SELECT category, window_start,
-       (sum(quantity) FILTER (2 * log_offset <= ends))::BIGINT AS quantity_at_stop, {_TOTALS}
-FROM {_CLOCKED_SALES}
-JOIN (SELECT log_partition, min(log_offset) + max(log_offset) AS ends FROM sales_feed GROUP BY 1)
-USING (log_partition)
-WHERE NOT is_late GROUP BY ALL
+       (sum(quantity) FILTER (in_first_half))::BIGINT AS quantity_at_stop, {_TOTALS}
+FROM {_HALVED_SALES} WHERE NOT is_late GROUP BY ALL
+"""
+
+# The live totals depend on batch boundaries; this is a feed that arrives in two batches.
+LIVE_TOTALS_OF_TWO_BATCHES_SQL = f"""
+WITH sales AS {_HALVED_SALES}
+SELECT category, {_TOTALS}, window_start, window_start + 60000 AS window_end
+FROM sales
+WHERE in_first_half
+   OR window_start + 120000 > (SELECT max({millis("record_ts")}) FROM sales WHERE in_first_half)
+GROUP BY category, window_start
 """
 
 SALES_SUMMARY_BACKFILL_SQL = f"""
