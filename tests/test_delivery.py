@@ -16,7 +16,7 @@ from tilth.sources.documents import DocumentStore
 from tilth.sources.topics import FileTopic
 from tilth.storage import materialize
 from tilth.streaming import relay
-from tilth.streaming.alerter import start_document_writer
+from tilth.streaming.delivery import start_document_writer
 from tilth.streaming.loader import start_table_loader
 from tilth.streaming.poller import POLLED_SALE, TablePoller
 from tilth.streaming.runner import finish
@@ -70,6 +70,30 @@ def test_redelivery_and_a_second_delivery_add_no_document(spark, tmp_path, run):
     assert tuples(store.read(spark), "doc_id") == [("0:0",), ("0:1",), ("0:2",)]
 
 
+def test_a_running_writer_reads_the_store_again_only_for_a_redelivery(spark, tmp_path, run):
+    reads = []
+
+    class CountingStore(DocumentStore):
+        def read(self, spark):
+            reads[-1] += 1
+            return super().read(spark)
+
+    inbox, path = Inbox(tmp_path, "alert_log"), f"{tmp_path}/documents"
+    running = replace(run, interval="100 milliseconds")
+    query = start_document_writer(inbox.source.stream(spark), CountingStore(path), None, running)
+    try:
+        for offsets in ([0], [1], [2, 5], [6], [5, 4, 7]):
+            reads.append(0)
+            inbox.send(*(AN_ALERT | {"log_offset": offset} for offset in offsets))
+            while not query.lastProgress or query.lastProgress.batchId < len(reads) - 1:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert reads == [1, 1, 0, 0, 1]
+    stored = tuples(DocumentStore(path).read(spark), "log_offset")
+    assert stored == [(offset,) for offset in (0, 1, 2, 4, 5, 6, 7)]
+
+
 def test_a_repaired_store_needs_no_second_repair(spark, small_dir):
     log = read_dataset(spark, small_dir, "alert_log")
     documents = read_dataset(spark, small_dir, "alert_documents")

@@ -1,5 +1,6 @@
 import math
 from decimal import Decimal
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,15 @@ from tests import avro_bytes
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import START, at, frame, tuples
 from tilth.operators.frames import decode_frames, encode_frame
-from tilth.plans.records import decode_telemetry_frames, encode_alert_frames
+from tilth.operators.rules import STANDARD_RULES
+from tilth.plans import wire
 from tilth.plans.shared_sql import COMPLETE_ALERTS
-from tilth.schemas import ALERT, POSITION, READING, READING_LAYOUTS, STORED_SALE
+from tilth.schemas import ALERT, POSITION, READING, READING_LAYOUTS, STORED_SALE, SUMMARY
 from tilth.sources.kafka import FramedValues, JsonValues, KafkaTopic
 
 
 def test_telemetry_frames_decode_as_a_byte_by_byte_reader_does(spark, data_dir):
-    result = decode_telemetry_frames(spark, data_dir).toArrow()
+    result = wire.decode_telemetry_frames(spark, data_dir).toArrow()
     frames = run_sql(data_dir, "SELECT DISTINCT * FROM telemetry_frames").to_pylist()
     expected = [row | avro_bytes.read_reading(row["frame_bytes"]) for row in frames]
     assert len({row["status"] for row in expected}) == 5
@@ -25,7 +27,7 @@ def test_telemetry_frames_decode_as_a_byte_by_byte_reader_does(spark, data_dir):
 
 
 def test_alerts_encode_as_a_byte_by_byte_writer_does(spark, data_dir):
-    result = encode_alert_frames(spark, data_dir).toArrow()
+    result = wire.encode_alert_frames(spark, data_dir).toArrow()
     expected = [
         {
             **alert,
@@ -37,6 +39,37 @@ def test_alerts_encode_as_a_byte_by_byte_writer_does(spark, data_dir):
     assert_same_rows(result, pa.Table.from_pylist(expected, result.schema))
 
 
+def test_summaries_encode_as_a_byte_by_byte_writer_does(spark, data_dir):
+    result = wire.encode_summary_frames(spark, data_dir).toArrow()
+    fields = list(zip(SUMMARY.names, ["string", "long", "double", "long", "long"]))
+    expected = [
+        {
+            **version,
+            "record_key": version["category"],
+            "frame_hex": avro_bytes.write_frame(7, fields, version).hex().upper(),
+        }
+        for version in run_sql(data_dir, "FROM summary_changelog").to_pylist()
+        if all(version[name] is not None for name in SUMMARY.names)
+    ]
+    assert_same_rows(result, pa.Table.from_pylist(expected, result.schema))
+
+
+def test_framed_readings_give_framed_alerts(spark, medium_dir):
+    expected = []
+    for row in run_sql(medium_dir, "SELECT DISTINCT * FROM telemetry_frames").to_pylist():
+        reading = avro_bytes.read_reading(row["frame_bytes"])
+        if reading["status"] != "ok":
+            continue
+        fired = (reading["temperature"] > 35, reading["humidity"] < 20)
+        for rule in compress(STANDARD_RULES, fired):
+            value = str(np.float32(reading[rule.threshold.measure])).replace("inf", "Infinity")
+            alert = {**reading, "alert_type": rule.alert_type, "details": rule.message + value}
+            written = avro_bytes.write_frame(4, avro_bytes.ALERT_FIELDS, alert).hex().upper()
+            position = (row[name] for name in POSITION)
+            expected.append((*position, rule.alert_type, reading["sensor_id"], written))
+    assert tuples(wire.alerts_from_frames(spark, medium_dir)) == sorted(expected)
+
+
 def test_a_known_frame_and_an_alert_that_no_frame_can_hold(spark):
     alerts = frame(spark, ALERT, [("a", "B", -1, ""), ("a", "B", None, "")])
     assert tuples(alerts.select(encode_frame(ALERT, 4))) == [

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from tilth.analytics.sales import summarise_sales
+from tilth.operators.joins import join_lookup
 from tilth.operators.rules import detect_alerts
 from tilth.operators.windows import mark_late
-from tilth.plans import alerts, records, shop, summaries, synthetic, telemetry
+from tilth.plans import alerts, records, shop, summaries, synthetic, telemetry, wire
 from tilth.sources.datasets import read_dataset
 
 
@@ -34,6 +35,18 @@ def test_lateness_is_decided_without_ordering_the_records(spark, small_dir):
     assert not re.search(r"Sort \[[^\]]*log_offset", plan)
 
 
+@pytest.mark.parametrize(("text_length", "is_salted"), [(1, False), (100, True)])
+def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, text_length, is_salted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
+    rows = session.range(10_000).selectExpr("id", "id % 10 AS key")
+    lookup = rows.select("key").distinct().selectExpr("key", f"repeat('x', {text_length}) AS text")
+    joined = join_lookup(rows, lookup, ["key"])
+    plan = physical_plan(joined)
+    assert ("_salt" in plan) == ("Exchange hashpartitioning" in plan) == is_salted
+    assert joined.count() == 10_000
+
+
 @pytest.mark.parametrize(
     "plan",
     [alerts.top_alerting_sensors, shop.top_products_hourly, telemetry.telemetry_sample_per_sensor],
@@ -47,13 +60,13 @@ def test_a_limit_per_key_is_applied_before_the_shuffle(spark, small_dir, plan):
     [
         alerts.threshold_sweep,
         records.decode_price_bytes,
-        records.encode_alert_frames,
         shop.heat_sales_correlation,
         shop.sales_minute_series,
         summaries.grace_period_sweep,
         synthetic.generate_transactions,
         telemetry.multivariate_reading_anomalies,
         telemetry.smoothed_temperature,
+        wire.encode_alert_frames,
     ],
 )
 def test_no_python_and_no_cross_join(large_scale, small_dir, plan):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward_data import write_dataset
 from tests.comparison import assert_same_rows, run_sql
-from tilth.cli import all_plans
+from tilth.plans.catalog import all_plans
 from tilth.sources.datasets import DATASETS
 from tilth.sources.files import BATCH_BYTES_SETTING
 

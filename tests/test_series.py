@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, tuples
+from tilth.analytics import timelines
 from tilth.operators.joins import join_lookup
 from tilth.operators.medians import lower_median
 from tilth.operators.nearest import with_nearest_time
 from tilth.operators.series import BLOCK, Series
 from tilth.operators.smoothing import smooth_exponentially
 from tilth.operators.windows import mark_late, partition_clocks
+from tilth.sources.datasets import DATASETS
 
 
 def _points() -> dict:
@@ -144,3 +146,13 @@ def test_the_nearest_time_includes_the_bounds_and_prefers_the_earlier(spark):
     first, second = at(seconds=0), at(seconds=20)
     expected = [None, first, first, first, second, second, second, None]
     assert [nearest for _, _, nearest in tuples(matched)] == expected
+
+
+def test_clocks_at_the_ends_of_the_integer_range_fail_no_analysis(spark):
+    clocks = [-(2**63), 0, 2**63 - 1]
+    rows = [(0, no, at(), None, "s", clock, 36.0, 30.0, 50.0) for no, clock in enumerate(clocks)]
+    readings = frame(spark, DATASETS["sensor_telemetry"], rows)
+    assert tuples(timelines.heat_exposure(readings), "sum(hot_ms)") == [(3 * 1_800_000,)]
+    assert tuples(timelines.find_heat_episodes(readings), "peak_ms") == [(ms,) for ms in clocks]
+    assert tuples(timelines.resample_temperature(readings)) == [("s", 0, 36.0, 0)]
+    assert timelines.hourly_statistics(readings).count() == 9

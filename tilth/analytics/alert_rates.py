@@ -13,7 +13,7 @@ from tilth.operators.validation import required, screen
 from tilth.schemas import READING
 
 
-def _complete(readings: DataFrame) -> DataFrame:
+def complete_readings(readings: DataFrame) -> DataFrame:
     """The readings that the alerter looks at."""
     return screen(readings, required(*READING.names)).clean
 
@@ -22,7 +22,7 @@ def rank_alerting_sensors(readings: DataFrame, count: int = 20) -> DataFrame:
     """Each UTC day's sensors with the most alerts, and the share of their readings in breach."""
     is_hot, is_dry = HEAT_RULE.fires(readings.schema), DRYNESS_RULE.fires(readings.schema)
     daily = (
-        _complete(readings)
+        complete_readings(readings)
         .groupBy(utc_date("record_ts").alias("reading_date"), "sensor_id")
         .agg(
             F.count("*").alias("readings"),
@@ -46,7 +46,7 @@ def compare_rules(readings: DataFrame, candidates: Sequence[Rule]) -> DataFrame:
     """Per candidate rule, the alerts it would raise and the sensors it would affect."""
     fired = F.array(*(F.count_if(rule.fires(readings.schema)) for rule in candidates))
     per_sensor = (
-        _complete(readings)
+        complete_readings(readings)
         .groupBy("sensor_id")
         .agg(F.count("*").alias("readings"), fired.alias("fired"))
     )

@@ -45,6 +45,24 @@ def compare_with_end_offsets(log: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def delivery_backlog(log: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per log partition, the complete alerts beyond the highest offset that the store holds.
+
+    This tells a writer that is merely behind from one that has lost documents.
+    """
+    reached = documents.groupBy("log_partition").agg(F.max("log_offset").alias("stored_through"))
+    alerts = log.dropna(subset=ALERT.names).select(*POSITION, "record_ts").distinct()
+    is_waiting = "coalesce(log_offset > stored_through, true)"
+    return (
+        join_lookup(alerts, reached, ["log_partition"], "left")
+        .groupBy("log_partition", "stored_through")
+        .agg(
+            F.expr(f"count_if({is_waiting}) AS waiting_alerts"),
+            F.expr(f"min(IF({is_waiting}, record_ts, NULL)) AS waiting_since"),
+        )
+    )
+
+
 def plan_repairs(log: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per complete alert that does not have exactly one faithful document.
 

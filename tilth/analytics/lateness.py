@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilth.analytics.sales import WINDOW_KEY, as_summary, sales_totals
 from tilth.functions.times import DAY_MS, period_start
-from tilth.operators.series import OFFSETS_PER_BLOCK, Series
+from tilth.operators.series import ROWS_PER_BLOCK, Series
 from tilth.operators.windows import GRACE_MS, WINDOW_MS, mark_late, with_stream_time
 from tilth.schemas import POSITION
 from tilth.sources.keyed_table import KeyedTable
@@ -41,12 +41,20 @@ def find_late_sales(
     )
 
 
+def on_time_summary(
+    sales: DataFrame, size_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS
+) -> DataFrame:
+    """The final totals that the summary job arrives at on these sales."""
+    kept = _marked(sales, {"is_late": grace_ms}, size_ms).where("NOT is_late")
+    return as_summary(kept.groupBy(*WINDOW_KEY).agg(*sales_totals()), size_ms)
+
+
 def running_totals(
     sales: DataFrame, size_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS
 ) -> DataFrame:
     """The summary's full changelog: a window's totals after each kept sale, in position order."""
     kept = _marked(sales, {"is_late": grace_ms}, size_ms).where("NOT is_late")
-    block = F.expr(f"struct(log_partition, log_offset DIV {OFFSETS_PER_BLOCK} AS part)")
+    block = F.expr(f"struct(log_partition, log_offset DIV {ROWS_PER_BLOCK} AS part)")
     totals = Series.by_block(kept, WINDOW_KEY, POSITION, block).with_running(
         total_quantity=(F.sum, F.col("quantity")),
         total_revenue=(F.sum, F.expr("quantity * price")),

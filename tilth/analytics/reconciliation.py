@@ -1,6 +1,6 @@
 """Audits of the logs, and of the sales table against its feed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numeric import decimal_from_bytes
 from tilth.functions.times import HOUR_MS, period_start
-from tilth.operators.series import OFFSETS_PER_BLOCK, Series
+from tilth.operators.series import ROWS_PER_BLOCK, Series
+from tilth.operators.windows import with_stream_time
 from tilth.schemas import POSITION
 from tilth.sources.tables import SALES_TABLE
 
@@ -29,10 +30,10 @@ def partition_health(logs: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy(*partition, "log_offset", F.unix_millis("record_ts").alias("at_ms"))
         .agg(F.count("*").alias("deliveries"))
     )
-    ordered = (
-        Series.by_width(records, partition, "log_offset", OFFSETS_PER_BLOCK)
-        .with_running(clock_ms=(F.max, F.col("at_ms")))
-        .with_neighbours(offset_before=("log_offset", -1))
+    ordered = Series.by_width(records, partition, "log_offset", ROWS_PER_BLOCK).with_running(
+        inclusive=False,
+        clock_ms=(F.max, F.col("at_ms")),
+        offset_before=(F.max, F.col("log_offset")),
     )
     return ordered.rows.groupBy(*partition).agg(
         F.count("*").alias("records"),
@@ -41,10 +42,27 @@ def partition_health(logs: Mapping[str, DataFrame]) -> DataFrame:
         F.max("log_offset").alias("last_offset"),
         F.expr("count_if(log_offset > offset_before + 1) AS offset_gaps"),
         F.expr("count_if(at_ms < clock_ms) AS out_of_order"),
-        F.expr("max(clock_ms - at_ms) AS max_delay_ms"),
+        F.expr("greatest(max(clock_ms - at_ms), 0) AS max_delay_ms"),
     )
 
 
+def compare_hold_backs(log: DataFrame, hold_backs_seconds: Sequence[int]) -> DataFrame:
+    """Per candidate hold-back, the records that trail their partition's clock by more than that.
+
+    A table that is stamped with `record_ts` may get such a record behind its
+    poller's mark, where no poll would find it.
+    """
+    delays = with_stream_time(log.select(*POSITION, "record_ts")).selectExpr(
+        "stream_time_ms - unix_millis(record_ts) AS delay_ms"
+    )
+    outcomes = ", ".join(
+        f"""struct({seconds} AS hold_back_seconds, count(*) AS records,
+                   count_if(delay_ms > {1000 * seconds}) AS records_at_risk)"""
+        for seconds in hold_backs_seconds
+    )
+    return delays.selectExpr(f"array({outcomes}) AS outcomes").select(F.inline("outcomes"))
+
+
 def unmatched_sales(table: DataFrame, feed: DataFrame) -> DataFrame:
     """The keys not published exactly once as they stand, with `status` and `feed_records`.
 

@@ -108,20 +108,24 @@ def heat_exposure(
 
     A reading holds until the next one, but no longer than `max_hold_ms`.
     """
+    # Times count from the reading's own midnight, so that no clock value can overflow.
     held = (
         _timelines(readings.where(is_finite("temperature")))
         .with_neighbours(next_ms=("timestamp_ms", 1))
         .rows.selectExpr(
             "*",
-            f"least(next_ms, timestamp_ms + {max_hold_ms}) AS until_ms",
+            f"pmod(timestamp_ms, {DAY_MS}) AS from_ms",
+            f"from_ms + least(try_subtract(next_ms, timestamp_ms), {max_hold_ms}) AS until_ms",
             f"greatest(double(temperature) - float({limit}), 0) AS excess",
         )
     )
-    days = F.sequence(floor_to("timestamp_ms", DAY_MS), F.col("until_ms") - 1, F.lit(DAY_MS))
-    in_day = f"least(until_ms, day_start + {DAY_MS}) - greatest(timestamp_ms, day_start)"
     return (
-        held.withColumn("day_start", F.explode(days))
-        .selectExpr("*", f"{in_day} AS held_ms")
+        held.selectExpr("*", f"explode(sequence(0, until_ms - 1, {DAY_MS}L)) AS midnight")
+        .selectExpr(
+            "*",
+            "try_add(timestamp_ms, midnight - from_ms) AS day_start",
+            f"least(until_ms, midnight + {DAY_MS}) - greatest(from_ms, midnight) AS held_ms",
+        )
         .groupBy("sensor_id", "day_start")
         .agg(
             F.sum("held_ms").alias("covered_ms"),
@@ -140,20 +144,20 @@ def resample_temperature(
         .with_neighbours(next_ms=("timestamp_ms", 1), next_temperature=("temperature", 1))
         .rows.selectExpr(
             "*",
-            f"timestamp_ms + pmod(-timestamp_ms, {step_ms}) AS first_grid_ms",
-            f"IF(next_ms <= timestamp_ms + {max_gap_ms}, next_ms - 1, timestamp_ms) AS reach_ms",
+            "try_subtract(next_ms, timestamp_ms) AS to_next_ms",
+            f"pmod(-(timestamp_ms % {step_ms}), {step_ms}) AS to_grid_ms",
+            f"IF(to_next_ms <= {max_gap_ms}, to_next_ms - 1, 0) AS reach_ms",
         )
     )
-    rise = "(double(next_temperature) - temperature) * ((grid_ms - timestamp_ms) / gap_ms)"
+    rise = "(double(next_temperature) - temperature) * (ahead_ms / to_next_ms)"
     return (
-        pairs.where("first_grid_ms <= reach_ms")
-        .selectExpr("*", f"explode(sequence(first_grid_ms, reach_ms, {step_ms})) AS grid_ms")
-        .selectExpr("*", "IF(grid_ms = timestamp_ms, 0, next_ms - timestamp_ms) AS gap_ms")
+        pairs.where("to_grid_ms <= reach_ms")
+        .selectExpr("*", f"explode(sequence(to_grid_ms, reach_ms, {step_ms})) AS ahead_ms")
         .selectExpr(
             "sensor_id",
-            "grid_ms",
-            f"temperature + IF(gap_ms = 0, 0D, {rise}) AS temperature",
-            "gap_ms",
+            "timestamp_ms + ahead_ms AS grid_ms",
+            f"temperature + IF(ahead_ms = 0, 0D, {rise}) AS temperature",
+            "IF(ahead_ms = 0, 0, to_next_ms) AS gap_ms",
         )
     )
 

@@ -8,11 +8,10 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
-
 from tilth import config, schemas
 from tilth.deployment import STAGES, Deployment
-from tilth.plans import alerts, ingest, monitors, records, shop, summaries, synthetic, telemetry
+from tilth.plans import synthetic
+from tilth.plans.catalog import all_plans
 from tilth.session import build_session
 from tilth.sources import generator
 from tilth.sources.files import FileSource
@@ -28,16 +27,6 @@ _GENERATED_LOGS = {
 }
 
 
-def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the plan modules, by name."""
-    return {
-        name: function
-        for module in (alerts, monitors, telemetry, ingest, records, summaries, shop, synthetic)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _stop_on_signal() -> Event:
     stop = Event()
     for number in (signal.SIGINT, signal.SIGTERM):

@@ -22,7 +22,8 @@ from tilth.operators.transforms import SALES_FEED_TRANSFORMS, Transform
 from tilth.sources.documents import DocumentStore
 from tilth.sources.tables import ParquetTable, Table
 from tilth.sources.topics import FileTopic, Topic
-from tilth.streaming.alerter import PUBLISHED_ALERT, start_alerter, start_document_writer
+from tilth.streaming.alerter import PUBLISHED_ALERT, start_alerter
+from tilth.streaming.delivery import start_document_writer
 from tilth.streaming.loader import KEY_FAULTS, start_table_loader
 from tilth.streaming.poller import POLLED_SALE, TablePoller
 from tilth.streaming.runner import Run, finish

@@ -24,9 +24,8 @@ def from_micros(micros: int) -> datetime:
 
 
 def floor_to(number: Column | str, width: int) -> Column:
-    """The greatest multiple of `width` at or below an integer, negative ones included."""
-    number = F.col(number) if isinstance(number, str) else number
-    return number - F.pmod(number, width)
+    """The greatest multiple of `width` at or below an integer; null if its type has none."""
+    return F.try_subtract(number, F.pmod(number, width))
 
 
 def period_start(timestamp: Column | str, width_ms: int) -> Column:

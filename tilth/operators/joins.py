@@ -4,39 +4,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
+
+from tilth.functions.text import quoted
+from tilth.storage import materialize
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
 # Crowded keys are broadcast as a hash and a count, so the list stays under 200 kB.
 MAX_CROWDED_KEYS = 10_000
 
+_FIELD_BYTES = 8
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Join `rows` to a lookup that has few rows per key, without overloading any task.
 
-    A lookup within the broadcast threshold is left for Spark to broadcast.
-    Otherwise the rows of each crowded key are spread over as many salts as
-    their number calls for, and only those keys' lookup rows are repeated. The
-    salt is a hash of the row, which makes retried tasks agree; rows should
-    therefore carry something that tells them apart, such as their position.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
-    if fits_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
+
+def _measured_bytes(rows: DataFrame) -> int:
+    sizes = [str(_FIELD_BYTES * (1 + len(rows.columns)))]
+    for field in rows.schema:
+        if not isinstance(field.dataType, (BooleanType, NumericType, TimestampType)):
+            sizes.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_salt: int
+) -> DataFrame:
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     crowded = F.broadcast(
         rows.groupBy(key_hash)
@@ -58,3 +57,34 @@ def join_lookup(
         .select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     )
     return salted_rows.join(repeated_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join `rows` to a lookup that has few rows per key, without overloading any task.
+
+    A lookup within the session's broadcast threshold is broadcast, and `rows`
+    are not shuffled. Spark takes an aggregate to be about as large as its
+    input, so a lookup that seems too large is first computed and measured.
+
+    Beyond the threshold, the rows of each crowded key are spread over as many
+    salts as their number calls for, and only those keys' lookup rows are
+    repeated. The salt is a hash of the row, which makes retried tasks agree;
+    rows should therefore carry something that tells them apart, such as their
+    position.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
+    threshold = _broadcast_threshold(rows)
+    if _estimated_bytes(lookup) <= threshold:
+        return rows.join(lookup, list(keys), how)
+    if threshold > 0:
+        lookup = materialize(lookup)
+        if _measured_bytes(lookup) <= threshold:
+            return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, list(keys), how, rows_per_salt)

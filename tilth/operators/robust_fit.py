@@ -1,8 +1,9 @@
 """A straight line per key under the Huber loss, by iteratively reweighted least squares.
 
-A step needs only a few weighted means of a key's points. Keys of ordinary size
-take all their steps inside one task. For larger keys Spark computes the means,
-one pass per step, so that no task ever holds such a key's points.
+A step needs only a few means over a key's points. A key of ordinary size takes
+all its steps inside one task. A larger key takes them there on a part of its
+points, which gives a good start; Spark then computes the means over all of its
+points, one pass per step, until the line is proven to be good for all of them.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -16,49 +17,60 @@ from pyspark.sql import functions as F
 from tilth.operators.joins import join_lookup
 from tilth.storage import materialize
 
-POINTS_PER_TASK = 50_000
-# A fit is accepted once its loss is proven to be within this share of the least possible.
-TOLERANCE = 1e-4
-_NEGLIGIBLE_LOSS = 1e-12
+POINTS_PER_TASK = 30_000
+# A line is accepted once its loss is proven to be within this share of the least possible.
+TOLERANCE = 2e-4
+# A step that moves the line by less than this share of delta proves as much.
+_NEGLIGIBLE_STEP = 1e-5
 _MAX_STEPS = 20_000
 
-# The means of weight^w * x^i * residual^j that a step needs, as (w, i, j); x is centred.
-_POWERS = [(w, i, j) for w in (1, 2) for i in range(3) for j in range(3 - i)]
+# Per point, `pull` is the residual clipped to [-delta, delta], `weight` is the pull
+# divided by the residual, and `slack` is how far the pull is from being clipped.
+# A step needs the means of these times powers of the centred x.
+_MEANS = {
+    f"{term}{power}": (term, power)
+    for term, powers in (("pull", 2), ("weight", 3), ("slack", 3))
+    for power in range(powers)
+}
 _FIT = "level DOUBLE, slope DOUBLE, mean_loss DOUBLE"
 
 
-def _step(means: Mapping, x_ends: tuple, loss: np.ndarray, delta: float) -> tuple:
+def _balancing_line(means: Mapping, term: str) -> tuple:
+    """The line that, weighted by `term`, cancels the pulls: its level, slope and greatest size."""
+    total, x, xx = (means[f"{term}{power}"] for power in range(3))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        slope = (total * means["pull1"] - x * means["pull0"]) / (total * xx - x * x)
+        level = (means["pull0"] - slope * x) / total
+        size = np.maximum(abs(level + slope * means["low"]), abs(level + slope * means["high"]))
+    return level, slope, size
+
+
+def _step(means: Mapping, delta: float) -> tuple:
     """The changes to level and slope, and whether the present line is already good enough.
 
-    The weighted residuals of the next line, scaled into [-delta, delta], are
-    feasible for the dual problem. Their dual value bounds the least loss from below.
+    If the pulls can be cancelled within the points' slack, the adjusted pulls
+    are feasible for the dual problem, and the duality gap bounds the excess loss.
     """
-    total, x, xx, r, xr = (means[1, i, j] for i, j in ((0, 0), (1, 0), (2, 0), (0, 1), (1, 1)))
-    tilt = (total * xr - x * r) / (total * xx - x * x)
-    lift = (r - tilt * x) / total
-
-    def next_squares(w: int) -> np.ndarray:
-        return (
-            means[w, 0, 2]
-            + lift * (lift * means[w, 0, 0] + tilt * means[w, 1, 0] - 2 * means[w, 0, 1])
-            + tilt * (lift * means[w, 1, 0] + tilt * means[w, 2, 0] - 2 * means[w, 1, 1])
-        )
-
-    scale = delta / (delta + np.maximum(*(abs(lift + tilt * end) for end in x_ends)))
-    least_loss = scale * next_squares(1) - scale**2 * next_squares(2) / 2
-    return lift, tilt, loss <= (1 + TOLERANCE) * least_loss + _NEGLIGIBLE_LOSS
+    lift, tilt, step_size = _balancing_line(means, "weight")
+    level, slope, slack_used = _balancing_line(means, "slack")
+    with np.errstate(invalid="ignore"):
+        gap = delta * (level * means["pull0"] + slope * means["pull1"]) / 2
+    is_proven = (slack_used <= 1) & (gap <= TOLERANCE * means["mean_loss"])
+    return lift, tilt, is_proven | (step_size <= _NEGLIGIBLE_STEP * delta)
 
 
 def _fit_in_memory(x: np.ndarray, y: np.ndarray, delta: float) -> dict[str, float]:
-    level, slope = y.mean(), x @ (y - y.mean()) / (x @ x)
+    if x.min() == x.max():
+        return {"level": np.median(y), "slope": 0.0, "mean_loss": np.nan}
+    slope, level = np.polyfit(x, y, 1)
     for _ in range(_MAX_STEPS):
         residuals = y - level - slope * x
-        sizes = np.abs(residuals)
-        clipped = np.minimum(sizes, delta)
-        loss = np.mean(clipped * (sizes - clipped / 2))
-        weights = delta / np.maximum(sizes, delta)
-        means = {(w, i, j): np.mean(weights**w * x**i * residuals**j) for w, i, j in _POWERS}
-        lift, tilt, is_done = _step(means, (x.min(), x.max()), loss, delta)
+        pull = residuals.clip(-delta, delta)
+        weight = delta / np.maximum(abs(residuals), delta)
+        terms = {"pull": pull, "weight": weight, "slack": delta - abs(pull)}
+        means = {name: np.mean(terms[term] * x**power) for name, (term, power) in _MEANS.items()}
+        loss = np.mean(pull * (residuals - pull / 2))
+        lift, tilt, is_done = _step(dict(means, mean_loss=loss, low=x.min(), high=x.max()), delta)
         if is_done:
             return {"level": level, "slope": slope, "mean_loss": loss}
         level, slope = level + lift, slope + tilt
@@ -66,43 +78,39 @@ def _fit_in_memory(x: np.ndarray, y: np.ndarray, delta: float) -> dict[str, floa
 
 
 def _fit_by_passes(points: DataFrame, lines: DataFrame, delta: float) -> DataFrame:
-    """Step the `lines` until all are done; each pass aggregates only the keys that are not."""
-    names = {powers: "mean_{}_{}_{}".format(*powers) for powers in _POWERS}
-    weight = f"{delta}D / greatest(abs(residual), {delta}D)"
-    clipped = f"least(abs(residual), {delta}D)"
-    aggregates = [
-        f"avg(pow({weight}, {w}) * pow(x, {i}) * pow(residual, {j})) AS {name}"
-        for (w, i, j), name in names.items()
-    ]
-    aggregates += [
-        f"avg({clipped} * (abs(residual) - {clipped} / 2)) AS mean_loss",
-        "min(x) AS low",
-        "max(x) AS high",
+    """Step the `lines` that are not `is_done`, over all of their `points`, until none is left."""
+    terms = [
+        "y - level - slope * x AS residual",
+        f"least(greatest(residual, -{delta}D), {delta}D) AS pull",
+        f"{delta}D / greatest(abs(residual), {delta}D) AS weight",
+        f"{delta}D - abs(pull) AS slack",
     ]
+    means = [f"avg({term} * pow(x, {power})) AS {name}" for name, (term, power) in _MEANS.items()]
+    means += ["avg(pull * (residual - pull / 2)) AS mean_loss", "min(x) AS low", "max(x) AS high"]
+    columns = lines.columns
 
     def advance(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for keys in batches:
-            means = {powers: keys[name] for powers, name in names.items()}
-            lift, tilt, is_done = _step(means, (keys.low, keys.high), keys.mean_loss, delta)
-            yield keys[["key", "mean_loss"]].assign(
+            lift, tilt, is_done = _step(keys, delta)
+            yield keys.assign(
                 level=keys.level + lift.mask(is_done, 0),
                 slope=keys.slope + tilt.mask(is_done, 0),
                 is_done=is_done,
-            )
+            )[columns]
 
-    points = materialize(points)
-    lines = lines.selectExpr("key", "level", "slope", "0D AS mean_loss", "false AS is_done")
     for _ in range(_MAX_STEPS):
+        lines = materialize(lines)
+        if lines.where("NOT is_done").isEmpty():
+            return lines
         stepped = (
             join_lookup(points, lines.where("NOT is_done"), ["key"])
-            .withColumn("residual", F.expr("y - level - slope * x"))
-            .groupBy("key", "level", "slope")
-            .agg(*map(F.expr, aggregates))
-            .mapInPandas(advance, lines.schema)
+            .withColumn("x", F.expr("x - centre"))
+            .selectExpr("*", *terms)
+            .groupBy("key", "points", "centre", "level", "slope")
+            .agg(*map(F.expr, means))
+            .mapInPandas(advance, ", ".join(f"{name} {kind}" for name, kind in lines.dtypes))
         )
-        lines = materialize(lines.where("is_done").unionByName(stepped))
-        if lines.where("NOT is_done").isEmpty():
-            return lines.drop("is_done")
+        lines = lines.where("is_done").unionByName(stepped)
     raise RuntimeError(f"a fit did not converge in {_MAX_STEPS} steps")
 
 
@@ -118,37 +126,35 @@ def huber_lines(
     """Per key with `min_points` and two different x: `points`, `intercept`, `slope`, `mean_loss`.
 
     The loss of a residual is half its square up to `delta` and linear beyond.
+    Rows should carry something that tells equal points apart, such as their position.
     """
-    # The hash of the whole row tells equal points apart when a large key's rows are spread.
-    rows = rows.selectExpr(
-        f"{key} AS key", f"double({x}) AS x", f"double({y}) AS y", "xxhash64(*) AS row_hash"
+    points = rows.selectExpr(
+        f"{key} AS key", f"double({x}) AS x", f"double({y}) AS y", "xxhash64(*) AS lot"
     )
     keys = materialize(
-        rows.groupBy("key")
+        points.groupBy("key")
         .agg(
             F.count("*").alias("points"),
             F.avg("x").alias("centre"),
-            F.avg("y").alias("level"),
-            F.regr_slope("y", "x").alias("slope"),
             F.expr("min(x) < max(x) AS x_varies"),
+            F.min("lot").alias("first_lot"),
         )
         .where(f"points >= {min_points} AND x_varies")
     )
 
-    def centred_points(of_keys: DataFrame) -> DataFrame:
-        joined = join_lookup(rows, of_keys.select("key", "centre"), ["key"])
-        return joined.selectExpr("key", "x - centre AS x", "y", "row_hash")
-
     def fit_group(group: pa.Table) -> pa.Table:
         fit = _fit_in_memory(group["x"].to_numpy(), group["y"].to_numpy(), delta)
         return pa.table({"key": group["key"][:1], **{name: [value] for name, value in fit.items()}})
 
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, {_FIT}"
-    small = centred_points(keys.where(f"points <= {points_per_task}")).drop("row_hash")
-    fits = small.groupBy("key").applyInArrow(fit_group, schema)
-    large = keys.where(f"points > {points_per_task}")
-    if not large.isEmpty():
-        fits = fits.unionByName(_fit_by_passes(centred_points(large), large, delta))
-    return fits.join(keys.select("key", "points", "centre"), "key").selectExpr(
+    starts = (
+        join_lookup(points, keys, ["key"])
+        .where(f"double(lot) - first_lot <= pow(2, 64) * {points_per_task} / points")
+        .selectExpr("key", "x - centre AS x", "y")
+        .groupBy("key")
+        .applyInArrow(fit_group, f"key {points.schema['key'].dataType.simpleString()}, {_FIT}")
+        .join(keys.select("key", "points", "centre"), "key")
+        .withColumn("is_done", F.col("points") <= points_per_task)
+    )
+    return _fit_by_passes(points, starts, delta).selectExpr(
         f"key AS {key}", "points", "level - slope * centre AS intercept", "slope", "mean_loss"
     )

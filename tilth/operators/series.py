@@ -16,8 +16,8 @@ from tilth.storage import materialize
 
 BLOCK = "_block"
 
-# Offsets are unique within a log partition, so this many rows at most share a block.
-OFFSETS_PER_BLOCK = 1 << 15
+# The size of balanced blocks, and the width of blocks of log offsets.
+ROWS_PER_BLOCK = 1 << 15
 
 # An aggregate that can be applied to its own partial results: F.sum, F.min or F.max.
 Mergeable = Callable[[Column | str], Column]
@@ -45,13 +45,14 @@ class Series:
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Cut into blocks of similar size whatever the distribution, for one more shuffle.
+        """Cut into blocks of `ROWS_PER_BLOCK` whatever the distribution, for one more shuffle.
 
         Range boundaries come from a sample, so the blocks are checkpointed to
         make every later use see the same ones.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
+        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        block = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_BLOCK}")
+        return cls(materialize(ranged.withColumn(BLOCK, block)), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -97,8 +98,8 @@ class Series:
         whole = local.where("NOT _looks_across").unionByName(mended)
         return replace(self, blocked=whole.drop("_looks_across", "_in_seam"))
 
-    def with_running(self, **wanted: tuple[Mergeable, Column]) -> "Series":
-        """Add running aggregates up to and including each row: `name=(F.sum, value)`.
+    def with_running(self, inclusive: bool = True, **wanted: tuple[Mergeable, Column]) -> "Series":
+        """Add running aggregates, `name=(F.sum, value)`, through each row or else up to it.
 
         Each block gets one extra first row that carries the aggregate of all
         blocks before it.
@@ -119,7 +120,7 @@ class Series:
         totals = (
             values.withColumn("_is_row", F.lit(True))
             .unionByName(carried, allowMissingColumns=True)
-            .withColumns(running(carry_first, Window.currentRow))
+            .withColumns(running(carry_first, 0 if inclusive else -1))
         )
         return replace(self, blocked=totals.where("_is_row").drop("_is_row"))
 

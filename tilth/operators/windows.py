@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.times import MINUTE_MS, period_start
 from tilth.operators.joins import join_lookup
-from tilth.operators.series import OFFSETS_PER_BLOCK, Series
+from tilth.operators.series import ROWS_PER_BLOCK, Series
 
 # The sales summary's window size and its grace for late sales.
 WINDOW_MS = MINUTE_MS
@@ -47,7 +47,7 @@ def windowed_aggregate(
 
 def with_stream_time(records: DataFrame) -> DataFrame:
     """Add `stream_time_ms`: the greatest `record_ts` so far in the record's log partition."""
-    log = Series.by_width(records, ["log_partition"], "log_offset", OFFSETS_PER_BLOCK)
+    log = Series.by_width(records, ["log_partition"], "log_offset", ROWS_PER_BLOCK)
     return log.with_running(stream_time_ms=(F.max, F.unix_millis("record_ts"))).rows
 
 

@@ -1,5 +1,6 @@
 """From readings to alerts and documents, and the upkeep of the document store."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tilth.sources.files import write_table
 from tilth.sources.replay import Replay, in_arrival_order
 from tilth.sources.topics import FileTopic
 from tilth.storage import new_workspace
-from tilth.streaming.alerter import start_document_writer
+from tilth.streaming.delivery import start_document_writer
 from tilth.streaming.runner import Run, finish
 
 GROWER_RULES = (
@@ -31,6 +32,12 @@ CANDIDATE_RULES = (
 )
 
 
+def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out in batch the alerts that the stored telemetry raises, as for a backfill."""
+    readings = alert_rates.complete_readings(read_dataset(spark, data_dir, "sensor_telemetry"))
+    return detect_alerts(readings).select(*POSITION, *ALERT.names)
+
+
 def sensor_alerter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the alerter on the telemetry stream and return the alerts that it published."""
     flow = SensorFlow.under(new_workspace(spark, "alerter"))
@@ -50,10 +57,12 @@ def sensor_alerts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.documents.read(spark).select("doc_id", *ALERT.names)
 
 
-def custom_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_rule_alerts(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = GROWER_RULES
+) -> DataFrame:
     """Apply a grower's own rules, numbered from 1, to all readings that name their sensor."""
     readings = read_dataset(spark, data_dir, "sensor_telemetry").where("sensor_id IS NOT NULL")
-    return detect_alerts(readings, GROWER_RULES).selectExpr(
+    return detect_alerts(readings, rules).selectExpr(
         *POSITION, "rule_no + 1 AS rule_no", "alert_type", "sensor_id", "timestamp_ms", "observed"
     )
 
@@ -99,6 +108,13 @@ def reconcile_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_store_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per partition how many alerts still await the store, and since when."""
+    return alert_store.delivery_backlog(
+        read_dataset(spark, data_dir, "alert_log"), read_dataset(spark, data_dir, "alert_documents")
+    )
+
+
 def repair_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the store that agrees with the alert log, and list the repairs made."""
     workspace = new_workspace(spark, "store-repair")

@@ -2,18 +2,28 @@
 
 from tilth.plans.shared_sql import COMPLETE_ALERTS, COMPLETE_READINGS
 
-# DuckDB prints floats as the alerts do, except in scientific notation.
+
+def _shortest_text(name: str) -> str:
+    """SQL that tries ever more digits until the text reads back as the same float."""
+    style = f"if({name} = 0 OR abs({name}) >= 0.001::FLOAT AND abs({name}) < 1e7, 'f', 'E')"
+    texts = f"[printf('%.' || places || {style}, {name}::DOUBLE) FOR places IN range(1, 13)]"
+    shortest = f"[text FOR text IN {texts} IF try_cast(text AS FLOAT) = {name}][1]"
+    return rf"replace(regexp_replace({shortest}, 'E[+]?(-?)0*', 'E\1'), 'INF', 'Infinity')"
+
+
 _ALERTS = f"""(
     SELECT *, 0 AS rule_no, 'HIGH_TEMPERATURE' AS alert_type,
-           'Temperatura superior a 35°C: ' || replace(temperature::TEXT, 'inf', 'Infinity')
-               AS details
+           'Temperatura superior a 35°C: ' || {_shortest_text("temperature")} AS details
     FROM {COMPLETE_READINGS} WHERE is_hot
     UNION ALL
-    SELECT *, 1, 'LOW_HUMIDITY',
-           'Humedad inferior al 20%: ' || replace(humidity::TEXT, 'inf', 'Infinity')
+    SELECT *, 1, 'LOW_HUMIDITY', 'Humedad inferior al 20%: ' || {_shortest_text("humidity")}
     FROM {COMPLETE_READINGS} WHERE is_dry
 )"""
 
+SENSOR_ALERTS_SQL = f"""
+SELECT log_partition, log_offset, sensor_id, alert_type, timestamp_ms, details FROM {_ALERTS}
+"""
+
 SENSOR_ALERTER_STREAM_SQL = f"""
 SELECT log_partition, log_offset, sensor_id AS record_key, sensor_id, alert_type, timestamp_ms,
        details
@@ -101,6 +111,19 @@ FULL JOIN (SELECT log_partition, count(*) AS stored FROM alert_documents GROUP B
 USING (log_partition)
 """
 
+ALERT_STORE_BACKLOG_SQL = f"""
+SELECT log_partition, stored_through,
+       count(DISTINCT log_offset) FILTER (is_waiting) AS waiting_alerts,
+       min(record_ts) FILTER (is_waiting) AS waiting_since
+FROM (
+    SELECT *, (log_offset <= stored_through) IS NOT TRUE AS is_waiting
+    FROM alert_log SEMI JOIN {COMPLETE_ALERTS} USING (log_partition, log_offset)
+    LEFT JOIN (SELECT log_partition, max(log_offset) AS stored_through FROM alert_documents
+               GROUP BY log_partition) USING (log_partition)
+)
+GROUP BY ALL
+"""
+
 REPAIR_ALERT_STORE_SQL = f"""
 WITH kept AS (
     SELECT *, count(*) OVER place AS copies FROM alert_documents

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.analytics.reconciliation import compare_hold_backs
 from tilth.deployment import Deployment
 from tilth.flows import SalesFlow, SensorFlow
 from tilth.functions.numeric import decimal_to_bytes
@@ -23,6 +24,7 @@ from tilth.streaming.runner import run_replay
 from tilth.streaming.summary import current_totals
 
 DAILY_POLL_ENDS = [datetime(2025, 7, day, tzinfo=UTC) for day in (8, 9, 10)]
+HOLD_BACKS_SECONDS = (0, 2, 10, 60, 300, 900, 3600)
 
 
 def _replay_raw_sales(spark: SparkSession, data_dir: str, workspace: str) -> Replay:
@@ -91,6 +93,12 @@ def publish_sales_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def poll_hold_back_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the raw sales that come too late for each candidate hold-back of the sales flow."""
+    raw_sales = read_dataset(spark, data_dir, "raw_transactions")
+    return compare_hold_backs(screen(raw_sales, SALES_TABLE.checks()).clean, HOLD_BACKS_SECONDS)
+
+
 def sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sales flow on top of the stored sales, and return the final summary."""
     workspace = new_workspace(spark, "sales-flow")

@@ -1,6 +1,12 @@
 """The results of the plans in `ingest`, stated in DuckDB SQL."""
 
-from tilth.plans.shared_sql import COMPLETE_READINGS, FITTING_RAW_SALES, LOADED_TABLE, period
+from tilth.plans.shared_sql import (
+    COMPLETE_READINGS,
+    FITTING_RAW_SALES,
+    LOADED_TABLE,
+    millis,
+    period,
+)
 
 
 def _text_fault(name: str, limit: int) -> str:
@@ -45,6 +51,18 @@ FROM (
 )
 """
 
+POLL_HOLD_BACK_SWEEP_SQL = f"""
+WITH delays AS (
+    SELECT {millis("record_ts")} AS ms,
+           max(ms) OVER (PARTITION BY log_partition ORDER BY log_offset) - ms AS delay
+    FROM raw_transactions SEMI JOIN {FITTING_RAW_SALES} USING (log_partition, log_offset)
+)
+SELECT hold_back_seconds, count(delay) AS records,
+       count(*) FILTER (delay > 1000 * hold_back_seconds) AS records_at_risk
+FROM (SELECT unnest([0, 2, 10, 60, 300, 900, 3600]) AS hold_back_seconds) LEFT JOIN delays ON true
+GROUP BY ALL
+"""
+
 SALES_END_TO_END_SQL = f"""
 SELECT category, sum(quantity)::BIGINT AS total_quantity,
        sum(quantity * price::DECIMAL(28, 2))::DOUBLE AS total_revenue,

@@ -1,17 +1,16 @@
-"""Records on their way between systems: frames, keys, routes, prices and positions."""
+"""Records on their way between systems: keys, routes, prices and positions."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth import schemas
 from tilth.analytics import reconciliation, sales
 from tilth.functions.times import DAY_MS
-from tilth.operators.frames import decode_frames, encode_frame
-from tilth.operators.transforms import SALES_FEED_TRANSFORMS, Route, apply_transforms
+from tilth.operators.transforms import SALES_FEED_TRANSFORMS, Route, Transform, apply_transforms
 from tilth.operators.validation import required, screen
-from tilth.schemas import ALERT, POSITION, RAW_SALE, READING, STORED_SALE
+from tilth.schemas import POSITION, RAW_SALE, STORED_SALE
 from tilth.sources.datasets import dataset, read_dataset
 from tilth.sources.files import write_table
 from tilth.sources.keyed_table import KeyedTable
@@ -33,30 +32,6 @@ PRICE_FIELDS = {
 }
 
 
-def decode_telemetry_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read framed telemetry of all schema versions, and quarantine the unreadable frames."""
-    workspace = new_workspace(spark, "telemetry-frames")
-    frames = read_dataset(spark, data_dir, "telemetry_frames").select(*POSITION, "frame_bytes")
-    decoded = decode_frames(frames.distinct(), "frame_bytes", schemas.READING_LAYOUTS, READING)
-    unread_bytes = F.expr("IF(status = 'ok', NULL, frame_bytes)")
-    stored = write_table(decoded.withColumn("frame_bytes", unread_bytes), f"{workspace}/decoded")
-    unreadable = stored.where("status != 'ok'").drop(*READING.names)
-    unreadable.write.parquet(f"{workspace}/quarantine")
-    return stored.drop("frame_bytes")
-
-
-def encode_alert_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serialise each complete alert as a keyed frame, and quarantine the others."""
-    alerts = read_dataset(spark, data_dir, "alert_log").select(*POSITION, *ALERT.names)
-    complete, incomplete = screen(alerts.distinct(), required(*ALERT.names))
-    incomplete.write.parquet(f"{new_workspace(spark, 'alert-frames')}/quarantine")
-    return complete.select(
-        *POSITION,
-        F.col("sensor_id").alias("record_key"),
-        F.hex(encode_frame(ALERT, schemas.ALERT_SCHEMA_ID)).alias("frame_hex"),
-    )
-
-
 def decode_price_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the feed's binary prices, with exact line revenue."""
     return sales.decode_prices(read_dataset(spark, data_dir, "sales_feed"))
@@ -69,12 +44,14 @@ def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def record_transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_transform_chain(
+    spark: SparkSession, data_dir: str, transforms: Sequence[Transform] = SALES_FEED_TRANSFORMS
+) -> DataFrame:
     """Give polled rows their key and destination, and quarantine those without a payload."""
     filled, empty = screen(read_dataset(spark, data_dir, "polled_records"), required("payload"))
     empty.write.parquet(f"{new_workspace(spark, 'transform-chain')}/quarantine")
     records = filled.select("topic", "polled_at", "payload.*")
-    transformed = apply_transforms(records, SALES_FEED_TRANSFORMS)
+    transformed = apply_transforms(records, transforms)
     return transformed.select("topic", "record_key", "polled_at", *STORED_SALE.names)
 
 

@@ -1,4 +1,4 @@
-"""The results of the plans in `records`, other than those on frames, stated in DuckDB SQL."""
+"""The results of the plans in `records`, stated in DuckDB SQL."""
 
 from tilth.plans.shared_sql import PRICED_FEED, millis, period
 

@@ -14,7 +14,7 @@ from tilth.sources.replay import Replay, in_arrival_order, in_time_order
 from tilth.sources.topics import COMMIT_ID, FileTopic
 from tilth.storage import new_workspace
 from tilth.streaming import serving
-from tilth.streaming.runner import Run, finish, run_replay, start_stateful
+from tilth.streaming.runner import LARGE_STATE, Run, finish, run_replay, start_stateful
 from tilth.streaming.summary import (
     PUBLISHED_SUMMARY,
     SalesSummaryJob,
@@ -44,6 +44,11 @@ def _summary_job(workspace: str) -> SalesSummaryJob:
     )
 
 
+def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out in batch the totals that the summary job publishes last, late sales left out."""
+    return lateness.on_time_summary(_valid_feed_sales(spark, data_dir))
+
+
 def sales_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the summary job on the sales feed and return the last published totals."""
     workspace = new_workspace(spark, "summary")
@@ -94,7 +99,7 @@ def sales_summary_backfill(
     destination = destination or new_workspace(spark, "summary-backfill")
     summary = summarise_sales(read_dataset(spark, data_dir, "sales_transactions"), "inserted_at")
     dated = summary.withColumn("sale_date", utc_date(F.timestamp_millis("window_start")))
-    replace_partitions(dated, destination, "sale_date")
+    replace_partitions(dated.hint("rebalance", "sale_date"), destination, "sale_date")
     return FileSource(destination, dated.schema).read(spark).select(*SUMMARY.names)
 
 
@@ -131,7 +136,7 @@ def closed_product_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.stream, ["product_id"], "inserted_at", aggregates, size_ms=15 * MINUTE_MS
     )
     topic, run = FileTopic(f"{workspace}/windows"), Run(f"{workspace}/progress")
-    run_replay(replay, lambda _: start_stateful(windows, topic.publish, run, mode="append"))
+    run_replay(replay, lambda _: start_stateful(windows, topic.publish, run, "append", LARGE_STATE))
     return topic.read(spark).drop(COMMIT_ID)
 
 

@@ -25,11 +25,13 @@ _COMPLETE_VERSIONS = """(
           IS NOT NULL
 )"""
 
-SALES_SUMMARY_STREAM_SQL = f"""
+SALES_SUMMARY_SQL = f"""
 SELECT category, {_TOTALS}, window_start, window_start + 60000 AS window_end
 FROM {_CLOCKED_SALES} WHERE NOT is_late GROUP BY category, window_start
 """
 
+SALES_SUMMARY_STREAM_SQL = SALES_SUMMARY_SQL
+
 _HALVED_SALES = f"""(
     SELECT *, 2 * log_offset <= ends AS in_first_half FROM {_CLOCKED_SALES}
     JOIN (SELECT log_partition, min(log_offset) + max(log_offset) AS ends FROM sales_feed

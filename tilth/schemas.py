@@ -73,13 +73,14 @@ SUMMARY = record(
     window_end=LongType(),
 )
 
-# The layouts in which readings and alerts travel, by the schema id in a frame's header.
+# The layouts in which records travel, by the schema id in a frame's header.
 READING_LAYOUTS = {
     1: READING,
     2: StructType(READING.fields[::-1]),
     3: record(READING, firmware=StringType()),
 }
 ALERT_SCHEMA_ID = 4
+SUMMARY_SCHEMA_ID = 7
 
 # Declared value ranges; each includes its lower bound and excludes its upper one.
 DECLARED_RANGES = {

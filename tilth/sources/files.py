@@ -53,10 +53,6 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def replace_partitions(
     rows: DataFrame, path: str, partition: str, format: str = "parquet", **options: str
 ) -> None:
-    """Write one folder per value of `partition`, replacing only the folders that `rows` cover.
-
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
-    """
-    rows.hint("rebalance", partition).write.save(
-        path, format, "overwrite", partition, partitionOverwriteMode="dynamic", **options
-    )
+    """Write one folder per value of `partition`, replacing only the folders that `rows` cover."""
+    writer = rows.write.options(partitionOverwriteMode="dynamic", **options)
+    writer.save(path, format, "overwrite", partition)

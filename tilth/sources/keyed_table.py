@@ -48,11 +48,15 @@ class KeyedTable:
         if folder.exists():
             self._merge(folder, changes)
         else:
-            replace_partitions(self._newest(changes), self.path, _BUCKET)
+            self._replace_buckets(self._newest(changes))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, self.version)
 
+    def _replace_buckets(self, rows: DataFrame) -> None:
+        """Rebalancing gives a small bucket one file and splits a large one over many tasks."""
+        replace_partitions(rows.hint("rebalance", _BUCKET), self.path, _BUCKET)
+
     def _merge(self, folder: SharedPath, changes: DataFrame) -> None:
         """Save the merged buckets aside, then let them replace the stored ones.
 
@@ -72,7 +76,7 @@ class KeyedTable:
             stored = reader.parquet(self.path).where(F.col(_BUCKET).isin(touched))
             copy = OwnFolder(merges)
             merged = write_table(self._newest(stored.unionByName(changes)), copy.location)
-            replace_partitions(merged, self.path, _BUCKET)
+            self._replace_buckets(merged)
             copy.remove()
         for saved in unfinished:
             (saved / _APPLIED).write_json(True)

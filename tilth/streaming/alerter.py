@@ -1,4 +1,4 @@
-"""The sensor flow's two jobs: readings to alerts, and alerts to stored documents."""
+"""The alerter: from a stream of readings to a stream of keyed alerts."""
 
 from collections.abc import Sequence
 
@@ -9,8 +9,7 @@ from pyspark.sql.types import IntegerType
 
 from tilth.operators.rules import STANDARD_RULES, Rule, detect_alerts
 from tilth.operators.validation import required, screen
-from tilth.schemas import ALERT, LOG, POSITION, READING, record
-from tilth.sources.documents import DocumentStore
+from tilth.schemas import ALERT, LOG, READING, record
 from tilth.sources.topics import Destination
 from tilth.streaming.runner import Run, handle_screened, start
 
@@ -35,32 +34,3 @@ def start_alerter(
         handle_screened(screen(batch, required(*READING.names)), publish, quarantine, commit_id)
 
     return start(readings, handle, run)
-
-
-def new_documents(alerts: DataFrame, stored: DataFrame) -> DataFrame:
-    """One document for each alert whose id and position no stored document has.
-
-    The id is the alert's position, followed by its `rule_no` if it has one.
-    """
-    identity = [*POSITION, "rule_no"] if "rule_no" in alerts.columns else POSITION
-    documents = alerts.select(F.concat_ws(":", *identity).alias("doc_id"), *POSITION, *ALERT.names)
-    taken = (
-        stored.selectExpr("explode(array(doc_id, log_partition || ':' || log_offset)) AS doc_id")
-        .where("contains(doc_id, ':')")
-        .distinct()
-    )
-    return documents.distinct().join(taken, "doc_id", "left_anti")
-
-
-def start_document_writer(
-    alerts: DataFrame, store: DocumentStore, quarantine: Destination | None, run: Run
-) -> StreamingQuery:
-    """Store each complete alert once, however often it is delivered or its batch is retried."""
-
-    def insert(complete: DataFrame, commit_id: str) -> None:
-        store.insert(new_documents(complete, store.read(complete.sparkSession)))
-
-    def handle(batch: DataFrame, commit_id: str) -> None:
-        handle_screened(screen(batch, required(*ALERT.names)), insert, quarantine, commit_id)
-
-    return start(alerts, handle, run)

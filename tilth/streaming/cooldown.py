@@ -60,7 +60,7 @@ class _Minute:
 def _minutes(alerts: DataFrame) -> DataFrame:
     position = F.struct(*POSITION)
     instants = alerts.groupBy(*_KEY, F.unix_micros("record_ts").alias("time_us")).agg(
-        F.count_distinct(position).alias("alerts"),
+        F.count("*").alias("alerts"),
         F.min(position).alias("first"),
         F.max(position).alias("last"),
     )
@@ -138,10 +138,11 @@ def start_cooldown(
     outcome_schema = from_arrow_schema(_OUTCOME)
 
     def handle(batch: DataFrame, commit_id: str) -> None:
+        batch = batch.distinct()
         carried = standings.before(batch.sparkSession, commit_id, outcome_schema)
         if carried is not None:
             # In this order, only copies of a key's last alert can fall into the next batch.
-            batch = batch.distinct().join(carried, list(POSITION), "left_anti")
+            batch = batch.join(carried, list(POSITION), "left_anti")
         outcomes = (
             with_carried(_minutes(batch), carried)
             .repartition(*_KEY)

@@ -24,6 +24,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Lets a small batch that is cached shrink to few tasks, and so to few files.
+_BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _SETTINGS_LOCK = Lock()
 _WATCH_SECONDS = 0.2
 
@@ -73,16 +76,23 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], run: Run, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    run: Run,
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call `handle(batch, commit_id)` for each micro-batch; a failed batch comes again."""
-    commit_id = commit_ids(stream.sparkSession, run.checkpoint)
+    """Call `handle(batch, commit_id)` for each micro-batch; a failed batch comes again.
+
+    `settings` apply to this query alone, and only where the session has none.
+    """
+    spark = stream.sparkSession
+    commit_id = commit_ids(spark, run.checkpoint)
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, batch_no: handle(batch, commit_id(batch_no)))
-        .trigger(**trigger)
-        .start(outputMode=mode, checkpointLocation=f"{run.checkpoint}/query")
-    )
+    writer = stream.writeStream.trigger(**trigger).outputMode(mode)
+    with _SETTINGS_LOCK, _defaults(spark, {**_BATCH_SETTINGS, **(settings or {})}):
+        writer.foreachBatch(lambda batch, batch_no: handle(batch, commit_id(batch_no)))
+        return writer.start(checkpointLocation=f"{run.checkpoint}/query")
 
 
 def start_stateful(
@@ -97,10 +107,9 @@ def start_stateful(
     The number of state partitions is fixed at the first start. Unless the
     session says otherwise, there is one for each core of the cluster.
     """
-    spark = stream.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _SETTINGS_LOCK, _defaults(spark, {**partitions, **(settings or {})}):
-        return start(stream, handle, run, mode)
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    return start(stream, handle, run, mode, settings)
 
 
 def finish(query: StreamingQuery) -> None:
