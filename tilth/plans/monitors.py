@@ -1,7 +1,8 @@
 """Stateful watches over the telemetry and alert streams.
 
 The jobs that depend on the order of their input are replayed in two parts,
-and stopped and resumed in between.
+and stopped and resumed in between. Sessions and matches take any order, but
+a backlog that comes in time order lets each batch look back only briefly.
 """
 
 from datetime import UTC, datetime
@@ -25,18 +26,22 @@ HISTORY_END = datetime(2025, 7, 10, tzinfo=UTC)
 
 
 def _replay_by_time(
-    spark: SparkSession, data_dir: str, name: str, workspace: str, *fields: str
+    spark: SparkSession, data_dir: str, name: str, workspace: str, *fields: str, parts: int = 2
 ) -> Replay:
     order, columns = in_time_order("record_ts"), ["record_ts", *fields]
-    return Replay(spark, dataset(data_dir, name), order, workspace, columns, parts=2)
+    return Replay(spark, dataset(data_dir, name), order, workspace, columns, parts)
+
+
+def _replay_alerts(spark: SparkSession, data_dir: str, workspace: str, parts: int) -> Replay:
+    fields = (*POSITION, "sensor_id", "alert_type")
+    return _replay_by_time(spark, data_dir, "alert_log", workspace, *fields, parts=parts)
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttle the alert log to one notification per sensor, alert type and hour."""
     workspace = new_workspace(spark, "cooldown")
     notifications, run = FileTopic(f"{workspace}/notifications"), Run(f"{workspace}/progress")
-    fields = (*POSITION, "sensor_id", "alert_type")
-    replay = _replay_by_time(spark, data_dir, "alert_log", workspace, *fields)
+    replay = _replay_alerts(spark, data_dir, workspace, parts=2)
     run_replay(replay, lambda alerts: start_cooldown(alerts, notifications, run))
     return notifications.read(spark).drop(COMMIT_ID)
 
@@ -65,8 +70,8 @@ def alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sensor's alerts into incidents that end after half an hour of quiet."""
     workspace = new_workspace(spark, "sessions")
     sessions = FileTopic(f"{workspace}/sessions", incidents.SESSION_VERSION)
-    alerts = stream_dataset(spark, data_dir, "alert_log")
-    finish(incidents.start_sessions(alerts, sessions, Run(f"{workspace}/progress")))
+    replay, run = _replay_alerts(spark, data_dir, workspace, parts=1), Run(f"{workspace}/progress")
+    run_replay(replay, lambda alerts: incidents.start_sessions(alerts, sessions, run))
     return incidents.current_sessions(sessions.read(spark))
 
 
@@ -74,8 +79,8 @@ def heat_with_drought_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each heat alert with its sensor's nearest dryness alert within ten minutes."""
     workspace = new_workspace(spark, "crop-stress")
     matches = FileTopic(f"{workspace}/matches")
-    alerts = stream_dataset(spark, data_dir, "alert_log")
-    finish(incidents.start_stress_matching(alerts, matches, Run(f"{workspace}/progress")))
+    replay, run = _replay_alerts(spark, data_dir, workspace, parts=1), Run(f"{workspace}/progress")
+    run_replay(replay, lambda alerts: incidents.start_stress_matching(alerts, matches, run))
     return last_per_key(matches.read(spark), POSITION, [COMMIT_ID]).drop(COMMIT_ID)
 
 

@@ -15,7 +15,7 @@ from tilth.operators.series import Series
 from tilth.schemas import POSITION
 from tilth.session import concurrently
 from tilth.sources.topics import Destination
-from tilth.storage import cached
+from tilth.storage import cached, materialize
 from tilth.streaming.carry import CarriedTable, with_carried
 from tilth.streaming.runner import Run, start
 
@@ -25,8 +25,8 @@ _ALARMS = "sensor_id STRING, is_raised BOOLEAN, earlier_alarms BIGINT"
 _LAST_SEEN = "sensor_id STRING, last BIGINT, announced BIGINT"
 
 
-def _changes_of_state(readings: DataFrame, carried: DataFrame | None) -> DataFrame:
-    """The carried rows and the readings whose `is_raised` differs from before, with `alarm_no`.
+def _changes_of_state(readings: DataFrame, carried: DataFrame | None) -> Series:
+    """The carried rows, and the readings whose `is_raised` differs from the one before.
 
     A carried row has no time, so it sorts first and stands for all earlier readings.
     """
@@ -36,12 +36,8 @@ def _changes_of_state(readings: DataFrame, carried: DataFrame | None) -> DataFra
         ["record_ts", *POSITION],
     )
     is_change = "earlier_alarms IS NOT NULL OR is_raised != coalesce(was_raised, false)"
-    return (
-        series.with_neighbours(was_raised=("is_raised", -1))
-        .transform(lambda rows: rows.where(is_change))
-        .with_running(alarm_no=(F.sum, F.expr("coalesce(earlier_alarms, int(is_raised))")))
-        .rows
-    )
+    compared = series.with_neighbours(was_raised=("is_raised", -1))
+    return compared.transform(lambda rows: materialize(rows.where(is_change)))
 
 
 def start_dryness_alarms(
@@ -64,7 +60,9 @@ def start_dryness_alarms(
 
     def handle(batch: DataFrame, commit_id: str) -> None:
         carried = alarms.before(batch.sparkSession, commit_id, _ALARMS)
-        with cached(_changes_of_state(batch, carried)) as changes:
+        raisings = F.expr("coalesce(earlier_alarms, int(is_raised))")
+        numbered = _changes_of_state(batch, carried).with_running(alarm_no=(F.sum, raisings))
+        with cached(numbered.rows) as changes:
             published = changes.where("earlier_alarms IS NULL").selectExpr(
                 *POSITION,
                 "sensor_id",
