@@ -5,10 +5,12 @@ import re
 import pytest
 
 from tilth.analytics.sales import summarise_sales
+from tilth.operators.frames import decode_frames
 from tilth.operators.joins import join_lookup
 from tilth.operators.rules import detect_alerts
 from tilth.operators.windows import mark_late
-from tilth.plans import alerts, records, shop, summaries, synthetic, telemetry, wire
+from tilth.plans import alerts, records, shop, summaries, synthetic, telemetry
+from tilth.schemas import READING, READING_LAYOUTS
 from tilth.sources.datasets import read_dataset
 
 
@@ -35,6 +37,13 @@ def test_lateness_is_decided_without_ordering_the_records(spark, small_dir):
     assert not re.search(r"Sort \[[^\]]*log_offset", plan)
 
 
+def test_frames_of_all_schema_versions_are_cut_in_one_pass(spark, small_dir):
+    frames = read_dataset(spark, small_dir, "telemetry_frames")
+    plan = physical_plan(decode_frames(frames, "frame_bytes", READING_LAYOUTS, READING))
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert "BatchEvalPython" not in plan
+
+
 @pytest.mark.parametrize(("text_length", "is_salted"), [(1, False), (100, True)])
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, text_length, is_salted):
     session = spark.newSession()
@@ -66,7 +75,6 @@ def test_a_limit_per_key_is_applied_before_the_shuffle(spark, small_dir, plan):
         synthetic.generate_transactions,
         telemetry.multivariate_reading_anomalies,
         telemetry.smoothed_temperature,
-        wire.encode_alert_frames,
     ],
 )
 def test_no_python_and_no_cross_join(large_scale, small_dir, plan):

@@ -1 +1 @@
-"""Column expressions built from Spark's own functions; all of them run in the JVM."""
+"""Functions of single values: times, numbers, text and their binary forms."""

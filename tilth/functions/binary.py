@@ -1,96 +1,84 @@
-"""SQL for the two number encodings of Avro's binary format.
+"""Avro's binary encoding of single fields, for a whole Arrow batch of records at a time.
 
-Integers are zigzag variable-length integers, and floating-point numbers are
-little-endian IEEE 754. The builders return SQL text so that a whole record
-layout reaches Spark as a handful of expressions.
+Spark has no functions for zigzag variable-length integers or for the bytes of
+a float, and spelling them out in SQL is many times slower than these array
+operations. A field is a 64-bit integer, a float, a double or a run of bytes.
 """
 
-from dataclasses import dataclass
-
-MAX_VARINT_BYTES = 10
-
-
-def leading_varint_sql(binary: str) -> str:
-    """Hex digits of the variable-length integer that starts `binary`; null if cut or too long."""
-    pattern = f"^([89A-F].){{0,{MAX_VARINT_BYTES - 1}}}[0-7]."
-    return f"regexp_substr(hex({binary}), '{pattern}')"
-
-
-def varint_bits_sql(digits: str) -> str:
-    """The 64 bits that a variable-length integer's seven-bit groups spell."""
-    groups = (
-        f"IF(length({digits}) > {2 * index}, shiftleft("
-        f"CAST(conv(substr({digits}, {2 * index + 1}, 2), 16, 10) AS BIGINT) & 127, {7 * index}), 0)"
-        for index in range(MAX_VARINT_BYTES)
-    )
-    return f"({' | '.join(groups)})"
-
-
-def unzigzag_sql(bits: str) -> str:
-    return f"(shiftrightunsigned({bits}, 1) ^ -({bits} & 1))"
-
-
-def varint_bytes_sql(number: str) -> str:
-    """The shortest zigzag variable-length bytes of an integer."""
-    wide = f"CAST({number} AS BIGINT)"
-    bits = f"(shiftleft({wide}, 1) ^ shiftright({wide}, 63))"
-    groups = []
-    for index in range(MAX_VARINT_BYTES):
-        rest = f"shiftrightunsigned({bits}, {7 * index})"
-        group = f"lpad(hex(IF({rest} & -128 = 0, {rest}, {rest} & 127 | 128)), 2, '0')"
-        groups.append(f"IF({rest} = 0, '', {group})" if index else group)
-    return f"unhex(concat({', '.join(groups)}))"
-
-
-def _reversed_bytes_sql(digits: str, size: int) -> str:
-    backwards = "".join(f"${group}" for group in range(size, 0, -1))
-    return f"regexp_replace({digits}, '{'(..)' * size}', '{backwards}')"
-
-
-@dataclass(frozen=True)
-class FloatLayout:
-    """An IEEE 754 binary format. Scaling by powers of two is exact, so no bit is lost."""
-
-    sql_type: str
-    size: int
-    fraction_bits: int
-    bias: int
-
-    @property
-    def _infinity(self) -> int:
-        return (2 * self.bias + 1) << self.fraction_bits
-
-    def bits_sql(self, binary: str) -> str:
-        """The bit pattern of little-endian bytes, as a BIGINT."""
-        return f"CAST(conv({_reversed_bytes_sql(f'hex({binary})', self.size)}, 16, -10) AS BIGINT)"
-
-    def value_sql(self, bits: str) -> str:
-        """The number that a bit pattern stands for."""
-        sign_bit = 8 * self.size - 1
-        unsigned = f"({bits} & {(1 << sign_bit) - 1}L)"
-        exponent = f"greatest(shiftright({unsigned}, {self.fraction_bits}), 1)"
-        significand = f"({unsigned} - shiftleft({exponent} - 1, {self.fraction_bits}))"
-        magnitude = f"""CASE WHEN {unsigned} > {self._infinity}L THEN double('nan')
-            WHEN {unsigned} = {self._infinity}L THEN double('inf')
-            ELSE {significand} * pow(2, {exponent} - {self.bias + self.fraction_bits}) END"""
-        return f"CAST(IF(getbit({bits}, {sign_bit}) = 1, -1, 1) * {magnitude} AS {self.sql_type})"
-
-    def bytes_sql(self, number: str) -> str:
-        """The little-endian bytes of a number."""
-        magnitude = f"abs(CAST({number} AS DOUBLE))"
-        # The nearest whole logarithm is the exponent or one more, even if log2 is inexact.
-        nearest = f"CAST(rint(log2({magnitude})) AS BIGINT)"
-        exponent = f"greatest({nearest} - IF(pow(2, {nearest}) > {magnitude}, 1, 0), {1 - self.bias})"
-        unsigned = f"""CASE WHEN isnan({number}) THEN {self._infinity | 1 << self.fraction_bits - 1}L
-            WHEN {magnitude} = double('inf') THEN {self._infinity}L
-            ELSE shiftleft({exponent} + {self.bias - 1}, {self.fraction_bits})
-                + CAST({magnitude} / pow(2, {exponent} - {self.fraction_bits}) AS BIGINT) END"""
-        # A comparison cannot tell minus zero from zero, but their reciprocals differ.
-        is_negative = f"{number} < 0 OR pow({number}, -1) < 0"
-        bits = f"{unsigned} | shiftleft(IF({is_negative}, 1L, 0L), {8 * self.size - 1})"
-        digits = f"lpad(hex({bits}), {2 * self.size}, '0')"
-        return f"unhex({_reversed_bytes_sql(digits, self.size)})"
-
-
-FLOAT32 = FloatLayout("FLOAT", size=4, fraction_bits=23, bias=127)
-FLOAT64 = FloatLayout("DOUBLE", size=8, fraction_bits=52, bias=1023)
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_GROUP_SHIFTS = np.arange(0, 64, 7, dtype=np.uint64)
+_MORE = 0x80
+
+
+def _byte_strings(content: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+class FieldReader:
+    """Reads the same field of many records at each step, from the byte `start` on.
+
+    `is_intact` turns false for a record that is cut short, or has a negative
+    length or an integer of over ten bytes. Its further values mean nothing.
+    """
+
+    def __init__(self, records: pa.Array, start: int):
+        records = records.cast(pa.large_binary())
+        _, offsets, content = records.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[records.offset :][: len(records) + 1]
+        self._content = np.frombuffer(content, np.uint8)
+        self._at, self._ends = bounds[:-1] + start, bounds[1:]
+        self.is_intact = np.ones(len(records), bool)
+
+    def read(self, kind: pa.DataType) -> pa.Array:
+        if pa.types.is_binary(kind):
+            return self._bytes()
+        if pa.types.is_floating(kind):
+            content = self._take(np.full(len(self._at), kind.byte_width))
+            return pa.array(content.view(f"<f{kind.byte_width}"))
+        return pa.array(self._integers())
+
+    def _take(self, lengths: np.ndarray) -> np.ndarray:
+        """The next `lengths` bytes of all records, end to end."""
+        self._at += lengths
+        self.is_intact &= self._at <= self._ends
+        places = np.arange(lengths.sum()) + (self._at - np.cumsum(lengths)).repeat(lengths)
+        return self._content.take(places, mode="clip")
+
+    def _integers(self) -> np.ndarray:
+        bits, has_more = np.zeros(len(self._at), np.uint64), self.is_intact.copy()
+        for shift in _GROUP_SHIFTS:
+            groups = self._content.take(self._at, mode="clip") * has_more
+            bits |= (groups % _MORE).astype(np.uint64) << shift
+            self._at += has_more
+            has_more = groups >= _MORE
+        self.is_intact &= ~has_more & (self._at <= self._ends)
+        return (bits >> 1).astype(np.int64) ^ -(bits & 1).astype(np.int64)
+
+    def _bytes(self) -> pa.Array:
+        lengths = self._integers()
+        self.is_intact &= (lengths >= 0) & (lengths <= self._ends - self._at)
+        lengths *= self.is_intact
+        return _byte_strings(self._take(lengths), lengths)
+
+
+def write_field(values: pa.Array) -> pa.Array:
+    """The encoded bytes of each value; null stays null."""
+    if pa.types.is_binary(values.type) or pa.types.is_large_binary(values.type):
+        lengths = write_field(pc.binary_length(values))
+        return pc.binary_join_element_wise(lengths, values.cast(pa.binary()), b"")
+    numbers = values.fill_null(0).to_numpy()
+    if pa.types.is_floating(values.type):
+        content = numbers.astype(f"<f{numbers.itemsize}").view(np.uint8)
+        written = _byte_strings(content, np.full(len(numbers), numbers.itemsize))
+    else:
+        numbers = numbers.astype(np.int64)
+        rests = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)[:, None] >> _GROUP_SHIFTS
+        groups = np.where(rests >= _MORE, rests | _MORE, rests).astype(np.uint8)
+        is_used = (rests > 0) | (_GROUP_SHIFTS == 0)
+        written = _byte_strings(groups[is_used], is_used.sum(axis=1))
+    return pc.if_else(values.is_valid(), written, None)

@@ -1,15 +1,20 @@
 """Framed records: a zero byte, a four-byte big-endian schema id, then a flat Avro record.
 
-A layout is a Spark schema whose fields are all required. It is turned into
-column expressions when the job is planned, so frames of many schema versions
-are read in one scan, in the JVM, and a broken frame gets a status instead of
-failing its task.
+A layout is a Spark schema whose fields are all required. Frames of many schema
+versions are read in one scan, and a broken frame gets a status instead of
+failing its task. Spark handles headers, text, decimals and timestamps; only
+cutting a record into its raw fields, and joining them, is done on Arrow batches.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -19,121 +24,76 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
-    StructField,
     StructType,
     TimestampType,
 )
 
-from tilth.functions import binary
+from tilth.functions.binary import FieldReader, write_field
 from tilth.functions.numeric import decimal_from_bytes_sql, decimal_to_bytes_sql
 from tilth.functions.text import quoted
 
 _HEADER_BYTES = 5
-_FLOATS = {FloatType(): binary.FLOAT32, DoubleType(): binary.FLOAT64}
 
 
-def _unsupported(kind: DataType) -> TypeError:
-    return TypeError(f"a frame cannot hold a field of type {kind.simpleString()}")
+class _Travel(NamedTuple):
+    """The raw type in which a value travels, and SQL for either direction."""
 
-
-def _written_sql(field: StructField) -> str:
-    """SQL for the bytes of one field."""
-    kind = field.dataType
-    value = f"CAST({quoted(field.name)} AS {kind.simpleString()})"
-    match kind:
-        case FloatType() | DoubleType():
-            return _FLOATS[kind].bytes_sql(value)
-        case IntegerType() | LongType():
-            return binary.varint_bytes_sql(value)
-        case TimestampType():
-            return binary.varint_bytes_sql(f"unix_millis({value})")
-        case StringType() | BinaryType():
-            content = f"CAST({value} AS BINARY)"
-        case DecimalType():
-            content = decimal_to_bytes_sql(value, kind)
-        case _:
-            raise _unsupported(kind)
-    return f"concat({binary.varint_bytes_sql(f'length({content})')}, {content})"
-
-
-def encode_frame(layout: StructType, schema_id: int) -> Column:
-    """The frame of the columns that `layout` names; null if any of them is null."""
-    fields = ", ".join(_written_sql(field) for field in layout.fields)
-    return F.expr(f"concat(X'00{schema_id:08X}', {fields})")
+    raw_type: pa.DataType
+    to_raw: str
+    from_raw: str
 
 
-def _read_sql(kind: DataType) -> tuple[str, str]:
-    """SQL for the value of the field that starts `_rest`, and for its size in bytes.
-
-    The value is null if the field is broken. `_prefix` and `_number` are the
-    size and value of the variable-length integer at the same place, if any.
-    """
+def _travel(kind: DataType, sql: str = "") -> _Travel:
+    """How the expression `sql` travels as `kind`; `from_raw` is null for an invalid value."""
     match kind:
-        case FloatType() | DoubleType():
-            layout = _FLOATS[kind]
-            value = layout.value_sql("_bits")
-            return f"IF(length(_rest) >= {layout.size}, {value}, NULL)", str(layout.size)
+        case FloatType():
+            return _Travel(pa.float32(), f"float({sql})", sql)
+        case DoubleType():
+            return _Travel(pa.float64(), f"double({sql})", sql)
         case IntegerType() | LongType():
-            return f"try_cast(_number AS {kind.simpleString()})", "_prefix"
+            return _Travel(pa.int64(), f"bigint({sql})", f"try_cast({sql} AS {kind.typeName()})")
         case TimestampType():
-            return "timestamp_micros(try_multiply(_number, 1000))", "_prefix"
-    content = """CASE WHEN _number BETWEEN 0 AND length(_rest) - _prefix
-                 THEN substr(_rest, _prefix + 1, CAST(_number AS INT)) END"""
-    match kind:
+            instant = f"timestamp_micros(try_multiply({sql}, 1000))"
+            return _Travel(pa.int64(), f"unix_millis({sql})", instant)
         case BinaryType():
-            value = content
+            return _Travel(pa.binary(), sql, sql)
         case StringType():
-            value = f"try_validate_utf8(CAST({content} AS STRING))"
+            return _Travel(pa.binary(), f"binary({sql})", f"try_validate_utf8(string({sql}))")
         case DecimalType():
-            value = decimal_from_bytes_sql(content, kind)
-        case _:
-            raise _unsupported(kind)
-    return value, "_prefix + CAST(_number AS INT)"
+            amount = decimal_from_bytes_sql(sql, kind)
+            return _Travel(pa.binary(), decimal_to_bytes_sql(sql, kind), amount)
+    raise TypeError(f"a frame cannot hold a field of type {kind.simpleString()}")
 
 
-def _by_schema_sql(choices: Mapping[int, str]) -> str:
-    """SQL that picks an expression by the frame's schema id; null for other ids."""
-    sharing: dict[str, list[str]] = {}
-    for schema_id, choice in choices.items():
-        sharing.setdefault(choice, []).append(str(schema_id))
-    cases = [f"WHEN schema_id IN ({', '.join(ids)}) THEN {sql}" for sql, ids in sharing.items()]
-    return f"CASE {' '.join(cases)} END" if cases else "NULL"
+def encode_frame(layout: StructType, schema_id: int) -> Column:
+    """The frame of the columns that `layout` names; null if any of them is null."""
+    header = b"\x00" + schema_id.to_bytes(_HEADER_BYTES - 1)
 
+    @F.arrow_udf("BINARY")
+    def join_fields(records: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(header, *map(write_field, records.flatten()), b"")
 
-def _slot(index: int, kind: DataType) -> str:
-    return quoted(f"_field_{index}_{kind.simpleString()}")
+    raw = (_travel(field.dataType, quoted(field.name)).to_raw for field in layout)
+    return join_fields(F.struct(*map(F.expr, raw)))
 
 
-def _read_field(frames: DataFrame, index: int, kinds: Mapping[int, DataType]) -> DataFrame:
-    """Move the next field of every frame from `_rest` to its slot; `kinds` is by schema id.
+def _raw_fields(column: str, readings: Mapping[int, list[str]], slots: pa.StructType) -> Column:
+    """Cut each frame into the `slots` that `readings` lists for its `schema_id`; null if broken."""
 
-    `_rest` becomes null where the field is broken.
-    """
-    bits = {
-        schema_id: _FLOATS[kind].bits_sql(f"substr(_rest, 1, {_FLOATS[kind].size})")
-        if kind in _FLOATS
-        else binary.varint_bits_sql("_varint")
-        for schema_id, kind in kinds.items()
-    }
-    varint = binary.leading_varint_sql(f"substr(_rest, 1, {binary.MAX_VARINT_BYTES})")
-    values, remainders = [], []
-    for kind in dict.fromkeys(kinds.values()):
-        ids = ", ".join(str(schema_id) for schema_id in kinds if kinds[schema_id] == kind)
-        value, size = _read_sql(kind)
-        slot = _slot(index, kind)
-        values.append(f"IF(schema_id IN ({ids}), {value}, NULL) AS {slot}")
-        remainders.append(
-            f"WHEN schema_id IN ({ids}) THEN IF({slot} IS NULL, NULL, substr(_rest, {size} + 1))"
-        )
-    number = f"IF(_varint IS NULL, NULL, {binary.unzigzag_sql('_bits')})"
-    return (
-        frames.selectExpr("*", f"{varint} AS _varint")
-        .selectExpr("*", f"{_by_schema_sql(bits)} AS _bits")
-        .selectExpr("*", "shiftright(length(_varint), 1) AS _prefix", f"{number} AS _number")
-        .selectExpr("*", *values)
-        .withColumn("_rest", F.expr(f"CASE {' '.join(remainders)} ELSE _rest END"))
-        .drop("_varint", "_bits", "_prefix", "_number")
-    )
+    @F.arrow_udf(from_arrow_type(slots))
+    def cut_fields(frames: pa.Array, schema_ids: pa.Array) -> pa.Array:
+        ids = schema_ids.fill_null(-1).to_numpy()
+        parts, sources = [pa.nulls(1, slots)], np.zeros(len(frames), int)
+        for schema_id in readings.keys() & set(np.unique(ids).tolist()):
+            rows = np.flatnonzero(ids == schema_id)
+            reader = FieldReader(frames.take(rows), _HEADER_BYTES)
+            fields = {slot.name: pa.nulls(len(rows), slot.type) for slot in slots}
+            fields |= {name: reader.read(slots[name].type) for name in readings[schema_id]}
+            sources[rows] = (sum(map(len, parts)) + np.arange(len(rows))) * reader.is_intact
+            parts.append(pa.StructArray.from_arrays(list(fields.values()), fields=list(slots)))
+        return pa.concat_arrays(parts).take(sources)
+
+    return cut_fields(column, "schema_id")
 
 
 def decode_frames(
@@ -146,32 +106,33 @@ def decode_frames(
     `status` is 'no_value', 'bad_header', 'unknown_schema', 'bad_body' or 'ok',
     and the fields are null unless it is 'ok'. Bytes after a record are ignored.
     """
-    frame = quoted(column)
-    has_header = f"length({frame}) >= {_HEADER_BYTES} AND substr({frame}, 1, 1) = X'00'"
-    header_id = f"CAST(conv(hex(substr({frame}, 2, 4)), 16, 10) AS BIGINT)"
-    frames = records.selectExpr(
-        "*",
-        f"IF({has_header}, {header_id}, NULL) AS schema_id",
-        f"substr({frame}, {_HEADER_BYTES + 1}) AS _rest",
+    # One slot for each name and type that some writer uses.
+    written = dict.fromkeys(field for layout in layouts.values() for field in layout)
+    slots = {field: f"slot{no}" for no, field in enumerate(written)}
+    raw = _raw_fields(
+        column,
+        {schema_id: [slots[field] for field in layout] for schema_id, layout in layouts.items()},
+        pa.struct({slot: _travel(field.dataType).raw_type for field, slot in slots.items()}),
     )
-    for index in range(max(len(layout) for layout in layouts.values())):
-        kinds = {id_: layout[index].dataType for id_, layout in layouts.items() if index < len(layout)}
-        frames = _read_field(frames, index, kinds)
+    values = {field: _travel(field.dataType, f"_raw.{slots[field]}").from_raw for field in slots}
+    invalid = (f"_raw.{slots[field]} IS NOT NULL AND {values[field]} IS NULL" for field in slots)
 
+    frame = quoted(column)
+    has_header = f"length({frame}) >= {_HEADER_BYTES} AND substr({frame}, 1, 1) = X'00'"
+    header_id = f"bigint(conv(hex(substr({frame}, 1, {_HEADER_BYTES})), 16, 10))"
     status = f"""CASE WHEN {frame} IS NULL THEN 'no_value'
         WHEN schema_id IS NULL THEN 'bad_header'
-        WHEN schema_id NOT IN ({', '.join(map(str, layouts))}) THEN 'unknown_schema'
-        WHEN _rest IS NULL THEN 'bad_body' ELSE 'ok' END"""
-    outputs = [f"{status} AS status", "schema_id"]
-    for field in reader.fields:
-        slots = {
-            schema_id: _slot(layout.names.index(field.name), layout[field.name].dataType)
-            for schema_id, layout in layouts.items()
-            if field.name in layout.names
-        }
-        value = f"IF(_rest IS NULL, NULL, {_by_schema_sql(slots)})"
-        outputs.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}")
-    # A filter cannot be pushed through a generator. Without one, a filter on the
-    # status would be rewritten in terms of the frame and repeat every step above.
-    decoded = F.expr(f"inline(array(struct({', '.join(outputs)})))")
-    return frames.select(*records.columns, decoded)
+        WHEN schema_id NOT IN ({", ".join(map(str, layouts))}) THEN 'unknown_schema'
+        WHEN _raw IS NULL OR {" OR ".join(invalid)} THEN 'bad_body' ELSE 'ok' END"""
+
+    fields = []
+    for wanted in reader:
+        found = ", ".join([*(values[field] for field in slots if field.name == wanted.name), "NULL"])
+        value = F.expr(f"IF(status = 'ok', coalesce({found}), NULL)")
+        fields.append(value.cast(wanted.dataType).alias(wanted.name))
+    return (
+        records.withColumn("schema_id", F.expr(f"IF({has_header}, {header_id}, NULL)"))
+        .withColumn("_raw", raw)
+        .withColumn("status", F.expr(status))
+        .select(*records.columns, "status", "schema_id", *fields)
+    )
