@@ -58,7 +58,7 @@ class _Maker(random.Random):
         clock = to_micros(at) // 1000 + self.choice([0, 0, 450_000, 900_000, 60_001])
         is_frozen = at.hour < 9
         measures = {
-            "temperature": [25.0, 35.0, 35.1, 35.1, 36.0, 40.2, 35.7109375, 45.0, 15.0, 3e12, -999.0],
+            "temperature": [25.0, 35.0, 35.1, 36.0, 40.2, 35.7109375, 45.0, 15.0, 3e12, -999.0],
             "humidity": [30.0, 10.0, 19.5, 19.999998, 20.0, 21.0, 22.0, 49.0, 50.0, 0.0, 2e-5],
             "soil_fertility": [70.0, 40.0, 50.0, 50.1, 73.0, 99.5, 100.0],
         }
@@ -104,8 +104,9 @@ class _Maker(random.Random):
 
     def sale(self) -> dict:
         day = MIDNIGHT - timedelta(days=self.choice([0, 0, 0, 1, 2]))
+        ids = ["tx1", "tx1", "tx2", f"tx{self.randrange(99)}", "ñ" * 50]
         return {
-            "transaction_id": self.choice(["tx1", "tx1", "tx2", f"tx{self.randrange(99)}", "ñ" * 50]),
+            "transaction_id": self.choice(ids),
             "product_id": self.choice(_PRODUCTS),
             "category": self.choice(_CATEGORIES),
             "quantity": self.sometimes(self.randint(1, 9), 0, -3, 400, 2**31 - 1),

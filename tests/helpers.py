@@ -32,10 +32,11 @@ def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Rows as tuples in sorted order, nulls last, with timestamps in UTC."""
-    table = (rows.selectExpr(*columns) if columns else rows).toArrow()
-    listed = zip(*(column.to_pylist() for column in table.columns))
+    if isinstance(rows, DataFrame):
+        rows = (rows.selectExpr(*columns) if columns else rows).toArrow()
+    listed = zip(*(column.to_pylist() for column in rows.columns))
     return sorted(listed, key=lambda row: [(value is None, value) for value in row])
 
 

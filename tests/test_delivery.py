@@ -42,7 +42,8 @@ def test_the_sensor_flow_survives_a_crash_in_either_stage(spark, tmp_path):
     expect_crash(replace(flow, alerts=CrashAfter(flow.alerts, "publish")).start_alerter(readings))
     with pytest.raises(DeliveryMismatch, match="2 alerts, 0 documents"):
         flow.check_delivery(spark)
-    expect_crash(replace(flow, documents=CrashAfter(flow.documents, "insert")).start_delivery(spark))
+    crashing = replace(flow, documents=CrashAfter(flow.documents, "insert"))
+    expect_crash(crashing.start_delivery(spark))
 
     inbox.send(HOT_AND_DRY)
     flow.catch_up(readings)
@@ -151,8 +152,9 @@ def poller(spark, tmp_path, table):
 
 def test_an_interrupted_poll_is_repeated_with_its_own_range(spark, poller):
     poller.table.append(stored_sales(spark, 1, 2, 3))
+    crashing = replace(poller, destination=CrashAfter(poller.destination, "publish"))
     with pytest.raises(Crash):
-        replace(poller, destination=CrashAfter(poller.destination, "publish")).poll(spark, at(seconds=2))
+        crashing.poll(spark, at(seconds=2))
     assert poller.mark(spark) is None
     for seconds in (3, 3, 1):
         poller.poll(spark, at(seconds=seconds))

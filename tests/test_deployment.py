@@ -109,7 +109,7 @@ def test_one_failing_stage_stops_the_others(spark, tmp_path):
     readings = Inbox(tmp_path, "sensor_telemetry")
     readings.send({})
     source = {"source": readings.source.path, "quarantine": False}
-    settings = {"root": f"{tmp_path}/out", "interval": "1 second", "sensors": source, "sales": source}
+    settings = {"root": str(tmp_path), "interval": "1 second", "sensors": source, "sales": source}
     with pytest.raises(Exception, match="sensor_id is missing"):
         config.build_deployment(settings).run(spark, Event(), ["delivery", "alerter"])
     assert spark.streams.active == []

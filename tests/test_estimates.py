@@ -1,7 +1,6 @@
 """Sketches, samples and generated data keep their stated bounds."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,8 +10,7 @@ from tests.comparison import run_sql
 from tests.helpers import Inbox, to_pandas, tuples
 from tilth.analytics.sketches import distinct_products, dominant_products, hourly_product_sketches
 from tilth.operators.sampling import sample_per_key
-from tilth.plans import shop, synthetic, telemetry
-from tilth.plans.shared_sql import millis, period
+from tilth.plans import shop, shop_sql, synthetic, telemetry, telemetry_sql
 from tilth.schemas import DECLARED_RANGES, MEASURES, POSITION
 from tilth.sources.generator import TELEMETRY_DOMAINS, Floats, generate, generate_stream
 from tilth.sources.topics import FileTopic
@@ -27,23 +25,18 @@ def _assert_percentile(values: list, percent_point: int, estimate: float) -> Non
 
 
 def test_daily_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
-    sql = """SELECT (record_ts::DATE)::TEXT || name AS key, list(value) AS values
-             FROM sensor_telemetry UNPIVOT (value FOR name IN (temperature, humidity, soil_fertility))
-             WHERE isfinite(value) GROUP BY ALL"""
-    exact = dict(zip(*run_sql(data_dir, sql).to_pydict().values()))
+    days = run_sql(data_dir, telemetry_sql.DAILY_MEASURE_VALUES_SQL)
+    exact = {(day, measure): values for day, measure, values in tuples(days)}
     rows = telemetry.approx_reading_quantiles(spark, data_dir).collect()
     assert len(rows) == 5 * len(exact)
     for row in rows:
-        values = exact[f"{row.reading_date}{row.measure_name}"]
+        values = exact[row.reading_date, row.measure_name]
         assert row.readings == len(values)
         _assert_percentile(values, row.percent_point, row.estimate)
 
 
 def test_publish_lags_are_within_one_percent_of_their_rank(spark, data_dir):
-    sql = f"""SELECT {period("record_ts", 3_600_000)},
-                     list({millis("record_ts")} - {millis("inserted_at")})
-              FROM sales_feed WHERE inserted_at IS NOT NULL GROUP BY ALL"""
-    exact = dict(zip(*run_sql(data_dir, sql).to_pydict().values()))
+    exact = dict(tuples(run_sql(data_dir, shop_sql.HOURLY_PUBLISH_LAGS_SQL)))
     rows = shop.approx_publish_lag(spark, data_dir).collect()
     assert len(rows) == 3 * len(exact)
     for row in rows:
@@ -53,13 +46,7 @@ def test_publish_lags_are_within_one_percent_of_their_rank(spark, data_dir):
 
 
 def test_distinct_products_are_close_to_the_exact_counts(spark, data_dir):
-    periods = (
-        f"""SELECT '{grain}', {period("record_ts", width_ms)}, category, count(*),
-                   count(DISTINCT product_id)
-            FROM sales_feed WHERE category IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL"""
-        for grain, width_ms in (("hour", 3_600_000), ("day", 86_400_000))
-    )
-    exact = sorted(zip(*run_sql(data_dir, " UNION ALL ".join(periods)).to_pydict().values()))
+    exact = tuples(run_sql(data_dir, shop_sql.EXACT_DISTINCT_PRODUCTS_SQL))
     estimated = tuples(shop.approx_distinct_products(spark, data_dir))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
     assert [row[4] for row in estimated] == pytest.approx([row[4] for row in exact], 0.05, 1)
@@ -78,8 +65,8 @@ def test_product_sketches_stay_small_and_merge_without_double_counting(spark):
 
 
 def test_dominant_products_are_those_above_one_percent(spark, data_dir):
-    products = run_sql(data_dir, "SELECT product_id FROM sales_feed")[0].drop_null().to_pylist()
-    counts, total = Counter(products), len(products)
+    counts = dict(tuples(run_sql(data_dir, shop_sql.RECORDS_PER_PRODUCT_SQL)))
+    total = sum(counts.values())
     rows = tuples(shop.heavy_hitter_products(spark, data_dir))
     assert {row[0] for row in rows} >= {name for name in counts if counts[name] >= total / 100}
     for product, estimate, reported_total in rows:
@@ -90,8 +77,8 @@ def test_dominant_products_are_those_above_one_percent(spark, data_dir):
 def test_a_dominant_product_is_found_in_a_long_tail_and_across_restarts(spark, tmp_path):
     inbox, updates = Inbox(tmp_path, "sales_feed"), FileTopic(f"{tmp_path}/updates")
     for batch in range(2):
-        steady = ("steady" if no % 100 == 0 else f"{batch}-{no}" for no in range(30_000))
-        products = [f"brief-{batch}" if 0 < no < 290 and no % 100 else p for no, p in enumerate(steady)]
+        products = [f"brief-{batch}" if no < 290 else f"{batch}-{no}" for no in range(30_000)]
+        products[::100] = ["steady"] * 300
         inbox.send(*({"product_id": product} for product in products))
         dominant = dominant_products(inbox.source.stream(spark))
         query = start_stateful(dominant, updates.publish, Run(f"{tmp_path}/run"))
@@ -104,12 +91,7 @@ def test_a_dominant_product_is_found_in_a_long_tail_and_across_restarts(spark, t
 
 def test_each_sensor_gets_an_even_sample_whose_weights_restore_its_count(spark, data_dir):
     sample = to_pandas(telemetry.telemetry_sample_per_sensor(spark, data_dir))
-    sql = """SELECT log_partition, log_offset, sensor_id, count(*) OVER sensor AS records,
-                    (row_number() OVER (sensor ORDER BY log_partition, log_offset) - 0.5) / records
-                        AS place
-             FROM sensor_telemetry WHERE sensor_id IS NOT NULL
-             WINDOW sensor AS (PARTITION BY sensor_id)"""
-    records = run_sql(data_dir, sql).to_pandas()
+    records = run_sql(data_dir, telemetry_sql.RECORD_PLACES_SQL).to_pandas()
     drawn = sample.merge(records, on=[*POSITION, "sensor_id"], validate="one_to_one")
     counts = records.groupby("sensor_id").size()
     assert drawn.groupby("sensor_id").size().to_dict() == counts.clip(upper=50).to_dict()

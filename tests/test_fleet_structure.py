@@ -11,7 +11,7 @@ from tilth.analytics.fleet import outage_groups
 from tilth.operators.clustering import k_means
 from tilth.operators.components import connected_components
 from tilth.operators.neighbours import nearest_neighbours
-from tilth.plans import telemetry
+from tilth.plans import telemetry, telemetry_sql
 
 
 def _brute_force_neighbours(points: dict, count: int) -> list[tuple]:
@@ -21,7 +21,7 @@ def _brute_force_neighbours(points: dict, count: int) -> list[tuple]:
     for own, name in enumerate(ids):
         distances = np.linalg.norm(matrix - matrix[own], axis=1)
         nearest = [other for other in np.argsort(distances, stable=True) if other != own][:count]
-        rows += [(name, rank, ids[other], distances[other]) for rank, other in enumerate(nearest, 1)]
+        rows += [(name, rank, ids[peer], distances[peer]) for rank, peer in enumerate(nearest, 1)]
     return rows
 
 
@@ -52,17 +52,8 @@ def test_a_few_points_get_all_the_others(spark):
 
 
 def test_similar_sensors_are_the_true_nearest(spark, data_dir):
-    profiles = run_sql(
-        data_dir,
-        """SELECT sensor_id, flatten(list(means ORDER BY quarter)) FROM (
-               SELECT sensor_id, hour(record_ts) // 6 AS quarter,
-                      [avg(temperature::DOUBLE), avg(humidity::DOUBLE)] AS means
-               FROM sensor_telemetry
-               WHERE temperature >= 15 AND temperature < 45 AND humidity >= 10 AND humidity < 50
-               GROUP BY ALL)
-           WHERE sensor_id IS NOT NULL GROUP BY sensor_id HAVING count(*) = 4""",
-    )
-    expected = _brute_force_neighbours(dict(zip(*profiles.to_pydict().values())), 5)
+    profiles = dict(tuples(run_sql(data_dir, telemetry_sql.CLIMATE_PROFILES_SQL)))
+    expected = _brute_force_neighbours(profiles, 5)
     _assert_same_neighbours(telemetry.similar_sensors(spark, data_dir), expected)
 
 
@@ -136,17 +127,8 @@ def test_outage_groups_link_returns_up_to_100_ms_apart(spark):
 
 
 def test_outage_groups_equal_those_of_all_pairs(spark, data_dir):
-    pairs = run_sql(
-        data_dir,
-        """WITH returns AS (
-               SELECT sensor_id, epoch_us(record_ts) // 1000 AS ms FROM sensor_telemetry
-               QUALIFY ms - lag(ms) OVER (PARTITION BY sensor_id ORDER BY ms) > 5400000)
-           FROM (SELECT a.sensor_id, b.sensor_id AS other FROM returns a, returns b
-                 WHERE abs(a.ms - b.ms) <= 100
-                 UNION SELECT sensor_id, sensor_id FROM sensor_telemetry)
-           WHERE COLUMNS(*) IS NOT NULL""",
-    ).to_pydict()
-    groups = _brute_force_groups(pairs["sensor_id"], zip(*pairs.values()))
+    pairs = tuples(run_sql(data_dir, telemetry_sql.LINKED_SENSORS_SQL))
+    groups = _brute_force_groups({sensor for sensor, _ in pairs}, pairs)
     expected = sorted((sensor, min(group), len(group)) for sensor, group in groups.items())
     assert max(size for _, _, size in expected) > 1
     assert tuples(telemetry.shared_outage_groups(spark, data_dir)) == expected

@@ -14,7 +14,7 @@ from tilth.operators.frames import decode_frames, encode_frame
 from tilth.operators.rules import STANDARD_RULES
 from tilth.plans import wire
 from tilth.plans.shared_sql import COMPLETE_ALERTS
-from tilth.schemas import ALERT, POSITION, READING, READING_LAYOUTS, STORED_SALE, SUMMARY
+from tilth.schemas import ALERT, LOG, POSITION, READING, READING_LAYOUTS, STORED_SALE, SUMMARY
 from tilth.sources.kafka import FramedValues, JsonValues, KafkaTopic
 
 
@@ -131,7 +131,8 @@ def test_kafka_messages_carry_key_payload_and_commit(spark, values):
     received = topic.from_messages(
         sent.union(junk).selectExpr("*", "3 AS partition", f"TIMESTAMP '{START}' AS timestamp")
     )
-    assert tuples(received, *POSITION, "record_ts", "record_key", "commit_id", *STORED_SALE.names) == [
+    assert received.columns == [*LOG.names, "commit_id", *STORED_SALE.names]
+    assert tuples(received) == [
         (3, 0, START, "tx1", "commit-1", *sale),
         (3, 1, START, *[None] * 8),
     ]

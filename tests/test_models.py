@@ -11,17 +11,15 @@ from tilth.analytics.demand import forecast_next_day
 from tilth.analytics.fields import estimate_humidity, predict_heat
 from tilth.operators.robust_fit import huber_lines
 from tilth.operators.segmentation import level_segments
-from tilth.plans import shop, telemetry
-from tilth.plans.shared_sql import period
+from tilth.plans import shop, shop_sql, telemetry, telemetry_sql
 from tilth.schemas import DECLARED_RANGES, MEASURES, POSITION
 from tilth.sources.datasets import read_dataset
 
 
 def _readings(data_dir: str, *plausible: str) -> pd.DataFrame:
     """The readings with a sensor, in position order and as doubles, within the named ranges."""
-    sql = f"""SELECT *, {period("record_ts", 3_600_000)} AS hour_start FROM sensor_telemetry
-              WHERE sensor_id IS NOT NULL ORDER BY log_partition, log_offset"""
-    readings = run_sql(data_dir, sql).to_pandas().astype(dict.fromkeys(MEASURES, float))
+    readings = run_sql(data_dir, telemetry_sql.IDENTIFIED_READINGS_SQL).to_pandas()
+    readings = readings.astype(dict.fromkeys(MEASURES, float))
     for name in plausible:
         readings = readings[readings[name].between(*DECLARED_RANGES[name], inclusive="left")]
     return readings
@@ -110,7 +108,8 @@ def _assert_best_line(line, x: np.ndarray, y: np.ndarray) -> None:
 
 
 def test_humidity_lines_have_the_least_huber_loss(spark, data_dir):
-    lines = {line.sensor_id: line for line in telemetry.robust_humidity_fit(spark, data_dir).collect()}
+    fitted = telemetry.robust_humidity_fit(spark, data_dir).collect()
+    lines = {line.sensor_id: line for line in fitted}
     sensors = _readings(data_dir, "temperature", "humidity").groupby("sensor_id")
     assert {sensor: line.readings for sensor, line in lines.items()} == {
         sensor: len(own) for sensor, own in sensors if len(own) >= 30
@@ -137,13 +136,8 @@ def test_a_key_too_large_for_a_task_gets_as_good_a_line(spark, points_per_task):
 
 def test_humidity_is_estimated_for_exactly_the_missing_and_held_out_readings(spark, data_dir):
     result = telemetry.impute_missing_humidity(spark, data_dir).toArrow()
-    expected = """
-        SELECT log_partition, log_offset, sensor_id,
-               if(humidity >= 10 AND humidity < 50, humidity, NULL) AS true_humidity
-        FROM sensor_telemetry
-        WHERE sensor_id IS NOT NULL AND temperature >= 15 AND temperature < 45
-          AND (true_humidity IS NULL OR log_offset % 10 = 0)"""
-    assert_same_rows(result.drop_columns("estimated_humidity"), run_sql(data_dir, expected))
+    expected = run_sql(data_dir, telemetry_sql.READINGS_TO_ESTIMATE_SQL)
+    assert_same_rows(result.drop_columns("estimated_humidity"), expected)
     assert result.to_pandas().estimated_humidity.between(10, 50).all()
 
 
@@ -153,8 +147,8 @@ def test_humidity_estimates_halve_the_error_without_seeing_the_answers(spark, me
     result = to_pandas(estimate_humidity(readings, held_out).sort(*POSITION))
     training = _readings(medium_dir, "temperature", "humidity").query("log_offset % 10 != 0")
     means = result.sensor_id.map(training.groupby("sensor_id").humidity.mean())
-    errors = [(guess - result.true_humidity).abs().mean() for guess in (result.estimated_humidity, means)]
-    assert errors[0] <= errors[1] / 2
+    error = (result.estimated_humidity - result.true_humidity).abs().mean()
+    assert error <= (means - result.true_humidity).abs().mean() / 2
 
     blanked = readings.withColumn("humidity", F.when(~held_out, F.col("humidity")))
     blind = to_pandas(estimate_humidity(blanked).sort(*POSITION))
@@ -163,16 +157,8 @@ def test_humidity_estimates_halve_the_error_without_seeing_the_answers(spark, me
 
 def test_heat_is_predicted_for_every_pair_of_consecutive_hours(spark, data_dir):
     result = telemetry.heat_alert_prediction(spark, data_dir).toArrow()
-    expected = f"""
-        WITH hours AS (
-            SELECT sensor_id, {period("record_ts", 3_600_000)} AS hour_start,
-                   max(temperature) > 35 AS hot
-            FROM sensor_telemetry WHERE isfinite(temperature) AND record_ts >= '2025-07-10'
-            GROUP BY ALL)
-        SELECT sensor_id, this.hour_start, this.hot AS hot_now, following.hot AS hot_next
-        FROM hours AS this JOIN hours AS following USING (sensor_id)
-        WHERE following.hour_start = this.hour_start + 3600000"""
-    assert_same_rows(result.drop_columns("probability"), run_sql(data_dir, expected))
+    expected = run_sql(data_dir, telemetry_sql.HOURS_TO_PREDICT_SQL)
+    assert_same_rows(result.drop_columns("probability"), expected)
     assert result.to_pandas().probability.between(0, 1).all()
 
 
@@ -188,21 +174,13 @@ def test_heat_predictions_beat_persistence_without_seeing_the_future(spark, medi
     changed = readings.withColumn("temperature", F.coalesce(cold, "temperature"))
     other = to_pandas(predict_heat(changed, telemetry.TRAINING_END).sort(order))
     morning = result.hour_start < noon.timestamp() * 1000
-    assert other.probability[morning].tolist() == pytest.approx(result.probability[morning].tolist())
+    np.testing.assert_allclose(other.probability[morning], result.probability[morning])
 
 
 def test_the_forecast_covers_every_hour_of_every_known_category(spark, data_dir):
     result = shop.category_demand_forecast(spark, data_dir).toArrow()
-    expected = f"""
-        WITH sales AS (
-            SELECT *, {period("inserted_at", 3_600_000)} AS sold FROM sales_transactions
-            WHERE quantity BETWEEN 1 AND 9)
-        SELECT category, epoch_ms(TIMESTAMP '2025-07-10') + 3600000 * no AS hour_start,
-               sum(if(sold = hour_start, quantity, 0))::BIGINT AS actual_quantity,
-               sum(if(sold = hour_start - 86400000, quantity, 0))::BIGINT AS previous_day_quantity
-        FROM sales, range(24) AS hours(no)
-        GROUP BY category, no HAVING min(inserted_at) < '2025-07-10'"""
-    assert_same_rows(result.drop_columns("forecast_quantity"), run_sql(data_dir, expected))
+    expected = run_sql(data_dir, shop_sql.SALES_OF_FORECAST_HOURS_SQL)
+    assert_same_rows(result.drop_columns("forecast_quantity"), expected)
     assert result.to_pandas().forecast_quantity.between(0, 1e9).all()
 
 
@@ -212,6 +190,6 @@ def test_the_forecast_beats_the_previous_day_without_seeing_the_future(spark, me
         to_pandas(forecast_next_day(rows, shop.FORECAST_DAY).sort("category", "hour_start"))
         for rows in (sales, sales.where(F.col("inserted_at") < shop.FORECAST_DAY))
     )
-    errors = result[["forecast_quantity", "previous_day_quantity"]].sub(result.actual_quantity, axis=0)
-    assert errors.forecast_quantity.abs().sum() <= errors.previous_day_quantity.abs().sum()
+    error = (result.forecast_quantity - result.actual_quantity).abs().sum()
+    assert error <= (result.previous_day_quantity - result.actual_quantity).abs().sum()
     assert blind.forecast_quantity.tolist() == result.forecast_quantity.tolist()

@@ -128,8 +128,8 @@ def test_lateness_equals_a_record_by_record_replay(spark, size_ms):
     expected, clocks = [], {}
     for partition, offset, ms in log:
         clocks[partition] = max(ms, clocks.get(partition, ms))
-        end = ms // size_ms * size_ms + size_ms
-        expected.append((offset, *(end + grace <= clocks[partition] for grace in graces_ms.values())))
+        past_end_ms = clocks[partition] - (ms // size_ms + 1) * size_ms
+        expected.append((offset, *(grace <= past_end_ms for grace in graces_ms.values())))
 
     assert tuples(mark_late(records, graces_ms, size_ms), "log_offset", *graces_ms) == expected
     earlier = partition_clocks(records.where("log_offset < 450"))

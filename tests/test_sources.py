@@ -75,12 +75,15 @@ def test_a_carried_table_gives_a_retry_the_same_rows_and_prunes_only_its_own(spa
     for number in range(2, 6):
         carried.save(spark.range(number), str(number))
     assert carried.before(spark, "5", "id BIGINT").count() == 4
-    assert sorted(path.name for path in tmp_path.glob("after-*")) == ["after-1", "after-4", "after-5"]
+    assert {path.name for path in tmp_path.glob("after-*")} == {"after-1", "after-4", "after-5"}
 
 
 @pytest.mark.parametrize(
     ("order", "expected"),
-    [(in_arrival_order, [[0, 1, 2, 7], [3, 4]]), (in_time_order("record_ts"), [[3, 4, 7], [0, 1, 2]])],
+    [
+        (in_arrival_order, [[0, 1, 2, 7], [3, 4]]),
+        (in_time_order("record_ts"), [[3, 4, 7], [0, 1, 2]]),
+    ],
 )
 def test_a_replay_delivers_its_parts_in_order(spark, tmp_path, order, expected):
     inbox, batches = Inbox(tmp_path, "alert_log"), []
@@ -165,7 +168,8 @@ def test_a_document_is_one_line_of_json(spark, tmp_path):
 def test_archiving_a_day_again_replaces_that_day_only(spark, tmp_path):
     first, second, edited = _sale("a"), _sale("b", days=1), _sale("b", "-99999999.99", days=1)
     for sales in ([first, second], [edited]):
-        archive = archive_by_day(frame(spark, STORED_SALE, sales), SALES_TABLE, str(tmp_path), "day")
+        rows = frame(spark, STORED_SALE, sales)
+        archive = archive_by_day(rows, SALES_TABLE, str(tmp_path), "day")
     assert tuples(archive) == [(*first, date(2024, 1, 1)), (*edited, date(2024, 1, 2))]
     header = next(tmp_path.glob("day=2024-01-02/*.avro")).read_bytes()
     assert b'"type":"bytes","logicalType":"decimal","precision":10,"scale":2' in header
@@ -187,6 +191,7 @@ def test_avro_generations_resolve_by_name_under_the_reader_schema(spark, tmp_pat
 def test_a_backfill_replaces_only_the_days_that_it_covers(spark, tmp_path):
     loads = [[_sale("a"), _sale("b", days=1)], [_sale("b", "7.00", days=1, minutes=5)]]
     for no, sales in enumerate(loads):
-        frame(spark, STORED_SALE, sales).write.parquet(f"{tmp_path}/{no}/sales_transactions.parquet")
+        rows = frame(spark, STORED_SALE, sales)
+        rows.write.parquet(f"{tmp_path}/{no}/sales_transactions.parquet")
         summary = sales_summary_backfill(spark, f"{tmp_path}/{no}", f"{tmp_path}/summary")
     assert tuples(summary, "total_revenue") == [(-7.0,), (-1.0,)]

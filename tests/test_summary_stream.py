@@ -67,11 +67,11 @@ def deliver(spark, inbox, job):
 
 
 def test_windows_include_their_start_and_sum_revenue_exactly(spark, job, deliver):
-    deliver(sale("seeds", 0, 2, 1010), sale("seeds", 59_999, 1, 1010), sale("seeds", 60_000, 4, 1250))
+    deliver(sale("soil", 0, 2, 1010), sale("soil", 59_999, 1, 1010), sale("soil", 60_000, 4, 1250))
     columns = ("record_key", MINUTE, "total_revenue", "window_end - window_start")
     assert tuples(job.summary.read(spark), *columns) == [
-        ("seeds", 0, 30.3, 60_000),
-        ("seeds", 1, 50.0, 60_000),
+        ("soil", 0, 30.3, 60_000),
+        ("soil", 1, 50.0, 60_000),
     ]
 
 
@@ -105,6 +105,12 @@ def test_closed_windows_leave_the_state_and_a_new_partition_reopens_them(spark,
     assert open_minutes() == [(10,)]
 
 
+def test_an_idle_partition_holds_no_state_and_still_counts_when_it_wakes(spark, job, deliver):
+    deliver(sale("soil", 0, 1, partition=1), sale("soil", 600_000, 2), idle_ms=60_000)
+    assert tuples(job.open_totals.before(spark, "~", "window_start BIGINT"), MINUTE) == [(10,)]
+    assert deliver(sale("soil", 1, 4, partition=1)) == [("soil", 0, 5), ("soil", 10, 2)]
+
+
 def test_a_batch_that_crashes_after_publishing_is_not_counted_twice(spark, inbox, job, deliver):
     deliver(sale("soil", 0, 1))
     inbox.send(sale("soil", 1, 2))

@@ -110,7 +110,9 @@ def _refuse_unknown(settings: Settings, known: set[str]) -> None:
         raise ValueError(f"unknown settings {sorted(unknown)}; the known ones are {sorted(known)}")
 
 
-def _configured(flow: _Flow, settings: Settings, known: Mapping[str, tuple[str, Callable]]) -> _Flow:
+def _configured(
+    flow: _Flow, settings: Settings, known: Mapping[str, tuple[str, Callable]]
+) -> _Flow:
     _refuse_unknown(settings, {"source", *known})
     chosen = ((*known[name], value) for name, value in settings.items() if name != "source")
     return replace(flow, **{attribute: build(value) for attribute, build, value in chosen})

@@ -21,12 +21,13 @@ def is_finite(*names: str) -> Column:
 def in_declared_range(*names: str) -> Column:
     """True where the columns all lie within the ranges declared for their names."""
     bounds = ((name, *DECLARED_RANGES[name]) for name in names)
-    return F.expr(" AND ".join(f"{name} >= {low} AND {name} < {high}" for name, low, high in bounds))
+    conditions = (f"{name} >= {low} AND {name} < {high}" for name, low, high in bounds)
+    return F.expr(" AND ".join(conditions))
 
 
 def _require_long_precision(kind: DecimalType) -> None:
     if kind.precision > _MAX_LONG_DIGITS:
-        raise ValueError(f"decimal bytes hold up to {_MAX_LONG_DIGITS} digits, not {kind.precision}")
+        raise ValueError(f"decimal bytes hold up to {_MAX_LONG_DIGITS} digits, not {kind}")
 
 
 def decimal_from_bytes_sql(binary: str, kind: DecimalType) -> str:

@@ -44,13 +44,14 @@ def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _starting_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """The best of equal bands along the first coordinate and a few random starts."""
+    """The best of equal bands along the first coordinate and a few random starts, sorted."""
     bands = np.arange(len(sample)) * count // len(sample)
     random = np.random.default_rng(0)
     starts = [np.array([sample[bands == band].mean(axis=0) for band in np.unique(bands)])]
     starts += [_spread_out(sample, count, random) for _ in range(_RANDOM_TRIALS)]
     trials = (_settle(sample, start) for start in starts)
-    return min(trials, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
+    best = min(trials, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
+    return np.unique(best, axis=0)
 
 
 def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:

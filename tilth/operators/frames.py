@@ -127,8 +127,8 @@ def decode_frames(
 
     fields = []
     for wanted in reader:
-        found = ", ".join([*(values[field] for field in slots if field.name == wanted.name), "NULL"])
-        value = F.expr(f"IF(status = 'ok', coalesce({found}), NULL)")
+        found = [values[field] for field in slots if field.name == wanted.name] or ["NULL"]
+        value = F.expr(f"IF(status = 'ok', coalesce({', '.join(found)}), NULL)")
         fields.append(value.cast(wanted.dataType).alias(wanted.name))
     return (
         records.withColumn("schema_id", F.expr(f"IF({has_header}, {header_id}, NULL)"))

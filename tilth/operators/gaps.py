@@ -29,7 +29,7 @@ def _in_time_order(key: str) -> WindowSpec:
 
 
 def with_pauses(spans: DataFrame, key: str) -> DataFrame:
-    """Add `seen`, the key's latest activity through each span, and `resumed`, the next span's start.
+    """Add `seen`, the key's last activity so far, and `resumed`, the start of its next span.
 
     `resumed` is null on a key's final span. Spans may overlap.
     """

@@ -30,7 +30,8 @@ def with_nearest_time(
         .agg(F.min("_at").alias("first"), F.max("_at").alias("last"))
         .selectExpr(
             key,
-            f"stack(2, first, stretch - {stretch_us}, last, stretch + {stretch_us}) AS (_at, stretch)",
+            f"""stack(2, first, stretch - {stretch_us}, last, stretch + {stretch_us})
+                AS (_at, stretch)""",
             "false AS is_event",
         )
     )
@@ -45,7 +46,9 @@ def with_nearest_time(
         .withColumn("earlier", F.max(other_at).over(in_stretch.orderBy("_at")))
         .withColumn("later", F.min(other_at).over(in_stretch.orderBy(F.desc("_at"))))
         .where("is_event")
-        .selectExpr(key, f"timestamp_micros(_at) AS {time}", f"timestamp_micros({nearest}) AS {name}")
+        .selectExpr(
+            key, f"timestamp_micros(_at) AS {time}", f"timestamp_micros({nearest}) AS {name}"
+        )
         .where(f"{name} IS NOT NULL")
     )
     return join_lookup(events, matches, [key, time], "left").select(*events.columns, name)

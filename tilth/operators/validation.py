@@ -81,11 +81,12 @@ def screen(records: DataFrame, checks: Sequence[Check]) -> Screened:
             f"WHEN {check.fails} THEN named_struct("
             f"'field_name', {sql_string(check.field)}, 'reason', {sql_string(check.reason)})"
         )
-    faults = ", ".join(f"CASE {' '.join(branches)} END" for branches in cases.values())
+    per_field = ", ".join(f"CASE {' '.join(branches)} END" for branches in cases.values())
+    faults = F.expr(f"array_compact(array({per_field}))")
     is_faulty = " OR ".join(f"coalesce({check.fails}, false)" for check in checks) or "false"
     return Screened(
         clean=records.where(f"NOT ({is_faulty})"),
-        faulty=records.where(is_faulty).selectExpr("*", f"array_compact(array({faults})) AS faults"),
+        faulty=records.where(is_faulty).withColumn("faults", faults),
     )
 
 

@@ -1,6 +1,6 @@
 """The results of the plans in `shop`, stated in DuckDB SQL where they are exact."""
 
-from tilth.plans.shared_sql import period
+from tilth.plans.shared_sql import millis, period
 
 _SALES = "(SELECT *, quantity * price::DECIMAL(28, 2) AS revenue FROM sales_transactions)"
 
@@ -116,3 +116,36 @@ SELECT category, lag_hours, count(heat) AS paired_hours,
        nullif(corr(heat, coalesce(units, 0)), 'nan') AS correlation
 FROM pairs LEFT JOIN sold USING (category, sales_hour) GROUP BY ALL
 """
+
+# Exact facts against which the estimates and the forecast are judged.
+
+SALES_OF_FORECAST_HOURS_SQL = f"""
+WITH sales AS (
+    SELECT *, {period("inserted_at", 3600000)} AS sold FROM sales_transactions
+    WHERE quantity BETWEEN 1 AND 9
+)
+SELECT category, hour_start, sum(if(sold = hour_start, quantity, 0))::BIGINT AS actual_quantity,
+       sum(if(sold = hour_start - 86400000, quantity, 0))::BIGINT AS previous_day_quantity
+FROM (SELECT *, epoch_ms(TIMESTAMP '2025-07-10') + 3600000 * unnest(range(24)) AS hour_start
+      FROM sales)
+GROUP BY ALL HAVING min(inserted_at) < TIMESTAMPTZ '2025-07-10 00:00:00+00'
+"""
+
+EXACT_DISTINCT_PRODUCTS_SQL = f"""
+SELECT grain, period_start, category, count(*) AS records, count(DISTINCT product_id) AS products
+FROM (
+    SELECT 'hour' AS grain, {period("record_ts", 3600000)} AS period_start, * FROM sales_feed
+    UNION ALL SELECT 'day', {period("record_ts", 86400000)}, * FROM sales_feed
+)
+WHERE category IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_PUBLISH_LAGS_SQL = f"""
+SELECT {period("record_ts", 3600000)} AS hour_start,
+       list({millis("record_ts")} - {millis("inserted_at")}) AS lags
+FROM sales_feed WHERE inserted_at IS NOT NULL GROUP BY ALL
+"""
+
+RECORDS_PER_PRODUCT_SQL = """
+SELECT product_id, count(*) AS records FROM sales_feed WHERE product_id IS NOT NULL GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
 """The results of the plans in `telemetry`, stated in DuckDB SQL where they are exact."""
 
-from tilth.plans.shared_sql import floored, millis
+from tilth.plans.shared_sql import floored, millis, period
 
 _PLAUSIBLE_TEMPERATURE = "temperature >= 15 AND temperature < 45"
 _PLAUSIBLE_HUMIDITY = "humidity >= 10 AND humidity < 50"
@@ -135,3 +135,64 @@ FROM (
 )
 GROUP BY sensor_id HAVING count(*) >= 30 AND min(days) <= -1
 """
+
+# Exact facts against which the estimated, sampled and iterative results are judged.
+
+IDENTIFIED_READINGS_SQL = f"""
+SELECT *, {period("record_ts", 3600000)} AS hour_start FROM sensor_telemetry
+WHERE sensor_id IS NOT NULL ORDER BY log_partition, log_offset
+"""
+
+DAILY_MEASURE_VALUES_SQL = """
+SELECT (record_ts AT TIME ZONE 'UTC')::DATE AS reading_date, measure_name, list(value) AS values
+FROM sensor_telemetry UNPIVOT (value FOR measure_name IN (temperature, humidity, soil_fertility))
+WHERE isfinite(value) GROUP BY ALL
+"""
+
+RECORD_PLACES_SQL = """
+SELECT log_partition, log_offset, sensor_id,
+       (row_number() OVER (sensor ORDER BY log_partition, log_offset) - 0.5) / count(*) OVER sensor
+           AS place
+FROM sensor_telemetry WHERE sensor_id IS NOT NULL
+WINDOW sensor AS (PARTITION BY sensor_id)
+"""
+
+CLIMATE_PROFILES_SQL = f"""
+SELECT sensor_id, flatten(list(means ORDER BY quarter)) AS profile
+FROM (
+    SELECT sensor_id, hour(record_ts AT TIME ZONE 'UTC') // 6 AS quarter,
+           [avg(temperature::DOUBLE), avg(humidity::DOUBLE)] AS means
+    FROM sensor_telemetry WHERE {_PLAUSIBLE_TEMPERATURE} AND {_PLAUSIBLE_HUMIDITY} GROUP BY ALL
+)
+WHERE sensor_id IS NOT NULL GROUP BY sensor_id HAVING count(*) = 4
+"""
+
+LINKED_SENSORS_SQL = f"""
+WITH returns AS (
+    SELECT sensor_id, {millis("record_ts")} AS ms FROM sensor_telemetry WHERE sensor_id IS NOT NULL
+    QUALIFY ms - lag(ms) OVER (PARTITION BY sensor_id ORDER BY ms) > 5400000
+)
+SELECT one.sensor_id, other.sensor_id AS linked_to
+FROM returns AS one JOIN returns AS other ON other.ms BETWEEN one.ms - 100 AND one.ms + 100
+UNION SELECT sensor_id, sensor_id FROM sensor_telemetry WHERE sensor_id IS NOT NULL
+"""
+
+READINGS_TO_ESTIMATE_SQL = f"""
+SELECT log_partition, log_offset, sensor_id,
+       if({_PLAUSIBLE_HUMIDITY}, humidity, NULL) AS true_humidity
+FROM sensor_telemetry
+WHERE sensor_id IS NOT NULL AND {_PLAUSIBLE_TEMPERATURE}
+  AND (true_humidity IS NULL OR log_offset % 10 = 0)
+"""
+
+HOURS_TO_PREDICT_SQL = f"""
+WITH hours AS (
+    SELECT sensor_id, {period("record_ts", 3600000)} AS hour_start, max(temperature) > 35 AS hot
+    FROM sensor_telemetry
+    WHERE isfinite(temperature) AND record_ts >= TIMESTAMPTZ '2025-07-10 00:00:00+00'
+    GROUP BY ALL
+)
+SELECT sensor_id, this.hour_start, this.hot AS hot_now, later.hot AS hot_next
+FROM hours AS this JOIN hours AS later USING (sensor_id)
+WHERE later.hour_start = this.hour_start + 3600000
+"""

@@ -34,7 +34,7 @@ class FramedValues:
 
 @dataclass(frozen=True)
 class JsonValues:
-    """Values as JSON objects. Without a `schema`, whole records are written and none can be read."""
+    """Values as JSON objects. Without a `schema`, they can be written but not read."""
 
     schema: StructType | None = None
 

@@ -1,9 +1,11 @@
 """Relational tables: their definition, and Parquet or a JDBC database as their home."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Protocol
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from tilth.schemas import STORED_SALE, record
 from tilth.sources.files import FileSource
 from tilth.storage import SharedPath
 
+# From a first instant to just before a second.
+Span = tuple[datetime, datetime]
+
 
 @dataclass(frozen=True)
 class TableDefinition:
@@ -60,19 +65,28 @@ SALES_TABLE = TableDefinition(
 )
 
 
-class ReadableTable(Protocol):
+class ReadableTable(ABC):
     definition: TableDefinition
 
+    @abstractmethod
     def read(
         self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
         """The rows stamped in [start, end); a missing bound is open."""
 
+    def stamps_from(self, spark: SparkSession, start: datetime | None) -> Span | None:
+        """A range that holds the stamps from `start` on and ends just after the newest."""
+        return stamp_range(self.read(spark, start), self.definition.stamp)
 
-class Table(ReadableTable, Protocol):
-    def create_if_absent(self, spark: SparkSession) -> None: ...
 
-    def append(self, rows: DataFrame) -> None: ...
+class Table(ReadableTable):
+    @abstractmethod
+    def create_if_absent(self, spark: SparkSession) -> None:
+        """Create the table from its definition, and keep an existing one as it is."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Insert rows whose keys are free, matching their fields to the columns by name."""
 
 
 def _stamped_within(
@@ -85,14 +99,14 @@ def _stamped_within(
     return rows
 
 
-def stamp_range(rows: DataFrame, stamp: str) -> tuple[datetime, datetime] | None:
+def stamp_range(rows: DataFrame, stamp: str) -> Span | None:
     """The least range [start, end) that holds all of the rows' stamps; None without rows."""
     first, last = rows.agg(F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp))).first()
     return None if first is None else (from_micros(first), from_micros(last) + MICROSECOND)
 
 
 @dataclass(frozen=True)
-class ExportedTable:
+class ExportedTable(ReadableTable):
     """A table that another system keeps as files; ranges are pushed down to their statistics."""
 
     files: FileSource
@@ -105,7 +119,7 @@ class ExportedTable:
 
 
 @dataclass(frozen=True)
-class ParquetTable:
+class ParquetTable(Table):
     """A table on shared storage with one folder per UTC day, so that ranges read only theirs."""
 
     path: str
@@ -142,7 +156,7 @@ class ParquetTable:
 
 
 @dataclass(frozen=True)
-class JdbcTable:
+class JdbcTable(Table):
     """A table in a database that all executors can reach.
 
     `connections` bounds the parallel readers and writers. `column_names` maps
@@ -159,56 +173,58 @@ class JdbcTable:
     def _stored_name(self, name: str) -> str:
         return self.column_names.get(name, name)
 
+    def _dialect(self, spark: SparkSession) -> Any:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        return self._dialect(spark).quoteIdentifier(self._stored_name(name))
+
     def _create_statement(self, spark: SparkSession) -> str:
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
         definition = self.definition
-        names = {
-            name: dialect.quoteIdentifier(self._stored_name(name))
-            for name in definition.schema.names
-        }
         kinds = {column.name: column.dataType.simpleString() for column in definition.schema}
         kinds |= {name: f"varchar({limit})" for name, limit in definition.max_lengths.items()}
-        columns = ", ".join(f"{names[name]} {kind} NOT NULL" for name, kind in kinds.items())
-        key = ", ".join(names[name] for name in definition.primary_key)
-        return f"CREATE TABLE {definition.name} ({columns}, PRIMARY KEY ({key}))"
+        columns = [f"{self._quoted(spark, name)} {kind} NOT NULL" for name, kind in kinds.items()]
+        key = ", ".join(self._quoted(spark, name) for name in definition.primary_key)
+        return f"CREATE TABLE {definition.name} ({', '.join(columns)}, PRIMARY KEY ({key}))"
 
     def create_if_absent(self, spark: SparkSession) -> None:
         """Create the table by DDL, since Spark's own writer cannot declare a primary key."""
         jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         settings = {**self.options, "url": self.url, "dbtable": self.definition.name}
         options = jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(settings))
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
-        try:
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
             if not jdbc.JdbcUtils.tableExists(connection, options):
                 connection.createStatement().executeUpdate(self._create_statement(spark))
-        finally:
-            connection.close()
 
-    def _scan(self, spark: SparkSession, **partitioning: object) -> DataFrame:
-        reader = spark.read.format("jdbc").options(**self.options, **partitioning)
-        rows = reader.load(url=self.url, dbtable=self.definition.name)
-        return rows.select(
-            *(F.col(self._stored_name(name)).alias(name) for name in self.definition.schema.names)
-        )
+    def _load(self, spark: SparkSession, **options: object) -> DataFrame:
+        return spark.read.load(format="jdbc", url=self.url, **self.options, **options)
+
+    def stamps_from(self, spark: SparkSession, start: datetime | None) -> Span | None:
+        """The database finds the extremes, so no row travels for this."""
+        stamp, table = self._quoted(spark, self.definition.stamp), self.definition.name
+        query = f"SELECT MIN({stamp}) edge FROM {table} UNION SELECT MAX({stamp}) edge FROM {table}"
+        span = stamp_range(self._load(spark, query=query), "edge")
+        if span is None or start is None:
+            return span
+        return (max(start, span[0]), span[1]) if start < span[1] else None
 
     def read(
         self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
         """The database applies the range, and `connections` tasks each read a part of it."""
-        stamp = self.definition.stamp
-        rows = _stamped_within(self._scan(spark), stamp, start, end)
-        bounds = (start, end) if start and end else stamp_range(rows, stamp)
-        if bounds is None or bounds[0] >= bounds[1]:
-            return rows
-        parts = self._scan(
-            spark,
-            partitionColumn=self._stored_name(stamp),
-            lowerBound=bounds[0].isoformat(),
-            upperBound=bounds[1].isoformat(),
-            numPartitions=self.connections,
+        span = (start, end) if start and end else self.stamps_from(spark, start)
+        parts = {}
+        if span is not None and span[0] < span[1]:
+            parts = {
+                "partitionColumn": self._stored_name(self.definition.stamp),
+                "lowerBound": span[0].isoformat(),
+                "upperBound": span[1].isoformat(),
+                "numPartitions": self.connections,
+            }
+        rows = self._load(spark, dbtable=self.definition.name, **parts).select(
+            *(F.col(self._stored_name(name)).alias(name) for name in self.definition.schema.names)
         )
-        return _stamped_within(parts, stamp, start, end)
+        return _stamped_within(rows, self.definition.stamp, start, end)
 
     def append(self, rows: DataFrame) -> None:
         stored = rows.select(

@@ -6,6 +6,7 @@ the store renaming atomically.
 """
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,6 +15,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class SharedPath:
     """A file or folder on storage that all executors can reach."""
@@ -104,6 +107,7 @@ def write_once(parent: SharedPath, name: str, write: Callable[[str], None]) -> O
     write(draft.location)
     target = parent / name
     if target.exists():
+        _log.info("%s was written by an earlier attempt and is kept", target.location)
         draft.remove()
         return None
     draft.move_to(target)

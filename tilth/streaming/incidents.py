@@ -54,19 +54,17 @@ def current_sessions(versions: DataFrame) -> DataFrame:
     )
 
 
-def _session_versions(spans: DataFrame, known: DataFrame) -> DataFrame:
+def _session_versions(spans: DataFrame) -> DataFrame:
     """The sessions that new spans make or change, and the known ones that these absorb."""
-    fields = ["first", "last", *_COUNTS]
+    fields = ", ".join(["first", "last", *_COUNTS])
     merged = spans.groupBy("sensor_id", "session_no").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         *(F.sum(name).alias(name) for name in _COUNTS),
-        F.collect_list(F.when(known, F.struct(*fields, F.lit(True).alias("is_absorbed")))).alias(
-            "parts"
-        ),
-        F.min(known).alias("is_unchanged"),
+        F.expr(f"collect_list(IF(is_known, struct({fields}, true AS is_absorbed), NULL)) AS parts"),
+        F.every("is_known").alias("is_unchanged"),
     )
-    whole = f"array(struct({', '.join(fields)}, false AS is_absorbed))"
+    whole = f"array(struct({fields}, false AS is_absorbed))"
     return merged.where("NOT is_unchanged").selectExpr(
         "sensor_id", f"inline(concat({whole}, filter(parts, part -> part.first != first)))"
     )
@@ -99,7 +97,7 @@ def start_sessions(
                 _live_sessions(within_reach).withColumn("is_known", F.lit(True))
             )
             numbered = with_session_numbers(together, "sensor_id", gap_us)
-            sessions.publish(_session_versions(numbered, F.col("is_known")), commit_id)
+            sessions.publish(_session_versions(numbered), commit_id)
 
     identified = alerts.where("sensor_id IS NOT NULL")
     once = first_arrivals(
@@ -118,7 +116,11 @@ def start_stress_matching(
     batch can affect. The last version published for a position is the answer.
     """
     relevant = alerts.where(f"sensor_id IS NOT NULL AND ({_IS_HOT} OR {_IS_DRY})").selectExpr(
-        *POSITION, "sensor_id", "unix_millis(record_ts) AS at_ms", "record_ts", f"{_IS_HOT} AS is_hot"
+        *POSITION,
+        "sensor_id",
+        "record_ts",
+        "unix_millis(record_ts) AS at_ms",
+        f"{_IS_HOT} AS is_hot",
     )
     seen = FileTopic(f"{run.checkpoint}/seen", relevant.schema)
 
@@ -135,9 +137,9 @@ def start_stress_matching(
 
         hot = seen_within(tolerance_ms).where("is_hot").select(*POSITION, "sensor_id", "record_ts")
         dry = seen_within(2 * tolerance_ms).where("NOT is_hot")
-        matches.publish(
-            with_nearest_time(hot.distinct(), dry, "sensor_id", "record_ts", tolerance_ms, "dry_at"),
-            commit_id,
+        matched = with_nearest_time(
+            hot.distinct(), dry, "sensor_id", "record_ts", tolerance_ms, name="dry_at"
         )
+        matches.publish(matched, commit_id)
 
     return start(relevant, handle, run)

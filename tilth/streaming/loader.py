@@ -18,6 +18,15 @@ from tilth.streaming.runner import Run, start
 KEY_FAULTS = ("replayed_key", "duplicate_key")
 
 
+def _rivals(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that could hold a key of `rows`: those of the same time, if keys have one."""
+    spark, definition = rows.sparkSession, table.definition
+    if definition.stamp not in definition.primary_key:
+        return table.read(spark)
+    span = stamp_range(rows, definition.stamp)
+    return table.read(spark, *span) if span else table.read(spark).limit(0)
+
+
 def load_batch(
     batch: DataFrame, table: Table, quarantine: Destination | None, commit_id: str
 ) -> None:
@@ -34,11 +43,7 @@ def load_batch(
     rows = fitting.select(
         *POSITION, *definition.conformed_columns("record_ts"), F.struct("*").alias("_record")
     )
-    # Where the stamp is part of the key, only rows of the batch's own time can conflict.
-    span = stamp_range(rows, definition.stamp) if definition.stamp in key else (None, None)
-    stored = table.read(batch.sparkSession, *span) if span else rows.select(*definition.schema.names)
-
-    with cached(mark_key_conflicts(rows, stored, key)) as verdicts:
+    with cached(mark_key_conflicts(rows, _rivals(table, rows), key)) as verdicts:
         refused = verdicts.where("held_by IS NOT NULL" if quarantine else "NOT is_replay")
         reason = F.when(F.col("is_replay"), KEY_FAULTS[0]).otherwise(KEY_FAULTS[1])
         faults = F.array(fault(", ".join(key), reason)).alias("faults")

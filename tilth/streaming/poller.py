@@ -1,5 +1,6 @@
 """Publishing a relational table's new rows by polling their insert time."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -12,11 +13,13 @@ from pyspark.sql.types import IntegerType, StringType, TimestampType
 from tilth.functions.times import from_micros, to_micros
 from tilth.operators.transforms import SALES_FEED_TRANSFORMS, Transform, apply_transforms
 from tilth.schemas import STORED_SALE, record
-from tilth.sources.tables import ReadableTable, stamp_range
+from tilth.sources.tables import ReadableTable
 from tilth.sources.topics import Destination
 from tilth.storage import SharedPath
 from tilth.streaming.runner import commit_ids
 
+_log = logging.getLogger(__name__)
+
 POLL_INTERVAL = timedelta(seconds=2)
 
 # What polling the sales table publishes.
@@ -81,10 +84,11 @@ class TablePoller:
         commit_id = commit_ids(spark, self.checkpoint)(poll_no)
         self.destination.publish(apply_transforms(records, self.transforms), commit_id)
         saved.write_json({"polls": poll_no, "mark": end, "planned_end": None})
+        _log.info("poll %d published %s up to %s", poll_no, definition.name, from_micros(end))
 
     def catch_up(self, spark: SparkSession, hold_back: timedelta = timedelta(0)) -> None:
         """Publish all new rows but those within `hold_back` of the table's newest stamp."""
-        unread = stamp_range(self.table.read(spark, self.mark(spark)), self.table.definition.stamp)
+        unread = self.table.stamps_from(spark, self.mark(spark))
         if unread is not None and unread[0] < unread[1] - hold_back:
             self.poll(spark, unread[1] - hold_back)
 

@@ -12,7 +12,7 @@ from tilth.operators.transforms import KeyBy
 from tilth.operators.validation import required, screen
 from tilth.schemas import POSITION
 from tilth.sources.files import FileSource
-from tilth.sources.topics import Destination, Topic
+from tilth.sources.topics import Destination, FileTopic
 from tilth.storage import SharedPath, write_once
 from tilth.streaming.runner import LARGE_STATE, Run, handle_screened, start, start_stateful
 
@@ -86,7 +86,7 @@ def start_offsets(log: DataFrame, start_at: str, now: datetime) -> DataFrame:
 
 def start_consumer(
     spark: SparkSession,
-    log: FileSource | Topic,
+    log: FileSource | FileTopic,
     destination: Destination,
     run: Run,
     start_at: str = "earliest",

@@ -84,12 +84,13 @@ def start(
 ) -> StreamingQuery:
     """Call `handle(batch, commit_id)` for each micro-batch; a failed batch comes again.
 
-    `settings` apply to this query alone, and only where the session has none.
+    The query is named after its checkpoint in Spark's progress reports.
+    `settings` apply to it alone, and only where the session has none.
     """
     spark = stream.sparkSession
     commit_id = commit_ids(spark, run.checkpoint)
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    writer = stream.writeStream.trigger(**trigger).outputMode(mode)
+    writer = stream.writeStream.trigger(**trigger).outputMode(mode).queryName(run.checkpoint)
     with _SETTINGS_LOCK, _defaults(spark, {**_BATCH_SETTINGS, **(settings or {})}):
         writer.foreachBatch(lambda batch, batch_no: handle(batch, commit_id(batch_no)))
         return writer.start(checkpointLocation=f"{run.checkpoint}/query")
@@ -136,7 +137,7 @@ def run_until(stop: Event, *starters: Callable[[], StreamingQuery]) -> None:
 def run_replay(
     replay: Replay, start_job: Callable[[DataFrame], StreamingQuery], part: int | None = None
 ) -> None:
-    """Run a job over a replay or a part of it; it ends after each slice and resumes for the next."""
+    """Run a job over a replay, or a part of it, ending after each slice and then resuming."""
     for _ in replay.deliveries(part):
         finish(start_job(replay.stream))
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
 from tilth.analytics.sales import WINDOW_KEY, as_summary, sales_totals, screen_sales
+from tilth.functions.times import DAY_MS
 from tilth.operators.keys import last_per_key
 from tilth.operators.windows import (
     GRACE_MS,
@@ -47,6 +48,10 @@ class SalesSummaryJob:
     record by record, so batch boundaries do not affect the totals as long as
     each partition arrives in offset order.
 
+    A window's state is released once all clocks have closed it, not counting
+    those more than `idle_ms` behind the leader. Should such a partition, or a
+    new one, add to the window after all, its totals are read back from `summary`.
+
     `price` names a field that holds any number or decimal bytes.
     """
 
@@ -56,6 +61,7 @@ class SalesSummaryJob:
     price: str = "price"
     size_ms: int = WINDOW_MS
     grace_ms: int = GRACE_MS
+    idle_ms: int = DAY_MS
     late_output: Destination | None = None
     clocks: CarriedTable = field(init=False)
     open_totals: CarriedTable = field(init=False)
@@ -96,13 +102,13 @@ class SalesSummaryJob:
         return SharedPath(spark, f"{self.run.checkpoint}/released_through.json")
 
     def _advance(self, clocks: DataFrame, commit_id: str) -> int | None:
-        """Save the clocks; return the start of the newest window that all of them have closed."""
+        """Save the clocks; return the start of the newest window that can be released."""
         with cached(clocks):
             self.clocks.save(clocks, commit_id)
-            slowest = clocks.agg(F.min("stream_time_ms")).first()[0]
+            slowest, leader = clocks.agg(F.min("stream_time_ms"), F.max("stream_time_ms")).first()
         if slowest is None:
             return None
-        closed_through = slowest - self.size_ms - self.grace_ms
+        closed_through = max(slowest, leader - self.idle_ms) - self.size_ms - self.grace_ms
         released = self._released(clocks.sparkSession)
         released.write_json(max(closed_through, released.read_json(closed_through)))
         return closed_through
@@ -127,11 +133,7 @@ class SalesSummaryJob:
     def _reopened(
         self, added: DataFrame, still_open: DataFrame, commit_id: str
     ) -> DataFrame | None:
-        """The published totals of released windows that this batch adds to.
-
-        Only a partition that was unknown when a window was released can do
-        that, so the summary topic is rarely read.
-        """
+        """The published totals of released windows that this batch adds to; usually None."""
         spark = added.sparkSession
         released_through = self._released(spark).read_json()
         oldest = added.agg(F.min("window_start")).first()[0]
