@@ -1,7 +1,7 @@
 """Jobs that move records neither lose nor double one when they crash and resume."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from threading import Event
 
@@ -163,6 +163,13 @@ def test_an_interrupted_poll_is_repeated_with_its_own_range(spark, poller):
     assert published == [(no, f"tx{no}", "sales-transactions") for no in (1, 2, 3)]
 
 
+def test_a_stamp_in_the_future_does_not_push_the_mark_ahead(spark, poller):
+    poller.table.append(stored_sales(spark, 1, 10**10))
+    poller.catch_up(spark, hold_back=timedelta(minutes=1))
+    assert tuples(poller.destination.read(spark), "record_key") == [("tx1",)]
+    assert poller.mark(spark) < datetime.now(UTC)
+
+
 def test_holding_the_mark_back_catches_a_slow_commit(spark, poller):
     """The row stamped 8 becomes visible only after the clock has read 10."""
     steps, stop = [(10, [1, 9]), (11, []), (20, [8, 19])], Event()

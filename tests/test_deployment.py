@@ -1,6 +1,7 @@
 """Configuration, the command line and both flows together."""
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from threading import Event
@@ -8,8 +9,9 @@ from threading import Event
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import Inbox, at, tuples
+from tests.helpers import CrashAfter, Inbox, at, tuples
 from tilth import cli, config
+from tilth.flows import SalesFlow
 from tilth.operators.rules import STANDARD_RULES
 from tilth.operators.transforms import SALES_FEED_TRANSFORMS
 from tilth.plans import alerts_sql, summaries_sql
@@ -22,6 +24,11 @@ from tilth.streaming.summary import current_totals
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
 
+def sale(seconds, quantity):
+    payload = zip(RAW_SALE.names, ["tx1", "prod_1", "soil", quantity, 1.0])
+    return dict(payload, record_ts=at(seconds=seconds))
+
+
 @pytest.fixture
 def command(spark, monkeypatch):
     """Runs the command line on the tests' session, leaving signals to the test runner."""
@@ -46,8 +53,8 @@ def test_the_full_example_describes_the_standard_flows(monkeypatch):
 
 def test_a_mistyped_setting_is_refused():
     settings = config.read_settings(EXAMPLES / "local.toml")
-    settings["sales"]["hold_back"] = 5
-    with pytest.raises(ValueError, match="unknown settings .'hold_back'"):
+    settings["sales"]["holdback"] = {"seconds": 5}
+    with pytest.raises(ValueError, match="unknown settings .'holdback'"):
         config.build_deployment(settings)
 
 
@@ -75,15 +82,11 @@ def test_running_flows_follow_new_input_and_stop_cleanly(spark, tmp_path):
             "root": f"{tmp_path}/output",
             "interval": "200 milliseconds",
             "sensors": {"source": readings.source.path},
-            "sales": {"source": sales.source.path, "hold_back_seconds": 30},
+            "sales": {"source": sales.source.path, "hold_back": {"seconds": 30}},
         }
     )
     stop = Event()
 
-    def sale(seconds, quantity):
-        payload = zip(RAW_SALE.names, ["tx1", "prod_1", "soil", quantity, 1.0])
-        return dict(payload, record_ts=at(seconds=seconds))
-
     def wait_for(destination, column, value):
         deadline = time.monotonic() + 180
         while (value,) not in tuples(destination.read(spark), column):
@@ -105,6 +108,30 @@ def test_running_flows_follow_new_input_and_stop_cleanly(spark, tmp_path):
     assert spark.streams.active == []
 
 
+def test_sales_stamped_on_arrival_reach_the_summary_however_old_they_are(spark, tmp_path):
+    inbox = Inbox(tmp_path, "raw_transactions")
+    flow = replace(SalesFlow.under(str(tmp_path)), stamp_on_arrival=True)
+    assert {records for _, records in flow.tally(inbox.source.read(spark)).collect()} == {0}
+    for seconds, quantity in ((9000, 1), (0, 2)):
+        inbox.send(sale(seconds, quantity))
+        flow.catch_up(inbox.source.stream(spark))
+    assert tuples(current_totals(flow.summary.read(spark)), "sum(total_quantity)") == [(3,)]
+
+
+def test_the_sales_flow_survives_a_crash_in_each_stage(spark, tmp_path):
+    inbox = Inbox(tmp_path, "raw_transactions")
+    flow = replace(SalesFlow.under(str(tmp_path)), hold_back=timedelta(0))
+    writes = (("table", "append"), ("feed", "publish"), ("summary", "publish"))
+    for no, (stage, write) in enumerate(writes):
+        inbox.send(sale(no, 2**no))
+        crashing = replace(flow, **{stage: CrashAfter(getattr(flow, stage), write)})
+        with pytest.raises(Exception, match="crashed after writing"):
+            crashing.catch_up(inbox.source.stream(spark))
+    flow.catch_up(inbox.source.stream(spark))
+    assert flow.table.read(spark).count() == flow.feed.read(spark).count() == 3
+    assert tuples(current_totals(flow.summary.read(spark)), "total_quantity") == [(7,)]
+
+
 def test_one_failing_stage_stops_the_others(spark, tmp_path):
     readings = Inbox(tmp_path, "sensor_telemetry")
     readings.send({})

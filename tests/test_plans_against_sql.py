@@ -1,8 +1,10 @@
 """Every plan that has a SQL statement returns the same rows, and every plan copes with no rows."""
 
-import importlib
+import importlib.util
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
@@ -11,6 +13,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tilth.plans.catalog import all_plans
 from tilth.sources.datasets import DATASETS
 from tilth.sources.files import BATCH_BYTES_SETTING
+from tilth.storage import new_workspace
 
 PLANS = all_plans()
 
@@ -26,13 +29,17 @@ STATEMENTS = {name: sql for name, plan in PLANS.items() if (sql := _statement(pl
 
 
 @contextmanager
-def _running(request, spark, data_dir):
+def _running(request, spark, data_dir, resume=False):
     """Start the plans of the selected tests that use this fixture, a few at a time."""
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(4)
 
     def result(name):
-        return PLANS[name](spark, data_dir).toArrow()
+        plan = partial(PLANS[name], spark, data_dir)
+        if resume and "workspace" in inspect.signature(plan).parameters:
+            plan = partial(plan, workspace=new_workspace(spark, name))
+            plan()
+        return plan().toArrow()
 
     try:
         names = (test.callspec.params["name"] for test in tests)
@@ -42,10 +49,12 @@ def _running(request, spark, data_dir):
 
 
 class TestOnSampleData:
+    """A plan that can resume runs twice in one workspace, which must change nothing."""
+
     @pytest.fixture(scope="class")
     @staticmethod
     def sample_results(request, spark, small_dir):
-        with _running(request, spark, small_dir) as results:
+        with _running(request, spark, small_dir, resume=True) as results:
             yield results
 
     @pytest.mark.parametrize("name", STATEMENTS)

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.helpers import Crash, Inbox, at, frame, tuples
 from tilth.plans.summaries import sales_summary_backfill
@@ -96,10 +97,30 @@ def test_a_replay_delivers_its_parts_in_order(spark, tmp_path, order, expected):
     replay = Replay(spark, inbox.source, order, str(tmp_path), parts=2)
     run_replay(replay, lambda stream: start(stream, note, Run(f"{tmp_path}/run")))
     assert batches == expected
-    assert list((tmp_path / "replay").iterdir()) == []
+    assert list((tmp_path / "replay").rglob("*.parquet")) == []
     assert inbox.source.read(spark).count() == 6
 
 
+def test_an_interrupted_replay_goes_on_with_the_unfinished_slice(spark, tmp_path, run):
+    inbox, seen = Inbox(tmp_path, "alert_log"), []
+    inbox.send({}, {}, {})
+
+    def note_and_crash_once(batch, _):
+        seen.append(batch.first().log_offset)
+        if seen == [0, 1]:
+            raise Crash
+
+    def replay_all():
+        replay = Replay(spark, inbox.source, in_arrival_order, str(tmp_path), parts=3)
+        run_replay(replay, lambda stream: start(stream, note_and_crash_once, run))
+
+    with pytest.raises(StreamingQueryException):
+        replay_all()
+    replay_all()
+    replay_all()
+    assert seen == [0, 1, 1, 2]
+
+
 class TestKeyedTable:
     SCHEMA = "key INT, version INT, value STRING"
     OLD = [(1, 1, "old"), (2, 5, "kept"), (11, 1, "elsewhere")]

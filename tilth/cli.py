@@ -5,7 +5,8 @@ import inspect
 import signal
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 from threading import Event
 
 from tilth import config, schemas
@@ -85,7 +86,8 @@ def generate(arguments: argparse.Namespace) -> None:
     """Write a synthetic input log, for a trial or a load test."""
     domains, key = _GENERATED_LOGS[arguments.log]
     made = generator.generate(build_session(), domains, key, arguments.rows, arguments.seed)
-    log = generator.as_log(made, arguments.partitions, arguments.start, arguments.per_second)
+    start = arguments.end - timedelta(seconds=arguments.rows / arguments.per_second)
+    log = generator.as_log(made, arguments.partitions, start, arguments.per_second)
     log.write.parquet(arguments.output)
 
 
@@ -97,7 +99,12 @@ def plans(_: argparse.Namespace) -> None:
 
 def plan(arguments: argparse.Namespace) -> None:
     """Run a ready-made plan on a folder of datasets, and show or write its result."""
-    result = all_plans()[arguments.name](build_session(), arguments.data_dir)
+    function = all_plans()[arguments.name]
+    if arguments.workspace:
+        if "workspace" not in inspect.signature(function).parameters:
+            raise SystemExit(f"{arguments.name} keeps no progress, so it takes no workspace")
+        function = partial(function, workspace=arguments.workspace)
+    result = function(build_session(), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -149,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     generate_options.add_argument("--rows", type=int, required=True)
     generate_options.add_argument("--seed", type=int, default=synthetic.SEED)
     generate_options.add_argument("--partitions", type=int, default=4)
-    generate_options.add_argument("--start", type=_instant, default=datetime.now(UTC))
+    generate_options.add_argument("--end", type=_instant, default=datetime.now(UTC))
     generate_options.add_argument("--per-second", type=float, default=2)
 
     command(plans)
@@ -157,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     plan_options.add_argument("name", choices=all_plans(), metavar="NAME")
     plan_options.add_argument("data_dir")
     plan_options.add_argument("--output", help="write the result here as Parquet")
+    plan_options.add_argument("--workspace", help="where a streaming plan keeps its progress")
     return parser
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tilth import schemas
 from tilth.deployment import Deployment
-from tilth.flows import SalesFlow, SensorFlow
+from tilth.flows import QUARANTINED_READING, REJECTED_SALE, SalesFlow, SensorFlow
 from tilth.operators.rules import Rule, Threshold, above, below
 from tilth.operators.transforms import transforms_from_config
 from tilth.sources.documents import DocumentStore
@@ -88,46 +88,51 @@ def _table(settings: Settings) -> Table:
     return ParquetTable(**settings)
 
 
-# Each setting of a flow, with the attribute that it replaces and how to build its value.
+def _quarantine(schema: StructType) -> Callable[[str | bool], Topic | None]:
+    return lambda address: open_topic(address, schema, schema) if address else None
+
+
+# The settings of each flow, with how to build the flow's attribute of the same name.
 _SENSOR_SETTINGS = {
-    "alerts": ("alerts", lambda address: open_topic(address, schemas.ALERT, PUBLISHED_ALERT)),
-    "documents": ("documents", lambda settings: DocumentStore(**_with_environment(settings))),
-    "quarantine": ("quarantine", lambda address: open_topic(address) if address else None),
-    "rules": ("rules", lambda entries: [_rule(**entry) for entry in entries]),
+    "alerts": lambda address: open_topic(address, schemas.ALERT, PUBLISHED_ALERT),
+    "documents": lambda settings: DocumentStore(**_with_environment(settings)),
+    "quarantine": _quarantine(QUARANTINED_READING),
+    "rules": lambda entries: [_rule(**entry) for entry in entries],
 }
 _SALES_SETTINGS = {
-    "table": ("table", _table),
-    "feed": ("feed", lambda address: open_topic(address, schemas.STORED_SALE, POLLED_SALE)),
-    "summary": ("summary", lambda address: open_topic(address, schemas.SUMMARY, PUBLISHED_SUMMARY)),
-    "quarantine": ("rejects", lambda address: open_topic(address) if address else None),
-    "hold_back_seconds": ("hold_back", lambda seconds: timedelta(seconds=seconds)),
-    "transforms": ("transforms", transforms_from_config),
+    "table": _table,
+    "feed": lambda address: open_topic(address, schemas.STORED_SALE, POLLED_SALE),
+    "summary": lambda address: open_topic(address, schemas.SUMMARY, PUBLISHED_SUMMARY),
+    "quarantine": _quarantine(REJECTED_SALE),
+    "hold_back": lambda units: timedelta(**units),
+    "stamp_on_arrival": bool,
+    "transforms": transforms_from_config,
 }
 
 
-def _refuse_unknown(settings: Settings, known: set[str]) -> None:
-    if unknown := set(settings) - known:
-        raise ValueError(f"unknown settings {sorted(unknown)}; the known ones are {sorted(known)}")
+def _check_names(settings: Settings, required: set[str], optional: set[str]) -> None:
+    if missing := required - set(settings):
+        raise ValueError(f"missing settings {sorted(missing)}")
+    if unknown := set(settings) - required - optional:
+        raise ValueError(f"unknown settings {sorted(unknown)}; try {sorted(required | optional)}")
 
 
-def _configured(
-    flow: _Flow, settings: Settings, known: Mapping[str, tuple[str, Callable]]
-) -> _Flow:
-    _refuse_unknown(settings, {"source", *known})
-    chosen = ((*known[name], value) for name, value in settings.items() if name != "source")
-    return replace(flow, **{attribute: build(value) for attribute, build, value in chosen})
+def _configured(flow: _Flow, settings: Settings, builders: Mapping[str, Callable]) -> _Flow:
+    _check_names(settings, {"source"}, set(builders))
+    chosen = {name: build(settings[name]) for name, build in builders.items() if name in settings}
+    return replace(flow, **chosen)
 
 
 def build_deployment(settings: Settings) -> Deployment:
     """The deployment that `settings` describe; what they leave out is kept under `root`."""
-    _refuse_unknown(settings, {"root", "interval", "sensors", "sales"})
+    _check_names(settings, {"root", "sensors", "sales"}, {"interval"})
     root, interval = settings["root"], settings.get("interval")
     sensors, sales = settings["sensors"], settings["sales"]
     return Deployment(
-        telemetry=open_log(sensors["source"], schemas.READING),
-        raw_sales=open_log(sales["source"], schemas.RAW_SALE),
         sensors=_configured(SensorFlow.under(root, interval), sensors, _SENSOR_SETTINGS),
         sales=_configured(SalesFlow.under(root, interval), sales, _SALES_SETTINGS),
+        telemetry=open_log(sensors["source"], schemas.READING),
+        raw_sales=open_log(sales["source"], schemas.RAW_SALE),
     )
 
 

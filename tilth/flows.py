@@ -7,6 +7,7 @@ Every stage has its own checkpoint and hands over through a topic or a table,
 so a flow can be stopped at any point and started again.
 """
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tilth.analytics.sales import WINDOW_KEY
 from tilth.operators.rules import STANDARD_RULES, Rule
 from tilth.operators.transforms import SALES_FEED_TRANSFORMS, Transform
+from tilth.operators.validation import with_faults
+from tilth.schemas import LOG, RAW_SALE, READING, record
 from tilth.sources.documents import DocumentStore
 from tilth.sources.tables import ParquetTable, Table
 from tilth.sources.topics import FileTopic, Topic
@@ -29,6 +32,9 @@ from tilth.streaming.poller import POLLED_SALE, TablePoller
 from tilth.streaming.runner import Run, finish
 from tilth.streaming.summary import PUBLISHED_SUMMARY, SalesSummaryJob
 
+QUARANTINED_READING = with_faults(record(LOG, READING))
+REJECTED_SALE = with_faults(record(LOG, RAW_SALE))
+
 
 class DeliveryMismatch(RuntimeError):
     """The document store and the alert topic differ in their number of records."""
@@ -59,7 +65,7 @@ class SensorFlow:
         return cls(
             alerts=FileTopic(f"{root}/topics/sensor-alerts", PUBLISHED_ALERT),
             documents=DocumentStore(f"{root}/documents/sensor_alerts"),
-            quarantine=FileTopic(f"{root}/quarantine/telemetry"),
+            quarantine=FileTopic(f"{root}/quarantine/telemetry", QUARANTINED_READING),
             run=Run(f"{root}/progress/sensors", interval),
         )
 
@@ -97,19 +103,21 @@ class SensorFlow:
 
 @dataclass(frozen=True)
 class SalesFlow:
-    """Raw sales to table to feed to summary. Without `rejects`, a faulty sale stops the flow.
+    """Raw sales to table to feed to summary. Without a `quarantine`, a faulty sale stops it.
 
     Rows are stamped with their record's time, so polls stay `hold_back` behind
     the table's newest stamp: that is how late a raw sale may be and still
-    reach the summary.
+    reach the summary. With `stamp_on_arrival` they are stamped when they are
+    loaded instead, as a database default would do, and are published at once.
     """
 
     table: Table
     feed: Topic
     summary: Topic
-    rejects: Topic | None
+    quarantine: Topic | None
     run: Run
     hold_back: timedelta = timedelta(hours=1)
+    stamp_on_arrival: bool = False
     transforms: Sequence[Transform] = SALES_FEED_TRANSFORMS
 
     @classmethod
@@ -119,7 +127,7 @@ class SalesFlow:
             table=ParquetTable(f"{root}/tables/sales_transactions"),
             feed=FileTopic(f"{root}/topics/sales-transactions", POLLED_SALE),
             summary=FileTopic(f"{root}/topics/sales-summary", PUBLISHED_SUMMARY),
-            rejects=FileTopic(f"{root}/quarantine/raw-sales"),
+            quarantine=FileTopic(f"{root}/quarantine/raw-sales", REJECTED_SALE),
             run=Run(f"{root}/progress/sales", interval),
         )
 
@@ -128,30 +136,31 @@ class SalesFlow:
         checkpoint = self.run.stage("poller").checkpoint
         return TablePoller(self.table, self.feed, checkpoint, self.transforms)
 
+    def _poll(self, spark: SparkSession, flush: bool = False) -> None:
+        self.poller.catch_up(spark, None if flush or self.stamp_on_arrival else self.hold_back)
+        if self.stamp_on_arrival:
+            # Stamps have whole seconds, so the next batch must wait for one that is unpublished.
+            time.sleep(1 - time.time() % 1)
+
     def start_loader(self, sales: DataFrame) -> StreamingQuery:
         """Load the table. A run with an interval polls it after every batch, never during one."""
-
-        def poll(spark: SparkSession) -> None:
-            self.poller.catch_up(spark, self.hold_back)
-
-        after_batch = poll if self.run.interval else None
+        if self.stamp_on_arrival:
+            # On a stream this is the batch's time, which a retry of the batch gets again.
+            sales = sales.withColumn("record_ts", F.current_timestamp())
+        after_batch = self._poll if self.run.interval else None
         run = self.run.stage("loader")
-        return start_table_loader(sales, self.table, self.rejects, run, after_batch)
+        return start_table_loader(sales, self.table, self.quarantine, run, after_batch)
 
     def start_summary(self, spark: SparkSession) -> StreamingQuery:
-        feed = self.feed.stream(spark)
-        if "log_offset" not in feed.columns:
-            # Files give no positions, but polls publish in the order of the stamps.
-            position = ["0L AS log_partition", "unix_micros(record_ts) AS log_offset"]
-            feed = feed.selectExpr("*", *position)
-        return SalesSummaryJob(self.summary, None, self.run.stage("summary")).start(feed)
+        job = SalesSummaryJob(self.summary, None, self.run.stage("summary"))
+        return job.start(self.feed.stream(spark))
 
     def publish_and_summarise(self, spark: SparkSession, flush: bool = False) -> None:
         """For a run without an interval: take the table's new rows through to the summary.
 
         `flush` also publishes the rows that are held back; use it when no older sale can follow.
         """
-        self.poller.catch_up(spark, timedelta(0) if flush else self.hold_back)
+        self._poll(spark, flush)
         finish(self.start_summary(spark))
 
     def catch_up(self, sales: DataFrame, flush: bool = False) -> None:
@@ -162,9 +171,10 @@ class SalesFlow:
     def tally(self, sales: DataFrame) -> DataFrame:
         """Count the input, given as a table, and what each destination holds."""
         spark = sales.sparkSession
+        self.table.create_if_absent(spark)
         rejected = conflicts = spark.range(0)
-        if self.rejects is not None:
-            rejects = self.rejects.read(spark)
+        if self.quarantine is not None:
+            rejects = self.quarantine.read(spark)
             is_conflict = F.expr("faults[0].reason").isin(*KEY_FAULTS)
             rejected, conflicts = rejects.where(~is_conflict), rejects.where(is_conflict)
         return _tally(

@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tilth.functions.text import quoted, sql_string
+from tilth.schemas import record
 
 
 class InvalidRecords(ValueError):
@@ -68,6 +69,11 @@ class Screened(NamedTuple):
         return self.clean
 
 
+def with_faults(schema: StructType) -> StructType:
+    """The schema of faulty records of `schema`."""
+    return record(schema, faults=ArrayType(record(field_name=StringType(), reason=StringType())))
+
+
 def fault(field: str, reason: Column) -> Column:
     """One entry of a `faults` column."""
     return F.struct(F.lit(field).alias("field_name"), reason.alias("reason"))

@@ -15,7 +15,7 @@ from tilth.sources.documents import DocumentStore
 from tilth.sources.files import write_table
 from tilth.sources.replay import Replay, in_arrival_order
 from tilth.sources.topics import FileTopic
-from tilth.storage import new_workspace
+from tilth.storage import new_workspace, write_if_absent
 from tilth.streaming.delivery import start_document_writer
 from tilth.streaming.runner import Run, finish
 
@@ -38,16 +38,21 @@ def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_alerts(readings).select(*POSITION, *ALERT.names)
 
 
-def sensor_alerter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_alerter_stream(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Run the alerter on the telemetry stream and return the alerts that it published."""
-    flow = SensorFlow.under(new_workspace(spark, "alerter"))
+    workspace = workspace or new_workspace(spark, "alerter")
+    flow = SensorFlow.under(workspace)
     finish(flow.start_alerter(stream_dataset(spark, data_dir, "sensor_telemetry")))
     return flow.alerts.read(spark).select(*POSITION, "record_key", *ALERT.names)
 
 
-def sensor_alerts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_alerts_end_to_end(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Run the sensor flow, with a stop and a restart, and return the documents that it stored."""
-    workspace = new_workspace(spark, "sensor-flow")
+    workspace = workspace or new_workspace(spark, "sensor-flow")
     flow = SensorFlow.under(workspace)
     telemetry = dataset(data_dir, "sensor_telemetry")
     replay = Replay(spark, telemetry, in_arrival_order, workspace, parts=2)
@@ -78,12 +83,14 @@ def top_alerting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_rates.rank_alerting_sensors(read_dataset(spark, data_dir, "sensor_telemetry"))
 
 
-def store_alert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_alert_documents(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Deliver the alert log into a copy of the document store, and mark the new documents."""
-    workspace = new_workspace(spark, "document-writer")
+    workspace = workspace or new_workspace(spark, "document-writer")
     existing = read_dataset(spark, data_dir, "alert_documents")
     store = DocumentStore(f"{workspace}/documents")
-    store.insert(existing)
+    write_if_absent(spark, store.path, lambda path: DocumentStore(path).insert(existing))
     alerts = stream_dataset(spark, data_dir, "alert_log")
     quarantine = FileTopic(f"{workspace}/quarantine")
     finish(start_document_writer(alerts, store, quarantine, Run(f"{workspace}/progress")))

@@ -16,9 +16,9 @@ from tilth.schemas import POSITION
 from tilth.sources.avro import archive_by_day
 from tilth.sources.datasets import dataset, read_dataset
 from tilth.sources.replay import Replay, in_time_order
-from tilth.sources.tables import SALES_TABLE, ExportedTable
+from tilth.sources.tables import SALES_TABLE, ExportedTable, ParquetTable
 from tilth.sources.topics import TopicFolder
-from tilth.storage import new_workspace
+from tilth.storage import new_workspace, write_if_absent
 from tilth.streaming.poller import POLLED_SALE, TablePoller
 from tilth.streaming.runner import run_replay
 from tilth.streaming.summary import current_totals
@@ -34,10 +34,9 @@ def _replay_raw_sales(spark: SparkSession, data_dir: str, workspace: str) -> Rep
 
 
 def _flow_on_stored_sales(spark: SparkSession, data_dir: str, workspace: str) -> SalesFlow:
-    flow = SalesFlow.under(workspace)
-    flow.table.create_if_absent(spark)
-    flow.table.append(read_dataset(spark, data_dir, "sales_transactions"))
-    return flow
+    stored, copy = read_dataset(spark, data_dir, "sales_transactions"), f"{workspace}/table"
+    write_if_absent(spark, copy, lambda path: ParquetTable(path).append(stored))
+    return replace(SalesFlow.under(workspace), table=ParquetTable(copy))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -57,17 +56,21 @@ def primary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.where("held_by IS NOT NULL").select(*POSITION, *key, "held_by", "is_replay")
 
 
-def load_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_transactions_table(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the raw sales into a copy of the sales table, and return the table."""
-    workspace = new_workspace(spark, "table-loader")
+    workspace = workspace or new_workspace(spark, "table-loader")
     flow = _flow_on_stored_sales(spark, data_dir, workspace)
     run_replay(_replay_raw_sales(spark, data_dir, workspace), flow.start_loader)
     return flow.table.read(spark)
 
 
-def publish_sales_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_sales_increments(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Publish the sales table in daily polls and a last one for the rest, with a restart midway."""
-    workspace = new_workspace(spark, "table-poller")
+    workspace = workspace or new_workspace(spark, "table-poller")
     table = ExportedTable(dataset(data_dir, "sales_transactions"))
     topics = TopicFolder(f"{workspace}/topics")
 
@@ -99,18 +102,18 @@ def poll_hold_back_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_hold_backs(screen(raw_sales, SALES_TABLE.checks()).clean, HOLD_BACKS_SECONDS)
 
 
-def sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_end_to_end(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Run the sales flow on top of the stored sales, and return the final summary."""
-    workspace = new_workspace(spark, "sales-flow")
+    workspace = workspace or new_workspace(spark, "sales-flow")
     flow = _flow_on_stored_sales(spark, data_dir, workspace)
     run_replay(_replay_raw_sales(spark, data_dir, workspace), flow.start_loader)
     flow.publish_and_summarise(spark, flush=True)
     return current_totals(flow.summary.read(spark))
 
 
-def run_both_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_both_flows(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Run both flows side by side into empty destinations, and count the records at each stage."""
-    workspace = new_workspace(spark, "both-flows")
+    workspace = workspace or new_workspace(spark, "both-flows")
     deployment = Deployment(
         telemetry=dataset(data_dir, "sensor_telemetry"),
         # In one batch, a contested key goes to the lowest position whichever file holds it.

@@ -14,10 +14,10 @@ from tilth.analytics.fields import hourly_baselines
 from tilth.operators.keys import last_per_key
 from tilth.schemas import MEASURES, POSITION
 from tilth.sources.datasets import dataset, read_dataset, stream_dataset
-from tilth.sources.files import write_table
+from tilth.sources.files import FileSource
 from tilth.sources.replay import Replay, in_time_order
 from tilth.sources.topics import COMMIT_ID, FileTopic
-from tilth.storage import new_workspace
+from tilth.storage import new_workspace, write_if_absent
 from tilth.streaming import alarms, incidents, serving
 from tilth.streaming.cooldown import start_cooldown
 from tilth.streaming.runner import Run, finish, run_replay
@@ -37,18 +37,20 @@ def _replay_alerts(spark: SparkSession, data_dir: str, workspace: str, parts: in
     return _replay_by_time(spark, data_dir, "alert_log", workspace, *fields, parts=parts)
 
 
-def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_cooldown(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Throttle the alert log to one notification per sensor, alert type and hour."""
-    workspace = new_workspace(spark, "cooldown")
+    workspace = workspace or new_workspace(spark, "cooldown")
     notifications, run = FileTopic(f"{workspace}/notifications"), Run(f"{workspace}/progress")
     replay = _replay_alerts(spark, data_dir, workspace, parts=2)
     run_replay(replay, lambda alerts: start_cooldown(alerts, notifications, run))
     return notifications.read(spark).drop(COMMIT_ID)
 
 
-def dryness_alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dryness_alarm_transitions(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """List the readings that raise or clear a sensor's dryness alarm."""
-    workspace = new_workspace(spark, "dryness-alarms")
+    workspace = workspace or new_workspace(spark, "dryness-alarms")
     transitions, run = FileTopic(f"{workspace}/transitions"), Run(f"{workspace}/progress")
     fields = (*POSITION, "sensor_id", "humidity")
     replay = _replay_by_time(spark, data_dir, "sensor_telemetry", workspace, *fields)
@@ -56,9 +58,11 @@ def dryness_alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.read(spark).drop(COMMIT_ID)
 
 
-def sensor_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_silence_alerts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """List each sensor's silences of more than ninety minutes, ongoing ones included."""
-    workspace = new_workspace(spark, "silences")
+    workspace = workspace or new_workspace(spark, "silences")
     silences, run = FileTopic(f"{workspace}/silences"), Run(f"{workspace}/progress")
     replay = _replay_by_time(spark, data_dir, "sensor_telemetry", workspace, "sensor_id")
     run_replay(replay, lambda records: alarms.start_silence_watch(records, silences, run))
@@ -66,27 +70,31 @@ def sensor_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.agg(F.max("resumed_at").alias("resumed_at"))
 
 
-def alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_sessions(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Group each sensor's alerts into incidents that end after half an hour of quiet."""
-    workspace = new_workspace(spark, "sessions")
+    workspace = workspace or new_workspace(spark, "sessions")
     sessions = FileTopic(f"{workspace}/sessions", incidents.SESSION_VERSION)
     replay, run = _replay_alerts(spark, data_dir, workspace, parts=1), Run(f"{workspace}/progress")
     run_replay(replay, lambda alerts: incidents.start_sessions(alerts, sessions, run))
     return incidents.current_sessions(sessions.read(spark))
 
 
-def heat_with_drought_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_with_drought_join(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Match each heat alert with its sensor's nearest dryness alert within ten minutes."""
-    workspace = new_workspace(spark, "crop-stress")
+    workspace = workspace or new_workspace(spark, "crop-stress")
     matches = FileTopic(f"{workspace}/matches")
     replay, run = _replay_alerts(spark, data_dir, workspace, parts=1), Run(f"{workspace}/progress")
     run_replay(replay, lambda alerts: incidents.start_stress_matching(alerts, matches, run))
     return last_per_key(matches.read(spark), POSITION, [COMMIT_ID]).drop(COMMIT_ID)
 
 
-def sensor_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_latest_state(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Keep a table of each sensor's newest reading, without the sensors that signed off."""
-    workspace = new_workspace(spark, "sensor-state")
+    workspace = workspace or new_workspace(spark, "sensor-state")
     table = serving.sensor_state_table(f"{workspace}/table")
     telemetry = stream_dataset(spark, data_dir, "sensor_telemetry")
     finish(serving.start_sensor_state(telemetry, table, Run(f"{workspace}/progress")))
@@ -94,12 +102,16 @@ def sensor_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return present.select("sensor_id", "record_ts", "timestamp_ms", *MEASURES, "is_alerting")
 
 
-def baseline_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_deviation_alerts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Alert on streamed readings over three degrees above the sensor's history for that hour."""
-    workspace = new_workspace(spark, "baseline-alerts")
+    workspace = workspace or new_workspace(spark, "baseline-alerts")
     is_history = F.col("record_ts") < HISTORY_END
     history = read_dataset(spark, data_dir, "sensor_telemetry").where(is_history)
-    baselines = write_table(hourly_baselines(history), f"{workspace}/baselines")
+    learned = hourly_baselines(history)
+    write_if_absent(spark, f"{workspace}/baselines", learned.write.parquet)
+    baselines = FileSource(f"{workspace}/baselines", learned.schema).read(spark)
     readings = stream_dataset(spark, data_dir, "sensor_telemetry").where(~is_history)
     alerts = FileTopic(f"{workspace}/alerts")
     finish(alarms.start_baseline_alerts(readings, baselines, alerts, Run(f"{workspace}/progress")))

@@ -89,9 +89,11 @@ def upsert_polled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read(spark)
 
 
-def rekey_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def rekey_sales_by_category(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Republish the sales feed keyed by category."""
-    workspace = new_workspace(spark, "rekeying")
+    workspace = workspace or new_workspace(spark, "rekeying")
     feed = dataset(data_dir, "sales_feed", schema_from_data=True).stream(spark)
     rekeyed, quarantine = FileTopic(f"{workspace}/rekeyed"), FileTopic(f"{workspace}/quarantine")
     run = Run(f"{workspace}/progress")
@@ -109,9 +111,11 @@ def rekey_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dedupe_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_sales_stream(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Republish the sales feed without repeated sales, across a stop and a restart."""
-    workspace = new_workspace(spark, "deduplication")
+    workspace = workspace or new_workspace(spark, "deduplication")
     unique, run = FileTopic(f"{workspace}/unique"), Run(f"{workspace}/progress")
     feed, key = dataset(data_dir, "sales_feed"), SALES_TABLE.primary_key
     replay = Replay(spark, feed, in_order_of("log_partition"), workspace, parts=2)
@@ -120,9 +124,11 @@ def dedupe_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(*POSITION, "record_ts", *key, "product_id", "category", "quantity")
 
 
-def consume_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_from_latest(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Start a new consumer of the raw sales at the end of the log, skipping the backlog."""
-    workspace = new_workspace(spark, "consumer")
+    workspace = workspace or new_workspace(spark, "consumer")
     consumed, run = FileTopic(f"{workspace}/consumed"), Run(f"{workspace}/progress")
     log = dataset(data_dir, "raw_transactions")
     finish(relay.start_consumer(spark, log, consumed, run, "latest", CONSUMER_FIRST_START))

@@ -21,9 +21,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "sales_transactions")
 
 
-def _published_updates(aggregate: DataFrame, label: str) -> DataFrame:
+def _published_updates(aggregate: DataFrame, workspace: str) -> DataFrame:
     """Run a streaming aggregate to the end of its input; return all versions of its rows."""
-    workspace = new_workspace(aggregate.sparkSession, label)
     updates = FileTopic(f"{workspace}/updates", aggregate.schema)
     finish(start_stateful(aggregate, updates.publish, Run(f"{workspace}/progress")))
     return updates.read(aggregate.sparkSession)
@@ -81,15 +80,19 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_products(write_table(hourly, new_workspace(spark, "product-sketches")))
 
 
-def approx_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_publish_lag(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Monitor on the stream how long stored sales take to be published, hour by hour."""
     lags = sketches.publish_lags(stream_dataset(spark, data_dir, "sales_feed"))
-    updates = _published_updates(lags, "publish-lag")
+    updates = _published_updates(lags, workspace or new_workspace(spark, "publish-lag"))
     return last_per_key(updates, ["hour_start", "percent_point"], [COMMIT_ID]).drop(COMMIT_ID)
 
 
-def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_hitter_products(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Track, in bounded memory, the products with one percent or more of the sales stream."""
     dominant = sketches.dominant_products(stream_dataset(spark, data_dir, "sales_feed"))
-    newest = _published_updates(dominant, "dominant-products").orderBy(F.desc(COMMIT_ID)).limit(1)
-    return newest.select(F.inline("products"), "total_records")
+    updates = _published_updates(dominant, workspace or new_workspace(spark, "dominant-products"))
+    return updates.orderBy(F.desc(COMMIT_ID)).limit(1).select(F.inline("products"), "total_records")

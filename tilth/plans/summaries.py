@@ -49,9 +49,11 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.on_time_summary(_valid_feed_sales(spark, data_dir))
 
 
-def sales_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_summary_stream(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Run the summary job on the sales feed and return the last published totals."""
-    workspace = new_workspace(spark, "summary")
+    workspace = workspace or new_workspace(spark, "summary")
     job = _summary_job(workspace)
     run_replay(_replay_feed(spark, data_dir, workspace), job.start)
     return current_totals(job.summary.read(spark))
@@ -103,9 +105,11 @@ def sales_summary_backfill(
     return FileSource(destination, dated.schema).read(spark).select(*SUMMARY.names)
 
 
-def sales_hopping_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_hopping_windows(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Keep five-minute totals per category that advance every minute, on the stream of sales."""
-    workspace = new_workspace(spark, "hopping-windows")
+    workspace = workspace or new_workspace(spark, "hopping-windows")
     sales = dataset(data_dir, "sales_transactions")
     columns = ["category", "quantity", "price", "inserted_at"]
     replay = Replay(spark, sales, in_time_order("inserted_at"), workspace, columns)
@@ -118,9 +122,11 @@ def sales_hopping_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_totals(topic.read(spark))
 
 
-def closed_product_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_product_windows(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Emit each product's quarter hour of sales and prices once, when it is final."""
-    workspace = new_workspace(spark, "product-windows")
+    workspace = workspace or new_workspace(spark, "product-windows")
     sales = dataset(data_dir, "sales_transactions")
     replay = Replay(spark, sales, in_time_order("inserted_at"), workspace)
     in_order = F.struct("inserted_at", "transaction_id")
@@ -170,9 +176,11 @@ def window_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.compare_window_clocks(read_dataset(spark, data_dir, "sales_feed"))
 
 
-def summary_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_table_upsert(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Upsert the summary changelog into a serving table, and return the table."""
-    workspace = new_workspace(spark, "serving-table")
+    workspace = workspace or new_workspace(spark, "serving-table")
     table = serving.summary_table(f"{workspace}/table")
     versions = stream_dataset(spark, data_dir, "summary_changelog")
     finish(serving.start_summary_upserts(versions, table, Run(f"{workspace}/progress")))

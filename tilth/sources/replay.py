@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tilth.operators.joins import join_lookup
 from tilth.sources.files import FileSource, batch_bytes
-from tilth.storage import OwnFolder, SharedPath
+from tilth.storage import OwnFolder, SharedPath, write_once
 
 _SLICE = "replay_slice"
 
@@ -54,7 +54,8 @@ class Replay:
 
     The records are cut into `parts`, and each part into as many slices as keep
     a batch within `batch_bytes`. A source that makes a single slice is read in
-    place; otherwise its `columns` are copied once into `workspace`.
+    place; otherwise its `columns` are copied once into `workspace`. A replay
+    in a workspace that an earlier one used goes on with the unfinished slices.
     """
 
     def __init__(
@@ -66,29 +67,44 @@ class Replay:
         columns: Sequence[str] = ("*",),
         parts: int = 1,
     ):
+        folder = SharedPath(spark, f"{workspace}/replay")
+        self._saved, self._copy = folder / "progress.json", folder / "slices"
+        self._own_copy: OwnFolder | None = None
+
         size = SharedPath(spark, source.path).size_bytes()
-        self._slices_per_part = max(1, math.ceil(size / parts / batch_bytes(spark)))
-        self._slices = parts * self._slices_per_part
-        self._copy = OwnFolder(SharedPath(spark, f"{workspace}/replay"))
+        needed = parts * max(1, math.ceil(size / parts / batch_bytes(spark)))
+        progress = self._saved.read_json({"slices": needed, "finished": 0})
+        self._slices, self._finished = progress["slices"], progress["finished"]
+        self._slices_per_part = self._slices // parts
+        self._save_progress()
+
         if self._slices > 1:
             self._rows = source.read(spark).select(*columns)
-            writer = order(self._rows, self._slices).write.partitionBy(_SLICE)
-            writer.parquet(f"{self._copy.location}/waiting")
+            if not self._finished and not self._copy.exists():
+                writer = order(self._rows, self._slices).write.partitionBy(_SLICE)
+                self._own_copy = write_once(folder, "slices", writer.parquet)
             source = FileSource(f"{self._copy.location}/delivered/*", self._rows.schema)
         self.stream = replace(source, whole_backlog=True).stream(spark).select(*columns)
 
     def deliveries(self, part: int | None = None) -> Iterator[int]:
-        """Deliver all slices, or those of the next `part`; finish each before asking for more."""
-        for number in range(self._slices):
-            if part in (None, number // self._slices_per_part):
-                if self._slices > 1:
-                    self._deliver(number)
-                yield number
-                if number == self._slices - 1:
-                    self._copy.remove()
+        """Deliver the slices through `part`, or all; asking for more marks the last as finished."""
+        end = self._slices if part is None else (part + 1) * self._slices_per_part
+        while self._finished < end:
+            if self._slices > 1:
+                self._deliver(self._finished)
+            yield self._finished
+            self._finished += 1
+            self._save_progress()
+        if self._finished == self._slices and self._own_copy is not None:
+            self._own_copy.remove()
+
+    def _save_progress(self) -> None:
+        self._saved.write_json({"slices": self._slices, "finished": self._finished})
 
     def _deliver(self, number: int) -> None:
-        waiting = self._copy / f"waiting/{_SLICE}={number}"
+        waiting, delivered = self._copy / f"{_SLICE}={number}", self._copy / f"delivered/{number}"
+        if delivered.exists():
+            return
         if not waiting.exists():
             self._rows.limit(0).write.parquet(waiting.location)
-        waiting.move_to(self._copy / f"delivered/{number}")
+        waiting.move_to(delivered)

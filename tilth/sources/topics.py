@@ -42,7 +42,7 @@ class FileTopic:
 
     def publish(self, records: DataFrame, commit_id: str) -> None:
         if self.schema is None:
-            self.schema = records.schema
+            self.schema = records.drop(COMMIT_ID).schema
         writer = records.select(*self.schema.names).write
         folder = SharedPath(records.sparkSession, self.path)
         write_once(folder, f"{COMMIT_ID}={commit_id}", writer.parquet)

@@ -114,6 +114,13 @@ def write_once(parent: SharedPath, name: str, write: Callable[[str], None]) -> O
     return draft
 
 
+def write_if_absent(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Make the folder `path` appear whole at a job's first start; later starts keep it."""
+    if not SharedPath(spark, path).exists():
+        parent, _, name = path.rpartition("/")
+        write_once(SharedPath(spark, parent), name, write)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in `spark.checkpoint.dir`.
 

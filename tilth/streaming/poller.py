@@ -86,11 +86,19 @@ class TablePoller:
         saved.write_json({"polls": poll_no, "mark": end, "planned_end": None})
         _log.info("poll %d published %s up to %s", poll_no, definition.name, from_micros(end))
 
-    def catch_up(self, spark: SparkSession, hold_back: timedelta = timedelta(0)) -> None:
-        """Publish all new rows but those within `hold_back` of the table's newest stamp."""
+    def catch_up(self, spark: SparkSession, hold_back: timedelta | None = None) -> None:
+        """Publish all new rows, or all but those within `hold_back` of the table's newest stamp.
+
+        A stamp in the future counts as the present there, so it cannot push the mark ahead.
+        """
         unread = self.table.stamps_from(spark, self.mark(spark))
-        if unread is not None and unread[0] < unread[1] - hold_back:
-            self.poll(spark, unread[1] - hold_back)
+        if unread is None:
+            return
+        first, end = unread
+        if hold_back is not None:
+            end = min(end, datetime.now(UTC)) - hold_back
+        if first < end:
+            self.poll(spark, end)
 
     def follow(
         self,

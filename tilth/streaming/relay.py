@@ -13,7 +13,7 @@ from tilth.operators.validation import required, screen
 from tilth.schemas import POSITION
 from tilth.sources.files import FileSource
 from tilth.sources.topics import Destination, FileTopic
-from tilth.storage import SharedPath, write_once
+from tilth.storage import write_if_absent
 from tilth.streaming.runner import LARGE_STATE, Run, handle_screened, start, start_stateful
 
 
@@ -97,15 +97,13 @@ def start_consumer(
     The offsets are saved at the first start, and later starts ignore
     `start_at`. A partition that appears afterwards is read from its beginning.
     """
-    progress = SharedPath(spark, run.checkpoint)
-    saved = progress / "start_offsets"
-    if not saved.exists():
-        offsets = start_offsets(log.read(spark), start_at, now or datetime.now(UTC))
-        write_once(progress, "start_offsets", offsets.write.parquet)
+    saved = f"{run.checkpoint}/start_offsets"
+    offsets = start_offsets(log.read(spark), start_at, now or datetime.now(UTC))
+    write_if_absent(spark, saved, offsets.write.parquet)
+    saved_offsets = FileSource(saved, offsets.schema).read(spark)
 
     def handle(batch: DataFrame, commit_id: str) -> None:
-        reader = batch.sparkSession.read.schema("log_partition BIGINT, start_offset BIGINT")
-        placed = join_lookup(batch, reader.parquet(saved.location), ["log_partition"], "left")
+        placed = join_lookup(batch, saved_offsets, ["log_partition"], "left")
         destination.publish(placed.where("coalesce(log_offset >= start_offset, true)"), commit_id)
 
     return start(log.stream(spark), handle, run)

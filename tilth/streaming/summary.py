@@ -71,6 +71,11 @@ class SalesSummaryJob:
         self.open_totals = CarriedTable(f"{self.run.checkpoint}/open_totals")
 
     def start(self, records: DataFrame) -> StreamingQuery:
+        """Records without positions count as one partition, each batch in the order of time."""
+        if "log_offset" not in records.columns:
+            position = ["0L AS log_partition", "unix_micros(record_ts) AS log_offset"]
+            records = records.selectExpr("*", *position)
+
         def handle(batch: DataFrame, commit_id: str) -> None:
             handle_screened(screen_sales(batch, self.price), self._add, self.quarantine, commit_id)
 
