@@ -19,6 +19,7 @@ from tilth.schemas import RAW_SALE, READING, READING_LAYOUTS
 from tilth.session import concurrently
 from tilth.sources.kafka import FramedValues, KafkaTopic
 from tilth.sources.topics import FileTopic
+from tilth.streaming.runner import run_until, start
 from tilth.streaming.summary import current_totals
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -132,6 +133,21 @@ def test_the_sales_flow_survives_a_crash_in_each_stage(spark, tmp_path):
     assert tuples(current_totals(flow.summary.read(spark)), "total_quantity") == [(7,)]
 
 
+def test_a_stop_lets_the_running_batch_finish(spark, tmp_path, run):
+    inbox, stop, counts = Inbox(tmp_path, "alert_log"), Event(), []
+    inbox.send({})
+
+    def slow_batch(batch, _):
+        stop.set()
+        slow = batch.selectExpr("reflect('java.lang.Thread', 'sleep', 2000L)")
+        counts.append(len(slow.collect()))
+
+    running = replace(run, interval="1 second")
+    run_until(stop, lambda: start(inbox.source.stream(spark), slow_batch, running))
+    assert counts == [1]
+    assert (tmp_path / "progress/query/commits/0").exists()
+
+
 def test_one_failing_stage_stops_the_others(spark, tmp_path):
     readings = Inbox(tmp_path, "sensor_telemetry")
     readings.send({})

@@ -111,6 +111,16 @@ def test_an_idle_partition_holds_no_state_and_still_counts_when_it_wakes(spark,
     assert deliver(sale("soil", 1, 4, partition=1)) == [("soil", 0, 5), ("soil", 10, 2)]
 
 
+def test_a_job_that_starts_over_does_not_build_on_its_predecessor(tmp_path, spark, job, deliver):
+    deliver(sale("soil", 0, 1, partition=1))
+    inbox, anew = Inbox(tmp_path / "anew", "sales_feed"), replace(job, run=job.run.stage("anew"))
+    for record in (sale("soil", 600_000, 2), sale("soil", 0, 1, partition=1)):
+        inbox.send(record)
+        finish(anew.start(inbox.source.stream(spark)))
+    totals = current_totals(job.summary.read(spark))
+    assert tuples(totals, MINUTE, "total_quantity") == [(0, 1), (10, 2)]
+
+
 def test_a_batch_that_crashes_after_publishing_is_not_counted_twice(spark, inbox, job, deliver):
     deliver(sale("soil", 0, 1))
     inbox.send(sale("soil", 1, 2))

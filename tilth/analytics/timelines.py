@@ -62,8 +62,8 @@ def find_heat_episodes(
             "struct(temperature, ~timestamp_ms AS inverted_ms) AS peak",
         )
     )
-    runs = marked.runs(same=["is_hot"], totals={"peak": F.max}, max_gap=max_gap_ms)
-    return runs.rows.where("is_hot").selectExpr(
+    runs = marked.runs(same=["is_hot"], totals={"peak": F.max}, max_gap=max_gap_ms, keep="is_hot")
+    return runs.rows.selectExpr(
         "sensor_id",
         "run_start AS start_ms",
         "run_end AS end_ms",
@@ -75,8 +75,9 @@ def find_heat_episodes(
 
 def find_frozen_stretches(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """Runs of at least `min_readings` in which none of a sensor's measures changes."""
-    runs = _timelines(readings.where(is_finite(*MEASURES)), MEASURES).runs(same=MEASURES)
-    return runs.rows.where(F.col("run_length") >= min_readings).selectExpr(
+    timelines = _timelines(readings.where(is_finite(*MEASURES)), MEASURES)
+    runs = timelines.runs(same=MEASURES, keep=f"run_length >= {min_readings}")
+    return runs.rows.selectExpr(
         "sensor_id",
         "run_start AS start_ms",
         "run_end AS end_ms",

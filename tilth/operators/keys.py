@@ -6,20 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def ordered_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A struct of all columns but `keys` that sorts by `order`, and by the others on a tie."""
+    return F.struct(*dict.fromkeys(name for name in (*order, *rows.columns) if name not in keys))
+
+
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], by: Callable) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(by(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    picked = rows.groupBy(*keys).agg(by(ordered_row(rows, keys, order)).alias("_row"))
+    return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the least `order`."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, order, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest `order`; this turns a changelog into its table."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, F.max)
 
 
 def top_per_key(

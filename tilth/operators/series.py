@@ -129,12 +129,14 @@ class Series:
         same: Sequence[str],
         totals: Mapping[str, Mergeable] | None = None,
         max_gap: int | None = None,
+        keep: str = "true",
     ) -> "Series":
         """Collapse each maximal run of consecutive rows that are equal in `same` to one row.
 
         A run has its keys, the `same` and `totals` columns, `run_length`, and
         the first and last value of the leading order column as `run_start`
         and `run_end`. With `max_gap`, a larger step in that column ends a run.
+        Only the runs that meet the SQL condition `keep` are returned.
         """
         merges = {"run_start": F.min, "run_end": F.max, "run_length": F.sum, **(totals or {})}
         merged = [merge(name).alias(name) for name, merge in merges.items()]
@@ -160,13 +162,14 @@ class Series:
             .agg(*merged, F.max("_at_end").alias("_at_end"))
         )
 
-        across = Window.partitionBy(*self.keys).orderBy(BLOCK, "_piece")
-        mended = (
-            pieces.where("_at_end")
+        # Pieces at the ends of blocks meet per key; the others are whole runs and stay apart.
+        across = Window.partitionBy(*self.keys, "_scope").orderBy(BLOCK, "_piece")
+        runs = (
+            pieces.where(f"_at_end OR ({keep})")
+            .withColumn("_scope", F.expr(f"IF(_at_end, NULL, {BLOCK})"))
             .withColumn("_run", run_number(across, F.lag(BLOCK).over(across) != F.col(BLOCK)))
-            .groupBy(*self.keys, "_run", *same)
+            .groupBy(*self.keys, "_scope", "_run", *same)
             .agg(*merged, F.min(F.struct(BLOCK, "_piece")).alias("_first"))
             .select(*self.keys, "_first.*", *same, *merges)
         )
-        inner = pieces.where("NOT _at_end").drop("_at_end")
-        return Series(inner.unionByName(mended), self.keys, [BLOCK, "_piece"])
+        return Series(runs.where(keep), self.keys, [BLOCK, "_piece"])

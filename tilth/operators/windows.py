@@ -30,8 +30,8 @@ def windowed_aggregate(
 
     Windows tumble unless `slide_ms` is given. `window_start` and `window_end`
     (exclusive) are epoch milliseconds. On a stream, `grace_ms` is the delay of
-    the watermark that closes windows and frees their state; a table has no
-    late rows.
+    the watermark that closes windows and frees their state. It starts at the
+    epoch, so windows before 1970 are always closed. A table has no late rows.
     """
     window = F.window(time, f"{size_ms} milliseconds", f"{slide_ms or size_ms} milliseconds")
     if records.isStreaming:

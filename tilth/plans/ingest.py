@@ -52,7 +52,8 @@ def primary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     fitting = screen(read_dataset(spark, data_dir, "raw_transactions"), SALES_TABLE.checks()).clean
     rows = fitting.select(*POSITION, *SALES_TABLE.conformed_columns("record_ts"))
     key = list(SALES_TABLE.primary_key)
-    marked = mark_key_conflicts(rows, read_dataset(spark, data_dir, "sales_transactions"), key)
+    stored = ExportedTable(dataset(data_dir, "sales_transactions")).rivals_of(rows)
+    marked = mark_key_conflicts(rows, stored, key)
     return marked.where("held_by IS NOT NULL").select(*POSITION, *key, "held_by", "is_replay")
 
 

@@ -78,6 +78,14 @@ class ReadableTable(ABC):
         """A range that holds the stamps from `start` on and ends just after the newest."""
         return stamp_range(self.read(spark, start), self.definition.stamp)
 
+    def rivals_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could hold a key of `rows`; a stamp in the key narrows them down."""
+        spark, stamp = rows.sparkSession, self.definition.stamp
+        if stamp not in self.definition.primary_key:
+            return self.read(spark)
+        span = stamp_range(rows, stamp)
+        return self.read(spark, *span) if span else self.read(spark).limit(0)
+
 
 class Table(ReadableTable):
     @abstractmethod

@@ -13,7 +13,6 @@ from tilth.operators.keys import last_per_key
 from tilth.operators.rules import DRYNESS_LIMIT
 from tilth.operators.series import Series
 from tilth.schemas import POSITION
-from tilth.session import concurrently
 from tilth.sources.topics import Destination
 from tilth.storage import cached, materialize
 from tilth.streaming.carry import CarriedTable, with_carried
@@ -74,11 +73,8 @@ def start_dryness_alarms(
             latest = last_per_key(changes, ["sensor_id"], ["record_ts", *POSITION]).selectExpr(
                 "sensor_id", "is_raised", "alarm_no AS earlier_alarms"
             )
-            concurrently(
-                batch.sparkSession,
-                lambda: transitions.publish(published, commit_id),
-                lambda: alarms.save(latest, commit_id),
-            )
+            transitions.publish(published, commit_id)
+            alarms.save(latest, commit_id)
 
     decisive = (
         readings.where(F.col("sensor_id").isNotNull() & is_finite("humidity"))
@@ -123,11 +119,8 @@ def start_silence_watch(
                 F.col("seen").alias("last"),
                 F.when(is_silence, F.col("seen")).alias("announced"),
             )
-            concurrently(
-                batch.sparkSession,
-                lambda: silences.publish(published, commit_id),
-                lambda: last_seen.save(latest, commit_id),
-            )
+            silences.publish(published, commit_id)
+            last_seen.save(latest, commit_id)
 
     signs_of_life = records.where("sensor_id IS NOT NULL").select("sensor_id", "record_ts")
     return start(signs_of_life, handle, run)

@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.times import HOUR_MS, MINUTE_MS, floor_to
 from tilth.schemas import POSITION
-from tilth.session import concurrently
 from tilth.sources.topics import Destination
 from tilth.storage import cached
 from tilth.streaming.carry import CarriedTable, with_carried
@@ -156,10 +155,7 @@ def start_cooldown(
                 "timestamp_micros(notified_us) AS record_ts",
                 "suppressed AS suppressed_before",
             )
-            concurrently(
-                batch.sparkSession,
-                lambda: notifications.publish(notified, commit_id),
-                lambda: standings.save(outcomes.where("is_carried"), commit_id),
-            )
+            notifications.publish(notified, commit_id)
+            standings.save(outcomes.where("is_carried"), commit_id)
 
     return start(alerts.dropna(subset=_KEY).select(*POSITION, *_KEY, "record_ts"), handle, run)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tilth.operators.primary_keys import mark_key_conflicts
 from tilth.operators.validation import Screened, fault, screen
 from tilth.schemas import POSITION
-from tilth.sources.tables import Table, stamp_range
+from tilth.sources.tables import Table
 from tilth.sources.topics import Destination
 from tilth.storage import cached
 from tilth.streaming.runner import Run, start
@@ -18,15 +18,6 @@ from tilth.streaming.runner import Run, start
 KEY_FAULTS = ("replayed_key", "duplicate_key")
 
 
-def _rivals(table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows that could hold a key of `rows`: those of the same time, if keys have one."""
-    spark, definition = rows.sparkSession, table.definition
-    if definition.stamp not in definition.primary_key:
-        return table.read(spark)
-    span = stamp_range(rows, definition.stamp)
-    return table.read(spark, *span) if span else table.read(spark).limit(0)
-
-
 def load_batch(
     batch: DataFrame, table: Table, quarantine: Destination | None, commit_id: str
 ) -> None:
@@ -43,7 +34,7 @@ def load_batch(
     rows = fitting.select(
         *POSITION, *definition.conformed_columns("record_ts"), F.struct("*").alias("_record")
     )
-    with cached(mark_key_conflicts(rows, _rivals(table, rows), key)) as verdicts:
+    with cached(mark_key_conflicts(rows, table.rivals_of(rows), key)) as verdicts:
         refused = verdicts.where("held_by IS NOT NULL" if quarantine else "NOT is_replay")
         reason = F.when(F.col("is_replay"), KEY_FAULTS[0]).otherwise(KEY_FAULTS[1])
         faults = F.array(fault(", ".join(key), reason)).alias("faults")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.operators.joins import join_lookup
+from tilth.operators.keys import ordered_row
 from tilth.operators.transforms import KeyBy
 from tilth.operators.validation import required, screen
 from tilth.schemas import POSITION
@@ -43,16 +44,16 @@ def first_arrivals(records: DataFrame, key: Sequence[str]) -> DataFrame:
     every copy. This aggregate picks on the map side, and lets a key through
     only in the batch that first saw it.
     """
-    others = [name for name in records.columns if name not in key]
     return (
         records.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*key)
         .agg(
-            F.min_by(F.struct(*others), F.struct(*POSITION)).alias("_first"),
+            F.min(ordered_row(records, key, POSITION)).alias("_first"),
             (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
         )
         .where("_is_new")
-        .select(*(name if name in key else f"_first.{name}" for name in records.columns))
+        .select(*key, "_first.*")
+        .select(*records.columns)
     )
 
 

@@ -1,5 +1,6 @@
 """Starting and finishing streaming queries."""
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -22,6 +23,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Lets a small batch that is cached shrink to few tasks, and so to few files.
@@ -121,13 +123,28 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
+def stop_after_batch(query: StreamingQuery, patience_seconds: float = 60) -> None:
+    """Stop a query once its running batch is done. One that takes too long is redone on restart."""
+    deadline = time.monotonic() + patience_seconds
+
+    def last_batch() -> int | None:
+        return (query.lastProgress or {}).get("batchId")
+
+    finished = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == finished:
+        if time.monotonic() > deadline:
+            break
+        time.sleep(_WATCH_SECONDS)
+    query.stop()
+
+
 def run_until(stop: Event, *starters: Callable[[], StreamingQuery]) -> None:
     """Run queries side by side until `stop` is set, one fails or all end; then stop them all."""
     with ExitStack() as running:
         queries = []
         for start_query in starters:
             queries.append(start_query())
-            running.callback(queries[-1].stop)
+            running.callback(stop_after_batch, queries[-1])
         while queries and not stop.wait(_WATCH_SECONDS):
             for ended in [query for query in queries if not query.isActive]:
                 finish(ended)

@@ -22,7 +22,7 @@ from tilth.session import concurrently
 from tilth.sources.topics import COMMIT_ID, Destination, Topic
 from tilth.storage import SharedPath, cached
 from tilth.streaming.carry import CarriedTable, with_carried
-from tilth.streaming.runner import Run, handle_screened, start, start_stateful
+from tilth.streaming.runner import Run, commit_ids, handle_screened, start, start_stateful
 
 PUBLISHED_SUMMARY = record(SUMMARY, record_key=StringType())
 
@@ -138,14 +138,17 @@ class SalesSummaryJob:
     def _reopened(
         self, added: DataFrame, still_open: DataFrame, commit_id: str
     ) -> DataFrame | None:
-        """The published totals of released windows that this batch adds to; usually None."""
+        """This job's last totals of the released windows that the batch adds to; usually None."""
         spark = added.sparkSession
         released_through = self._released(spark).read_json()
         oldest = added.agg(F.min("window_start")).first()[0]
         if oldest is None or released_through is None or oldest > released_through:
             return None
+        own_first_commit = commit_ids(spark, self.run.checkpoint)(0)
         published = self.summary.read(spark).where(
-            (F.col(COMMIT_ID) < commit_id) & F.col("window_start").between(oldest, released_through)
+            (F.col(COMMIT_ID) >= own_first_commit)
+            & (F.col(COMMIT_ID) < commit_id)
+            & F.col("window_start").between(oldest, released_through)
         )
         return (
             current_totals(published)
