@@ -1,5 +1,8 @@
 """Configuration, the command line and both flows together."""
 
+import re
+import subprocess
+import sys
 import time
 from dataclasses import replace
 from datetime import timedelta
@@ -7,14 +10,17 @@ from pathlib import Path
 from threading import Event
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import CrashAfter, Inbox, at, tuples
 from tilth import cli, config
 from tilth.flows import SalesFlow
+from tilth.functions.binary import write_field
 from tilth.operators.rules import STANDARD_RULES
 from tilth.operators.transforms import SALES_FEED_TRANSFORMS
 from tilth.plans import alerts_sql, summaries_sql
+from tilth.plans.catalog import all_plans
 from tilth.schemas import RAW_SALE, READING, READING_LAYOUTS
 from tilth.session import concurrently
 from tilth.sources.kafka import FramedValues, KafkaTopic
@@ -22,7 +28,8 @@ from tilth.sources.topics import FileTopic
 from tilth.streaming.runner import run_until, start
 from tilth.streaming.summary import current_totals
 
-EXAMPLES = Path(__file__).parents[1] / "examples"
+ROOT = Path(__file__).parents[1]
+EXAMPLES = ROOT / "examples"
 
 
 def sale(seconds, quantity):
@@ -180,3 +187,15 @@ def test_plans_can_be_listed_and_run(spark, tmp_path, small_dir, command, capsys
     command("plan", "alert_count", small_dir, "--output", tmp_path / "result")
     result = spark.read.parquet(f"{tmp_path}/result")
     assert_same_rows(result, run_sql(small_dir, alerts_sql.ALERT_COUNT_SQL))
+
+
+def test_every_plan_is_documented():
+    documented = re.findall(r"^- \*\*`(\w+)`", (ROOT / "docs/plans.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(all_plans())
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer)(pyarrow.array([1]))"
+    blocked = f"import sys; sys.modules['tilth'] = None; {program}"
+    task = cloudpickle.dumps(write_field)
+    subprocess.run([sys.executable, "-c", blocked], input=task, cwd=tmp_path, check=True)

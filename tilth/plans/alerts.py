@@ -17,7 +17,7 @@ from tilth.sources.replay import Replay, in_arrival_order
 from tilth.sources.topics import FileTopic
 from tilth.storage import new_workspace, write_if_absent
 from tilth.streaming.delivery import start_document_writer
-from tilth.streaming.runner import Run, finish
+from tilth.streaming.runner import Run, finish, run_replay
 
 GROWER_RULES = (
     Rule("EXTREME_HEAT", above("temperature", 40.2)),
@@ -56,8 +56,9 @@ def sensor_alerts_end_to_end(
     flow = SensorFlow.under(workspace)
     telemetry = dataset(data_dir, "sensor_telemetry")
     replay = Replay(spark, telemetry, in_arrival_order, workspace, parts=2)
-    for _ in replay.deliveries():
-        flow.catch_up(replay.stream)
+    for part in (0, 1):
+        run_replay(replay, flow.start_alerter, part)
+        finish(flow.start_delivery(spark))
     flow.check_delivery(spark)
     return flow.documents.read(spark).select("doc_id", *ALERT.names)
 

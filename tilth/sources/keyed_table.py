@@ -55,7 +55,8 @@ class KeyedTable:
 
     def _replace_buckets(self, rows: DataFrame) -> None:
         """Rebalancing gives a small bucket one file and splits a large one over many tasks."""
-        replace_partitions(rows.hint("rebalance", _BUCKET), self.path, _BUCKET)
+        grouped = rows.hint("rebalance", _BUCKET) if self.buckets > 1 else rows
+        replace_partitions(grouped, self.path, _BUCKET)
 
     def _merge(self, folder: SharedPath, changes: DataFrame) -> None:
         """Save the merged buckets aside, then let them replace the stored ones.
