@@ -109,7 +109,7 @@ class _Maker(random.Random):
             "transaction_id": self.choice(ids),
             "product_id": self.choice(_PRODUCTS),
             "category": self.choice(_CATEGORIES),
-            "quantity": self.sometimes(self.randint(1, 9), 0, -3, 400, 2**31 - 1),
+            "quantity": self.sometimes(self.randint(1, 9), 0, -3, 400, 2**31 - 1, -(2**31)),
             "price": Decimal(self.choice(_CENTS)).scaleb(-2),
             "inserted_at": self.time(self.choice([0.5, 7]), 35, day).replace(microsecond=0),
         }

@@ -95,9 +95,9 @@ def test_a_running_writer_reads_the_store_again_only_for_a_redelivery(spark, tmp
     assert stored == [(offset,) for offset in (0, 1, 2, 4, 5, 6, 7)]
 
 
-def test_a_repaired_store_needs_no_second_repair(spark, small_dir):
-    log = read_dataset(spark, small_dir, "alert_log")
-    documents = read_dataset(spark, small_dir, "alert_documents")
+def test_a_repaired_store_needs_no_second_repair(spark, data_dir):
+    log = read_dataset(spark, data_dir, "alert_log")
+    documents = read_dataset(spark, data_dir, "alert_documents")
     repairs = materialize(plan_repairs(log, documents))
     repaired = materialize(apply_repairs(documents, repairs))
     assert plan_repairs(log, repaired).isEmpty()

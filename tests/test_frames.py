@@ -78,6 +78,15 @@ def test_a_known_frame_and_an_alert_that_no_frame_can_hold(spark):
     ]
 
 
+def test_only_well_formed_text_is_read_even_in_a_dropped_field(spark):
+    """The malformed sequences are made up: a surrogate, an overlong form, one out of range."""
+    texts = [b"\xed\xa0\x80", b"\xc0\x80", b"\xf4\x90\x80\x80", "\ufffd\U0010ffff".encode()]
+    rows = [(avro_bytes.write_frame(1, [("text", "bytes")], {"text": text}),) for text in texts]
+    layouts = {1: StructType.fromDDL("text STRING")}
+    decoded = decode_frames(frame(spark, "frame BINARY", rows), "frame", layouts, StructType())
+    assert [row.status for row in decoded.collect()] == ["bad_body"] * 3 + ["ok"]
+
+
 def _edge_values(kind: str) -> list:
     random = np.random.default_rng(0)
     if kind == "long":

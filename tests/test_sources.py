@@ -12,6 +12,7 @@ from tilth.plans.summaries import sales_summary_backfill
 from tilth.schemas import READING, STORED_SALE
 from tilth.sources import keyed_table
 from tilth.sources.avro import (
+    AVRO_FORMAT,
     READING_READER_SCHEMA,
     archive_by_day,
     avro_schema,
@@ -25,7 +26,7 @@ from tilth.sources.tables import SALES_TABLE, ParquetTable, TableDefinition
 from tilth.sources.topics import FileTopic, TopicFolder
 from tilth.storage import checkpoint_root, new_workspace
 from tilth.streaming.carry import CarriedTable
-from tilth.streaming.runner import Run, commit_ids, run_replay, start
+from tilth.streaming.runner import Run, commit_ids, finish, run_replay, start
 
 
 def _sale(transaction_id: str, price: str = "1.00", **elapsed: float) -> tuple:
@@ -52,6 +53,15 @@ def test_a_topic_keeps_the_first_attempt_of_a_commit(spark, tmp_path):
     assert list((tmp_path / "topic/_drafts").iterdir()) == []
 
 
+def test_a_topic_of_avro_files_can_be_streamed(spark, tmp_path, run):
+    sales = [_sale("a", "-1.28"), _sale("b", microseconds=1)]
+    avro, copy = FileTopic(f"{tmp_path}/a", STORED_SALE, AVRO_FORMAT), FileTopic(f"{tmp_path}/b")
+    for sale in sales:
+        avro.publish(frame(spark, STORED_SALE, [sale]), commit_id=sale[0])
+        finish(start(avro.stream(spark), copy.publish, run))
+    assert tuples(copy.read(spark), *STORED_SALE.names) == sales
+
+
 def test_commit_ids_survive_a_restart_and_rise_past_those_of_an_older_job(spark, tmp_path):
     old, resumed, new = (commit_ids(spark, f"{tmp_path}/{name}") for name in ("a", "a", "b"))
     assert old(9) == resumed(9) < resumed(10) < new(0)

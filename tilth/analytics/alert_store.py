@@ -90,6 +90,7 @@ def plan_repairs(log: DataFrame, documents: DataFrame) -> DataFrame:
 def apply_repairs(documents: DataFrame, repairs: DataFrame) -> DataFrame:
     """The documents after the inserts, deletes and updates that `plan_repairs` calls for."""
     untouched = join_lookup(documents, repairs.select(*POSITION), POSITION, "left_anti")
-    doc_id = F.coalesce("kept_doc_id", F.concat_ws(":", *POSITION)).alias("doc_id")
+    # The alert's usual id may belong to another document, which is one way to lose it.
+    doc_id = F.coalesce("kept_doc_id", F.concat_ws(":", *POSITION, F.lit("repair"))).alias("doc_id")
     repaired = repairs.select(doc_id, *POSITION, "alert.*")
     return repaired.unionByName(untouched).select(*ALERT_DOCUMENT.names)

@@ -15,7 +15,7 @@ _MAX_LONG_DIGITS = 18
 def is_finite(*names: str) -> Column:
     """True where the columns are all neither null, NaN nor infinite."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('inf')" for name in names))
+    return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in names))
 
 
 def in_declared_range(*names: str) -> Column:

@@ -30,7 +30,7 @@ def required(*fields: str) -> list[Check]:
 
 
 def finite(field: str) -> Check:
-    return Check(field, "not_finite", f"NOT abs({quoted(field)}) < double('inf')")
+    return Check(field, "not_finite", f"NOT abs(double({quoted(field)})) < double('inf')")
 
 
 def within(field: str, low: float, high: float) -> Check:

@@ -32,30 +32,31 @@ class Topic(Destination, Protocol):
 class FileTopic:
     """A topic on shared storage, with exactly-once delivery.
 
-    Each commit is one folder of Parquet files that appears atomically, and a
+    Each commit is one folder of files that appears atomically, and a
     repeated commit is discarded. Without a declared `schema`, the topic takes
     that of the records it is given or finds.
     """
 
     path: str
     schema: StructType | None = None
+    format: str = "parquet"
 
     def publish(self, records: DataFrame, commit_id: str) -> None:
         if self.schema is None:
             self.schema = records.drop(COMMIT_ID).schema
-        writer = records.select(*self.schema.names).write
+        writer = records.select(*self.schema.names).write.format(self.format)
         folder = SharedPath(records.sparkSession, self.path)
-        write_once(folder, f"{COMMIT_ID}={commit_id}", writer.parquet)
+        write_once(folder, f"{COMMIT_ID}={commit_id}", writer.save)
 
     def read(self, spark: SparkSession) -> DataFrame:
         SharedPath(spark, self.path).make_folder()
         schema = self.schema and record(self.schema, **{COMMIT_ID: StringType()})
-        return spark.read.load(self.path, "parquet", schema)
+        return spark.read.load(self.path, self.format, schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Every micro-batch takes whole commits, so the order of commits is kept."""
         schema = self.read(spark).drop(COMMIT_ID).schema
-        return spark.readStream.load(self.path, "parquet", schema, recursiveFileLookup=True)
+        return spark.readStream.load(self.path, self.format, schema, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
