@@ -14,6 +14,7 @@ from tilth.storage import OwnFolder, SharedPath
 
 _BUCKET = "key_bucket"
 _APPLIED = "_applied.json"
+_WRITERS_PER_BUCKET = 16
 
 
 @dataclass
@@ -54,9 +55,10 @@ class KeyedTable:
         return last_per_key(rows, self.key, self.version)
 
     def _replace_buckets(self, rows: DataFrame) -> None:
-        """Rebalancing gives a small bucket one file and splits a large one over many tasks."""
-        grouped = rows.hint("rebalance", _BUCKET) if self.buckets > 1 else rows
-        replace_partitions(grouped, self.path, _BUCKET)
+        """Give each bucket a few writers, which Spark merges or splits according to size."""
+        writer = F.pmod(F.xxhash64(*self.key), _WRITERS_PER_BUCKET)
+        spread = rows.withColumn("_writer", writer).hint("rebalance", _BUCKET, "_writer")
+        replace_partitions(spread.drop("_writer"), self.path, _BUCKET)
 
     def _merge(self, folder: SharedPath, changes: DataFrame) -> None:
         """Save the merged buckets aside, then let them replace the stored ones.
