@@ -1,5 +1,7 @@
 """The stateful watches, batch by batch. Every batch is a full stop and a restart."""
 
+from functools import partial
+
 import pytest
 
 from tests.helpers import START, CrashAfter, Inbox, at, expect_crash, tuples
@@ -8,7 +10,8 @@ from tilth.schemas import POSITION, READING
 from tilth.sources.topics import COMMIT_ID, FileTopic
 from tilth.streaming import alarms, incidents, serving
 from tilth.streaming.cooldown import start_cooldown
-from tilth.streaming.runner import finish
+from tilth.streaming.relay import start_reordering
+from tilth.streaming.runner import Run, finish
 
 
 def minute_of(column: str) -> str:
@@ -65,7 +68,7 @@ def test_suppressed_alerts_neither_prolong_the_wait_nor_count_twice(feeder, outp
 
 
 def test_a_cooldown_may_be_shorter_than_a_minute(feeder, output):
-    deliver = feeder("alert_log", lambda *job: start_cooldown(*job, cooldown_ms=20_000), output)
+    deliver = feeder("alert_log", partial(start_cooldown, cooldown_ms=20_000), output)
     notified = deliver(*(hot(seconds / 60) for seconds in range(0, 90, 15)))
     assert tuples(notified, "log_offset", "suppressed_before") == [(0, 0), (2, 1), (4, 1)]
 
@@ -82,6 +85,23 @@ def test_a_dryness_alarm_does_not_flap_near_its_limit(feeder, output):
     ]
 
 
+def test_reordering_lets_an_alarm_see_a_late_reading_in_its_place(spark, tmp_path, feeder, output):
+    ordered = FileTopic(f"{tmp_path}/ordered")
+    deliver = feeder("sensor_telemetry", partial(start_reordering, delay_ms=600_000), ordered)
+    batches = [
+        [record(0, humidity=30), record(12, humidity=30)],
+        [record(5, humidity=10), record(22, humidity=21)],
+        [record(23, humidity=5)],
+    ]
+    released = []
+    for no, batch in enumerate(batches):
+        released.append(deliver(*batch, crash=no == 1).count())
+        finish(alarms.start_dryness_alarms(ordered.stream(spark), output, Run(f"{tmp_path}/alarm")))
+    assert released == [1, 2, 3]
+    transitions = tuples(output.read(spark), minute_of("record_ts"), "transition")
+    assert transitions == [(5, "raised"), (12, "cleared")]
+
+
 def test_a_silence_is_announced_once_before_the_sensor_returns(feeder, output):
     deliver = feeder("sensor_telemetry", alarms.start_silence_watch, output)
     columns = ("sensor_id", minute_of("last_seen_at"), minute_of("resumed_at"))

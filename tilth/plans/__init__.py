@@ -5,6 +5,6 @@ and parameters. Whatever it writes goes to a fresh workspace under the
 session's `spark.checkpoint.dir`. A streaming plan can be given a `workspace`
 instead; run again with the same one, it resumes where it stopped.
 
-Beside each module, `<module>_sql.py` states the same results as plain DuckDB
-SQL, with no regard for scale. The tests compare the two.
+Where SQL can state a module's results, `<module>_sql.py` does so for DuckDB,
+with no regard for scale. The tests compare the two.
 """

@@ -1,4 +1,4 @@
-"""Jobs that pass a log on: re-keyed, without its repeats, or from a chosen start."""
+"""Jobs that pass a log on: re-keyed, without its repeats, in time order or from a chosen start."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -15,6 +15,7 @@ from tilth.schemas import POSITION
 from tilth.sources.files import FileSource
 from tilth.sources.topics import Destination, FileTopic
 from tilth.storage import write_if_absent
+from tilth.streaming.carry import CarriedTable, with_carried
 from tilth.streaming.runner import LARGE_STATE, Run, handle_screened, start, start_stateful
 
 
@@ -69,6 +70,30 @@ def start_deduplication(
     return start_stateful(passing, destination.publish, run, settings=LARGE_STATE)
 
 
+def start_reordering(
+    records: DataFrame, destination: Destination, run: Run, delay_ms: int
+) -> StreamingQuery:
+    """Republish a live log in commits that follow `record_ts` order, for the jobs that need it.
+
+    A record waits until the log has moved more than `delay_ms` past it. One
+    that is later than that is passed on at once. A stamp in the future moves
+    the log only to the present.
+    """
+    timed = records.withColumn(
+        "_reached_ms", F.unix_millis(F.least("record_ts", F.current_timestamp()))
+    )
+    waiting = CarriedTable(f"{run.checkpoint}/waiting")
+
+    def handle(batch: DataFrame, commit_id: str) -> None:
+        pending = with_carried(batch, waiting.before(batch.sparkSession, commit_id, timed.schema))
+        reached_ms = pending.agg(F.max("_reached_ms")).first()[0]
+        is_due = F.unix_millis("record_ts") + delay_ms < reached_ms
+        destination.publish(pending.where(is_due).drop("_reached_ms"), commit_id)
+        waiting.save(pending.where(~is_due), commit_id)
+
+    return start(timed, handle, run)
+
+
 def start_offsets(log: DataFrame, start_at: str, now: datetime) -> DataFrame:
     """Where a consumer that first starts at `now` begins in each partition of a log.
 
