@@ -33,6 +33,10 @@ class SharedPath:
     def _java(self, name: str) -> Any:
         return getattr(self.spark._jvm, name)
 
+    def uri(self) -> str:
+        """The location with its store's scheme, for readers other than Spark."""
+        return self._store.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
