@@ -101,14 +101,14 @@ def _brute_force_groups(nodes, edges) -> dict:
     return groups
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 60, 10_000])
-def test_components_follow_long_chains_and_large_stars(spark, edges_per_task):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_components_follow_long_chains_and_large_stars(large_scale, partitions):
     draw = random.Random(0)
     edges = [(no, no + 1) for no in range(60)] + [(100, no) for no in range(100, 200)]
     edges += [tuple(draw.sample(range(300, 400), 2)) for _ in range(45)]
     groups = _brute_force_groups({node for edge in edges for node in edge}, edges)
-    labelled = connected_components(frame(spark, "a INT, b INT", edges * 2), edges_per_task)
-    labels = dict(tuples(labelled))
+    rows = frame(large_scale, "a INT, b INT", edges * 2).repartition(partitions)
+    labels = dict(tuples(connected_components(rows)))
     assert {n: {m for m in labels if labels[m] == labels[n]} for n in labels} == groups
 
 

@@ -1,75 +1,48 @@
 """Connected components by repeated contraction.
 
-Each pass merges every node into the member of its neighbourhood with the least
-hash, which removes a constant share of the nodes (Łącki, Mirrokni and
-Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
-Once few edges are left, one task finishes the job.
+Each pass merges every node into the node with the least hash within two steps of
+it, until no edge is left. A star vanishes in one pass, and any graph loses a
+constant share of its nodes (Łącki, Mirrokni and Włodarczyk, "Connected Components
+at Scale via Local Contractions", 2018). The edges of a hub are reduced on the map
+side, and meet its label in plain joins, which adaptive execution splits.
 """
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import join_lookup
 from tilth.storage import materialize
 
-EDGES_PER_TASK = 50_000
-
-_ENDS = ("one", "other")
-
-
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict = {}
-
-    def root(node: object) -> object:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for one, other in zip(*(column.to_pylist() for column in batch.columns)):
-            parents[root(one)] = root(other)
-    if schema is not None:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+def _simple(edges: DataFrame) -> DataFrame:
+    ends = edges.toDF("one", "other").where("one != other")
+    return ends.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `leader`: itself or the neighbour with the least hash."""
-    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in _ENDS)
-    return (
-        edges.selectExpr("explode(array(one, other)) AS node", f"least({ranked}) AS best")
-        .groupBy("node")
-        .agg(F.min("best")["node"].alias("leader"))
+    """For each `node`, its `leader`."""
+    steps = edges.selectExpr(
+        "inline(array(struct(one AS node, other AS via), struct(other AS node, one AS via)))"
     )
+    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in steps.columns)
+    near = steps.groupBy("via").agg(F.expr(f"min(least({ranked})) AS best"))
+    return steps.join(near, "via").groupBy("node").agg(F.expr("min(best).id AS leader"))
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of undirected `edges`, given as two columns, with its `component`.
 
     The label is one of the component's nodes, with no promise of which. A node
     that is linked only to itself gets no row.
     """
     levels = []
-    while True:
-        ends = edges.toDF(*_ENDS).where("one != other")
-        edges = materialize(
-            ends.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
-        )
-        if edges.count() <= edges_per_task:
-            break
+    while not (edges := materialize(_simple(edges))).isEmpty():
         levels.append(materialize(_leaders(edges, seed=len(levels))))
-        for end in _ENDS:
-            edges = join_lookup(edges, levels[-1].toDF(end, f"{end}_leader"), [end])
+        for end in ("one", "other"):
+            edges = edges.join(levels[-1].toDF(end, f"{end}_leader"), end)
         edges = edges.select("one_leader", "other_leader")
 
-    remainder = edges.toDF("node", "component")
-    labels = remainder.coalesce(1).mapInArrow(_union_find, remainder.schema)
+    labels = (levels.pop() if levels else edges).toDF("node", "component")
     for leaders in reversed(levels):
-        joined = join_lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        joined = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = materialize(joined.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
