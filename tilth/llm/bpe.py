@@ -9,12 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import lists, unpack, value_slices
 from tilth.llm.merging import Merger
+from tilth.llm.pieces import Splitter
 from tilth.llm.ranks import SPLIT_PATTERN, read_ranks
 from tilth.llm.words import text_or_empty
 
@@ -28,14 +28,11 @@ class BytePairCodec:
 
     def __init__(self, ranks_path: str | Path | None = None, pattern: str = SPLIT_PATTERN):
         self._merger = Merger(read_ranks(ranks_path))
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
 
     def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
-        pieces, bounds = [], [0]
-        for text in texts.to_pylist():
-            pieces += self._pattern.findall(text, concurrent=False)
-            bounds.append(len(pieces))
-        coded = pa.array(pieces, pa.string()).cast(pa.binary()).dictionary_encode()
+        pieces, bounds = self._splitter.split(texts)
+        coded = pieces.dictionary_encode()
         ids, offsets = unpack(self._merger.encode(coded.dictionary).take(coded.indices), np.int32)
         return lists(ids, offsets[bounds])
 
