@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tilth.llm.bpe import BytePairCodec
 from tilth.llm.chat import INSTRUCTION_TEMPLATE, format_conversations, text_under_mask
+from tilth.llm.jaccard_join import jaccard_join
+from tilth.llm.language_model import train_language_model
 from tilth.llm.mixing import cycled_schedules, plan_curriculum
 from tilth.llm.quality import BASE_RULES, quality
+from tilth.llm.search import SearchIndex
 from tilth.llm.secret_scan import FORMS, RANDOM, SecretScanner
 from tilth.llm.staging import stored
 from tilth.llm.token_counts import length_histogram
@@ -32,6 +35,26 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a hidden Markov model on six sevenths of the documents, and score all of them."""
+    docs = read_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = train_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% of their four-word shingles."""
+    return jaccard_join(read_table(spark, data_dir), words=4, similarity=0.85).groups()
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the corpus with the whole text of every twentieth document, for ten hits each."""
+    docs = read_table(spark, data_dir)
+    queries = docs.where("doc_id % 20 = 0").selectExpr("doc_id AS query_id", "text")
+    return SearchIndex.build(docs).search(queries)
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count documents by encoded length, with the tokens left under each as a context limit."""
     return length_histogram(read_table(spark, data_dir), BytePairCodec().length())

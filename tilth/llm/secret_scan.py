@@ -149,7 +149,11 @@ class SecretScanner:
 def mask_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     """All rows, with `MASK` in place of each secret in `text`.
 
-    Overlapping secrets become one mask. Clean and null texts, and all other
-    columns, stay as they are.
+    Overlapping secrets become one mask, and `n_chars`, if there is such a column,
+    follows a changed text. Clean and null texts and all other columns stay as they are.
     """
-    return docs.withColumn("text", F.coalesce(scanner.scan("text")["masked"], "text"))
+    masked = scanner.scan("text")["masked"]
+    changes = {"text": F.coalesce(masked, "text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.coalesce(F.length(masked), "n_chars")
+    return docs.withColumns(changes)
