@@ -23,4 +23,6 @@ def corpus(request):
 @pytest.fixture(scope="session")
 def tokenizer():
     ranks = read_ranks()
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )

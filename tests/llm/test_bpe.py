@@ -21,7 +21,9 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, corpus, tokenizer):
     expected = Counter()
     for doc_id, text in read_documents(corpus):
         ids = tokenizer.encode_ordinary(text or "")
-        digests = (sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text or ""))
+        digests = (
+            sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text or "")
+        )
         expected[doc_id, len(ids), *digests] += 1
     assert Counter(map(tuple, token_round_trip(spark, corpus).collect())) == expected
 
@@ -35,7 +37,8 @@ def test_hard_texts_encode_like_tiktoken(spark, tokenizer):
         "".join(f"{chr(point)}'s " for point in (*range(0xD800), *range(0xE000, 0x40000))),
     ]
     codec = BytePairCodec()
-    coded = frame(spark, "text STRING", [(text,) for text in texts]).withColumn("ids", codec.encode())
+    rows = frame(spark, "text STRING", [(text,) for text in texts])
+    coded = rows.withColumn("ids", codec.encode())
     for text, ids, decoded in coded.withColumn("decoded", codec.decode("ids")).collect():
         assert ids == tokenizer.encode_ordinary(text)
         assert decoded == text.encode()
@@ -56,7 +59,9 @@ _SHORT_TOKENS = [bytes(token) for size in (2, 3, 4) for token in product(b"ab",
     pieces=st.lists(st.text("ab", min_size=1, max_size=40), min_size=1),
 )
 def test_any_order_of_ranks_merges_like_tiktoken(tokens, pieces):
-    ranks = {token: rank for rank, token in enumerate([*(bytes([no]) for no in range(256)), *tokens])}
+    ranks = {
+        token: rank for rank, token in enumerate([*(bytes([no]) for no in range(256)), *tokens])
+    }
     expected = tiktoken.Encoding("any", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     pieces = [*pieces, pieces[0] * (WIDTHS[-1] // len(pieces[0]) + 1)]
     encoded = Merger(ranks).encode(pa.array(pieces, pa.binary())).to_pylist()

@@ -75,7 +75,9 @@ def test_any_mix_of_marker_fragments_survives(spark, template):
     def noise() -> str:
         return "".join(draw.choices(parts, k=draw.randrange(6)))
 
-    rows = [(no % 80, no, draw.choice(["user", "assistant", noise()]), noise()) for no in range(800)]
+    rows = [
+        (no % 80, no, draw.choice(["user", "assistant", noise()]), noise()) for no in range(800)
+    ]
     examples = format_conversations(frame(spark, _TURNS, rows), template).select(
         "conv_id", "round_trip", template.parse(F.col("formatted")), text_under_mask(template)
     )

@@ -64,7 +64,9 @@ def test_no_pair_near_the_threshold_is_lost_in_any_size_band(large_scale, simila
     assert Counter(row[:3] for row in groups) == _brute_force(docs, 1, similarity)
 
 
-def test_crowded_cells_are_split_without_losing_links_or_listing_all_pairs(large_scale, monkeypatch):
+def test_crowded_cells_are_split_without_losing_links_or_listing_all_pairs(
+    large_scale, monkeypatch
+):
     monkeypatch.setattr(module, "BLOCK_SETS", 12)
     draw = random.Random(1)
     texts = _variants(draw, [f"close{no}" for no in range(60)], 150, 3)

@@ -63,7 +63,7 @@ def test_the_recursions_equal_a_sum_over_all_paths():
     assert model.expected_counts(*ragged) == pytest.approx(counts)
 
 
-def test_scores_equal_a_plain_forward_pass_over_common_rare_and_unseen_words(large_scale, odd_corpus):
+def test_scores_equal_a_plain_forward_pass_with_rare_and_unseen_words(large_scale, odd_corpus):
     docs = read_table(large_scale, odd_corpus)
     model = train_language_model(docs.where("doc_id > 20"), states=3, iterations=1, common_words=20)
     symbols = {word: no for no, word in enumerate(model.common_words.to_pylist(), 2)} | {"": 0}
@@ -79,7 +79,8 @@ def test_scores_equal_a_plain_forward_pass_over_common_rare_and_unseen_words(lar
             belief = belief / belief.sum() @ parameters.transitions
         expected.append(score)
     assert parameters.emissions.sum(axis=0) == pytest.approx(1)
-    assert sorted(row.score for row in model.score(docs).collect()) == pytest.approx(sorted(expected))
+    scores = [row.score for row in model.score(docs).collect()]
+    assert sorted(scores) == pytest.approx(sorted(expected))
 
 
 def test_training_finds_two_languages_however_the_corpus_is_split(large_scale):

@@ -76,7 +76,9 @@ def test_documents_come_whole_and_in_the_same_order_for_any_partitioning(large_s
     mixed = plans[0].documents()
     assert mixed.dtypes == docs.dtypes
     assert mixed.collect() == plans[1].documents().collect()
-    assert [row.doc_id for row in mixed.collect()] == [use.doc_id for use in plans[0].order().collect()]
+    assert [row.doc_id for row in mixed.collect()] == [
+        use.doc_id for use in plans[0].order().collect()
+    ]
     assert set(mixed.collect()) <= set(docs.collect())
 
 

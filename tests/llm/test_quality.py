@@ -35,7 +35,9 @@ def test_counts_equal_brute_force(spark, corpus):
     assert not any(row.kept and row.base_failed for row in verdicts)
     kept = keep_good_documents(read_table(spark, corpus))
     assert kept.columns == read_table(spark, corpus).columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter(r.doc_id for r in verdicts if r.kept)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        r.doc_id for r in verdicts if r.kept
+    )
 
 
 # Deliberately corrupted text, made up for the test.
@@ -67,7 +69,9 @@ def test_a_ratio_exactly_on_its_bound_passes(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
-    judged = quality_verdicts(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
+    judged = quality_verdicts(spark, medium_dir).join(
+        read_table(spark, medium_dir, "labels"), "doc_id"
+    )
     outcomes = Counter((row.quality, row.kept) for row in judged.where("n_words >= 10").collect())
     assert outcomes[1, False] <= 0.03 * outcomes[1, True]
     assert outcomes[0, True] <= 0.15 * outcomes[0, False]

@@ -25,7 +25,9 @@ def _assert_exact(hits, docs: list[tuple], queries: list[tuple], k: int = 10):
     for query_id, text in sorted(dict(sorted((i, text or "") for i, text in queries)).items()):
         asked = set(lowered_words(text))
         scored = sorted((-math.fsum(own[w] for w in asked & own.keys()), i) for i, own in weights)
-        expected += [(query_id, no, i, -score) for no, (score, i) in enumerate(scored[:k], 1) if score]
+        expected += [
+            (query_id, no, i, -score) for no, (score, i) in enumerate(scored[:k], 1) if score
+        ]
     found = tuples(hits)
     assert [hit[:3] for hit in found] == [hit[:3] for hit in expected]
     assert [hit[3] for hit in found] == pytest.approx([hit[3] for hit in expected])
@@ -38,7 +40,9 @@ def test_hits_equal_those_of_scoring_every_document(spark, corpus):
 
 
 @pytest.mark.parametrize("segment_bytes", [3_000, 1 << 20])
-def test_any_sharding_prunes_to_the_same_hits_with_many_ties(large_scale, monkeypatch, segment_bytes):
+def test_any_sharding_prunes_to_the_same_hits_with_many_ties(
+    large_scale, monkeypatch, segment_bytes
+):
     monkeypatch.setattr(search, "SEGMENT_BYTES", segment_bytes)
     monkeypatch.setattr(search, "GROUP_POSTINGS", 100)
     draw = random.Random(0)
@@ -49,7 +53,9 @@ def test_any_sharding_prunes_to_the_same_hits_with_many_ties(large_scale, monkey
 
     texts = [text(30) for _ in range(2_000)] + ["a1 a2 a7"] * 1_000
     draw.shuffle(texts)
-    docs, queries = list(enumerate(texts)), list(enumerate(["a7 a2", *(text(6) for _ in range(90))]))
+    docs, queries = list(enumerate(texts)), list(
+        enumerate(["a7 a2", *(text(6) for _ in range(90))])
+    )
     index = SearchIndex.build(frame(large_scale, "doc_id INT, text STRING", docs).repartition(2))
     _assert_exact(index.search(frame(large_scale, _QUERIES, queries), k=5), docs, queries, k=5)
 

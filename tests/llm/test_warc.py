@@ -28,7 +28,9 @@ def odd_pages(tmp_path_factory):
     payloads = [*ODD_TEXTS, _FORGED, prose(300_000, 0), *(prose(200, no) for no in range(40))]
     payloads += ["é" * 499 + "x"] * 2 + ["é" * 500] * 30
     rows = [(no, f"https://example.com/{no}", html) for no, html in enumerate(payloads)]
-    rows += [rows[-1], rows[-2], (None, None, "é" * 500), (-1, f"https://example.com/{_FORGED}", "")]
+    rows += [
+        rows[-1], rows[-2], (None, None, "é" * 500), (-1, f"https://example.com/{_FORGED}", "")
+    ]
     return _write_pages(tmp_path_factory.mktemp("pages"), rows)
 
 

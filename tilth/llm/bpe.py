@@ -73,6 +73,8 @@ class BytePairCodec:
         @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
         def encoded_and_decoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in self._encoded(texts):
-                yield pa.StructArray.from_arrays([ids, self._merger.decode(ids)], ["ids", "decoded"])
+                yield pa.StructArray.from_arrays(
+                    [ids, self._merger.decode(ids)], ["ids", "decoded"]
+                )
 
         return encoded_and_decoded(text_or_empty(text))

@@ -68,7 +68,9 @@ class ChatTemplate:
     def unescape(self, content: Column) -> Column:
         """The text that rendered content stands for, at whatever level it was escaped."""
         characters = [*(marker[0] for marker in self.markers), "\n", "&"]
-        return _replace_each(content, {_reference(character): character for character in characters})
+        return _replace_each(
+            content, {_reference(character): character for character in characters}
+        )
 
     def _render(self, role: Column, text: Column, level: Escaping) -> Column:
         name = _replace_each(self._escape(role, level), {"\n": _reference("\n")})
@@ -103,11 +105,15 @@ class ChatTemplate:
             markers, between = lexed["markers"], lexed["between"]
             openers = F.filter(F.transform(markers, lambda _, i: i), lambda i: i % 2 == 0)
             turns = F.transform(
-                openers, lambda i: self._read_turn(markers[i], between[i + 1], F.get(markers, i + 1))
+                openers, lambda i: self._read_turn(
+                    markers[i], between[i + 1], F.get(markers, i + 1)
+                )
             )
             stray = F.filter(between, lambda text, i: (i % 2 == 0) & (text != ""))
             return bind(
-                turns, lambda found: F.when((F.size(stray) == 0) & F.forall(found, F.isnotnull), found)
+                turns, lambda found: F.when(
+                    (F.size(stray) == 0) & F.forall(found, F.isnotnull), found
+                )
             )
 
         markers = F.regexp_extract_all(formatted, F.lit(any_marker), 0)
@@ -120,11 +126,17 @@ class ChatTemplate:
             recovered = self.parse(F.concat(parts["head"], parts["body"], parts["tail"]))
             return F.when(recovered == F.array(record(role=role, text=text)), parts)
 
-        return F.coalesce(*(bind(self._render(role, text, level), if_recovered) for level in Escaping))
+        return F.coalesce(
+            *(bind(self._render(role, text, level), if_recovered) for level in Escaping)
+        )
 
 
 INSTRUCTION_TEMPLATE = ChatTemplate(
-    {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")},
+    {
+        "system": ("<<SYS>>", "<</SYS>>"),
+        "user": ("[INST]", "[/INST]"),
+        "assistant": ("<s>", "</s>"),
+    },
     other=("[TURN]", "[/TURN]"),
 )
 CHATML_TEMPLATE = ChatTemplate({}, other=("<|im_start|>", "<|im_end|>"))

@@ -66,7 +66,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 
 def _verify(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between different `label`s, from tiles of one `block` and one `guest_block` of a cell."""
+    """Links between different `label`s, from tiles of a cell's `block` and `guest_block`."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -186,8 +186,9 @@ class JaccardJoin:
     def one_per_group(self) -> DataFrame:
         """The input with only the least id of each component, and no row of it repeated."""
         leaders = self._placed_rows().where("document = leader").select("document")
-        rows = self._docs.select(_document(), F.struct("*").alias("row")).dropDuplicates(["document"])
-        return rows.join(leaders, "document", "left_semi").select("row.*")
+        rows = self._docs.select(_document(), F.struct("*").alias("row"))
+        distinct = rows.dropDuplicates(["document"])
+        return distinct.join(leaders, "document", "left_semi").select("row.*")
 
 
 def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> JaccardJoin:
@@ -203,7 +204,9 @@ def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> Ja
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     texts = docs.select(_document(), text_or_empty().alias("text"))
     with scratch_tables(docs.sparkSession) as scratch:
-        marked = stored(candidates.mark_suspects(scratch(candidates.outline(texts, words, threshold))))
+        marked = stored(
+            candidates.mark_suspects(scratch(candidates.outline(texts, words, threshold)))
+        )
     classes = stored(
         marked.groupBy("digest", "size").agg(
             _first("document").alias("document"), F.bool_or("is_suspect").alias("is_suspect")

@@ -91,7 +91,9 @@ class LanguageModel:
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Texts of like length take the fewest steps together.
-            by_length = (rows.take(pc.sort_indices(pc.binary_length(rows["text"]))) for rows in batches)
+            by_length = (
+                rows.take(pc.sort_indices(pc.binary_length(rows["text"]))) for rows in batches
+            )
             for rows in row_slices(by_length, "text", _SCORING_BYTES):
                 symbols, offsets, rare_words = _symbols(rows["text"], common)
                 yield pa.record_batch(
@@ -127,7 +129,9 @@ class LanguageModel:
         train_tokens = int(self.frequencies.sum())
         unseen = self.distinct_tokens - len(self.common_words) - (train_tokens > 0) + 1
         rare_share = F.coalesce("count", F.lit(unseen)) / (int(self.frequencies[_RARE]) + unseen)
-        scored = stored(self._score_symbols(docs).withColumn("row", F.monotonically_increasing_id()))
+        scored = stored(
+            self._score_symbols(docs).withColumn("row", F.monotonically_increasing_id())
+        )
         rare = (
             scored.select("row", F.explode("rare_words").alias("word"))
             .join(self.word_counts, "word", "left")
@@ -188,5 +192,7 @@ def train_language_model(
         encoded = texts.mapInArrow(encode, "symbols binary")
         sequences = scratch(encoded.sortWithinPartitions(F.length("symbols")))
         for _ in range(iterations):
-            parameters = Parameters.estimate(_expected_counts(sequences, parameters), frequencies + 1)
+            parameters = Parameters.estimate(
+                _expected_counts(sequences, parameters), frequencies + 1
+            )
     return LanguageModel(parameters, common, frequencies, counts, distinct)

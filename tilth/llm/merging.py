@@ -118,7 +118,9 @@ class Merger:
     def __init__(self, ranks: Mapping[bytes, int]):
         by_rank = {rank: token for token, rank in ranks.items()}
         self._ranks = ranks
-        self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        self._tokens = pa.array(
+            [by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary()
+        )
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(ranks)
 

@@ -57,7 +57,9 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     return (
         schedules.groupBy(_source_key())
         .agg(F.max("schedule").alias("schedule"), F.count("*").alias("count"))
-        .withColumn("knots", F.when(F.size(given) == 1, F.concat(checked, given)).otherwise(checked))
+        .withColumn(
+            "knots", F.when(F.size(given) == 1, F.concat(checked, given)).otherwise(checked)
+        )
         .withColumn("areas", F.transform(knots, area))
         .select("source_key", "knots", "areas", F.element_at("areas", -1).alias("weight"))
     )

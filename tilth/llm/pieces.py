@@ -18,7 +18,9 @@ def _newer_characters() -> str:
     points = np.r_[:0xD800, 0xE000:0x110000]
     everything, pattern = points.astype("<u4").tobytes().decode("utf-32-le"), r"[\p{L}\p{N}]"
     single_bytes = {bytes([byte]): byte for byte in range(256)}
-    probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    probe = tiktoken.Encoding(
+        "probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+    )
     known = set(bytes(probe.encode_ordinary(everything)).decode())
     newer = np.array(sorted(map(ord, {_STAND_IN, *regex.findall(pattern, everything)} - known)))
     runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)

@@ -72,10 +72,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     spans = SecretScanner().scan()["spans"].alias("spans")
     scanned = read_table(spark, data_dir).select("doc_id", spans)
+    known = F.filter("spans", lambda span: span["kind"] != RANDOM)
     return scanned.select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in FORMS),
-        _sha256(listed(F.filter("spans", lambda span: span["kind"] != RANDOM))).alias("base_sha256"),
+        _sha256(listed(known)).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(RANDOM).alias("n_random"),
     )
@@ -115,7 +116,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
-    coded = read_table(spark, data_dir).select("doc_id", BytePairCodec().round_trip().alias("coded"))
+    coded = read_table(spark, data_dir).select(
+        "doc_id", BytePairCodec().round_trip().alias("coded")
+    )
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),

@@ -89,7 +89,9 @@ def _starts_of_repeats(windows: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    fresh = F.transform(starts, lambda at, i: F.least(F.lit(WINDOW_WORDS), at - F.get(starts, i - 1)))
+    fresh = F.transform(
+        starts, lambda at, i: F.least(F.lit(WINDOW_WORDS), at - F.get(starts, i - 1))
+    )
     return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
 
 

@@ -119,7 +119,9 @@ class SecretScanner:
         overlap. A null, empty or clean text has no spans, and `masked` is null.
         """
         any_form = "|".join([self._run, *(pattern for pattern, _ in FORMS.values())])
-        span = pa.struct([("kind", pa.string()), *((name, pa.int64()) for name in _Span._fields[1:])])
+        span = pa.struct(
+            [("kind", pa.string()), *((name, pa.int64()) for name in _Span._fields[1:])]
+        )
         finding = pa.struct([("spans", pa.list_(span)), ("masked", pa.string())])
 
         @F.arrow_udf(
@@ -140,7 +142,9 @@ class SecretScanner:
             for texts in value_slices(batches):
                 # One linear pass in Arrow clears most texts before Python sees them.
                 suspect = pc.match_substring_regex(texts, any_form).to_pylist()
-                found = [examine(x.as_py()) if hit else ([], None) for x, hit in zip(texts, suspect)]
+                found = [
+                    examine(x.as_py()) if hit else ([], None) for x, hit in zip(texts, suspect)
+                ]
                 yield pa.array(found, finding)
 
         return secrets(text_or_empty(text))

@@ -39,7 +39,9 @@ _ROWS_AT_ONCE = 256
 def _record_id(page: Column) -> Column:
     """A name-based UUID of the page's id, address and payload, so that retries agree."""
     name = F.sha1(F.concat(F.to_json(page), "payload_key"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "urn:uuid:$1-$2-5$3-8$4-$5")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "urn:uuid:$1-$2-5$3-8$4-$5"
+    )
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -26,7 +26,9 @@ def format_record(record: Mapping[str, Any], date: str) -> bytes:
         "WARC-Type": record["record_type"],
         "WARC-Record-ID": f"<{record['record_id']}>",
         "WARC-Date": date,
-        "WARC-Target-URI": _NOT_IN_URI.sub(lambda bad: quote(bad[0]), record["url"] or _UNKNOWN_URI),
+        "WARC-Target-URI": _NOT_IN_URI.sub(
+            lambda bad: quote(bad[0]), record["url"] or _UNKNOWN_URI
+        ),
         "WARC-Payload-Digest": f"sha1:{record['payload_digest']}",
         "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
         "WARC-Refers-To": f"<{record['refers_to']}>" if is_revisit else None,
