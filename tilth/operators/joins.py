@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from tilth.functions.text import quoted
-from tilth.storage import materialize
+from tilth.storage import estimated_bytes, materialize
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
@@ -21,10 +21,6 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _measured_bytes(rows: DataFrame) -> int:
     sizes = [str(_FIELD_BYTES * (1 + len(rows.columns)))]
     for field in rows.schema:
@@ -81,7 +77,7 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows: {how}")
     threshold = _broadcast_threshold(rows)
-    if _estimated_bytes(lookup) <= threshold:
+    if estimated_bytes(lookup) <= threshold:
         return rows.join(lookup, list(keys), how)
     if threshold > 0:
         lookup = materialize(lookup)

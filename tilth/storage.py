@@ -5,8 +5,11 @@ cluster can reach. Like Spark's own streaming checkpoints, publishing relies on
 the store renaming atomically.
 """
 
+import atexit
 import json
 import logging
+import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -128,7 +131,8 @@ def write_if_absent(spark: SparkSession, path: str, write: Callable[[str], None]
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder,
+    which lasts as long as the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -137,6 +141,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tilth-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -147,10 +152,23 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tilth/{label}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects of `rows`."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they survive the loss of executors."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    saved = rows.checkpoint()
+    if estimated_bytes(saved) <= sys.maxsize:
+        return saved
+    # A checkpoint keeps its plan's size estimate, and joins multiply estimates. In a loop their
+    # digits would double with every pass, so one that has lost all meaning is left behind.
+    return DataFrame(
+        spark._jsparkSession.createDataFrame(saved._jdf.rdd(), saved._jdf.schema()), spark
+    )
 
 
 @contextmanager
