@@ -33,8 +33,13 @@ def period_start(timestamp: Column | str, width_ms: int) -> Column:
     return floor_to(F.unix_millis(timestamp), width_ms)
 
 
+def epoch_day(epoch_ms: Column | str) -> Column:
+    """Number of the UTC day, from 0 for the first of 1970."""
+    return (floor_to(epoch_ms, DAY_MS) / DAY_MS).cast("int")
+
+
 def utc_date(timestamp: Column | str) -> Column:
-    return F.date_from_unix_date((period_start(timestamp, DAY_MS) / DAY_MS).cast("int"))
+    return F.date_from_unix_date(epoch_day(F.unix_millis(timestamp)))
 
 
 def part_of_day(epoch_ms: Column | str, width_ms: int = HOUR_MS) -> Column:

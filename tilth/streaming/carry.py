@@ -6,12 +6,19 @@ the batch operators on each micro-batch, which split such a key, and keep what
 the next batch must know as a small Parquet table beside their checkpoint.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Collection
+from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from tilth.schemas import record
+from tilth.sources.topics import COMMIT_ID
 from tilth.storage import OwnFolder, SharedPath, write_once
 
 _PREFIX = "after-"
+_DAY = "epoch_day"
 
 
 class CarriedTable:
@@ -39,6 +46,52 @@ class CarriedTable:
             self._saved_in_this_run.pop(0).remove()
 
 
+@dataclass(frozen=True)
+class DailyHistory:
+    """Rows that a job rarely needs again, in a folder per UTC day so that it reads few of them."""
+
+    path: str
+
+    def append(
+        self, rows: DataFrame, day: Column, commit_id: str, days: Collection[int] = ()
+    ) -> None:
+        """Add rows to their days. A day keeps what the first attempt at a commit gave it.
+
+        The commit also covers `days`, even if it has no rows for them.
+        """
+        folder = SharedPath(rows.sparkSession, self.path)
+        draft = OwnFolder(folder / "_drafts")
+        rows.withColumn(_DAY, day).write.partitionBy(_DAY).parquet(draft.location)
+        for number in {*days, *DailyHistory(draft.location).days(rows.sparkSession)}:
+            written = draft / f"{_DAY}={number}"
+            target = folder / f"{_DAY}={number}/{COMMIT_ID}={commit_id}"
+            if not target.exists():
+                written.make_folder()
+                written.move_to(target)
+        draft.remove()
+
+    def days(self, spark: SparkSession) -> list[int]:
+        names = SharedPath(spark, self.path).names()
+        return [int(name.partition("=")[2]) for name in names if name.startswith(_DAY)]
+
+    def read(
+        self, spark: SparkSession, days: Collection[int], schema: StructType
+    ) -> DataFrame | None:
+        """The rows of `days`, each with its commit id; None if nothing was ever added to them."""
+        folders = [f"{self.path}/{_DAY}={day}" for day in set(days) & set(self.days(spark))]
+        if not folders:
+            return None
+        reader = spark.read.schema(record(schema, **{COMMIT_ID: StringType()}))
+        return reader.option("basePath", self.path).parquet(*folders).drop(_DAY)
+
+    def before(
+        self, spark: SparkSession, commit_id: str, days: Collection[int], schema: StructType
+    ) -> DataFrame | None:
+        """Like `read`, without what an earlier attempt at `commit_id` added."""
+        rows = self.read(spark, days, schema)
+        return None if rows is None else rows.where(F.col(COMMIT_ID) < commit_id)
+
+
 def with_carried(rows: DataFrame, carried: DataFrame | None) -> DataFrame:
     """`rows` together with the carried ones, if any; a column that one side lacks is null there."""
     return rows if carried is None else rows.unionByName(carried, allowMissingColumns=True)

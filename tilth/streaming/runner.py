@@ -29,6 +29,7 @@ LARGE_STATE = {
 # Lets a small batch that is cached shrink to few tasks, and so to few files.
 _BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
 _WATCH_SECONDS = 0.2
 
@@ -38,11 +39,13 @@ class Run:
     """Where a job saves its progress, and when it looks for input.
 
     With an `interval` such as "2 seconds" the job runs until it is stopped.
-    Without one it works off what is available and ends.
+    Without one it works off what is available and ends. A job that uses Spark's
+    state store gets `state_partitions` at its first start, and keeps them.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def stage(self, name: str) -> "Run":
         """The run of one part of a larger job, with its own saved progress."""
@@ -65,16 +68,22 @@ def commit_ids(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, for a query to copy as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _query_settings(spark: SparkSession, defaults: Mapping[str, str], run: Run) -> Iterator[None]:
+    """Apply the run's settings and the unset `defaults`, for a query to copy as it starts."""
+    chosen = {name: defaults[name] for name in defaults if spark.conf.get(name, None) is None}
+    if run.state_partitions:
+        chosen[_PARTITIONS] = str(run.state_partitions)
+    earlier = {name: spark.conf.get(name, None) for name in chosen}
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start(
@@ -93,7 +102,7 @@ def start(
     commit_id = commit_ids(spark, run.checkpoint)
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.trigger(**trigger).outputMode(mode).queryName(run.checkpoint)
-    with _SETTINGS_LOCK, _defaults(spark, {**_BATCH_SETTINGS, **(settings or {})}):
+    with _SETTINGS_LOCK, _query_settings(spark, {**_BATCH_SETTINGS, **(settings or {})}, run):
         writer.foreachBatch(lambda batch, batch_no: handle(batch, commit_id(batch_no)))
         return writer.start(checkpointLocation=f"{run.checkpoint}/query")
 
@@ -107,11 +116,12 @@ def start_stateful(
 ) -> StreamingQuery:
     """Like `start`, for a stream that aggregates in Spark's state store.
 
-    The number of state partitions is fixed at the first start. Unless the
-    session says otherwise, there is one for each core of the cluster.
+    Unless the run or the session names a number of state partitions, a cluster
+    of fixed size gets one per core, and one that can grow gets Spark's default.
     """
-    cores = stream.sparkSession.sparkContext.defaultParallelism
-    settings = {"spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    context = stream.sparkSession.sparkContext
+    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        settings = {_PARTITIONS: str(context.defaultParallelism), **(settings or {})}
     return start(stream, handle, run, mode, settings)
 
 
@@ -123,6 +133,13 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
+def wait_for_input(query: StreamingQuery) -> None:
+    """Wait until a running query has handled all that its source holds now."""
+    # The first wait can be ended by a look at the source that began before this call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def stop_after_batch(query: StreamingQuery, patience_seconds: float = 60) -> None:
     """Stop a query once its running batch is done. One that takes too long is redone on restart."""
     deadline = time.monotonic() + patience_seconds
@@ -138,6 +155,15 @@ def stop_after_batch(query: StreamingQuery, patience_seconds: float = 60) -> Non
     query.stop()
 
 
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Let a query that has just started complete one batch, and leave the rest to a restart."""
+    try:
+        while query.lastProgress is None and not query.awaitTermination(_WATCH_SECONDS):
+            continue
+    finally:
+        query.stop()
+
+
 def run_until(stop: Event, *starters: Callable[[], StreamingQuery]) -> None:
     """Run queries side by side until `stop` is set, one fails or all end; then stop them all."""
     with ExitStack() as running:
