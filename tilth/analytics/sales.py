@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, DecimalType
 
 from tilth.functions.numeric import (
     as_double,
@@ -22,20 +22,22 @@ from tilth.schemas import POSITION, PRICE
 WINDOW_KEY = ["category", "window_start"]
 
 
-def screen_sales(records: DataFrame, price: str) -> Screened:
+def screen_sales(records: DataFrame, price: str, bytes_as: DecimalType = PRICE) -> Screened:
     """Split records into valid sales, which get a numeric column `price`, and the rest.
 
     A sale needs a category, a quantity and a usable price. The field `price`
-    may hold any number or decimal bytes; another type is refused at once.
+    may hold any number, or the bytes of a decimal of type `bytes_as`; another type
+    is refused at once.
     """
     field = records.schema[price]
-    amount = exact_number(field)
+    amount = exact_number(field, bytes_as)
     checks = required("category", "quantity", price)
     if isinstance(field.dataType, BinaryType):
-        size, decoded = f"length({quoted(price)})", decimal_from_bytes_sql(quoted(price), PRICE)
+        size, decoded = f"length({quoted(price)})", decimal_from_bytes_sql(quoted(price), bytes_as)
         checks.append(Check(price, "empty", f"{size} = 0"))
-        # Four bytes always fit, which spares nearly all prices a second decoding.
-        checks.append(Check(price, "overflow", f"{size} > 4 AND {decoded} IS NULL"))
+        # So few bytes always fit, which spares nearly all prices a second decoding.
+        safe = (10**bytes_as.precision).bit_length() // 8
+        checks.append(Check(price, "overflow", f"{size} > {safe} AND {decoded} IS NULL"))
     else:
         checks.append(finite(price))
     valid, invalid = screen(records, checks)

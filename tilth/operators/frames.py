@@ -24,6 +24,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -136,3 +137,38 @@ def decode_frames(
         .withColumn("status", F.expr(status))
         .select(*records.columns, "status", "schema_id", *fields)
     )
+
+
+def read_frames(
+    records: DataFrame, column: str, layouts: Mapping[int, StructType], reader: StructType
+) -> DataFrame:
+    """Replace the frames in `column` by the fields of `reader` and by `schemas.FRAME_EVIDENCE`.
+
+    An unreadable frame has an empty payload, and `validation.screen` sets it aside.
+    """
+    decoded = decode_frames(records, column, layouts, reader)
+    is_unread = F.col("status") != "ok"
+    return decoded.select(
+        *records.drop(column).columns,
+        *reader.names,
+        F.when(is_unread, F.col("status")).alias("frame_status"),
+        F.when(is_unread, F.col(column)).alias("frame_bytes"),
+    )
+
+
+def exact_reader(reader: StructType, layouts: Mapping[int, StructType]) -> StructType:
+    """`reader`, with each decimal field wide enough for what any of the writers can put in it."""
+
+    def widened(field: StructField) -> StructField:
+        if not isinstance(field.dataType, DecimalType):
+            return field
+        named = (layout[field.name] for layout in layouts.values() if field.name in layout.names)
+        kinds = [
+            each.dataType for each in (field, *named) if isinstance(each.dataType, DecimalType)
+        ]
+        scale, whole = max(kind.scale for kind in kinds), max(
+            kind.precision - kind.scale for kind in kinds
+        )
+        return StructField(field.name, DecimalType(whole + scale, scale))
+
+    return StructType([widened(field) for field in reader])

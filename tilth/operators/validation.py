@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tilth.functions.text import quoted, sql_string
-from tilth.schemas import record
+from tilth.schemas import FRAME_FAULTS, record
 
 
 class InvalidRecords(ValueError):
@@ -80,7 +80,14 @@ def fault(field: str, reason: Column) -> Column:
 
 
 def screen(records: DataFrame, checks: Sequence[Check]) -> Screened:
-    """Split a table or stream by `checks`. Per field, the first failing check gives the reason."""
+    """Split a table or stream by `checks`. Per field, the first failing check gives the reason.
+
+    Records that were read from frames are also faulty if their `frame_status` says so.
+    """
+    if "frame_status" in records.columns:
+        checks = [
+            *(Check("frame", why, f"frame_status = '{why}'") for why in FRAME_FAULTS), *checks
+        ]
     cases: dict[str, list[str]] = {}
     for check in checks:
         cases.setdefault(check.field, []).append(

@@ -80,8 +80,14 @@ READING_LAYOUTS = {
     3: record(READING, firmware=StringType()),
 }
 ALERT_SCHEMA_ID = 4
+_FINELY_PRICED_SALE = record(_SALE_LINE, price=DecimalType(12, 4), inserted_at=TimestampType())
+SALE_LAYOUTS = {5: STORED_SALE, 6: StructType(_FINELY_PRICED_SALE.fields[::-1])}
 SUMMARY_SCHEMA_ID = 7
 
+# Why a record's bytes could not be read, and those bytes; both are null for a readable record.
+FRAME_EVIDENCE = record(frame_status=StringType(), frame_bytes=BinaryType())
+FRAME_FAULTS = ("no_value", "bad_header", "unknown_schema", "bad_body")
+
 # Declared value ranges; each includes its lower bound and excludes its upper one.
 DECLARED_RANGES = {
     "timestamp_ms": (1_700_000_000_000, 1_800_000_000_000),

@@ -50,6 +50,25 @@ def _avro_type(kind: DataType) -> Any:
     return _AVRO_TYPES[kind]
 
 
+def _spark_type(declared: Any) -> DataType:
+    details = declared if isinstance(declared, dict) else {"type": declared}
+    logical = details.get("logicalType")
+    if logical == "decimal" and details["type"] == "bytes":
+        return DecimalType(details["precision"], details.get("scale", 0))
+    if logical == "timestamp-millis":
+        return TimestampType()
+    for kind, name in _AVRO_TYPES.items():
+        if logical is None and name == details["type"]:
+            return kind
+    raise TypeError(f"a frame cannot hold a field of the Avro type {declared}")
+
+
+def frame_layout(writer_schema: str) -> StructType:
+    """The layout of frames that were written under an Avro schema, given as JSON."""
+    fields = json.loads(writer_schema)["fields"]
+    return record(**{field["name"]: _spark_type(field["type"]) for field in fields})
+
+
 def avro_schema(
     name: str, schema: StructType, optional: bool = False, defaults: Mapping[str, Any] | None = None
 ) -> str:

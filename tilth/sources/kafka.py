@@ -5,9 +5,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tilth.operators.frames import decode_frames, encode_frame
+from tilth.operators.frames import encode_frame, exact_reader, read_frames
+from tilth.schemas import FRAME_EVIDENCE, record
 from tilth.sources.topics import COMMIT_ID
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -17,7 +18,8 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 class FramedValues:
     """Values as framed Avro records of `schema`, written under `schema_id`.
 
-    `other_layouts` are further writer schemas, by id, that may be read.
+    `other_layouts` are further writer schemas, by id, that may be read. Decimals
+    are read at their writer's scale, and none is rounded.
     """
 
     schema: StructType
@@ -29,7 +31,7 @@ class FramedValues:
 
     def decode(self, messages: DataFrame) -> DataFrame:
         layouts = {**self.other_layouts, self.schema_id: self.schema}
-        return decode_frames(messages, "value", layouts, self.schema).drop("status", "schema_id")
+        return read_frames(messages, "value", layouts, exact_reader(self.schema, layouts))
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,26 @@ class JsonValues:
     def decode(self, messages: DataFrame) -> DataFrame:
         if self.schema is None:
             raise ValueError("JSON values can be read only under a schema")
-        payload = F.from_json(F.col("value").cast("string"), self.schema, _JSON_OPTIONS)
-        return messages.withColumns({name: payload[name] for name in self.schema.names})
+        schema = record(self.schema, _unparsed=StringType())
+        options = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "_unparsed"}
+        status = """CASE WHEN value IS NULL THEN 'no_value'
+            WHEN payload IS NULL OR payload._unparsed IS NOT NULL THEN 'bad_body' END"""
+        is_read = F.isnull("frame_status")
+        return (
+            messages.withColumn(
+                "payload", F.from_json(F.col("value").cast("string"), schema, options)
+            )
+            .withColumn("frame_status", F.expr(status))
+            .select(
+                *messages.drop("value").columns,
+                *(
+                    F.when(is_read, F.col("payload")[name]).alias(name)
+                    for name in self.schema.names
+                ),
+                "frame_status",
+                F.when(~is_read, F.col("value")).alias("frame_bytes"),
+            )
+        )
 
 
 @dataclass(frozen=True)
@@ -53,7 +73,8 @@ class KafkaTopic:
     """A Kafka topic, with at-least-once delivery.
 
     Records are read with the log columns of their message. A value that cannot
-    be decoded gives an empty payload, which the jobs send to quarantine.
+    be decoded gives an empty payload with its `frame_status` and `frame_bytes`,
+    which the jobs send to quarantine.
     `start` is where a new consumer begins, 'earliest' or 'latest'.
     """
 
@@ -64,6 +85,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def to_messages(self, records: DataFrame, commit_id: str) -> DataFrame:
+        absent = (column for column in FRAME_EVIDENCE if column.name not in records.columns)
+        records = records.select("*", *(F.lit(None).cast(c.dataType).alias(c.name) for c in absent))
         key = F.col("record_key") if "record_key" in records.columns else F.lit(None)
         header = F.struct(F.lit(COMMIT_ID).alias("key"), F.lit(commit_id.encode()).alias("value"))
         return records.select(
@@ -82,7 +105,7 @@ class KafkaTopic:
             f"CAST({commit_header}.value AS STRING) AS {COMMIT_ID}",
             "value",
         )
-        return self.values.decode(records).drop("value")
+        return self.values.decode(records)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

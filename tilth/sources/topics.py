@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tilth.schemas import record
+from tilth.schemas import FRAME_EVIDENCE, record
 from tilth.storage import OwnFolder, SharedPath, write_once
 
 COMMIT_ID = "commit_id"
@@ -34,7 +34,8 @@ class FileTopic:
 
     Each commit is one folder of files that appears atomically, and a
     repeated commit is discarded. Without a declared `schema`, the topic takes
-    that of the records it is given or finds.
+    that of the records it is given or finds. Records that never were frames may
+    lack the columns of `FRAME_EVIDENCE`, which then read as null.
     """
 
     path: str
@@ -44,7 +45,9 @@ class FileTopic:
     def publish(self, records: DataFrame, commit_id: str) -> None:
         if self.schema is None:
             self.schema = records.drop(COMMIT_ID).schema
-        writer = records.select(*self.schema.names).write.format(self.format)
+        absent = set(FRAME_EVIDENCE.names) - set(records.columns)
+        kept = records.select(*(name for name in self.schema.names if name not in absent))
+        writer = kept.write.format(self.format)
         folder = SharedPath(records.sparkSession, self.path)
         write_once(folder, f"{COMMIT_ID}={commit_id}", writer.save)
 

@@ -44,9 +44,12 @@ def start_sensor_state(
     A complete reading updates its sensor, and an empty record signs off the
     sensor that its key names. A sign-off stays in the table with `is_deleted`,
     so that an older reading which arrives after it cannot revive the sensor.
+    A record that is empty only because its bytes are unreadable changes nothing.
     """
     is_update = " AND ".join(f"{name} IS NOT NULL" for name in READING.names)
     is_empty = " AND ".join(f"{name} IS NULL" for name in READING.names)
+    if "frame_status" in records.columns:
+        is_empty += " AND coalesce(frame_status = 'no_value', true)"
     changes = (
         records.where(f"({is_update}) OR ({is_empty} AND record_key IS NOT NULL)")
         .withColumns(
