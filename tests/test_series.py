@@ -14,7 +14,7 @@ from tilth.operators.medians import lower_median
 from tilth.operators.nearest import with_nearest_time
 from tilth.operators.series import BLOCK, Series
 from tilth.operators.smoothing import smooth_exponentially
-from tilth.operators.windows import mark_late, partition_clocks
+from tilth.operators.windows import log_ticks, mark_late, partition_clocks
 from tilth.sources.datasets import DATASETS
 
 
@@ -132,7 +132,7 @@ def test_lateness_equals_a_record_by_record_replay(spark, size_ms):
         expected.append((offset, *(grace <= past_end_ms for grace in graces_ms.values())))
 
     assert tuples(mark_late(records, graces_ms, size_ms), "log_offset", *graces_ms) == expected
-    earlier = partition_clocks(records.where("log_offset < 450"))
+    earlier = partition_clocks(log_ticks(records.where("log_offset < 450"), 1))
     resumed = mark_late(records.where("log_offset >= 450"), graces_ms, size_ms, earlier)
     assert tuples(resumed, "log_offset", *graces_ms) == expected[450:]
 

@@ -1,6 +1,7 @@
 """The sales summary, batch by batch. Every batch is a full stop and a restart."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import START, CrashAfter, Inbox, at, expect_crash, tuples
 from tilth.operators.windows import windowed_aggregate
 from tilth.plans import summaries, summaries_sql
+from tilth.sources.files import BATCH_BYTES_SETTING
 from tilth.sources.topics import FileTopic
 from tilth.streaming.runner import finish, start_stateful
 from tilth.streaming.summary import (
@@ -111,6 +113,22 @@ def test_an_idle_partition_holds_no_state_and_still_counts_when_it_wakes(spark,
     assert deliver(sale("soil", 1, 4, partition=1)) == [("soil", 0, 5), ("soil", 10, 2)]
 
 
+@pytest.mark.parametrize(
+    "batches", [[[0, 1, 2, 3, 4]], [[0, 1, 3], [2, 4]], [[0], [3], [1], [4, 2]]]
+)
+def test_a_reopened_window_keeps_its_exact_revenue(spark, inbox, job, batches):
+    most, dearest, days_later = 2**31 - 1, 10**10 - 1, 3 * 86_400_000
+    sales = [
+        sale("soil", 0, most, dearest), sale("soil", 1, 1, 1234), sale("soil", 2, -most, dearest)
+    ]
+    sales += [sale("soil", days_later, 1, partition=1)] * 2
+    write_only = SimpleNamespace(publish=job.summary.publish)
+    for batch in batches:
+        inbox.send(*(sales[no] for no in batch))
+        finish(replace(job, summary=write_only).start(inbox.source.stream(spark)))
+    assert tuples(current_totals(job.summary.read(spark)), "total_revenue") == [(2.0,), (12.34,)]
+
+
 def test_a_job_that_starts_over_does_not_build_on_its_predecessor(tmp_path, spark, job, deliver):
     deliver(sale("soil", 0, 1, partition=1))
     inbox, anew = Inbox(tmp_path / "anew", "sales_feed"), replace(job, run=job.run.stage("anew"))
@@ -149,10 +167,25 @@ def test_live_totals_are_coalesced_per_batch_and_follow_the_watermark(spark, inb
     assert query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
-def test_live_totals_on_a_timer_drop_only_what_the_watermark_has_passed(spark, medium_dir):
-    expected = run_sql(medium_dir, summaries_sql.LIVE_TOTALS_OF_TWO_BATCHES_SQL)
-    assert_same_rows(summaries.sales_summary_live_updates(spark, medium_dir), expected)
-    assert spark.streams.active == []
+@pytest.mark.parametrize("batch_bytes", [30_000, 1 << 30])
+def test_live_totals_drop_only_what_the_watermark_has_passed(spark, data_dir, batch_bytes):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, batch_bytes)
+    expected = run_sql(data_dir, summaries_sql.SALES_SUMMARY_LIVE_UPDATES_SQL)
+    assert_same_rows(summaries.sales_summary_live_updates(session, data_dir), expected)
+    assert session.streams.active == []
+
+
+@pytest.mark.parametrize(("mode", "windows"), [("update", 10), ("append", 5)])
+def test_windows_before_1970_are_kept(spark, tmp_path, inbox, run, mode, windows):
+    inbox.send(sale("soil", 0, 1), sale("soil", -1000 * int(START.timestamp()) - 3_600_000, 1))
+    stream, topic = inbox.source.stream(spark), FileTopic(f"{tmp_path}/windows")
+    counts = windowed_aggregate(
+        stream, ["category"], "record_ts", [F.count("*").alias("sales")], 300_000, 60_000
+    )
+    finish(start_stateful(counts, topic.publish, replace(run, state_partitions=3), mode))
+    assert tuples(topic.read(spark), "count(*)", "min(window_start)") == [(windows, -3_840_000)]
+    assert len(list(tmp_path.glob("progress/query/state/0/[0-9]*"))) == 3
 
 
 def test_a_window_is_appended_once_when_its_grace_has_passed(spark, tmp_path, inbox, run):

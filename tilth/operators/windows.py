@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.times import MINUTE_MS, period_start
+from tilth.functions.times import DAY_MS, MINUTE_MS, floor_to, period_start
 from tilth.operators.joins import join_lookup
 from tilth.operators.series import ROWS_PER_BLOCK, Series
 
@@ -15,6 +15,8 @@ WINDOW_MS = MINUTE_MS
 GRACE_MS = MINUTE_MS
 
 _BEFORE_ALL_OFFSETS = -(1 << 63)
+# Spark's watermark starts at 1970. Moved on by this much, even the year 1 lies after it.
+_WATERMARK_LEAD_MS = 2000 * 365 * DAY_MS
 
 
 def windowed_aggregate(
@@ -30,17 +32,20 @@ def windowed_aggregate(
 
     Windows tumble unless `slide_ms` is given. `window_start` and `window_end`
     (exclusive) are epoch milliseconds. On a stream, `grace_ms` is the delay of
-    the watermark that closes windows and frees their state. It starts at the
-    epoch, so windows before 1970 are always closed. A table has no late rows.
+    the watermark that closes windows and frees their state. A table has no late rows.
     """
-    window = F.window(time, f"{size_ms} milliseconds", f"{slide_ms or size_ms} milliseconds")
+    slide_ms, lead_ms = slide_ms or size_ms, 0
     if records.isStreaming:
-        records = records.withWatermark(time, f"{grace_ms} milliseconds")
+        lead_ms = math.ceil(_WATERMARK_LEAD_MS / slide_ms) * slide_ms
+        moved = F.timestamp_micros(F.unix_micros(time) + 1000 * lead_ms)
+        time = "_moved_time"
+        records = records.withColumn(time, moved).withWatermark(time, f"{grace_ms} milliseconds")
+    window = F.window(time, f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
     totals = records.groupBy(*keys, window).agg(*aggregates)
     return totals.select(
         *keys,
-        F.unix_millis("window.start").alias("window_start"),
-        F.unix_millis("window.end").alias("window_end"),
+        (F.unix_millis("window.start") - lead_ms).alias("window_start"),
+        (F.unix_millis("window.end") - lead_ms).alias("window_end"),
         *totals.columns[len(keys) + 1 :],
     )
 
@@ -51,9 +56,15 @@ def with_stream_time(records: DataFrame) -> DataFrame:
     return log.with_running(stream_time_ms=(F.max, F.unix_millis("record_ts"))).rows
 
 
-def partition_clocks(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Each log partition's `stream_time_ms` after `records`, which follow the `earlier` clocks."""
-    times = records.select("log_partition", F.unix_millis("record_ts").alias("stream_time_ms"))
+def log_ticks(records: DataFrame, tick_ms: int) -> DataFrame:
+    """Per log partition and `_tick` of time that has records, the offset it was `reached_at`."""
+    ticks = records.groupBy("log_partition", period_start("record_ts", tick_ms).alias("_tick"))
+    return ticks.agg(F.min("log_offset").alias("reached_at"))
+
+
+def partition_clocks(ticks: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each log partition's `stream_time_ms` after `log_ticks` that follow the `earlier` clocks."""
+    times = ticks.selectExpr("log_partition", "_tick AS stream_time_ms")
     if earlier is not None:
         times = times.unionByName(earlier)
     return times.groupBy("log_partition").agg(F.max("stream_time_ms").alias("stream_time_ms"))
@@ -64,6 +75,7 @@ def mark_late(
     graces_ms: Mapping[str, int],
     size_ms: int = WINDOW_MS,
     clocks: DataFrame | None = None,
+    ticks: DataFrame | None = None,
 ) -> DataFrame:
     """Add `window_start` and, for each named grace period, whether the record comes too late.
 
@@ -71,9 +83,10 @@ def mark_late(
     the end of its window plus the grace. `clocks` are the `partition_clocks`
     of whatever was read before `records`.
 
-    No record is sorted. The log is reduced to the first offset in each tick of
-    time, which tells the offset at which each window closed, and a record is
-    late exactly if it lies beyond that offset.
+    No record is sorted. The log is reduced to its `log_ticks`, which tell the
+    offset at which each window closed, and a record is late exactly if it lies
+    beyond that offset. A tick is the greatest common divisor of the size and
+    the graces; a caller that has the `ticks` already may pass them.
     """
     tick_ms = math.gcd(size_ms, *graces_ms.values())
     ticked = records.withColumns(
@@ -82,15 +95,13 @@ def mark_late(
             "_tick": period_start("record_ts", tick_ms),
         }
     )
+    if ticks is None:
+        ticks = log_ticks(records, tick_ms)
     # Each tick gives two events: it advances the clock, and it asks when its window closed.
-    events = (
-        ticked.groupBy("log_partition", "window_start", "_tick")
-        .agg(F.min("log_offset").alias("reached_at"))
-        .selectExpr(
-            "log_partition",
-            """stack(2, _tick, reached_at, NULL, window_start, NULL, _tick)
-               AS (stream_time_ms, reached_at, _tick)""",
-        )
+    events = ticks.withColumn("window_start", floor_to("_tick", size_ms)).selectExpr(
+        "log_partition",
+        """stack(2, _tick, reached_at, NULL, window_start, NULL, _tick)
+           AS (stream_time_ms, reached_at, _tick)""",
     )
     if clocks is not None:
         reached_before = clocks.withColumn("reached_at", F.lit(_BEFORE_ALL_OFFSETS))

@@ -5,16 +5,23 @@ from pyspark.sql import functions as F
 
 from tilth.analytics import changelog, lateness
 from tilth.analytics.sales import WINDOW_KEY, sales_totals, screen_sales, summarise_sales
-from tilth.functions.times import MINUTE_MS, utc_date
+from tilth.functions.times import DAY_MS, MINUTE_MS, utc_date
 from tilth.operators.windows import windowed_aggregate
-from tilth.schemas import SUMMARY
+from tilth.schemas import POSITION, SUMMARY
 from tilth.sources.datasets import dataset, read_dataset, stream_dataset
 from tilth.sources.files import FileSource, replace_partitions, write_table
-from tilth.sources.replay import Replay, in_arrival_order, in_time_order
+from tilth.sources.replay import Replay, in_arrival_order, in_time_order, replay_by_clock
 from tilth.sources.topics import COMMIT_ID, FileTopic
 from tilth.storage import new_workspace
 from tilth.streaming import serving
-from tilth.streaming.runner import LARGE_STATE, Run, finish, run_replay, start_stateful
+from tilth.streaming.runner import (
+    LARGE_STATE,
+    Run,
+    finish,
+    run_replay,
+    start_stateful,
+    wait_for_input,
+)
 from tilth.streaming.summary import (
     PUBLISHED_SUMMARY,
     SalesSummaryJob,
@@ -79,16 +86,24 @@ def sales_summary_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_summary_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish running totals on a timer while the feed arrives; return each window's last."""
+def sales_summary_live_updates(
+    spark: SparkSession, data_dir: str, step_ms: int = DAY_MS
+) -> DataFrame:
+    """Publish running totals on a timer while the feed arrives; return each window's last.
+
+    Each batch brings `step_ms` of every partition's clock.
+    """
     workspace = new_workspace(spark, "live-summary")
-    replay = _replay_feed(spark, data_dir, workspace, parts=2)
+    sales = _valid_feed_sales(spark, data_dir).select(
+        *POSITION, "record_ts", "category", "quantity", "price"
+    )
+    stream, deliveries = replay_by_clock(sales, step_ms, workspace)
     summary = FileTopic(f"{workspace}/summary", PUBLISHED_SUMMARY)
     run = Run(f"{workspace}/progress", LIVE_INTERVAL)
-    query = start_live_summary(replay.stream, summary, run, price="price_bytes")
+    query = start_live_summary(stream, summary, run)
     try:
-        for _ in replay.deliveries():
-            query.processAllAvailable()
+        for _ in deliveries:
+            wait_for_input(query)
     finally:
         query.stop()
     return current_totals(summary.read(spark))

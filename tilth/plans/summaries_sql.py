@@ -44,13 +44,15 @@ SELECT category, window_start,
 FROM {_HALVED_SALES} WHERE NOT is_late GROUP BY ALL
 """
 
-# The live totals depend on batch boundaries; this is a feed that arrives in two batches.
-LIVE_TOTALS_OF_TWO_BATCHES_SQL = f"""
-WITH sales AS {_HALVED_SALES}
+# Each batch is a day of every partition's clock, and meets the watermark that earlier ones left.
+SALES_SUMMARY_LIVE_UPDATES_SQL = f"""
+WITH reached AS (
+    SELECT *, greatest(stream_time_ms, {millis("record_ts")}) AS clock FROM {_CLOCKED_SALES}
+),
+sales AS (SELECT *, {floored("clock", 86400000)} AS step FROM reached),
+steps AS (SELECT step, lag(max(clock)) OVER (ORDER BY step) AS seen FROM sales GROUP BY step)
 SELECT category, {_TOTALS}, window_start, window_start + 60000 AS window_end
-FROM sales
-WHERE in_first_half
-   OR window_start + 120000 > (SELECT max({millis("record_ts")}) FROM sales WHERE in_first_half)
+FROM sales JOIN steps USING (step) WHERE coalesce(window_start + 120000 > seen, true)
 GROUP BY category, window_start
 """
 

@@ -10,10 +10,12 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.times import floor_to
 from tilth.operators.joins import join_lookup
+from tilth.operators.windows import with_stream_time
 from tilth.sources.files import FileSource, batch_bytes
 from tilth.storage import OwnFolder, SharedPath, write_once
 
@@ -40,13 +42,36 @@ def in_time_order(timestamp: str) -> Slicer:
     return in_order_of(f"unix_seconds({timestamp})")
 
 
+def _partition_extents(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("log_partition").agg(
+        F.min("log_offset").cast("decimal(20,0)").alias("_low"),
+        F.max("log_offset").alias("_high"),
+        F.count("*").alias("_rows"),
+    )
+
+
 def in_arrival_order(rows: DataFrame, count: int) -> DataFrame:
     """Slices in which all log partitions advance together, by equal parts of their offsets."""
-    extents = rows.groupBy("log_partition").agg(
-        F.min("log_offset").cast("decimal(20,0)").alias("_low"), F.max("log_offset").alias("_high")
+    part = F.expr(f"(log_offset - _low) * {count} DIV (_high - _low + 1)").alias(_SLICE)
+    extents = _partition_extents(rows)
+    return join_lookup(rows, extents, ["log_partition"]).select(*rows.columns, part)
+
+
+def in_position_order(rows: DataFrame, count: int) -> DataFrame:
+    """Slices by log partition and then offset; a large partition spans several."""
+    earlier = Window.orderBy("log_partition").rowsBetween(Window.unboundedPreceding, -1)
+    extents = _partition_extents(rows).withColumns(
+        {"_before": F.sum("_rows").over(earlier), "_all": F.sum("_rows").over(Window.partitionBy())}
+    )
+    place = "zeroifnull(_before) + (log_offset - _low) * _rows DIV (_high - _low + 1)"
+    part = F.expr(f"({place}) * {count} DIV _all").alias(_SLICE)
+    return join_lookup(rows, extents, ["log_partition"]).select(*rows.columns, part)
+
+
+def _write_slices(sliced: DataFrame, folder: SharedPath) -> OwnFolder | None:
+    return write_once(
+        folder, "slices", sliced.hint("rebalance", _SLICE).write.partitionBy(_SLICE).parquet
     )
-    part = F.expr(f"(log_offset - _low) * {count} DIV (_high - _low + 1)")
-    return join_lookup(rows, extents, ["log_partition"]).select(*rows.columns, part.alias(_SLICE))
 
 
 class Replay:
@@ -81,8 +106,7 @@ class Replay:
         if self._slices > 1:
             self._rows = source.read(spark).select(*columns)
             if not self._finished and not self._copy.exists():
-                writer = order(self._rows, self._slices).write.partitionBy(_SLICE)
-                self._own_copy = write_once(folder, "slices", writer.parquet)
+                self._own_copy = _write_slices(order(self._rows, self._slices), folder)
             source = FileSource(f"{self._copy.location}/delivered/*", self._rows.schema)
         self.stream = replace(source, whole_backlog=True).stream(spark).select(*columns)
 
@@ -108,3 +132,28 @@ class Replay:
         if not waiting.exists():
             self._rows.limit(0).write.parquet(waiting.location)
         waiting.move_to(delivered)
+
+
+def replay_by_clock(
+    log: DataFrame, step_ms: int, workspace: str
+) -> tuple[DataFrame, Iterator[int]]:
+    """A stream of `log`, and an iterator that delivers it in steps of each partition's clock.
+
+    The batches depend on the records alone, not on their size or on the cluster.
+    No partition runs ahead of another, so a watermark that all of them share never
+    drops a record that is on time in its own partition.
+    """
+    spark = log.sparkSession
+    step = floor_to("stream_time_ms", step_ms).alias(_SLICE)
+    copy = _write_slices(
+        with_stream_time(log).select(*log.columns, step), OwnFolder(SharedPath(spark, workspace))
+    )
+
+    def deliveries() -> Iterator[int]:
+        for start in sorted(int(name.partition("=")[2]) for name in copy.names() if _SLICE in name):
+            (copy / f"{_SLICE}={start}").move_to(copy / f"delivered/{start}")
+            yield start
+        copy.remove()
+
+    source = FileSource(f"{copy.location}/delivered/*", log.schema, whole_backlog=True)
+    return source.stream(spark), deliveries()

@@ -1,28 +1,30 @@
 """The sales summary on a stream: running units and revenue per category and window."""
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, StringType
 
 from tilth.analytics.sales import WINDOW_KEY, as_summary, sales_totals, screen_sales
-from tilth.functions.times import DAY_MS
+from tilth.functions.times import DAY_MS, epoch_day, period_start
 from tilth.operators.keys import last_per_key
 from tilth.operators.windows import (
     GRACE_MS,
     WINDOW_MS,
+    log_ticks,
     mark_late,
     partition_clocks,
     windowed_aggregate,
 )
-from tilth.schemas import POSITION, SUMMARY, record
+from tilth.schemas import POSITION, PRICE, SUMMARY, record
 from tilth.session import concurrently
-from tilth.sources.topics import COMMIT_ID, Destination, Topic
+from tilth.sources.topics import COMMIT_ID, Destination
 from tilth.storage import SharedPath, cached
-from tilth.streaming.carry import CarriedTable, with_carried
-from tilth.streaming.runner import Run, commit_ids, handle_screened, start, start_stateful
+from tilth.streaming.carry import CarriedTable, DailyHistory, with_carried
+from tilth.streaming.runner import Run, handle_screened, start, start_stateful
 
 PUBLISHED_SUMMARY = record(SUMMARY, record_key=StringType())
 
@@ -46,16 +48,16 @@ class SalesSummaryJob:
     valid sales so far. A sale is dropped, or sent to `late_output`, if that
     clock has reached the end of its window plus the grace. The rule is applied
     record by record, so batch boundaries do not affect the totals as long as
-    each partition arrives in offset order.
+    each partition arrives in offset order. Without `drops_late`, every sale counts.
 
     A window's state is released once all clocks have closed it, not counting
-    those more than `idle_ms` behind the leader. Should such a partition, or a
-    new one, add to the window after all, its totals are read back from `summary`.
+    those more than `idle_ms` behind the leader. Its exact totals then move to a
+    history by day, where they are found should a sale add to the window after all.
 
-    `price` names a field that holds any number or decimal bytes.
+    `price` names a field that holds any number, or the bytes of a `price_type`.
     """
 
-    summary: Topic
+    summary: Destination
     quarantine: Destination | None
     run: Run
     price: str = "price"
@@ -63,12 +65,16 @@ class SalesSummaryJob:
     grace_ms: int = GRACE_MS
     idle_ms: int = DAY_MS
     late_output: Destination | None = None
+    drops_late: bool = True
+    price_type: DecimalType = PRICE
     clocks: CarriedTable = field(init=False)
     open_totals: CarriedTable = field(init=False)
+    released_totals: DailyHistory = field(init=False)
 
     def __post_init__(self) -> None:
         self.clocks = CarriedTable(f"{self.run.checkpoint}/clocks")
         self.open_totals = CarriedTable(f"{self.run.checkpoint}/open_totals")
+        self.released_totals = DailyHistory(f"{self.run.checkpoint}/released_totals")
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Records without positions count as one partition, each batch in the order of time."""
@@ -77,30 +83,43 @@ class SalesSummaryJob:
             records = records.selectExpr("*", *position)
 
         def handle(batch: DataFrame, commit_id: str) -> None:
-            handle_screened(screen_sales(batch, self.price), self._add, self.quarantine, commit_id)
+            screened = screen_sales(batch, self.price, self.price_type)
+            handle_screened(screened, self._add, self.quarantine, commit_id)
 
         return start(records, handle, self.run)
 
     def _add(self, valid: DataFrame, commit_id: str) -> None:
-        spark = valid.sparkSession
+        clocks = self.clocks.before(valid.sparkSession, commit_id, _CLOCKS)
+        if not self.drops_late:
+            window_start = period_start("record_ts", self.size_ms).alias("window_start")
+            added = valid.groupBy("category", window_start).agg(*sales_totals())
+            ticks = added.selectExpr("0L AS log_partition", "window_start AS _tick")
+            self._commit(added, partition_clocks(ticks, clocks), commit_id)
+            return
         if self.late_output is None:
             valid = valid.select(*POSITION, "record_ts", "category", "quantity", "price")
-        earlier_clocks = self.clocks.before(spark, commit_id, _CLOCKS)
-        sales = mark_late(valid, {"is_late": self.grace_ms}, self.size_ms, earlier_clocks)
-        if self.late_output is not None:
-            self.late_output.publish(sales.where("is_late").drop("is_late"), commit_id)
-
-        added = sales.where("NOT is_late").groupBy(*WINDOW_KEY).agg(*sales_totals())
+        with cached(log_ticks(valid, math.gcd(self.size_ms, self.grace_ms))) as ticks:
+            sales = mark_late(valid, {"is_late": self.grace_ms}, self.size_ms, clocks, ticks)
+            if self.late_output is not None:
+                self.late_output.publish(sales.where("is_late").drop("is_late"), commit_id)
+            added = sales.where("NOT is_late").groupBy(*WINDOW_KEY).agg(*sales_totals())
+            self._commit(added, partition_clocks(ticks, clocks), commit_id)
+
+    def _commit(self, added: DataFrame, clocks: DataFrame, commit_id: str) -> None:
         with cached(added), cached(self._accumulated(added, commit_id)) as totals:
+            changed = _keyed(totals.where("is_changed"), self.size_ms)
             _, closed_through = concurrently(
-                spark,
-                lambda: self.summary.publish(
-                    _keyed(totals.where("is_changed"), self.size_ms), commit_id
-                ),
-                lambda: self._advance(partition_clocks(valid, earlier_clocks), commit_id),
+                added.sparkSession,
+                lambda: self.summary.publish(changed, commit_id),
+                lambda: self._advance(clocks, commit_id),
+            )
+            exact, is_open = totals.to(added.schema), F.col("window_start") > closed_through
+            day = epoch_day("window_start")
+            concurrently(
+                added.sparkSession,
+                lambda: self.open_totals.save(exact.where(is_open), commit_id),
+                lambda: self.released_totals.append(exact.where(~is_open), day, commit_id),
             )
-            still_open = totals.where(F.col("window_start") > closed_through)
-            self.open_totals.save(still_open.to(added.schema), commit_id)
 
     def _released(self, spark: SparkSession) -> SharedPath:
         """Holds the start of the newest window whose state was ever released."""
@@ -141,21 +160,17 @@ class SalesSummaryJob:
         """This job's last totals of the released windows that the batch adds to; usually None."""
         spark = added.sparkSession
         released_through = self._released(spark).read_json()
-        oldest = added.agg(F.min("window_start")).first()[0]
-        if oldest is None or released_through is None or oldest > released_through:
+        if released_through is None:
             return None
-        own_first_commit = commit_ids(spark, self.run.checkpoint)(0)
-        published = self.summary.read(spark).where(
-            (F.col(COMMIT_ID) >= own_first_commit)
-            & (F.col(COMMIT_ID) < commit_id)
-            & F.col("window_start").between(oldest, released_through)
-        )
-        return (
-            current_totals(published)
-            .join(added, WINDOW_KEY, "left_semi")
-            .join(still_open, WINDOW_KEY, "left_anti")
-            .select(*(F.col(column.name).cast(column.dataType) for column in added.schema))
+        old = added.where(F.col("window_start") <= released_through)
+        days = old.agg(F.collect_set(epoch_day("window_start"))).first()[0]
+        versions = self.released_totals.before(spark, commit_id, days, added.schema)
+        if versions is None:
+            return None
+        wanted = versions.join(
+            old.join(still_open, WINDOW_KEY, "left_anti"), WINDOW_KEY, "left_semi"
         )
+        return last_per_key(wanted, WINDOW_KEY, [COMMIT_ID]).drop(COMMIT_ID)
 
 
 def start_live_summary(
