@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import join_lookup
+from tilth.operators.keys import ordered_row
 from tilth.operators.rules import DRYNESS_RULE, HEAT_RULE
 from tilth.schemas import ALERT, ALERT_DOCUMENT, POSITION
 
@@ -20,15 +21,29 @@ def count_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def _newest(documents: DataFrame, order: list[str], count: int) -> DataFrame:
+    """The greatest documents by the columns `order`, with their `recency` from 1."""
+    newest = documents.orderBy(*map(F.desc, order)).limit(count)
+    listed = F.sort_array(F.collect_list(ordered_row(documents, [], order)), asc=False)
+    ranked = newest.agg(listed.alias("listed")).select(F.posexplode("listed"))
+    return ranked.selectExpr("col.*", "pos + 1 AS recency")
+
+
 def newest_documents(documents: DataFrame, count: int = 5) -> DataFrame:
     """The documents with the greatest ids, for a store whose ids rise with the time of storing."""
-    newest = documents.orderBy(F.desc("doc_id")).limit(count)
-    listed = F.sort_array(F.collect_list(F.struct("doc_id", *ALERT.names)), asc=False)
-    return (
-        newest.agg(listed.alias("listed"))
-        .select(F.posexplode("listed"))
-        .selectExpr("col.doc_id", "pos + 1 AS recency", *(f"col.{name}" for name in ALERT.names))
-    )
+    newest = _newest(documents.select("doc_id", *ALERT.names), ["doc_id"], count)
+    return newest.select("doc_id", "recency", *ALERT.names)
+
+
+def newest_deliveries(documents: DataFrame, count: int = 5) -> DataFrame:
+    """The newest documents of a store that the sensor flow fills, and its number of `documents`.
+
+    They are ordered by the time of their readings, then by position and rule.
+    """
+    numbered = documents.selectExpr("*", "try_cast(split_part(doc_id, ':', 3) AS INT) AS rule_no")
+    total = F.lit(documents.count()).cast("long").alias("documents")
+    newest = _newest(numbered, ["record_ts", *POSITION, "rule_no"], count)
+    return newest.select("doc_id", "recency", "record_ts", *ALERT.names, total)
 
 
 def compare_with_end_offsets(log: DataFrame, documents: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ from tilth.analytics import alert_rates, alert_store
 from tilth.flows import SensorFlow
 from tilth.operators.rules import DRYNESS_RULE, HEAT_RULE, Rule, above, below, detect_alerts
 from tilth.schemas import ALERT, POSITION
-from tilth.sources.datasets import dataset, read_dataset, stream_dataset
+from tilth.sources.datasets import read_dataset, stream_dataset
 from tilth.sources.documents import DocumentStore
 from tilth.sources.files import write_table
-from tilth.sources.replay import Replay, in_arrival_order
 from tilth.sources.topics import FileTopic
 from tilth.storage import new_workspace, write_if_absent
 from tilth.streaming.delivery import start_document_writer
-from tilth.streaming.runner import Run, finish, run_replay
+from tilth.streaming.runner import Run, finish, stop_after_first_batch
 
 GROWER_RULES = (
     Rule("EXTREME_HEAT", above("temperature", 40.2)),
@@ -54,15 +53,23 @@ def sensor_alerts_end_to_end(
     """Run the sensor flow, with a stop and a restart, and return the documents that it stored."""
     workspace = workspace or new_workspace(spark, "sensor-flow")
     flow = SensorFlow.under(workspace)
-    telemetry = dataset(data_dir, "sensor_telemetry")
-    replay = Replay(spark, telemetry, in_arrival_order, workspace, parts=2)
-    for part in (0, 1):
-        run_replay(replay, flow.start_alerter, part)
-        finish(flow.start_delivery(spark))
+    telemetry = stream_dataset(spark, data_dir, "sensor_telemetry")
+    stop_after_first_batch(flow.start_alerter(telemetry))
+    finish(flow.start_delivery(spark))
+    flow.catch_up(telemetry)
     flow.check_delivery(spark)
     return flow.documents.read(spark).select("doc_id", *ALERT.names)
 
 
+def latest_delivered_alerts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Run the sensor flow, then count its store and show the five newest documents in it."""
+    flow = SensorFlow.under(workspace or new_workspace(spark, "sensor-flow"))
+    flow.catch_up(stream_dataset(spark, data_dir, "sensor_telemetry"))
+    return alert_store.newest_deliveries(flow.documents.read(spark))
+
+
 def custom_rule_alerts(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = GROWER_RULES
 ) -> DataFrame:
@@ -96,7 +103,8 @@ def store_alert_documents(
     quarantine = FileTopic(f"{workspace}/quarantine")
     finish(start_document_writer(alerts, store, quarantine, Run(f"{workspace}/progress")))
     old_ids = existing.select("doc_id", F.lit(False).alias("is_new"))
-    return store.read(spark).join(old_ids, "doc_id", "left").fillna({"is_new": True})
+    stored = store.read(spark).drop("record_ts")
+    return stored.join(old_ids, "doc_id", "left").fillna({"is_new": True})
 
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +131,13 @@ def alert_store_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_alert_store(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Write a copy of the store that agrees with the alert log, and list the repairs made."""
-    workspace = new_workspace(spark, "store-repair")
+    destination = destination or new_workspace(spark, "store-repair")
     documents = read_dataset(spark, data_dir, "alert_documents")
     planned = alert_store.plan_repairs(read_dataset(spark, data_dir, "alert_log"), documents)
-    repairs = write_table(planned, f"{workspace}/repairs")
-    DocumentStore(f"{workspace}/documents").insert(alert_store.apply_repairs(documents, repairs))
+    repairs = write_table(planned, f"{destination}/repairs")
+    DocumentStore(f"{destination}/documents").insert(alert_store.apply_repairs(documents, repairs))
     return repairs.drop("alert")

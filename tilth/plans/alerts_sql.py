@@ -36,6 +36,15 @@ SELECT concat_ws(':', log_partition, log_offset, rule_no) AS doc_id, sensor_id,
 FROM {_ALERTS}
 """
 
+LATEST_DELIVERED_ALERTS_SQL = f"""
+SELECT concat_ws(':', log_partition, log_offset, rule_no) AS doc_id,
+       (row_number() OVER newest_first)::INT AS recency, record_ts, sensor_id, alert_type,
+       timestamp_ms, details, count(*) OVER () AS documents
+FROM {_ALERTS}
+WINDOW newest_first AS (ORDER BY record_ts DESC, log_partition DESC, log_offset DESC, rule_no DESC)
+QUALIFY recency <= 5
+"""
+
 CUSTOM_RULE_ALERTS_SQL = """
 SELECT log_partition, log_offset, rule_no, alert_type, sensor_id, timestamp_ms, observed
 FROM (

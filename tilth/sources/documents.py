@@ -4,9 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tilth.schemas import ALERT_DOCUMENT
+from tilth.schemas import ALERT_DOCUMENT, record
 from tilth.storage import SharedPath
 
 
@@ -15,7 +16,8 @@ class DocumentStore:
     """Alert documents, by default as one JSON object per line in the files under `path`.
 
     For a document database, leave out `path`, name its Spark connector in
-    `format` with its `options`, and give the name of its `id_field`.
+    `format` with its `options`, and give the name of its `id_field`. A document
+    that has a `record_ts` keeps it as epoch microseconds, which any store holds exactly.
     """
 
     path: str | None = None
@@ -26,10 +28,15 @@ class DocumentStore:
     def read(self, spark: SparkSession) -> DataFrame:
         if self.path is not None:
             SharedPath(spark, self.path).make_folder()
-        schema = StructType([StructField(self.id_field, StringType()), *ALERT_DOCUMENT.fields[1:]])
+        fields = StructType([StructField(self.id_field, StringType()), *ALERT_DOCUMENT.fields[1:]])
+        schema = record(fields, record_us=LongType())
         documents = spark.read.load(self.path, self.format, schema, **self.options)
-        return documents.withColumnRenamed(self.id_field, "doc_id")
+        return documents.withColumnRenamed(self.id_field, "doc_id").select(
+            *ALERT_DOCUMENT.names, F.timestamp_micros("record_us").alias("record_ts")
+        )
 
     def insert(self, documents: DataFrame) -> None:
-        stored = documents.select(*ALERT_DOCUMENT.names).withColumnRenamed("doc_id", self.id_field)
-        stored.write.save(self.path, self.format, "append", **self.options)
+        times = ["unix_micros(record_ts) AS record_us"] if "record_ts" in documents.columns else []
+        stored = documents.selectExpr(*ALERT_DOCUMENT.names, *times)
+        renamed = stored.withColumnRenamed("doc_id", self.id_field)
+        renamed.write.save(self.path, self.format, "append", **self.options)

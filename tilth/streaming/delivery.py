@@ -18,7 +18,7 @@ def _as_documents(alerts: DataFrame) -> DataFrame:
     """A document's id is its alert's position, followed by the `rule_no` if there is one."""
     identity = [*POSITION, "rule_no"] if "rule_no" in alerts.columns else POSITION
     doc_id = F.concat_ws(":", *identity).alias("doc_id")
-    return alerts.select(doc_id, *POSITION, *ALERT.names).distinct()
+    return alerts.select(doc_id, *POSITION, *ALERT.names, "record_ts").distinct()
 
 
 def _taken_ids(stored: DataFrame) -> DataFrame:
