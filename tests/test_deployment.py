@@ -1,28 +1,34 @@
 """Configuration, the command line and both flows together."""
 
+import os
 import re
 import subprocess
 import sys
 import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from threading import Event
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import CrashAfter, Inbox, at, tuples
 from tilth import cli, config
+from tilth.analytics.sales import summarise_sales
 from tilth.flows import SalesFlow
 from tilth.functions.binary import write_field
 from tilth.operators.rules import STANDARD_RULES
 from tilth.operators.transforms import SALES_FEED_TRANSFORMS
-from tilth.plans import alerts_sql, summaries_sql
+from tilth.plans import alerts_sql, ingest, summaries_sql
 from tilth.plans.catalog import all_plans
 from tilth.schemas import RAW_SALE, READING, READING_LAYOUTS
-from tilth.session import concurrently
+from tilth.sources.datasets import read_dataset
+from tilth.sources.files import BATCH_BYTES_SETTING
 from tilth.sources.kafka import FramedValues, KafkaTopic
 from tilth.sources.topics import FileTopic
 from tilth.streaming.runner import run_until, start
@@ -37,6 +43,33 @@ def sale(seconds, quantity):
     return dict(payload, record_ts=at(seconds=seconds))
 
 
+@contextmanager
+def running(job):
+    """Run `job(stop)` beside the block, which gets a function that waits for a condition."""
+    stop = Event()
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 180
+        while not condition():
+            assert time.monotonic() < deadline and not outcome.done()
+            time.sleep(1)
+
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(job, stop)
+        try:
+            yield wait_until
+        finally:
+            stop.set()
+            outcome.result()
+
+
+@pytest.fixture
+def small_batches(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 12_000)
+    return session
+
+
 @pytest.fixture
 def command(spark, monkeypatch):
     """Runs the command line on the tests' session, leaving signals to the test runner."""
@@ -93,29 +126,67 @@ def test_running_flows_follow_new_input_and_stop_cleanly(spark, tmp_path):
             "sales": {"source": sales.source.path, "hold_back": {"seconds": 30}},
         }
     )
-    stop = Event()
-
-    def wait_for(destination, column, value):
-        deadline = time.monotonic() + 180
-        while (value,) not in tuples(destination.read(spark), column):
-            assert time.monotonic() < deadline
-            time.sleep(1)
+    with running(lambda stop: deployment.run(spark, stop)) as wait_until:
 
-    def send_and_watch():
-        try:
-            readings.send(dict(zip(READING.names, ["sensor_001", 0, 36.0, 30.0, 50.0])))
-            sales.send(sale(0, 1), sale(50, 2))
-            wait_for(deployment.sensors.documents, "doc_id", "0:0:0")
-            wait_for(deployment.sales.summary, "total_quantity", 1)
-            sales.send(sale(40, 4), sale(100, 8))
-            wait_for(deployment.sales.summary, "total_quantity", 7)
-        finally:
-            stop.set()
+        def wait_for(destination, column, value):
+            wait_until(lambda: (value,) in tuples(destination.read(spark), column))
 
-    concurrently(spark, lambda: deployment.run(spark, stop), send_and_watch)
+        readings.send(dict(zip(READING.names, ["sensor_001", 0, 36.0, 30.0, 50.0])))
+        sales.send(sale(0, 1), sale(50, 2))
+        wait_for(deployment.sensors.documents, "doc_id", "0:0:0")
+        wait_for(deployment.sales.summary, "total_quantity", 1)
+        sales.send(sale(40, 4), sale(100, 8))
+        wait_for(deployment.sales.summary, "total_quantity", 7)
     assert spark.streams.active == []
 
 
+def test_a_backlog_in_no_order_reaches_feed_and_summary_whole(small_batches, tmp_path, small_dir):
+    spark = small_batches
+    raw = pq.read_table(f"{small_dir}/raw_transactions.parquet").sort_by("record_ts")
+    quarter = len(raw) // 4 + 1
+    (tmp_path / "input").mkdir()
+    for age, part in enumerate([3, 0, 2, 1]):
+        pq.write_table(raw.slice(part * quarter, quarter), tmp_path / f"input/{part}.parquet")
+        os.utime(tmp_path / f"input/{part}.parquet", (time.time() - 100 + age,) * 2)
+    source = {"source": f"{tmp_path}/input"}
+    settings = {"sensors": source, "sales": source | {"idle_after": {"seconds": 1}}}
+    deployment = config.build_deployment(
+        {"root": str(tmp_path), "interval": "1 second", **settings}
+    )
+    flow = deployment.sales
+
+    def has_summarised_everything():
+        counts = dict(flow.tally(deployment.raw_sales.read(spark)).collect())
+        loaded = counts["sales_rejected"] + counts["key_conflicts"] + counts["rows_inserted"]
+        expected = tuples(summarise_sales(flow.table.read(spark), "inserted_at"))
+        return loaded == len(raw) and tuples(current_totals(flow.summary.read(spark))) == expected
+
+    flow.table.create_if_absent(spark)
+    with running(lambda stop: deployment.run(spark, stop, ["loader", "poller", "summary"])) as wait:
+        wait(has_summarised_everything)
+    assert len(list(tmp_path.glob("progress/sales/loader/query/commits/[0-9]*"))) > 1
+    table = flow.table.read(spark)
+    assert tuples(flow.feed.read(spark), *table.columns) == tuples(table)
+
+
+def test_the_poller_alone_publishes_another_writers_rows_of_any_age(spark, tmp_path, small_dir):
+    flow = replace(SalesFlow.under(str(tmp_path), "1 second"), idle_after=timedelta(seconds=1))
+    sales = read_dataset(spark, small_dir, "sales_transactions")
+    with running(lambda stop: run_until(stop, lambda: flow.start_poller(spark))) as wait_until:
+        for half in ("quantity % 2 = 0", "quantity % 2 != 0"):
+            flow.table.append(sales.where(half))
+            wait_until(lambda: flow.feed.read(spark).count() == flow.table.read(spark).count())
+    assert tuples(flow.feed.read(spark), *sales.columns) == tuples(sales)
+
+
+def test_a_backlog_is_published_in_bounded_polls_and_in_order(small_batches, tmp_path, small_dir):
+    ingest.sales_end_to_end(small_batches, small_dir, str(tmp_path))
+    files = sorted(tmp_path.glob("topics/sales-transactions/commit_id=*/*.parquet"))
+    stamps = [stamp for file in files for stamp in pq.read_table(file)["inserted_at"].to_pylist()]
+    assert len({file.parent for file in files}) > 2
+    assert stamps == sorted(stamps)
+
+
 def test_sales_stamped_on_arrival_reach_the_summary_however_old_they_are(spark, tmp_path):
     inbox = Inbox(tmp_path, "raw_transactions")
     flow = replace(SalesFlow.under(str(tmp_path)), stamp_on_arrival=True)
@@ -149,8 +220,8 @@ def test_a_stop_lets_the_running_batch_finish(spark, tmp_path, run):
         slow = batch.selectExpr("reflect('java.lang.Thread', 'sleep', 2000L)")
         counts.append(len(slow.collect()))
 
-    running = replace(run, interval="1 second")
-    run_until(stop, lambda: start(inbox.source.stream(spark), slow_batch, running))
+    timed = replace(run, interval="1 second")
+    run_until(stop, lambda: start(inbox.source.stream(spark), slow_batch, timed))
     assert counts == [1]
     assert (tmp_path / "progress/query/commits/0").exists()
 
@@ -173,9 +244,10 @@ def test_the_alerter_runs_on_its_own(spark, tmp_path, small_dir, command):
     assert_same_rows(published.select(expected.column_names), expected)
 
 
-def test_the_summary_runs_on_its_own(spark, tmp_path, small_dir, command):
+@pytest.mark.parametrize("mode", [[], ["--replay"]])
+def test_the_summary_runs_on_its_own(spark, tmp_path, small_dir, command, mode):
     options = ["--checkpoint", tmp_path / "progress", "--quarantine", tmp_path / "quarantine"]
-    options += ["--price", "price_bytes"]
+    options += ["--price", "price_bytes", *mode]
     command("summary", f"{small_dir}/sales_feed.parquet", tmp_path / "summary", *options)
     totals = current_totals(FileTopic(f"{tmp_path}/summary").read(spark))
     assert_same_rows(totals, run_sql(small_dir, summaries_sql.SALES_SUMMARY_STREAM_SQL))

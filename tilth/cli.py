@@ -10,14 +10,16 @@ from functools import partial
 from threading import Event
 
 from tilth import config, schemas
+from tilth.analytics.alert_store import newest_deliveries
 from tilth.deployment import STAGES, Deployment
 from tilth.plans import synthetic
 from tilth.plans.catalog import all_plans
 from tilth.session import build_session
 from tilth.sources import generator
 from tilth.sources.files import FileSource
+from tilth.sources.replay import Replay, in_arrival_order
 from tilth.streaming.alerter import PUBLISHED_ALERT, start_alerter
-from tilth.streaming.runner import Run, run_until
+from tilth.streaming.runner import Run, run_replay, run_until
 from tilth.streaming.summary import PUBLISHED_SUMMARY, SalesSummaryJob
 
 DEFAULT_INTERVAL = "2 seconds"
@@ -57,6 +59,12 @@ def tally(arguments: argparse.Namespace) -> None:
     _deployment(arguments, continuous=False).tally(build_session()).show(truncate=False)
 
 
+def latest(arguments: argparse.Namespace) -> None:
+    """Count the stored alert documents and show the five newest."""
+    store = _deployment(arguments, continuous=False).sensors.documents
+    newest_deliveries(store.read(build_session())).show(truncate=False)
+
+
 def alerter(arguments: argparse.Namespace) -> None:
     """Run the alerter alone, from a telemetry log to a topic of alerts."""
     readings = config.open_log(arguments.source, schemas.READING).stream(build_session())
@@ -69,17 +77,21 @@ def alerter(arguments: argparse.Namespace) -> None:
 def summary(arguments: argparse.Namespace) -> None:
     """Run the sales summary alone, from a feed of sales to a topic of running totals."""
     feed = config.open_log(arguments.source, schemas.STORED_SALE, declared=False)
-    if isinstance(feed, FileSource):
-        feed = replace(feed, whole_backlog=True)
-    sales = feed.stream(build_session())
     job = SalesSummaryJob(
         summary=config.open_topic(arguments.destination, schemas.SUMMARY, PUBLISHED_SUMMARY),
         quarantine=arguments.quarantine and config.open_topic(arguments.quarantine),
-        run=Run(arguments.checkpoint, arguments.interval),
+        run=Run(arguments.checkpoint, None if arguments.replay else arguments.interval),
         price=arguments.price,
         late_output=arguments.late and config.open_topic(arguments.late),
     )
-    run_until(_stop_on_signal(), lambda: job.start(sales))
+    spark = build_session()
+    if isinstance(feed, FileSource):
+        if arguments.replay:
+            run_replay(Replay(spark, feed, in_arrival_order, arguments.checkpoint), job.start)
+            return
+        # Files come in no order of their rows, so new ones must meet in one batch.
+        feed = replace(feed, whole_backlog=True)
+    run_until(_stop_on_signal(), lambda: job.start(feed.stream(spark)))
 
 
 def generate(arguments: argparse.Namespace) -> None:
@@ -100,10 +112,11 @@ def plans(_: argparse.Namespace) -> None:
 def plan(arguments: argparse.Namespace) -> None:
     """Run a ready-made plan on a folder of datasets, and show or write its result."""
     function = all_plans()[arguments.name]
-    if arguments.workspace:
-        if "workspace" not in inspect.signature(function).parameters:
-            raise SystemExit(f"{arguments.name} keeps no progress, so it takes no workspace")
-        function = partial(function, workspace=arguments.workspace)
+    for folder in ("workspace", "destination"):
+        if path := getattr(arguments, folder):
+            if folder not in inspect.signature(function).parameters:
+                raise SystemExit(f"{arguments.name} takes no {folder}")
+            function = partial(function, **{folder: path})
     result = function(build_session(), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -145,10 +158,14 @@ def _parser() -> argparse.ArgumentParser:
         "--flush", action="store_true", help="also publish the sales that are held back"
     )
     deployment_command(tally)
+    deployment_command(latest)
     job_command(alerter)
     summary_options = job_command(summary)
     summary_options.add_argument("--price", default="price", help="the field with the unit price")
     summary_options.add_argument("--late", help="where late sales go; without it they are dropped")
+    summary_options.add_argument(
+        "--replay", action="store_true", help="take a finished log in bounded slices, then end"
+    )
 
     generate_options = command(generate)
     generate_options.add_argument("log", choices=_GENERATED_LOGS)
@@ -165,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     plan_options.add_argument("data_dir")
     plan_options.add_argument("--output", help="write the result here as Parquet")
     plan_options.add_argument("--workspace", help="where a streaming plan keeps its progress")
+    plan_options.add_argument("--destination", help="where a batch plan writes its own outputs")
     return parser
 
 

@@ -2,7 +2,8 @@
 
 Logs and topics are given as addresses. An address is a path on shared storage
 or `kafka://host:port/topic`, optionally with `?schema_id=N` for framed Avro
-values instead of JSON and `&start=latest` to skip the backlog.
+values instead of JSON and `&start=latest` to skip the backlog. `&schemas=FOLDER`
+names a local folder of writer schemas, each in a file `<schema id>.avsc`.
 """
 
 import os
@@ -21,6 +22,7 @@ from tilth.deployment import Deployment
 from tilth.flows import QUARANTINED_READING, REJECTED_SALE, SalesFlow, SensorFlow
 from tilth.operators.rules import Rule, Threshold, above, below
 from tilth.operators.transforms import transforms_from_config
+from tilth.sources.avro import frame_layout
 from tilth.sources.documents import DocumentStore
 from tilth.sources.files import FileSource
 from tilth.sources.kafka import FramedValues, JsonValues, KafkaTopic
@@ -34,6 +36,7 @@ Settings = Mapping[str, Any]
 _Flow = TypeVar("_Flow", SensorFlow, SalesFlow)
 
 _KAFKA = "kafka://"
+_KNOWN_LAYOUTS = (schemas.READING_LAYOUTS, schemas.SALE_LAYOUTS)
 
 
 def _kafka_topic(address: str, payload: StructType | None) -> KafkaTopic:
@@ -43,8 +46,12 @@ def _kafka_topic(address: str, payload: StructType | None) -> KafkaTopic:
     if "schema_id" in options:
         if payload is None:
             raise ValueError(f"the records for {address} have no fixed layout to frame")
-        layouts = schemas.READING_LAYOUTS if payload == schemas.READING else {}
-        values = FramedValues(payload, int(options.pop("schema_id")), layouts)
+        layouts = next((known for known in _KNOWN_LAYOUTS if payload in known.values()), {})
+        if "schemas" in options:
+            files = Path(options.pop("schemas")).glob("*.avsc")
+            layouts = layouts | {int(file.stem): frame_layout(file.read_text()) for file in files}
+        schema_id = int(options.pop("schema_id"))
+        values = FramedValues(layouts.get(schema_id, payload), schema_id, layouts)
     start = options.pop("start", "earliest")
     return KafkaTopic(parts.netloc, parts.path.lstrip("/"), values, start, options)
 
@@ -105,6 +112,7 @@ _SALES_SETTINGS = {
     "summary": lambda address: open_topic(address, schemas.SUMMARY, PUBLISHED_SUMMARY),
     "quarantine": _quarantine(REJECTED_SALE),
     "hold_back": lambda units: timedelta(**units),
+    "idle_after": lambda units: timedelta(**units),
     "stamp_on_arrival": bool,
     "transforms": transforms_from_config,
 }

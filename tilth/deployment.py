@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tilth.flows import SalesFlow, SensorFlow
 from tilth.session import concurrently
 from tilth.sources.files import FileSource
+from tilth.sources.replay import Replay, in_time_order
 from tilth.sources.topics import Topic
-from tilth.streaming.runner import run_until
+from tilth.streaming.runner import run_replay, run_until
 
-STAGES = ("alerter", "delivery", "loader", "summary")
+STAGES = ("alerter", "delivery", "loader", "poller", "summary")
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,28 @@ class Deployment:
             lambda: self.sales.catch_up(self.raw_sales.stream(spark), flush),
         )
 
+    def backfill(self, spark: SparkSession) -> None:
+        """Like `catch_up` with a flush, for a finished log of raw sales in files.
+
+        The sales come in slices of time, so a contested key goes to the lowest
+        position whichever file holds it.
+        """
+
+        def run_sales() -> None:
+            workspace = self.sales.run.checkpoint
+            replay = Replay(spark, self.raw_sales, in_time_order("record_ts"), workspace)
+            run_replay(replay, self.sales.start_loader)
+            self.sales.publish_and_summarise(spark, flush=True)
+
+        concurrently(spark, lambda: self.sensors.catch_up(self.telemetry.stream(spark)), run_sales)
+
     def run(self, spark: SparkSession, stop: Event, stages: Collection[str] = STAGES) -> None:
         """Run `stages` side by side until `stop` is set, one fails or all end; then stop them."""
         starters: dict[str, Callable[[], StreamingQuery]] = {
             "alerter": lambda: self.sensors.start_alerter(self.telemetry.stream(spark)),
             "delivery": lambda: self.sensors.start_delivery(spark),
             "loader": lambda: self.sales.start_loader(self.raw_sales.stream(spark)),
+            "poller": lambda: self.sales.start_poller(spark),
             "summary": lambda: self.sales.start_summary(spark),
         }
         run_until(stop, *(starters[stage] for stage in stages))

@@ -7,7 +7,6 @@ Every stage has its own checkpoint and hands over through a topic or a table,
 so a flow can be stopped at any point and started again.
 """
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -21,23 +20,24 @@ from tilth.analytics.sales import WINDOW_KEY
 from tilth.operators.rules import STANDARD_RULES, Rule
 from tilth.operators.transforms import SALES_FEED_TRANSFORMS, Transform
 from tilth.operators.validation import with_faults
-from tilth.schemas import LOG, RAW_SALE, READING, record
+from tilth.schemas import FRAME_EVIDENCE, LOG, RAW_SALE, READING, record
 from tilth.sources.documents import DocumentStore
 from tilth.sources.tables import ParquetTable, Table
 from tilth.sources.topics import FileTopic, Topic
 from tilth.streaming.alerter import PUBLISHED_ALERT, start_alerter
 from tilth.streaming.delivery import start_document_writer
 from tilth.streaming.loader import KEY_FAULTS, start_table_loader
-from tilth.streaming.poller import POLLED_SALE, TablePoller
+from tilth.streaming.poller import POLLED_SALE
+from tilth.streaming.publisher import HOLD_BACK, IDLE_AFTER, TablePublisher
 from tilth.streaming.runner import Run, finish
 from tilth.streaming.summary import PUBLISHED_SUMMARY, SalesSummaryJob
 
-QUARANTINED_READING = with_faults(record(LOG, READING))
-REJECTED_SALE = with_faults(record(LOG, RAW_SALE))
+QUARANTINED_READING = with_faults(record(LOG, READING, FRAME_EVIDENCE))
+REJECTED_SALE = with_faults(record(LOG, RAW_SALE, FRAME_EVIDENCE))
 
 
 class DeliveryMismatch(RuntimeError):
-    """The document store and the alert topic differ in their number of records."""
+    """A destination and what feeds it differ in their number of records."""
 
 
 def _tally(**stages: DataFrame) -> DataFrame:
@@ -49,6 +49,12 @@ def _tally(**stages: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def _require_equal_counts(**stages: DataFrame) -> None:
+    counts = dict(_tally(**stages).collect())
+    if len(set(counts.values())) > 1:
+        raise DeliveryMismatch(", ".join(f"{counts[stage]} {stage}" for stage in stages))
+
+
 @dataclass(frozen=True)
 class SensorFlow:
     """Readings to alerts to documents. Without a `quarantine`, a faulty record stops the flow."""
@@ -95,20 +101,18 @@ class SensorFlow:
 
     def check_delivery(self, spark: SparkSession) -> None:
         """Make sure, once the flow has caught up, that there are as many documents as alerts."""
-        tally = _tally(alerts=self.alerts.read(spark), documents=self.documents.read(spark))
-        counts = dict(tally.collect())
-        if counts["alerts"] != counts["documents"]:
-            raise DeliveryMismatch(f"{counts['alerts']} alerts, {counts['documents']} documents")
+        _require_equal_counts(alerts=self.alerts.read(spark), documents=self.documents.read(spark))
 
 
 @dataclass(frozen=True)
 class SalesFlow:
     """Raw sales to table to feed to summary. Without a `quarantine`, a faulty sale stops it.
 
-    Rows are stamped with their record's time, so polls stay `hold_back` behind
-    the table's newest stamp: that is how late a raw sale may be and still
-    reach the summary. With `stamp_on_arrival` they are stamped when they are
-    loaded instead, as a database default would do, and are published at once.
+    Every row of the table reaches the feed once and counts in the summary. Rows are
+    stamped with their record's time. The feed waits `hold_back` for late ones, to
+    stay in order, unless the table has been idle for `idle_after`. With
+    `stamp_on_arrival` rows are stamped when they are loaded instead, as a database
+    default would do, and are published at once.
     """
 
     table: Table
@@ -116,7 +120,8 @@ class SalesFlow:
     summary: Topic
     quarantine: Topic | None
     run: Run
-    hold_back: timedelta = timedelta(hours=1)
+    hold_back: timedelta = HOLD_BACK
+    idle_after: timedelta = IDLE_AFTER
     stamp_on_arrival: bool = False
     transforms: Sequence[Transform] = SALES_FEED_TRANSFORMS
 
@@ -132,36 +137,44 @@ class SalesFlow:
         )
 
     @property
-    def poller(self) -> TablePoller:
-        checkpoint = self.run.stage("poller").checkpoint
-        return TablePoller(self.table, self.feed, checkpoint, self.transforms)
-
-    def _poll(self, spark: SparkSession, flush: bool = False) -> None:
-        self.poller.catch_up(spark, None if flush or self.stamp_on_arrival else self.hold_back)
-        if self.stamp_on_arrival:
-            # Stamps have whole seconds, so the next batch must wait for one that is unpublished.
-            time.sleep(1 - time.time() % 1)
+    def publisher(self) -> TablePublisher:
+        hold_back = timedelta(0) if self.stamp_on_arrival else self.hold_back
+        run = self.run.stage("poller")
+        return TablePublisher(
+            self.table, self.feed, run, self.transforms, hold_back, self.idle_after
+        )
 
     def start_loader(self, sales: DataFrame) -> StreamingQuery:
-        """Load the table. A run with an interval polls it after every batch, never during one."""
         if self.stamp_on_arrival:
             # On a stream this is the batch's time, which a retry of the batch gets again.
             sales = sales.withColumn("record_ts", F.current_timestamp())
-        after_batch = self._poll if self.run.interval else None
         run = self.run.stage("loader")
-        return start_table_loader(sales, self.table, self.quarantine, run, after_batch)
+        return start_table_loader(sales, self.table, self.quarantine, run, self.publisher.announce)
+
+    def start_poller(self, spark: SparkSession) -> StreamingQuery:
+        """Publish the table's new rows on a timer, whoever writes them."""
+        self.table.create_if_absent(spark)
+        return self.publisher.start(spark)
 
     def start_summary(self, spark: SparkSession) -> StreamingQuery:
-        job = SalesSummaryJob(self.summary, None, self.run.stage("summary"))
+        job = SalesSummaryJob(self.summary, None, self.run.stage("summary"), drops_late=False)
         return job.start(self.feed.stream(spark))
 
     def publish_and_summarise(self, spark: SparkSession, flush: bool = False) -> None:
-        """For a run without an interval: take the table's new rows through to the summary.
+        """For a run without an interval: take the table's new rows to the summary, poll by poll.
 
-        `flush` also publishes the rows that are held back; use it when no older sale can follow.
+        `flush` also publishes the rows that are held back.
         """
-        self._poll(spark, flush)
-        finish(self.start_summary(spark))
+
+        def summarise() -> None:
+            finish(self.start_summary(spark))
+
+        self.publisher.catch_up(spark, flush, after_poll=summarise)
+        summarise()
+
+    def check_feed(self, spark: SparkSession) -> None:
+        """Make sure, once the poller has caught up, that there are as many records as rows."""
+        _require_equal_counts(rows=self.table.read(spark), records=self.feed.read(spark))
 
     def catch_up(self, sales: DataFrame, flush: bool = False) -> None:
         """For a run without an interval: take the available sales through all stages."""

@@ -117,12 +117,11 @@ def run_both_flows(spark: SparkSession, data_dir: str, workspace: str | None = N
     workspace = workspace or new_workspace(spark, "both-flows")
     deployment = Deployment(
         telemetry=dataset(data_dir, "sensor_telemetry"),
-        # In one batch, a contested key goes to the lowest position whichever file holds it.
-        raw_sales=replace(dataset(data_dir, "raw_transactions"), whole_backlog=True),
+        raw_sales=dataset(data_dir, "raw_transactions"),
         sensors=SensorFlow.under(workspace),
         sales=SalesFlow.under(workspace),
     )
-    deployment.catch_up(spark, flush=True)
+    deployment.backfill(spark)
     return deployment.tally(spark)
 
 

@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructType
 
-from tilth.functions.times import MICROSECOND, from_micros, utc_date
+from tilth.functions.times import DAY_MS, MICROSECOND, epoch_day, from_micros, utc_date
 from tilth.operators import validation
 from tilth.schemas import STORED_SALE, record
 from tilth.sources.files import FileSource
@@ -21,6 +21,29 @@ from tilth.storage import SharedPath
 Span = tuple[datetime, datetime]
 
 
+class Stamps(NamedTuple):
+    """Where rows lie in time: on `days`, from `first` to before `end` in epoch microseconds."""
+
+    first: int
+    end: int
+    days: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, stamp: str) -> "Stamps | None":
+        first, last, days = rows.agg(
+            F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp)), F.collect_set(day_of(stamp))
+        ).first()
+        return cls(first, last + 1, sorted(days)) if days else None
+
+    @property
+    def span(self) -> Span:
+        return from_micros(self.first), from_micros(self.end)
+
+
+def day_of(stamp: str) -> Column:
+    return epoch_day(F.unix_millis(stamp))
+
+
 @dataclass(frozen=True)
 class TableDefinition:
     """A table without nullable columns, whose `stamp` column defaults to the time of insertion."""
@@ -78,13 +101,25 @@ class ReadableTable(ABC):
         """A range that holds the stamps from `start` on and ends just after the newest."""
         return stamp_range(self.read(spark, start), self.definition.stamp)
 
-    def rivals_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could hold a key of `rows`; a stamp in the key narrows them down."""
+    def read_at(self, spark: SparkSession, stamps: Stamps) -> DataFrame:
+        """The rows at `stamps`. A stray stamp adds its day, and not the years in between."""
+        days, stamp = set(stamps.days), self.definition.stamp
+        starts = sorted(day for day in days if day - 1 not in days)
+        ends = sorted(day + 1 for day in days if day + 1 not in days)
+        runs = (
+            f"{stamp} >= timestamp_millis({start * DAY_MS})"
+            f" AND {stamp} < timestamp_millis({end * DAY_MS})"
+            for start, end in zip(starts, ends)
+        )
+        return self.read(spark, *stamps.span).where(" OR ".join(runs))
+
+    def rivals_of(self, rows: DataFrame, stamps: Stamps | None = None) -> DataFrame:
+        """The stored rows that could hold a key of `rows`, whose `stamps` may be known already."""
         spark, stamp = rows.sparkSession, self.definition.stamp
         if stamp not in self.definition.primary_key:
             return self.read(spark)
-        span = stamp_range(rows, stamp)
-        return self.read(spark, *span) if span else self.read(spark).limit(0)
+        stamps = stamps or Stamps.of(rows, stamp)
+        return self.read_at(spark, stamps) if stamps else self.read(spark).limit(0)
 
 
 class Table(ReadableTable):
@@ -97,7 +132,7 @@ class Table(ReadableTable):
         """Insert rows whose keys are free, matching their fields to the columns by name."""
 
 
-def _stamped_within(
+def stamped_within(
     rows: DataFrame, stamp: str, start: datetime | None, end: datetime | None
 ) -> DataFrame:
     if start is not None:
@@ -123,7 +158,7 @@ class ExportedTable(ReadableTable):
     def read(
         self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
-        return _stamped_within(self.files.read(spark), self.definition.stamp, start, end)
+        return stamped_within(self.files.read(spark), self.definition.stamp, start, end)
 
 
 @dataclass(frozen=True)
@@ -145,17 +180,24 @@ class ParquetTable(Table):
         elif existing != columns:
             raise ValueError(f"the table at {self.path} has the columns {existing}, not {columns}")
 
+    def _dated(self, spark: SparkSession) -> DataFrame:
+        schema = record(self.definition.schema, **{self._DAY: DateType()})
+        return spark.read.schema(schema).parquet(self.path)
+
+    def read_at(self, spark: SparkSession, stamps: Stamps) -> DataFrame:
+        rows = self._dated(spark).where(F.unix_date(self._DAY).isin(*stamps.days)).drop(self._DAY)
+        return stamped_within(rows, self.definition.stamp, *stamps.span)
+
     def read(
         self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
-        schema = record(self.definition.schema, **{self._DAY: DateType()})
-        rows = spark.read.schema(schema).parquet(self.path)
+        rows = self._dated(spark)
         if start is not None:
             rows = rows.where(f"{self._DAY} >= DATE '{start.astimezone(UTC).date()}'")
         if end is not None:
             last_day = (end - MICROSECOND).astimezone(UTC).date()
             rows = rows.where(f"{self._DAY} <= DATE '{last_day}'")
-        return _stamped_within(rows, self.definition.stamp, start, end).drop(self._DAY)
+        return stamped_within(rows, self.definition.stamp, start, end).drop(self._DAY)
 
     def append(self, rows: DataFrame) -> None:
         day = utc_date(self.definition.stamp).alias(self._DAY)
@@ -232,7 +274,7 @@ class JdbcTable(Table):
         rows = self._load(spark, dbtable=self.definition.name, **parts).select(
             *(F.col(self._stored_name(name)).alias(name) for name in self.definition.schema.names)
         )
-        return _stamped_within(rows, self.definition.stamp, start, end)
+        return stamped_within(rows, self.definition.stamp, start, end)
 
     def append(self, rows: DataFrame) -> None:
         stored = rows.select(

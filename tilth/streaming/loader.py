@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tilth.operators.primary_keys import mark_key_conflicts
 from tilth.operators.validation import Screened, fault, screen
 from tilth.schemas import POSITION
-from tilth.sources.tables import Table
+from tilth.sources.tables import Stamps, Table
 from tilth.sources.topics import Destination
 from tilth.storage import cached
 from tilth.streaming.runner import Run, start
@@ -17,9 +17,16 @@ from tilth.streaming.runner import Run, start
 # Why a key refuses a record: it is a copy of the key's row, or a different sale.
 KEY_FAULTS = ("replayed_key", "duplicate_key")
 
+# Is told, with the commit id, where the rows of a batch lie once the table holds them.
+Listener = Callable[[SparkSession, Stamps, str], object]
+
 
 def load_batch(
-    batch: DataFrame, table: Table, quarantine: Destination | None, commit_id: str
+    batch: DataFrame,
+    table: Table,
+    quarantine: Destination | None,
+    commit_id: str,
+    listener: Listener | None = None,
 ) -> None:
     """Append the records that fit the table and whose key is free; `record_ts` stamps them.
 
@@ -34,7 +41,8 @@ def load_batch(
     rows = fitting.select(
         *POSITION, *definition.conformed_columns("record_ts"), F.struct("*").alias("_record")
     )
-    with cached(mark_key_conflicts(rows, table.rivals_of(rows), key)) as verdicts:
+    stamps = Stamps.of(rows, definition.stamp)
+    with cached(mark_key_conflicts(rows, table.rivals_of(rows, stamps), key)) as verdicts:
         refused = verdicts.where("held_by IS NOT NULL" if quarantine else "NOT is_replay")
         reason = F.when(F.col("is_replay"), KEY_FAULTS[0]).otherwise(KEY_FAULTS[1])
         faults = F.array(fault(", ".join(key), reason)).alias("faults")
@@ -47,6 +55,8 @@ def load_batch(
         else:
             quarantine.publish(screened.faulty, commit_id)
         table.append(screened.clean)
+    if listener and stamps:
+        listener(batch.sparkSession, stamps, commit_id)
 
 
 def start_table_loader(
@@ -54,14 +64,12 @@ def start_table_loader(
     table: Table,
     quarantine: Destination | None,
     run: Run,
-    after_batch: Callable[[SparkSession], object] | None = None,
+    listener: Listener | None = None,
 ) -> StreamingQuery:
     """Create the table if it is absent and load the stream into it; see `load_batch`."""
     table.create_if_absent(records.sparkSession)
 
     def handle(batch: DataFrame, commit_id: str) -> None:
-        load_batch(batch, table, quarantine, commit_id)
-        if after_batch is not None:
-            after_batch(batch.sparkSession)
+        load_batch(batch, table, quarantine, commit_id, listener)
 
     return start(records, handle, run)

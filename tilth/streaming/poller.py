@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampType
 
 from tilth.functions.times import from_micros, to_micros
 from tilth.operators.transforms import SALES_FEED_TRANSFORMS, Transform, apply_transforms
 from tilth.schemas import STORED_SALE, record
-from tilth.sources.tables import ReadableTable
+from tilth.sources.tables import ReadableTable, TableDefinition
 from tilth.sources.topics import Destination
 from tilth.storage import SharedPath
 from tilth.streaming.runner import commit_ids
@@ -32,14 +32,29 @@ POLLED_SALE = record(
 )
 
 
+def polled_records(
+    rows: DataFrame, definition: TableDefinition, poll_no: int, transforms: Sequence[Transform]
+) -> DataFrame:
+    """One poll's rows in the order of their stamps, as records after `transforms`.
+
+    A record is the row with its `poll_no`, the table's name as `topic` and the
+    stamp as `record_ts`.
+    """
+    added = {
+        "poll_no": F.lit(poll_no),
+        "topic": F.lit(definition.name),
+        "record_ts": F.col(definition.stamp),
+    }
+    return apply_transforms(rows.orderBy(definition.stamp).withColumns(added), transforms)
+
+
 @dataclass(frozen=True)
 class TablePoller:
     """Reads adjacent ranges of a table's stamp and publishes each range once.
 
-    A record is the row with its `poll_no`, the table's name as `topic` and the
-    stamp as `record_ts`, after `transforms`. Polling sees inserts only, and
-    misses a row that is committed with a stamp before the mark; hence the
-    methods that follow a live table hold the mark back.
+    Its only state is a mark. It sees inserts only, and misses a row that is
+    committed with a stamp before the mark; hence the methods that follow a live
+    table hold the mark back. `publisher.TablePublisher` also finds such rows.
     """
 
     table: ReadableTable
@@ -73,18 +88,11 @@ class TablePoller:
         end, poll_no = progress["planned_end"], progress["polls"] + 1
         if end is None:
             return
-        definition = self.table.definition
-        records = self.table.read(spark, self.mark(spark), from_micros(end)).withColumns(
-            {
-                "poll_no": F.lit(poll_no),
-                "topic": F.lit(definition.name),
-                "record_ts": F.col(definition.stamp),
-            }
-        )
-        commit_id = commit_ids(spark, self.checkpoint)(poll_no)
-        self.destination.publish(apply_transforms(records, self.transforms), commit_id)
+        rows = self.table.read(spark, self.mark(spark), from_micros(end))
+        records = polled_records(rows, self.table.definition, poll_no, self.transforms)
+        self.destination.publish(records, commit_ids(spark, self.checkpoint)(poll_no))
         saved.write_json({"polls": poll_no, "mark": end, "planned_end": None})
-        _log.info("poll %d published %s up to %s", poll_no, definition.name, from_micros(end))
+        _log.info("poll %d published the rows up to %s", poll_no, from_micros(end))
 
     def catch_up(self, spark: SparkSession, hold_back: timedelta | None = None) -> None:
         """Publish all new rows, or all but those within `hold_back` of the table's newest stamp.
