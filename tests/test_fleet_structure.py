@@ -75,11 +75,13 @@ def test_sensor_clusters_are_settled_and_no_worse_than_temperature_bands(spark,
     assert cost <= _spread(points, np.arange(len(points)) * 5 // len(points))[0]
 
 
-def test_clusters_settle_on_all_points_from_a_tiny_sample(spark):
+def test_clusters_settle_alike_for_any_partitioning(large_scale):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(400, 2)) + 6 * draw.integers(0, 2, (400, 2))
-    rows = frame(spark, "x DOUBLE, y DOUBLE", points.tolist())
-    result = to_pandas(k_means(rows, ["x", "y"], 4, sample_size=3))
+    rows = frame(large_scale, "x DOUBLE, y DOUBLE", points.tolist())
+    one, other = (k_means(rows.repartition(parts), ["x", "y"], 4) for parts in (3, 7))
+    assert tuples(one) == tuples(other)
+    result = to_pandas(one)
     assert set(result.cluster_no) == set(range(4))
     assert _spread(result[["x", "y"]].to_numpy(), result.cluster_no.to_numpy())[1] == 0
 

@@ -1,8 +1,8 @@
 """K-means that never leaves a cluster empty.
 
-Lloyd's algorithm takes one aggregation of all points per pass. Most of its
-passes only find the way from a poor start, so the start is the best of several
-trials on a bounded sample, and the passes over all points refine it.
+Lloyd's algorithm takes one aggregation of all points per pass. It starts from
+equal bands along the first coordinate, and no pass raises the cost, so the
+clusters are at least as tight as those bands however the points are partitioned.
 """
 
 from collections.abc import Sequence
@@ -11,47 +11,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.sampling import planning_sample
+from tilth.operators.series import Series
 from tilth.storage import materialize
 
-SAMPLE_SIZE = 10_000
 # Clusters are settled when no more than this share of the points would change sides.
 SETTLED_SHARE = 0.001
-_RANDOM_TRIALS = 4
 _MAX_PASSES = 300
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _spread_out(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Up to `count` different points, drawn as in k-means++."""
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < count and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    return centres
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_PASSES):
-        labels = _squared_distances(sample, centres).argmin(axis=1)
-        means = np.array([sample[labels == label].mean(axis=0) for label in np.unique(labels)])
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
-
-
-def _starting_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """The best of equal bands along the first coordinate and a few random starts, sorted."""
-    bands = np.arange(len(sample)) * count // len(sample)
-    random = np.random.default_rng(0)
-    starts = [np.array([sample[bands == band].mean(axis=0) for band in np.unique(bands)])]
-    starts += [_spread_out(sample, count, random) for _ in range(_RANDOM_TRIALS)]
-    trials = (_settle(sample, start) for start in starts)
-    best = min(trials, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
-    return np.unique(best, axis=0)
+def _band_means(
+    points: DataFrame, coordinates: Sequence[str], count: int, total: int
+) -> np.ndarray:
+    """Ties in the first coordinate are settled by all columns, in their order."""
+    line = Series.balanced(points, [], list(dict.fromkeys([coordinates[0], *points.columns])))
+    ranked = line.with_running(inclusive=False, _rank=(F.sum, F.lit(1))).rows
+    bands = ranked.groupBy(F.expr(f"zeroifnull(_rank) * {count} DIV {total}")).avg(*coordinates)
+    return np.unique([means for _, *means in bands.collect()], axis=0)
 
 
 def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
@@ -63,16 +38,13 @@ def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(choices)}))")
 
 
-def k_means(
-    points: DataFrame, coordinates: Sequence[str], count: int, sample_size: int = SAMPLE_SIZE
-) -> DataFrame:
+def k_means(points: DataFrame, coordinates: Sequence[str], count: int) -> DataFrame:
     """Add `cluster_no`, from 0: `count` non-empty clusters, or one per distinct point if fewer."""
     points = materialize(points)
     total = points.count()
     if total == 0:
         return points.withColumn("cluster_no", F.lit(0))
-    sample = planning_sample(points.select(*coordinates), total, sample_size)
-    centres, earlier = _starting_centres(sample, count), None
+    centres, earlier = _band_means(points, coordinates, count, total), None
 
     for _ in range(_MAX_PASSES):
         nearest = _nearest(coordinates, centres)

@@ -1,125 +1,85 @@
 """Exact nearest neighbours of all points, without comparing all pairs.
 
-Space is cut into cells of similar population by median splits planned on a
-sample. A point first finds neighbours in its own cell. Their distance bounds
-how far a better one can be, so the point then visits only the cells that come
-within that distance. Copies of a point search once.
+Cells are halved along their widest axis, one aggregation per level, until each holds
+few points. A point first finds neighbours in its own cell. Their distance bounds how
+far a better one can be, so the point then descends the levels into only the cells whose
+boxes come within that distance. Copies of a point search once.
 """
 
-import math
-from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import join_lookup
 from tilth.operators.keys import top_per_key
-from tilth.operators.sampling import planning_sample
 from tilth.storage import materialize
 
-POINTS_PER_CELL = 512
-# At most 65,536 cells: their splits take 1 MB, and the sample about a million points.
-MAX_DEPTH = 16
-_SAMPLE_PER_CELL = 16
-_MIN_SAMPLE = 10_000
-_DISTANCES_PER_TILE = 1 << 21
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """A complete binary tree of splits. Node 1 is the root; node n has children 2n and 2n + 1."""
-
-    depth: int
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def plan(cls, sample: np.ndarray, depth: int) -> "_Cells":
-        axes, cuts = np.zeros(1 << depth, int), np.full(1 << depth, np.inf)
-        members = {1: sample}
-        for node in range(1, 1 << depth):
-            points = members.pop(node)
-            if len(points) > 1:
-                axes[node] = points.var(axis=0).argmax()
-                values, below = np.unique(np.sort(points[:, axes[node]]), return_index=True)
-                cuts[node] = values[np.abs(below - len(points) / 2).argmin()]
-            is_right = points[:, axes[node]] >= cuts[node]
-            members[2 * node], members[2 * node + 1] = points[~is_right], points[is_right]
-        return cls(depth, axes, cuts)
-
-    def homes(self, points: np.ndarray) -> np.ndarray:
-        nodes, rows = np.ones(len(points), int), np.arange(len(points))
-        for _ in range(self.depth):
-            nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
-        return nodes
-
-    def within_reach(self, points: np.ndarray, radii: np.ndarray) -> pa.ListArray:
-        """For each point, the cells that come within its radius."""
-        owners, nodes = np.arange(len(points)), np.ones(len(points), int)
-        gaps = np.zeros_like(points)
-        for _ in range(self.depth):
-            axes = self.axes[nodes]
-            beyond = points[owners, axes] - self.cuts[nodes]
-            owners, axes, gaps = owners.repeat(2), axes.repeat(2), gaps.repeat(2, axis=0)
-            nodes = np.column_stack([2 * nodes, 2 * nodes + 1]).ravel()
-            at = np.arange(len(nodes)), axes
-            gaps[at] = np.maximum(gaps[at], np.column_stack([beyond, -beyond]).ravel())
-            is_near = np.linalg.norm(gaps, axis=1) <= radii[owners] * (1 + 1e-12)
-            owners, nodes, gaps = owners[is_near], nodes[is_near], gaps[is_near]
-        return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(points) + 1)), nodes)
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(-1, dimensions)
-
-
-def _closest(visitors: np.ndarray, residents: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """Each visitor's `count` nearest residents and their distances; ties go to the earlier."""
-    indices, distances = [], []
-    tile = max(1, _DISTANCES_PER_TILE // len(residents))
-    for begin in range(0, len(visitors), tile):
-        along_axes = zip(visitors[begin : begin + tile].T, residents.T)
-        between = np.sqrt(sum((own[:, None] - other) ** 2 for own, other in along_axes))
-        limits = np.partition(between, count - 1, axis=1)[:, [count - 1]]
-        rows, columns = np.nonzero(between <= limits)
-        ranked = columns[np.lexsort((between[rows, columns], rows))]
-        best = ranked[rows.searchsorted(np.arange(len(between)))[:, None] + np.arange(count)]
-        indices.append(best)
-        distances.append(np.take_along_axis(between, best, axis=1))
-    return np.concatenate(indices), np.concatenate(distances)
-
-
-def _search(visitors: DataFrame, residents: DataFrame, dimensions: int, count: int) -> DataFrame:
-    """Per visiting `vector` and `cell`, the array of its nearest `peers` there."""
-
-    def in_cell(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        resident = resident.sort_by("peer")
-        found = min(count, len(resident)) if len(visiting) else 0
-        indices, distances = np.empty(0, int), np.empty(0)
-        if found:
-            indices, distances = _closest(
-                _matrix(visiting["vector"], dimensions), _matrix(resident["at"], dimensions), found
-            )
-        peers = pa.StructArray.from_arrays(
-            [pa.array(distances.ravel()), resident["peer"].combine_chunks().take(indices.ravel())],
-            names=["distance", "peer"],
+POINTS_PER_CELL = 32
+
+
+def _length(dimensions: int, along_axis: str) -> Column:
+    """The Euclidean length of the vector whose component `{0}` is given in SQL."""
+    squares = (f"pow({along_axis.format(axis)}, 2)" for axis in range(dimensions))
+    return F.expr(f"sqrt({' + '.join(squares)})")
+
+
+def _boxes(sites: DataFrame, dimensions: int, points_per_cell: int) -> DataFrame:
+    """Each cell's corners `low` and `high`, and unless it `is_leaf` where to `cut` which `axis`."""
+
+    def per_axis(aggregate: str) -> Column:
+        return F.array(*(F.expr(f"{aggregate}(vector[{axis}])") for axis in range(dimensions)))
+
+    return (
+        sites.groupBy("cell")
+        .agg(
+            (F.count("*") <= points_per_cell).alias("is_leaf"),
+            per_axis("min").alias("low"),
+            per_axis("max").alias("high"),
+            per_axis("avg").alias("mean"),
         )
-        offsets = np.arange(len(visiting) + 1) * found
-        return pa.table(
-            {
-                "cell": visiting["cell"],
-                "vector": visiting["vector"].cast(pa.list_(pa.float64())),
-                "peers": pa.ListArray.from_arrays(offsets, peers),
-            }
+        .withColumn("widths", F.expr("zip_with(low, high, (low, high) -> high - low)"))
+        .withColumn("axis", F.expr("int(array_position(widths, array_max(widths)) - 1)"))
+        # Rounding must not push the mean so far that one side of the cut is empty.
+        .withColumn(
+            "cut", F.expr("IF(mean[axis] > low[axis], least(mean[axis], high[axis]), high[axis])")
         )
+        .drop("widths", "mean")
+    )
+
 
-    peer = f"STRUCT<distance DOUBLE, peer {residents.schema['peer'].dataType.simpleString()}>"
-    by_cell = visitors.select("cell", "vector").groupBy("cell").cogroup(residents.groupBy("home"))
-    return by_cell.applyInArrow(in_cell, f"cell BIGINT, vector ARRAY<DOUBLE>, peers ARRAY<{peer}>")
+def _split(
+    sites: DataFrame, dimensions: int, points_per_cell: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """The boxes of each level, and the sites in their final `cell`, which is named by its path.
+
+    A site's `radius` reaches all of the last cell in which it had too many companions.
+    """
+    levels, settled = [], []
+    sites = sites.selectExpr("*", "'' AS cell", "double('inf') AS radius")
+    far_corner = _length(dimensions, "greatest(vector[{0}] - low[{0}], high[{0}] - vector[{0}])")
+    half = F.expr("cell || IF(vector[axis] < cut, '0', '1')")
+    while not (boxes := materialize(_boxes(sites, dimensions, points_per_cell))).isEmpty():
+        levels.append(boxes)
+        boxed = materialize(join_lookup(sites, boxes, ["cell"]))
+        settled.append(boxed.where("is_leaf").select(sites.columns))
+        halved = boxed.where("NOT is_leaf").withColumns({"cell": half, "radius": far_corner})
+        sites = halved.select(sites.columns)
+    return levels, reduce(DataFrame.union, settled, sites)
+
+
+def _visits(seekers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+    """Each `vector` and `radius` with every final `cell` that comes within that radius."""
+    gap = _length(dimensions, "greatest(low[{0}] - vector[{0}], vector[{0}] - high[{0}], 0D)")
+    seekers = seekers.withColumn("cell", F.lit(""))
+    arrived = seekers.limit(0)
+    for boxes in levels:
+        near = join_lookup(seekers, boxes, ["cell"]).where(gap <= F.col("radius"))
+        near = materialize(near.select(*seekers.columns, "is_leaf"))
+        arrived = arrived.union(near.where("is_leaf").drop("is_leaf"))
+        halves = F.expr("explode(array(cell || '0', cell || '1'))")
+        seekers = near.where("NOT is_leaf").drop("is_leaf").withColumn("cell", halves)
+    return arrived
 
 
 def nearest_neighbours(
@@ -127,42 +87,31 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each point's `count` nearest others, by Euclidean distance and then by id.
 
-    `points` has a unique `id` and a `vector` of doubles. The result has `id`,
+    `points` has a unique `id` and a `vector` of finite doubles. The result has `id`,
     `peer_rank` (from 1), `peer` and `distance`.
     """
     # A point is among its own nearest, so one more is searched for and it is taken out last.
     wanted = count + 1
     points = materialize(points)
-    total = points.count()
-    depth = min(MAX_DEPTH, math.ceil(math.log2(max(1, total / points_per_cell))))
-    sample = np.empty((0, dimensions))
-    if depth:
-        coordinates = points.selectExpr(*(f"vector[{axis}]" for axis in range(dimensions)))
-        sample = planning_sample(coordinates, total, max(_MIN_SAMPLE, _SAMPLE_PER_CELL << depth))
-    cells = _Cells.plan(np.unique(sample, axis=0), depth)
-
-    @F.arrow_udf("BIGINT")
-    def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.homes(_matrix(vectors, dimensions)))
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def within_reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        return cells.within_reach(_matrix(vectors, dimensions), radii.to_numpy())
-
     # Among copies of a point, only those with the least ids can be anyone's neighbour.
     candidates = top_per_key(points, ["vector"], ["id"], wanted, "copy_no")
-    placed = candidates.withColumn("cell", home("vector") if depth else F.lit(1).cast("bigint"))
-    residents = placed.selectExpr("cell AS home", "vector AS at", "id AS peer")
-    found = _search(placed.where("copy_no = 1"), residents, dimensions, wanted)
-    if depth:
-        found = materialize(found)
-        radius = F.expr(f"coalesce(get(peers, {wanted - 1}).distance, double('inf'))")
-        elsewhere = F.array_remove(within_reach("vector", radius), F.col("cell"))
-        visits = found.select(F.explode(elsewhere).alias("cell"), "vector")
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("peers"))), 1, wanted)
-        everywhere = found.union(_search(visits, residents, dimensions, wanted))
-        found = everywhere.groupBy("vector").agg(nearest.alias("peers"))
+    sites = candidates.groupBy("vector").agg(F.collect_list("id").alias("ids"))
+    levels, sites = _split(sites, dimensions, max(points_per_cell, wanted))
+    residents = sites.selectExpr("cell", "vector AS at", "explode(ids) AS peer")
+    distance = _length(dimensions, "vector[{0}] - at[{0}]")
+
+    def nearest(visits: DataFrame) -> DataFrame:
+        met = visits.join(residents, "cell").withColumn("distance", distance)
+        best = top_per_key(
+            met.where("distance <= radius"), ["vector"], ["distance", "peer"], wanted, "no"
+        )
+        peers = F.sort_array(F.collect_list(F.struct("distance", "peer")))
+        return best.groupBy("vector", "radius").agg(peers.alias("peers"))
 
+    seekers = nearest(sites.drop("ids")).selectExpr(
+        "vector", f"coalesce(get(peers, {wanted - 1}).distance, radius) AS radius"
+    )
+    found = nearest(_visits(seekers, levels, dimensions))
     others = f"slice(filter(peers, found -> found.peer != id), 1, {count})"
     return (
         join_lookup(points, found.select("vector", "peers"), ["vector"])

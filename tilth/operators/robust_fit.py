@@ -1,127 +1,80 @@
-"""A straight line per key under the Huber loss, by iteratively reweighted least squares.
+"""A straight line per key under the Huber loss, from aggregates over all of its points.
 
-A step needs only a few means over a key's points. A key of ordinary size takes
-all its steps inside one task. A larger key takes them there on a part of its
-points, which gives a good start; Spark then computes the means over all of its
-points, one pass per step, until the line is proven to be good for all of them.
+The search starts at the least-squares line. Each pass measures a few trial lines per
+key and keeps the best. The trials are a step of iteratively reweighted least squares,
+which never raises the loss, a longer such step, and a Newton step, which ends the
+search once it is known which points are outliers. No task holds a key's points.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import join_lookup
+from tilth.operators.keys import first_per_key
 from tilth.storage import materialize
 
-POINTS_PER_TASK = 30_000
 # A line is accepted once its loss is proven to be within this share of the least possible.
 TOLERANCE = 2e-4
 # A step that moves the line by less than this share of delta proves as much.
 _NEGLIGIBLE_STEP = 1e-5
-_MAX_STEPS = 20_000
-
-# Per point, `pull` is the residual clipped to [-delta, delta], `weight` is the pull
-# divided by the residual, and `slack` is how far the pull is from being clipped.
-# A step needs the means of these times powers of the centred x.
-_MEANS = {
-    f"{term}{power}": (term, power)
-    for term, powers in (("pull", 2), ("weight", 3), ("slack", 3))
-    for power in range(powers)
-}
-_FIT = "level DOUBLE, slope DOUBLE, mean_loss DOUBLE"
-
-
-def _balancing_line(means: Mapping, term: str) -> tuple:
-    """The line that, weighted by `term`, cancels the pulls: its level, slope and greatest size."""
-    total, x, xx = (means[f"{term}{power}"] for power in range(3))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        slope = (total * means["pull1"] - x * means["pull0"]) / (total * xx - x * x)
-        level = (means["pull0"] - slope * x) / total
-        size = np.maximum(abs(level + slope * means["low"]), abs(level + slope * means["high"]))
-    return level, slope, size
+_MAX_PASSES = 1_000
+
+# Per point, `pull` is the residual clipped to [-delta, delta], `weight` is the pull divided
+# by the residual, `slack` is how far the pull is from being clipped, and `inlier` is 1 if it
+# has slack. A step needs the means of these times powers of the centred x.
+_POWERS = {"pull": 2, "weight": 3, "slack": 3, "inlier": 3}
+# The trial steps: which balancing line to add, and how many times.
+_TRIALS = (("weight", 1), ("weight", 3), ("weight", 12), ("inlier", 1), ("inlier", 0.25))
+
+
+def _balancing_line(term: str) -> list[str]:
+    """The line that, weighted by `term`, cancels the pulls: its tilt, lift and greatest size."""
+    total, x, xx, tilt, lift = (f"{term}{part}" for part in (0, 1, 2, "_tilt", "_lift"))
+    return [
+        f"try_divide({total} * pull1 - {x} * pull0, {total} * {xx} - {x} * {x}) AS {tilt}",
+        f"try_divide(pull0 - {tilt} * {x}, {total}) AS {lift}",
+        f"greatest(abs({lift} + {tilt} * low), abs({lift} + {tilt} * high)) AS {term}_size",
+    ]
 
 
-def _step(means: Mapping, delta: float) -> tuple:
-    """The changes to level and slope, and whether the present line is already good enough.
+def _best_lines(points: DataFrame, trials: DataFrame, delta: float) -> DataFrame:
+    """Each key's trial of least loss, with its balancing lines and whether it `is_done`.
 
     If the pulls can be cancelled within the points' slack, the adjusted pulls
     are feasible for the dual problem, and the duality gap bounds the excess loss.
     """
-    lift, tilt, step_size = _balancing_line(means, "weight")
-    level, slope, slack_used = _balancing_line(means, "slack")
-    with np.errstate(invalid="ignore"):
-        gap = delta * (level * means["pull0"] + slope * means["pull1"]) / 2
-    is_proven = (slack_used <= 1) & (gap <= TOLERANCE * means["mean_loss"])
-    return lift, tilt, is_proven | (step_size <= _NEGLIGIBLE_STEP * delta)
-
-
-def _fit_in_memory(x: np.ndarray, y: np.ndarray, delta: float) -> dict[str, float]:
-    if x.min() == x.max():
-        return {"level": np.median(y), "slope": 0.0, "mean_loss": np.nan}
-    slope, level = np.polyfit(x, y, 1)
-    for _ in range(_MAX_STEPS):
-        residuals = y - level - slope * x
-        pull = residuals.clip(-delta, delta)
-        weight = delta / np.maximum(abs(residuals), delta)
-        terms = {"pull": pull, "weight": weight, "slack": delta - abs(pull)}
-        means = {name: np.mean(terms[term] * x**power) for name, (term, power) in _MEANS.items()}
-        loss = np.mean(pull * (residuals - pull / 2))
-        lift, tilt, is_done = _step(dict(means, mean_loss=loss, low=x.min(), high=x.max()), delta)
-        if is_done:
-            return {"level": level, "slope": slope, "mean_loss": loss}
-        level, slope = level + lift, slope + tilt
-    raise RuntimeError(f"a fit did not converge in {_MAX_STEPS} steps")
-
-
-def _fit_by_passes(points: DataFrame, lines: DataFrame, delta: float) -> DataFrame:
-    """Step the `lines` that are not `is_done`, over all of their `points`, until none is left."""
     terms = [
         "y - level - slope * x AS residual",
         f"least(greatest(residual, -{delta}D), {delta}D) AS pull",
         f"{delta}D / greatest(abs(residual), {delta}D) AS weight",
         f"{delta}D - abs(pull) AS slack",
+        "sign(slack) AS inlier",
+    ]
+    means = [
+        f"avg({' * '.join([term, *'x' * power])}) AS {term}{power}"
+        for term, powers in _POWERS.items()
+        for power in range(powers)
     ]
-    means = [f"avg({term} * pow(x, {power})) AS {name}" for name, (term, power) in _MEANS.items()]
     means += ["avg(pull * (residual - pull / 2)) AS mean_loss", "min(x) AS low", "max(x) AS high"]
-    columns = lines.columns
-
-    def advance(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for keys in batches:
-            lift, tilt, is_done = _step(keys, delta)
-            yield keys.assign(
-                level=keys.level + lift.mask(is_done, 0),
-                slope=keys.slope + tilt.mask(is_done, 0),
-                is_done=is_done,
-            )[columns]
-
-    for _ in range(_MAX_STEPS):
-        lines = materialize(lines)
-        if lines.where("NOT is_done").isEmpty():
-            return lines
-        stepped = (
-            join_lookup(points, lines.where("NOT is_done"), ["key"])
-            .withColumn("x", F.expr("x - centre"))
-            .selectExpr("*", *terms)
-            .groupBy("key", "points", "centre", "level", "slope")
-            .agg(*map(F.expr, means))
-            .mapInPandas(advance, ", ".join(f"{name} {kind}" for name, kind in lines.dtypes))
-        )
-        lines = lines.where("is_done").unionByName(stepped)
-    raise RuntimeError(f"a fit did not converge in {_MAX_STEPS} steps")
+    measured = (
+        join_lookup(points, trials, ["key"])
+        .selectExpr("key", "centre", "x - centre AS x", "y", "posexplode(lines) AS (trial, line)")
+        .select("*", "line.*")
+        .selectExpr("*", *terms)
+        .groupBy("key", "centre", "trial", "level", "slope")
+        .agg(F.count("*").alias("points"), *map(F.expr, means))
+    )
+    steps = [column for term in ("weight", "slack", "inlier") for column in _balancing_line(term)]
+    gap = f"{delta} * (slack_lift * pull0 + slack_tilt * pull1) / 2"
+    is_proven = f"coalesce(slack_size <= 1 AND {gap} <= {TOLERANCE} * mean_loss, false)"
+    is_done = f"{is_proven} OR zeroifnull(weight_size) <= {_NEGLIGIBLE_STEP * delta} AS is_done"
+    return first_per_key(measured, ["key"], ["mean_loss"]).selectExpr("*", *steps, is_done)
 
 
 def huber_lines(
-    rows: DataFrame,
-    key: str,
-    x: str,
-    y: str,
-    delta: float,
-    min_points: int = 2,
-    points_per_task: int = POINTS_PER_TASK,
+    rows: DataFrame, key: str, x: str, y: str, delta: float, min_points: int = 2
 ) -> DataFrame:
     """Per key with `min_points` and two different x: `points`, `intercept`, `slope`, `mean_loss`.
 
@@ -131,30 +84,33 @@ def huber_lines(
     points = rows.selectExpr(
         f"{key} AS key", f"double({x}) AS x", f"double({y}) AS y", "xxhash64(*) AS lot"
     )
-    keys = materialize(
+    trials = (
         points.groupBy("key")
         .agg(
-            F.count("*").alias("points"),
             F.avg("x").alias("centre"),
-            F.expr("min(x) < max(x) AS x_varies"),
-            F.min("lot").alias("first_lot"),
+            F.expr("array(struct(avg(y) AS level, regr_slope(y, x) AS slope)) AS lines"),
+            F.expr(f"count(*) >= {min_points} AND min(x) < max(x) AS can_fit"),
         )
-        .where(f"points >= {min_points} AND x_varies")
+        .where("can_fit")
     )
-
-    def fit_group(group: pa.Table) -> pa.Table:
-        fit = _fit_in_memory(group["x"].to_numpy(), group["y"].to_numpy(), delta)
-        return pa.table({"key": group["key"][:1], **{name: [value] for name, value in fit.items()}})
-
-    starts = (
-        join_lookup(points, keys, ["key"])
-        .where(f"double(lot) - first_lot <= pow(2, 64) * {points_per_task} / points")
-        .selectExpr("key", "x - centre AS x", "y")
-        .groupBy("key")
-        .applyInArrow(fit_group, f"key {points.schema['key'].dataType.simpleString()}, {_FIT}")
-        .join(keys.select("key", "points", "centre"), "key")
-        .withColumn("is_done", F.col("points") <= points_per_task)
-    )
-    return _fit_by_passes(points, starts, delta).selectExpr(
-        f"key AS {key}", "points", "level - slope * centre AS intercept", "slope", "mean_loss"
+    next_lines = ", ".join(
+        f"struct(level + {times} * zeroifnull({term}_lift) AS level,"
+        f" slope + {times} * zeroifnull({term}_tilt) AS slope)"
+        for term, times in _TRIALS
     )
+    done = []
+    for _ in range(_MAX_PASSES):
+        best = materialize(_best_lines(points, trials, delta))
+        done.append(best.where("is_done"))
+        trials = best.where("NOT is_done").selectExpr(
+            "key", "centre", f"array({next_lines}) AS lines"
+        )
+        if trials.isEmpty():
+            return reduce(DataFrame.union, done).selectExpr(
+                f"key AS {key}",
+                "points",
+                "level - slope * centre AS intercept",
+                "slope",
+                "mean_loss",
+            )
+    raise RuntimeError(f"a fit did not converge in {_MAX_PASSES} passes")

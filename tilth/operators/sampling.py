@@ -1,23 +1,13 @@
-"""Samples: a bounded one to plan a job with, and a repeatable one per key."""
+"""A repeatable sample per key."""
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.keys import top_per_key
 
 
-def planning_sample(points: DataFrame, total: int, limit: int) -> np.ndarray:
-    """At most `limit` of the `total` rows of numeric columns, as a matrix in sorted order."""
-    drawn = points.sample(min(1.0, limit / max(total, 1)), seed=0).limit(limit).toArrow()
-    if not len(drawn):
-        drawn = points.limit(limit).toArrow()
-    matrix = np.column_stack([column.to_numpy() for column in drawn.columns])
-    return matrix[np.lexsort(matrix.T[::-1])]
-
-
 def sample_per_key(
     rows: DataFrame, key: str, identity: Sequence[str], size: int, seed: int = 0
 ) -> DataFrame:
