@@ -1,5 +1,7 @@
 """Fitted models, against brute force or on held-out data."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -119,16 +121,17 @@ def test_humidity_lines_have_the_least_huber_loss(spark, data_dir):
         _assert_best_line(line, own.temperature.to_numpy(), own.humidity.to_numpy())
 
 
-@pytest.mark.parametrize("points_per_task", [100, 10_000])
-def test_a_key_too_large_for_a_task_gets_as_good_a_line(spark, points_per_task):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_key_spread_over_tasks_gets_as_good_a_line(large_scale, partitions):
     draw = np.random.default_rng(0)
     x = draw.uniform(15, 45, 600)
     spiked = 60 - x + draw.normal(size=600) + 25 * ((x > 38) & (draw.random(600) < 0.3))
     points = {"spiked": (x, spiked), "exact": (x, 3 + x / 2), "small": (x[:50], spiked[:50])}
+    points["scattered"] = (x[:30], draw.uniform(10, 50, 30))
     rows = [(key, *point) for key, both in points.items() for point in zip(*both)]
     rows += [("vertical", 20.0, float(no)) for no in range(200)]
-    table = frame(spark, "name STRING, x DOUBLE, y DOUBLE", rows)
-    lines = huber_lines(table, "name", "x", "y", 2, points_per_task=points_per_task).collect()
+    table = frame(large_scale, "name STRING, x DOUBLE, y DOUBLE", rows).repartition(partitions)
+    lines = huber_lines(table, "name", "x", "y", 2).collect()
     assert sorted(line.name for line in lines) == sorted(points)
     for line in lines:
         _assert_best_line(line, *points[line.name])
@@ -184,8 +187,15 @@ def test_the_forecast_covers_every_hour_of_every_known_category(spark, data_dir)
     assert result.to_pandas().forecast_quantity.between(0, 1e9).all()
 
 
-def test_the_forecast_beats_the_previous_day_without_seeing_the_future(spark, medium_dir):
+@pytest.mark.parametrize("history", ["whole", "stray dates", "partial first day"])
+def test_the_forecast_beats_the_previous_day_without_seeing_the_future(spark, medium_dir, history):
     sales = read_dataset(spark, medium_dir, "sales_transactions")
+    if history == "partial first day":
+        sales = sales.where(F.col("inserted_at") >= shop.FORECAST_DAY - timedelta(hours=57))
+    if history != "whole":
+        strays = [shop.FORECAST_DAY - timedelta(days=days) for days in (2.99, 4, 9, 39, 20_500)]
+        one_sale = sales.where("quantity = 1").limit(1)
+        sales = sales.union(one_sale.withColumn("inserted_at", F.explode(F.lit(strays))))
     result, blind = (
         to_pandas(forecast_next_day(rows, shop.FORECAST_DAY).sort("category", "hour_start"))
         for rows in (sales, sales.where(F.col("inserted_at") < shop.FORECAST_DAY))

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,17 +11,32 @@ from tilth.functions.times import DAY_MS, HOUR_MS, part_of_day, period_start, to
 from tilth.operators.rules import HEAT_LIMIT
 from tilth.storage import materialize
 
-# A category's own daily profile counts as much as the shop's once it has sold this many units.
-PROFILE_PRIOR_UNITS = 100_000
+# A category's own daily profile counts as much as the shop's once it sells this many a day.
+PROFILE_PRIOR_UNITS = 30_000
+HISTORY_DAYS = 28
+# The records are taken to begin where this share of the history's units is reached.
+_STRAY_SHARE = 0.01
+
+
+def _day_weights(shop_units: np.ndarray) -> np.ndarray:
+    """How much each past day counts for each hour of the day, from the units by day and hour.
+
+    A day counts by its volume, so a stray date hardly does. The hours before the
+    records begin count only where no other day has that hour.
+    """
+    sold_before = shop_units.cumsum().reshape(shop_units.shape) - shop_units
+    has_begun = sold_before > _STRAY_SHARE * shop_units.sum()
+    weights = shop_units.sum(axis=1, keepdims=True) * (has_begun | ~has_begun.any(axis=0))
+    return weights / np.maximum(weights.sum(axis=0), 1)
 
 
 def forecast_next_day(sales: DataFrame, day_start: datetime) -> DataFrame:
     """Forecast each category's units in the 24 hours from `day_start`, from the sales before it.
 
-    The forecast is the category's mean daily units, spread over the hours by a
-    blend of its own daily profile and that of the whole shop. Returns and bulk
-    orders are left out. The actual units of each hour, and of the hour a day
-    earlier, are given for comparison.
+    The forecast is the category's units on a typical one of the last `HISTORY_DAYS`
+    days, spread over the hours by a blend of its own daily profile and that of the
+    whole shop. Returns and bulk orders are left out. The actual units of each hour,
+    and of the hour a day earlier, are given for comparison.
     """
     start_ms = to_micros(day_start) // 1000
     if start_ms % HOUR_MS:
@@ -33,10 +49,15 @@ def forecast_next_day(sales: DataFrame, day_start: datetime) -> DataFrame:
         .withColumn("day_no", F.expr(f"floor((hour_start - {start_ms}) / {DAY_MS})"))
     )
     history = hourly.where("day_no < 0")
-    days, *shop_profile = history.selectExpr(
-        "size(collect_set(day_no))",
-        *(f"sum(IF(hour_no = {no}, units, 0)) / sum(units)" for no in range(24)),
-    ).first()
+    shop_units = np.zeros((HISTORY_DAYS, 24))
+    recent = history.where(F.col("day_no") >= -HISTORY_DAYS)
+    for day_no, hour_no, sold in recent.groupBy("day_no", "hour_no").sum("units").collect():
+        shop_units[day_no, hour_no] = sold
+    weights = _day_weights(shop_units)
+    typical = (weights * shop_units).sum(axis=0)
+    shop_profile = (typical / (typical.sum() or 1)).tolist()
+    listed = ", ".join(f"{weight!r}D" for weight in weights.ravel().tolist())
+    weight = f"get(array({listed}), try_cast((day_no + {HISTORY_DAYS}) * 24 + hour_no AS INT))"
 
     units = (
         history.select("category")
@@ -47,7 +68,7 @@ def forecast_next_day(sales: DataFrame, day_start: datetime) -> DataFrame:
         .agg(
             F.expr("sum(IF(day_no = 0, units, 0)) AS actual_quantity"),
             F.expr("sum(IF(day_no = -1, units, 0)) AS previous_day_quantity"),
-            F.expr("sum(IF(day_no < 0, units, 0)) AS learned"),
+            F.expr(f"zeroifnull(sum(units * {weight})) AS learned"),
         )
     )
     learned_in_all = F.sum("learned").over(Window.partitionBy("category"))
@@ -60,7 +81,7 @@ def forecast_next_day(sales: DataFrame, day_start: datetime) -> DataFrame:
         F.expr(f"{start_ms}L + hour_no * {HOUR_MS} AS hour_start"),
         "actual_quantity",
         "previous_day_quantity",
-        (share * learned_in_all / max(days, 1)).alias("forecast_quantity"),
+        (share * learned_in_all).alias("forecast_quantity"),
     )
 
 
