@@ -10,6 +10,7 @@ import pytest
 from tests.helpers import Crash, CrashAfter, Inbox, at, expect_crash, frame, tuples
 from tilth.analytics.alert_store import apply_repairs, plan_repairs
 from tilth.flows import DeliveryMismatch, SensorFlow
+from tilth.plans.records import dedupe_sales_stream
 from tilth.schemas import ALERT, POSITION, RAW_SALE, READING, STORED_SALE
 from tilth.sources.datasets import read_dataset
 from tilth.sources.documents import DocumentStore
@@ -204,6 +205,19 @@ def test_deduplication_keeps_its_state_through_a_crash(spark, tmp_path, run):
     inbox.send({"transaction_id": "a", "record_ts": at(days=400)}, {"transaction_id": "b"}, {})
     finish(relay.start_deduplication(records, key, unique, run))
     assert tuples(unique.read(spark), "log_offset") == [(1,), (2,), (4,), (5,)]
+    state = spark.read.format("statestore").load(f"{run.checkpoint}/query")
+    assert "product_id" not in state.schema.simpleString()
+
+
+def test_a_log_of_one_partition_is_deduplicated_in_several_batches(spark, tmp_path):
+    inbox = Inbox(tmp_path, "sales_feed")
+    inbox.send(*({"transaction_id": name, "inserted_at": at()} for name in "abbacd"))
+    (tmp_path / "sales_feed.parquet").symlink_to(inbox.folder)
+    dedupe_sales_stream(spark, str(tmp_path), f"{tmp_path}/job")
+    commits = FileTopic(f"{tmp_path}/job/unique").read(spark).groupBy("commit_id")
+    assert [
+        sorted(row[1]) for row in tuples(commits.agg({"log_offset": "collect_list"}))
+    ] == [[0, 1], [4, 5]]
 
 
 def test_rekeying_resumes_without_doubling(spark, tmp_path, run):

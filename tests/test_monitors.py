@@ -1,10 +1,12 @@
 """The stateful watches, batch by batch. Every batch is a full stop and a restart."""
 
+import random
 from functools import partial
 
 import pytest
 
 from tests.helpers import START, CrashAfter, Inbox, at, expect_crash, tuples
+from tilth.operators.frames import read_frames
 from tilth.operators.keys import last_per_key
 from tilth.schemas import POSITION, READING
 from tilth.sources.topics import COMMIT_ID, FileTopic
@@ -73,6 +75,24 @@ def test_a_cooldown_may_be_shorter_than_a_minute(feeder, output):
     assert tuples(notified, "log_offset", "suppressed_before") == [(0, 0), (2, 1), (4, 1)]
 
 
+def test_a_key_with_nine_tenths_of_the_alerts_is_throttled_across_tasks(
+    large_scale, tmp_path, run, output
+):
+    draw, inbox = random.Random(0), Inbox(tmp_path, "alert_log")
+    seconds = sorted(draw.randrange(100_000) for _ in range(3_000))
+    sensors = draw.choices(["busy", "a", "b"], [90, 9, 1], k=len(seconds))
+    expected, standings = [], {}
+    for offset, (second, sensor) in enumerate(zip(seconds, sensors)):
+        due, suppressed = standings.get(sensor, (0, 0))
+        standings[sensor] = (due, suppressed + 1) if second < due else (second + 3_600, 0)
+        expected += [] if second < due else [(offset, suppressed)]
+    alerts = [hot(0, sensor=sensor, record_ts=at(seconds=s)) for s, sensor in zip(seconds, sensors)]
+    for batch in (alerts[:2_000], alerts[2_000:2_010], alerts[2_010:]):
+        inbox.send(*batch)
+        finish(start_cooldown(inbox.source.stream(large_scale), output, run))
+    assert tuples(output.read(large_scale), "log_offset", "suppressed_before") == expected
+
+
 def test_a_dryness_alarm_does_not_flap_near_its_limit(feeder, output):
     deliver = feeder("sensor_telemetry", alarms.start_dryness_alarms, output)
     readings = [record(no, humidity=h) for no, h in enumerate([30, 20, 19.9, 21, 19, 22, 21, 5])]
@@ -138,6 +158,14 @@ def test_a_later_dryness_alert_improves_a_published_match(feeder, output):
     assert matches(deliver(dry(25), dry(90))) == [(20, 25), (100, 90)]
 
 
+def test_one_old_alert_republishes_only_its_neighbours(feeder, output):
+    deliver = feeder("alert_log", incidents.start_stress_matching, output)
+    earlier = deliver(hot(-1), hot(5, sensor="other"), hot(60), hot(3_000), hot(6_000)).count()
+    versions = deliver(dry(2), hot(9_000))
+    assert versions.count() == earlier + 2
+    assert tuples(versions.where("dry_at IS NOT NULL"), minute_of("record_ts")) == [(-1,)]
+
+
 def test_an_older_reading_never_revives_a_sensor_that_signed_off(feeder, tmp_path):
     table = serving.sensor_state_table(f"{tmp_path}/table")
     deliver = feeder("sensor_telemetry", serving.start_sensor_state, table)
@@ -145,3 +173,13 @@ def test_an_older_reading_never_revives_a_sensor_that_signed_off(feeder, tmp_pat
     deliver(record(1, **measures), record(5, None, record_key="s"))
     assert tuples(deliver(record(4, **measures)), "sensor_id", "is_deleted") == [("s", True)]
     assert tuples(deliver(record(6, **measures)), "is_deleted", "is_alerting") == [(False, True)]
+
+
+def test_an_unreadable_frame_does_not_sign_its_sensor_off(spark, tmp_path, run):
+    """The junk byte is made up; a frame without a value is a real sign-off."""
+    inbox = Inbox(tmp_path, "telemetry_frames")
+    table = serving.sensor_state_table(f"{tmp_path}/table")
+    inbox.send({"record_key": "garbled", "frame_bytes": b"\x07"}, {"record_key": "gone"})
+    readings = read_frames(inbox.source.stream(spark), "frame_bytes", {1: READING}, READING)
+    finish(serving.start_sensor_state(readings, table, run))
+    assert tuples(table.read(spark), "sensor_id", "is_deleted") == [("gone", True)]

@@ -14,7 +14,7 @@ from tilth.schemas import POSITION, RAW_SALE, STORED_SALE
 from tilth.sources.datasets import dataset, read_dataset
 from tilth.sources.files import write_table
 from tilth.sources.keyed_table import KeyedTable
-from tilth.sources.replay import Replay, in_order_of
+from tilth.sources.replay import Replay, in_position_order
 from tilth.sources.tables import SALES_TABLE
 from tilth.sources.topics import FileTopic, TopicFolder
 from tilth.storage import new_workspace
@@ -45,11 +45,14 @@ def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_transform_chain(
-    spark: SparkSession, data_dir: str, transforms: Sequence[Transform] = SALES_FEED_TRANSFORMS
+    spark: SparkSession,
+    data_dir: str,
+    transforms: Sequence[Transform] = SALES_FEED_TRANSFORMS,
+    destination: str | None = None,
 ) -> DataFrame:
     """Give polled rows their key and destination, and quarantine those without a payload."""
     filled, empty = screen(read_dataset(spark, data_dir, "polled_records"), required("payload"))
-    empty.write.parquet(f"{new_workspace(spark, 'transform-chain')}/quarantine")
+    empty.write.parquet(f"{destination or new_workspace(spark, 'transform-chain')}/quarantine")
     records = filled.select("topic", "polled_at", "payload.*")
     transformed = apply_transforms(records, transforms)
     return transformed.select("topic", "record_key", "polled_at", *STORED_SALE.names)
@@ -71,14 +74,16 @@ def route_by_pattern(spark: SparkSession, data_dir: str, route: Route = SHOP_ROU
     )
 
 
-def upsert_polled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_polled_rows(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Merge two loads of polled rows into a replica with the newest version of each row."""
-    workspace = new_workspace(spark, "replica")
+    destination = destination or new_workspace(spark, "replica")
     rows = read_dataset(spark, data_dir, "polled_records").select("topic", "payload.*", "polled_at")
     complete, incomplete = screen(rows, required(*STORED_SALE.names))
-    incomplete.write.parquet(f"{workspace}/quarantine")
+    incomplete.write.parquet(f"{destination}/quarantine")
     replica = KeyedTable(
-        f"{workspace}/table",
+        f"{destination}/table",
         key=["topic", *SALES_TABLE.primary_key],
         version=["polled_at", "price", "quantity", "product_id", "category"],
         cluster_by=f"unix_millis(inserted_at) DIV {DAY_MS}",
@@ -118,7 +123,7 @@ def dedupe_sales_stream(
     workspace = workspace or new_workspace(spark, "deduplication")
     unique, run = FileTopic(f"{workspace}/unique"), Run(f"{workspace}/progress")
     feed, key = dataset(data_dir, "sales_feed"), SALES_TABLE.primary_key
-    replay = Replay(spark, feed, in_order_of("log_partition"), workspace, parts=2)
+    replay = Replay(spark, feed, in_position_order, workspace, parts=2)
     run_replay(replay, lambda records: relay.start_deduplication(records, key, unique, run))
     published = unique.read(spark)
     return published.select(*POSITION, "record_ts", *key, "product_id", "category", "quantity")

@@ -1,126 +1,88 @@
 """Throttling alerts to one notification per sensor, alert type and cooldown.
 
-Whether an alert is notified depends on when the previous notification was, so
-the choice cannot be made in parallel. It needs only the distinct instants at
-which alerts occurred, though. Spark reduces the alerts to those instants and
-sorts them into one array per key and minute; the sequential step then skips
-through a key's arrays by binary search, holding one Arrow batch at a time.
+Whether an alert is notified depends on when the previous notification was, yet no
+task walks through a key's alerts. Every instant finds, in parallel, its successor:
+the first instant at least a cooldown later. The notifications are the chain of
+successors from the key's start, which pointer doubling follows in a number of
+passes that grows with the logarithm of its length.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import batched, groupby
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
-from tilth.functions.times import HOUR_MS, MINUTE_MS, floor_to
+from tilth.functions.times import HOUR_MS
+from tilth.operators.joins import join_lookup
+from tilth.operators.series import Series
 from tilth.schemas import POSITION
 from tilth.sources.topics import Destination
-from tilth.storage import cached
+from tilth.storage import materialize
 from tilth.streaming.carry import CarriedTable, with_carried
 from tilth.streaming.runner import Run, start
 
 _KEY = ["sensor_id", "alert_type"]
-_OUTPUT_BATCH_ROWS = 10_000
-
-# A notification, or (with `is_carried`) where a key stands: the position of its
-# last alert, the time of its last notification and the alerts suppressed since.
-_OUTCOME = pa.schema(
-    {
-        "sensor_id": pa.string(),
-        "alert_type": pa.string(),
-        "log_partition": pa.int64(),
-        "log_offset": pa.int64(),
-        "notified_us": pa.int64(),
-        "suppressed": pa.int64(),
-        "is_carried": pa.bool_(),
-    }
-)
-
-
-@dataclass(frozen=True)
-class _Minute:
-    """One key's alerts in one minute, per distinct instant; empty for a key's carried row."""
-
-    key: tuple[str, str]
-    times_us: np.ndarray
-    counts: np.ndarray
-    first_positions: np.ndarray
-    last_position: tuple[int, int]
-    carried: tuple[int, int] | None
-
-
-def _minutes(alerts: DataFrame) -> DataFrame:
-    position = F.struct(*POSITION)
-    instants = alerts.groupBy(*_KEY, F.unix_micros("record_ts").alias("time_us")).agg(
-        F.count("*").alias("alerts"),
-        F.min(position).alias("first"),
-        F.max(position).alias("last"),
+_INSTANT = [*_KEY, "time_us"]
+
+# Where a key stands: its last notification, the alerts suppressed since, and its last alert.
+_STANDING = """sensor_id STRING, alert_type STRING, notified_us BIGINT, suppressed BIGINT,
+    log_partition BIGINT, log_offset BIGINT"""
+
+
+def _instants(alerts: DataFrame, standings: DataFrame | None) -> DataFrame:
+    """Per key and instant, the number of `alerts` and their `first` and `last` position.
+
+    A key's last notification is its earliest instant, which `is_carried`, and takes in
+    the alerts suppressed since as well as any that come out of order before it.
+    """
+    events = alerts.select(
+        *_KEY,
+        F.unix_micros("record_ts").alias("time_us"),
+        F.struct(*POSITION).alias("position"),
+        F.lit(1).alias("alerts"),
     )
-    instant = F.struct("time_us", "alerts", "first.log_partition", "first.log_offset")
-    return (
-        instants.groupBy(*_KEY, floor_to("time_us", 1000 * MINUTE_MS).alias("minute"))
-        .agg(
-            F.sort_array(F.collect_list(instant)).alias("instants"),
-            F.max_by("last", "time_us").alias("last"),
+    if standings is not None:
+        events = join_lookup(events, standings.select(*_KEY, "notified_us"), _KEY, "left")
+        events = with_carried(
+            events.withColumn("time_us", F.greatest("time_us", "notified_us")),
+            standings.selectExpr(*_KEY, "notified_us AS time_us", "suppressed + 1 AS alerts"),
         )
-        .select(*_KEY, "minute", "instants", "last.*")
-        .withColumns({name: F.lit(None).cast("bigint") for name in ("notified_us", "suppressed")})
+    return events.groupBy(*_INSTANT).agg(
+        F.sum("alerts").alias("alerts"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.bool_or(F.isnull("position")).alias("is_carried"),
     )
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[_Minute]:
-    for batch in batches:
-        instants = batch["instants"]
-        fields = (field.to_numpy() for field in instants.flatten().flatten())
-        times, counts, partitions, offsets = fields
-        positions = np.column_stack([partitions, offsets])
-        ends = np.cumsum(instants.value_lengths().fill_null(0).to_numpy()).tolist()
-        rows = batch.drop_columns(["instants"]).to_pylist()
-        for row, begin, end in zip(rows, [0, *ends], ends):
-            yield _Minute(
-                key=(row["sensor_id"], row["alert_type"]),
-                times_us=times[begin:end],
-                counts=counts[begin:end],
-                first_positions=positions[begin:end],
-                last_position=(row["log_partition"], row["log_offset"]),
-                carried=None if begin < end else (row["notified_us"], row["suppressed"]),
-            )
-
-
-def _throttle_key(key: tuple, minutes: Iterable[_Minute], cooldown_us: int) -> Iterator[tuple]:
-    notified_us, suppressed = None, 0
-    for minute in minutes:
-        if minute.carried is not None:
-            notified_us, suppressed = minute.carried
-        at = 0
-        while at < len(minute.times_us):
-            if notified_us is not None:
-                due = int(minute.times_us.searchsorted(notified_us + cooldown_us))
-                suppressed += int(minute.counts[at:due].sum())
-                at = due
-            if at < len(minute.times_us):
-                notified_us = int(minute.times_us[at])
-                yield *key, *minute.first_positions[at].tolist(), notified_us, suppressed, False
-                suppressed = int(minute.counts[at]) - 1
-                at += 1
-    yield *key, *minute.last_position, notified_us, suppressed, True
-
-
-def _throttle(batches: Iterable[pa.RecordBatch], cooldown_us: int) -> Iterator[pa.RecordBatch]:
-    outcomes = (
-        outcome
-        for key, minutes in groupby(_unpack(batches), lambda minute: minute.key)
-        for outcome in _throttle_key(key, minutes, cooldown_us)
+def _with_successors(instants: DataFrame, cooldown_us: int) -> DataFrame:
+    """Each instant with its `successor`, and the key's alerts `remaining` from it on."""
+    # Going back in time, a question posed a cooldown after an instant has just passed its answer.
+    events = instants.selectExpr(
+        *_INSTANT,
+        f"stack(2, -time_us, false, alerts, -time_us - {cooldown_us}, true, 0L)"
+        " AS (age, asks, alerts)",
+    )
+    passed = Series.balanced(events, _KEY, ["age", "asks"]).with_running(
+        soonest=(F.min, F.expr("IF(asks, NULL, time_us)")), remaining=(F.sum, F.col("alerts"))
     )
-    for rows in batched(outcomes, _OUTPUT_BATCH_ROWS):
-        yield pa.record_batch(list(zip(*rows)), schema=_OUTCOME)
+    return passed.rows.groupBy(*_INSTANT).agg(
+        F.expr("max(IF(asks, soonest, NULL)) AS successor"), F.max("remaining").alias("remaining")
+    )
+
+
+def _chains(linked: DataFrame) -> DataFrame:
+    """The instants that successors lead to from each key's earliest, that one included."""
+    reached = linked.groupBy(*_KEY).agg(F.min("time_us").alias("time_us"))
+    jumps = linked.where("successor IS NOT NULL").selectExpr(*_INSTANT, "successor AS target")
+    while True:
+        further = materialize(jumps.join(reached, _INSTANT).selectExpr(*_KEY, "target AS time_us"))
+        if further.isEmpty():
+            return reached
+        reached = reached.union(further)
+        doubled = jumps.toDF(*_INSTANT, "via").join(
+            jumps.toDF(*_KEY, "via", "target"), [*_KEY, "via"]
+        )
+        jumps = materialize(doubled.select(*_INSTANT, "target"))
 
 
 def start_cooldown(
@@ -133,29 +95,33 @@ def start_cooldown(
     """
     if cooldown_ms <= 0:
         raise ValueError(f"the cooldown must be positive, not {cooldown_ms}")
-    standings = CarriedTable(f"{run.checkpoint}/standings")
-    outcome_schema = from_arrow_schema(_OUTCOME)
+    saved = CarriedTable(f"{run.checkpoint}/standings")
 
     def handle(batch: DataFrame, commit_id: str) -> None:
-        batch = batch.distinct()
-        carried = standings.before(batch.sparkSession, commit_id, outcome_schema)
-        if carried is not None:
+        batch, active, quiet = batch.distinct(), None, None
+        standings = saved.before(batch.sparkSession, commit_id, _STANDING)
+        if standings is not None:
             # In this order, only copies of a key's last alert can fall into the next batch.
-            batch = batch.join(carried, list(POSITION), "left_anti")
-        outcomes = (
-            with_carried(_minutes(batch), carried)
-            .repartition(*_KEY)
-            .sortWithinPartitions(*_KEY, F.asc_nulls_first("minute"))
-            .mapInArrow(partial(_throttle, cooldown_us=1000 * cooldown_ms), outcome_schema)
+            batch = batch.join(standings, list(POSITION), "left_anti")
+            keys = batch.select(*_KEY).distinct()
+            active, quiet = (standings.join(keys, _KEY, how) for how in ("left_semi", "left_anti"))
+        instants = materialize(_instants(batch, active))
+        linked = materialize(_with_successors(instants, 1000 * cooldown_ms))
+        chain = materialize(linked.join(_chains(linked), _INSTANT).join(instants, _INSTANT))
+
+        previous = chain.selectExpr(*_KEY, "successor AS time_us", "remaining AS remained")
+        notified = chain.where("NOT is_carried").join(previous, _INSTANT, "left").selectExpr(
+            "first.*",
+            *_KEY,
+            "timestamp_micros(time_us) AS record_ts",
+            "zeroifnull(remained - remaining - 1) AS suppressed_before",
+        )
+        notifications.publish(notified, commit_id)
+
+        newest = instants.dropna().groupBy(*_KEY).agg(F.max_by("last", "time_us").alias("newest"))
+        ends = chain.where("successor IS NULL").join(newest, _KEY).selectExpr(
+            *_KEY, "time_us AS notified_us", "remaining - 1 AS suppressed", "newest.*"
         )
-        with cached(outcomes):
-            notified = outcomes.where("NOT is_carried").selectExpr(
-                *POSITION,
-                *_KEY,
-                "timestamp_micros(notified_us) AS record_ts",
-                "suppressed AS suppressed_before",
-            )
-            notifications.publish(notified, commit_id)
-            standings.save(outcomes.where("is_carried"), commit_id)
+        saved.save(with_carried(ends, quiet), commit_id)
 
     return start(alerts.dropna(subset=_KEY).select(*POSITION, *_KEY, "record_ts"), handle, run)

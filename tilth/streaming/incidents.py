@@ -2,25 +2,27 @@
 
 Neither job drops an alert as late. Both publish changelogs: when a late alert
 changes an earlier answer, the new version follows under a later commit id.
-Each batch looks back only at the stretch of time that its own alerts can reach.
+Each batch looks back only at the days and sensors that its own alerts can reach.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType
 
-from tilth.functions.times import MINUTE_MS
+from tilth.functions.times import MINUTE_MS, epoch_day, floor_to
 from tilth.operators.gaps import activity_spans, with_session_numbers
+from tilth.operators.joins import join_lookup
 from tilth.operators.keys import last_per_key
 from tilth.operators.nearest import with_nearest_time
 from tilth.operators.rules import DRYNESS_RULE, HEAT_RULE
 from tilth.schemas import POSITION, record
 from tilth.session import concurrently
-from tilth.sources.topics import COMMIT_ID, Destination, FileTopic, Topic
+from tilth.sources.topics import COMMIT_ID, Destination
 from tilth.storage import cached
-from tilth.streaming.relay import first_arrivals
-from tilth.streaming.runner import LARGE_STATE, Run, start, start_stateful
+from tilth.streaming.carry import DailyHistory, with_carried
+from tilth.streaming.relay import start_first_arrivals
+from tilth.streaming.runner import Run, start
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 STRESS_TOLERANCE_MS = 10 * MINUTE_MS
@@ -71,7 +73,7 @@ def _session_versions(spans: DataFrame) -> DataFrame:
 
 
 def start_sessions(
-    alerts: DataFrame, sessions: Topic, run: Run, gap_ms: int = SESSION_GAP_MS
+    alerts: DataFrame, sessions: Destination, run: Run, gap_ms: int = SESSION_GAP_MS
 ) -> StreamingQuery:
     """Group each sensor's alerts into sessions that end after more than `gap_ms` of quiet.
 
@@ -82,28 +84,40 @@ def start_sessions(
     gap_us = 1000 * gap_ms
     counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in _COUNTS.items()]
 
+    history = DailyHistory(f"{run.checkpoint}/sessions")
+
+    def day_of(micros: Column) -> Column:
+        return epoch_day(F.floor(micros / 1000))
+
+    def within_reach(spans: DataFrame, commit_id: str) -> DataFrame | None:
+        """The known sessions that `spans` may join. Versions are filed under the day they end."""
+        spark, days = spans.sparkSession, history.days(spans.sparkSession)
+        reach = spans.groupBy("sensor_id").agg(
+            (F.min("first") - gap_us).alias("earliest"), (F.max("last") + gap_us).alias("latest")
+        )
+        first_day = reach.agg(day_of(F.min("earliest"))).first()[0] if days else None
+        days = [] if first_day is None else [day for day in days if day >= first_day]
+        versions = history.before(spark, commit_id, days, SESSION_VERSION)
+        if versions is None:
+            return None
+        # A session only grows, so this filter never hides the newest of its versions.
+        nearby = versions.join(reach, "sensor_id").where("last >= earliest AND first <= latest")
+        return _live_sessions(nearby).withColumn("is_known", F.lit(True))
+
     def handle(batch: DataFrame, commit_id: str) -> None:
         time = F.unix_micros("record_ts")
         with cached(activity_spans(batch, "sensor_id", time, gap_us, counts)) as spans:
-            first, last = spans.agg(F.min("first"), F.max("last")).first()
-            if first is None:
-                return
-            # A session only grows, so this filter never hides the newest of its versions.
-            within_reach = sessions.read(batch.sparkSession).where(
-                f"last >= {first - gap_us} AND first <= {last + gap_us}"
-                f" AND {COMMIT_ID} < '{commit_id}'"
-            )
-            together = spans.withColumn("is_known", F.lit(False)).unionByName(
-                _live_sessions(within_reach).withColumn("is_known", F.lit(True))
+            together = with_carried(
+                spans.withColumn("is_known", F.lit(False)), within_reach(spans, commit_id)
             )
             numbered = with_session_numbers(together, "sensor_id", gap_us)
-            sessions.publish(_session_versions(numbered), commit_id)
+            with cached(_session_versions(numbered)) as versions:
+                sessions.publish(versions, commit_id)
+                history.append(versions, day_of(F.col("last")), commit_id)
 
     identified = alerts.where("sensor_id IS NOT NULL")
-    once = first_arrivals(
-        identified.select(*POSITION, "sensor_id", "alert_type", "record_ts"), POSITION
-    )
-    return start_stateful(once, handle, run, settings=LARGE_STATE)
+    columns = identified.select(*POSITION, "sensor_id", "alert_type", "record_ts")
+    return start_first_arrivals(columns, POSITION, handle, run)
 
 
 def start_stress_matching(
@@ -122,24 +136,40 @@ def start_stress_matching(
         "unix_millis(record_ts) AS at_ms",
         f"{_IS_HOT} AS is_hot",
     )
-    seen = FileTopic(f"{run.checkpoint}/seen", relevant.schema)
+    seen = DailyHistory(f"{run.checkpoint}/seen")
+    stretch_ms = tolerance_ms + 1
+    stretch = floor_to("at_ms", stretch_ms).alias("stretch")
+
+    def around(alerts: DataFrame, reach: int) -> DataFrame:
+        """Each sensor's stretches of time that lie at most `reach` from one of its `alerts`."""
+        margin_ms = reach * stretch_ms
+        nearby = f"sequence(stretch - {margin_ms}, stretch + {margin_ms}, {stretch_ms})"
+        own = alerts.select("sensor_id", stretch).distinct()
+        return own.selectExpr("sensor_id", f"explode({nearby}) AS stretch").distinct()
+
+    def beside(earlier: DataFrame, alerts: DataFrame) -> DataFrame:
+        found = join_lookup(
+            earlier.select("*", stretch), around(alerts, 1), ["sensor_id", "stretch"]
+        )
+        return found.select(*relevant.columns)
 
     def handle(batch: DataFrame, commit_id: str) -> None:
-        _, (first, last) = concurrently(
-            batch.sparkSession,
-            lambda: seen.publish(batch, commit_id),
-            lambda: batch.agg(F.min("at_ms"), F.max("at_ms")).first(),
+        spark, hot, dry = batch.sparkSession, batch.where("is_hot"), batch.where("NOT is_hot")
+        days = around(batch, 2).select(
+            F.explode(F.sequence(epoch_day("stretch"), epoch_day(F.col("stretch") + tolerance_ms)))
         )
-
-        def seen_within(reach_ms: int) -> DataFrame:
-            nearby = F.col("at_ms").between(F.lit(first) - reach_ms, F.lit(last) + reach_ms)
-            return seen.read(batch.sparkSession).where(nearby)
-
-        hot = seen_within(tolerance_ms).where("is_hot").select(*POSITION, "sensor_id", "record_ts")
-        dry = seen_within(2 * tolerance_ms).where("NOT is_hot")
-        matched = with_nearest_time(
-            hot.distinct(), dry, "sensor_id", "record_ts", tolerance_ms, name="dry_at"
+        earlier = seen.before(
+            spark, commit_id, [day for (day,) in days.distinct().collect()], relevant.schema
+        )
+        if earlier is not None:
+            hot = hot.union(beside(earlier.where("is_hot"), dry))
+            dry = dry.union(beside(earlier.where("NOT is_hot"), hot))
+        events = hot.select(*POSITION, "sensor_id", "record_ts").distinct()
+        matched = with_nearest_time(events, dry, "sensor_id", "record_ts", tolerance_ms, "dry_at")
+        concurrently(
+            spark,
+            lambda: matches.publish(matched, commit_id),
+            lambda: seen.append(batch, epoch_day("at_ms"), commit_id),
         )
-        matches.publish(matched, commit_id)
 
     return start(relevant, handle, run)

@@ -1,20 +1,20 @@
 """Jobs that pass a log on: re-keyed, without its repeats, in time order or from a chosen start."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tilth.functions.text import quoted
 from tilth.operators.joins import join_lookup
-from tilth.operators.keys import ordered_row
 from tilth.operators.transforms import KeyBy
 from tilth.operators.validation import required, screen
 from tilth.schemas import POSITION
 from tilth.sources.files import FileSource
 from tilth.sources.topics import Destination, FileTopic
-from tilth.storage import write_if_absent
+from tilth.storage import materialize, write_if_absent
 from tilth.streaming.carry import CarriedTable, with_carried
 from tilth.streaming.runner import LARGE_STATE, Run, handle_screened, start, start_stateful
 
@@ -38,36 +38,45 @@ def start_rekeying(
     return start(records, handle, run)
 
 
-def first_arrivals(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A stream, for update mode, with one record per key: the lowest position of its first batch.
+def start_first_arrivals(
+    records: DataFrame, key: Sequence[str], handle: Callable[[DataFrame, str], None], run: Run
+) -> StreamingQuery:
+    """Hand on one record per key: the lowest position of the first batch that has the key.
 
-    `dropDuplicates` would keep an arbitrary record of that batch, and shuffle
-    every copy. This aggregate picks on the map side, and lets a key through
-    only in the batch that first saw it.
+    Records with a null in the key cannot be matched and all pass. The state holds
+    keys and positions, not records: an aggregate names the position of each new key,
+    which travels beside the batch's records and picks from them. `dropDuplicates`
+    would keep an arbitrary record of the batch, and shuffle all copies to one task.
     """
-    return (
-        records.withColumn("_batch_time", F.current_timestamp())
+    has_key = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
+    picks = (
+        records.where(has_key)
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy(*key)
         .agg(
-            F.min(ordered_row(records, key, POSITION)).alias("_first"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
+            F.min(F.struct(*POSITION)).alias("_first"),
+            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_pick"),
         )
-        .where("_is_new")
-        .select(*key, "_first.*")
-        .select(*records.columns)
+        .where("_is_pick")
+        .select("_first.*", "_is_pick")
     )
 
+    def pick(batch: DataFrame, commit_id: str) -> None:
+        # Computed once and whole, because that is what commits the aggregate's state.
+        batch = materialize(batch)
+        arrived = batch.where("_is_pick IS NULL").select(*records.columns)
+        picked = arrived.join(batch.where("_is_pick"), list(POSITION), "left_semi").distinct()
+        handle(arrived.where(~has_key).unionByName(picked), commit_id)
+
+    together = records.unionByName(picks, allowMissingColumns=True)
+    return start_stateful(together, pick, run, settings=LARGE_STATE)
+
 
 def start_deduplication(
     records: DataFrame, key: Sequence[str], destination: Destination, run: Run
 ) -> StreamingQuery:
-    """Publish the first record of each key, however much later its repeats come.
-
-    Records with a null in the key cannot be matched and all pass.
-    """
-    keyed, keyless = screen(records, required(*key))
-    passing = first_arrivals(keyed, key).unionByName(keyless.drop("faults"))
-    return start_stateful(passing, destination.publish, run, settings=LARGE_STATE)
+    """Publish the first record of each key, however much later its repeats come."""
+    return start_first_arrivals(records, key, destination.publish, run)
 
 
 def start_reordering(
