@@ -1,3 +1,4 @@
+import json
 import math
 from decimal import Decimal
 from itertools import compress
@@ -9,13 +10,29 @@ from pyspark.sql.types import StructType
 
 from tests import avro_bytes
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import START, at, frame, tuples
+from tests.helpers import START, Crash, CrashAfter, Inbox, at, frame, tuples
+from tilth.config import open_topic
+from tilth.functions.times import to_micros
 from tilth.operators.frames import decode_frames, encode_frame
 from tilth.operators.rules import STANDARD_RULES
+from tilth.operators.validation import screen
 from tilth.plans import wire
 from tilth.plans.shared_sql import COMPLETE_ALERTS
-from tilth.schemas import ALERT, LOG, POSITION, READING, READING_LAYOUTS, STORED_SALE, SUMMARY
+from tilth.schemas import (
+    ALERT,
+    FRAME_EVIDENCE,
+    LOG,
+    POSITION,
+    READING,
+    READING_LAYOUTS,
+    SALE_LAYOUTS,
+    STORED_SALE,
+    SUMMARY,
+)
 from tilth.sources.kafka import FramedValues, JsonValues, KafkaTopic
+from tilth.sources.topics import FileTopic
+from tilth.streaming.framed import FrameIntake, start_framed_summary
+from tilth.streaming.runner import finish
 
 
 def test_telemetry_frames_decode_as_a_byte_by_byte_reader_does(spark, data_dir):
@@ -140,8 +157,89 @@ def test_kafka_messages_carry_key_payload_and_commit(spark, values):
     received = topic.from_messages(
         sent.union(junk).selectExpr("*", "3 AS partition", f"TIMESTAMP '{START}' AS timestamp")
     )
-    assert received.columns == [*LOG.names, "commit_id", *STORED_SALE.names]
+    assert received.columns == [*LOG.names, "commit_id", *STORED_SALE.names, *FRAME_EVIDENCE.names]
+    status = "bad_header" if isinstance(values, FramedValues) else "bad_body"
     assert tuples(received) == [
-        (3, 0, START, "tx1", "commit-1", *sale),
-        (3, 1, START, *[None] * 8),
+        (3, 0, START, "tx1", "commit-1", *sale, None, None),
+        (3, 1, START, *[None] * 8, status, b"\x07"),
     ]
+    assert tuples(screen(received, []).faulty, "inline(faults)") == [("frame", status)]
+
+
+def _sale_frame(schema_id: int, sale: dict) -> bytes:
+    fields = list(zip(STORED_SALE.names, ["string"] * 3 + ["long", "bytes", "long"]))
+    unscaled = int(sale["price"].scaleb(2 if schema_id == 5 else 4))
+    price = unscaled.to_bytes(max(unscaled, ~unscaled).bit_length() // 8 + 1, signed=True)
+    values = sale | {"price": price, "inserted_at": to_micros(sale["inserted_at"]) // 1000}
+    return avro_bytes.write_frame(schema_id, fields if schema_id == 5 else fields[::-1], values)
+
+
+def test_sales_encode_at_their_writers_scale(spark, data_dir):
+    expected = [
+        (
+            sale["transaction_id"],
+            sale["inserted_at"],
+            no,
+            sale["transaction_id"],
+            _sale_frame(no, sale).hex().upper(),
+        )
+        for sale in run_sql(data_dir, "FROM sales_transactions").to_pylist()
+        for no in (5, 6)
+    ]
+    assert tuples(wire.encode_sales_frames(spark, data_dir)) == sorted(expected)
+
+
+def test_the_framed_summary_keeps_fine_prices_and_the_bytes_of_bad_frames(spark, tmp_path, run):
+    """The frame under the unknown schema 9 is made up."""
+    sale = dict(zip(STORED_SALE.names, ["tx1", "prod_1", "soil", 2, Decimal("12.34"), START]))
+    frames = [
+        _sale_frame(5, sale),
+        _sale_frame(6, sale | {"price": Decimal("0.0005")}),
+        _sale_frame(9, sale),
+    ]
+    inbox = Inbox(tmp_path, "telemetry_frames")
+    inbox.send(*({"frame_bytes": frame} for frame in frames))
+    summary, quarantine = FileTopic(f"{tmp_path}/summary"), FileTopic(f"{tmp_path}/quarantine")
+    finish(start_framed_summary(inbox.source.stream(spark), SALE_LAYOUTS, summary, quarantine, run))
+    totals = decode_frames(summary.read(spark), "frame_bytes", {7: SUMMARY}, SUMMARY)
+    assert tuples(totals, "record_key", "total_quantity", "total_revenue") == [("soil", 4, 24.681)]
+    assert tuples(quarantine.read(spark), *FRAME_EVIDENCE.names) == [("unknown_schema", frames[2])]
+
+
+def test_writer_schemas_can_be_given_as_files(tmp_path):
+    price = {"type": "bytes", "logicalType": "decimal", "precision": 9, "scale": 3}
+    fields = [{"name": "price", "type": price}, {"name": "category", "type": "string"}]
+    (tmp_path / "12.avsc").write_text(
+        json.dumps({"type": "record", "name": "sale", "fields": fields})
+    )
+    topic = open_topic(f"kafka://unused:9092/sales?schema_id=5&schemas={tmp_path}", STORED_SALE)
+    layout = topic.values.other_layouts[12]
+    assert layout.simpleString() == "struct<price:decimal(9,3),category:string>"
+
+
+def test_replaying_the_quarantine_twice_recovers_each_frame_once(spark, tmp_path, data_dir):
+    expected = []
+    for row in run_sql(data_dir, "SELECT DISTINCT * FROM telemetry_frames").to_pylist():
+        read = avro_bytes.read_reading(row["frame_bytes"])
+        if read["status"] == "ok":
+            read["status"] = "first_run" if read["schema_id"] == 1 else "recovered"
+        elif row["frame_bytes"] is not None:
+            read["frame_hex"] = row["frame_bytes"].hex().upper()
+        expected.append(row | read)
+    for _ in range(2):
+        result = wire.replay_quarantined_frames(spark, data_dir, str(tmp_path)).toArrow()
+        assert_same_rows(result, pa.Table.from_pylist(expected, result.schema))
+
+
+def test_an_interrupted_replay_is_simply_repeated(spark, tmp_path, run, monkeypatch):
+    reading = dict(zip(READING.names, ["s", 7, 35.5, 20.0, 50.0]))
+    inbox = Inbox(tmp_path, "telemetry_frames")
+    inbox.send({"frame_bytes": avro_bytes.write_frame(2, avro_bytes.READING_LAYOUTS[2], reading)})
+    intake = FrameIntake(f"{tmp_path}/readings", f"{tmp_path}/quarantine", READING)
+    finish(intake.start(inbox.source.stream(spark), {1: READING}, run))
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(intake, "_table", CrashAfter(intake._table, "upsert"))
+        intake.replay(spark, READING_LAYOUTS)
+    intake.replay(spark, READING_LAYOUTS)
+    assert tuples(intake.records(spark), *READING.names) == [tuple(reading.values())]
+    assert intake.quarantined(spark).isEmpty()

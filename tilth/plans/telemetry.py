@@ -22,7 +22,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "sensor_telemetry")
 
 
-def telemetry_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def telemetry_quarantine(
+    spark: SparkSession, data_dir: str, strict: bool = False, destination: str | None = None
+) -> DataFrame:
     """Write clean and faulty readings to separate tables, and list the faults.
 
     With `strict`, a missing field fails the job before anything is written.
@@ -30,12 +32,12 @@ def telemetry_quarantine(spark: SparkSession, data_dir: str, strict: bool = Fals
     readings = _readings(spark, data_dir)
     if strict:
         screen(readings, required(*READING.names)).strict()
-    workspace = new_workspace(spark, "telemetry-quarantine")
+    destination = destination or new_workspace(spark, "telemetry-quarantine")
     clean, faulty = screen(readings, fleet.READING_CHECKS)
     _, quarantined = concurrently(
         spark,
-        lambda: write_table(clean, f"{workspace}/clean"),
-        lambda: write_table(faulty, f"{workspace}/quarantine"),
+        lambda: write_table(clean, f"{destination}/clean"),
+        lambda: write_table(faulty, f"{destination}/quarantine"),
     )
     return list_faults(quarantined, POSITION)
 

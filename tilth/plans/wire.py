@@ -1,4 +1,6 @@
-"""Readings, alerts and summaries as the framed binary records that travel on topics."""
+"""Readings, alerts, sales and summaries as the framed binary records that travel on topics."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,11 @@ from tilth.operators.frames import decode_frames, encode_frame
 from tilth.operators.rules import detect_alerts
 from tilth.operators.validation import required, screen
 from tilth.schemas import ALERT, POSITION, READING, SUMMARY
-from tilth.sources.datasets import read_dataset
+from tilth.sources.datasets import read_dataset, stream_dataset
 from tilth.sources.files import write_table
 from tilth.storage import new_workspace
+from tilth.streaming.framed import FrameIntake
+from tilth.streaming.runner import Run, finish
 
 
 def _keyed_frame(key: str, layout: StructType, schema_id: int) -> list[Column]:
@@ -19,31 +23,37 @@ def _keyed_frame(key: str, layout: StructType, schema_id: int) -> list[Column]:
     return [F.col(key).alias("record_key"), frame_hex.alias("frame_hex")]
 
 
-def decode_telemetry_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_telemetry_frames(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Read framed telemetry of all schema versions, and quarantine the unreadable frames."""
-    workspace = new_workspace(spark, "telemetry-frames")
+    destination = destination or new_workspace(spark, "telemetry-frames")
     frames = read_dataset(spark, data_dir, "telemetry_frames").select(*POSITION, "frame_bytes")
     decoded = decode_frames(frames.distinct(), "frame_bytes", schemas.READING_LAYOUTS, READING)
     unread_bytes = F.expr("IF(status = 'ok', NULL, frame_bytes)")
-    stored = write_table(decoded.withColumn("frame_bytes", unread_bytes), f"{workspace}/decoded")
+    stored = write_table(decoded.withColumn("frame_bytes", unread_bytes), f"{destination}/decoded")
     unreadable = stored.where("status != 'ok'").drop(*READING.names)
-    unreadable.write.parquet(f"{workspace}/quarantine")
+    unreadable.write.parquet(f"{destination}/quarantine")
     return stored.drop("frame_bytes")
 
 
-def encode_alert_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_alert_frames(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Serialise each complete alert as a keyed frame, and quarantine the others."""
     alerts = read_dataset(spark, data_dir, "alert_log").select(*POSITION, *ALERT.names)
     complete, incomplete = screen(alerts.distinct(), required(*ALERT.names))
-    incomplete.write.parquet(f"{new_workspace(spark, 'alert-frames')}/quarantine")
+    incomplete.write.parquet(f"{destination or new_workspace(spark, 'alert-frames')}/quarantine")
     return complete.select(*POSITION, *_keyed_frame("sensor_id", ALERT, schemas.ALERT_SCHEMA_ID))
 
 
-def encode_summary_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_summary_frames(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Serialise each complete summary as a frame keyed by category, and quarantine the others."""
     versions = read_dataset(spark, data_dir, "summary_changelog")
     complete, incomplete = screen(versions, required(*SUMMARY.names))
-    incomplete.write.parquet(f"{new_workspace(spark, 'summary-frames')}/quarantine")
+    incomplete.write.parquet(f"{destination or new_workspace(spark, 'summary-frames')}/quarantine")
     frame = _keyed_frame("category", SUMMARY, schemas.SUMMARY_SCHEMA_ID)
     return complete.select("log_offset", *frame)
 
@@ -53,3 +63,36 @@ def alerts_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = detect_alerts(decode_telemetry_frames(spark, data_dir).where("status = 'ok'"))
     frame = _keyed_frame("sensor_id", ALERT, schemas.ALERT_SCHEMA_ID)
     return alerts.select(*POSITION, "alert_type", *frame)
+
+
+def encode_sales_frames(
+    spark: SparkSession, data_dir: str, layouts: Mapping[int, StructType] = schemas.SALE_LAYOUTS
+) -> DataFrame:
+    """Serialise each stored sale under every writer schema, in its field order and price scale."""
+    frames = (
+        F.struct(
+            F.lit(schema_id).cast("long").alias("schema_id"),
+            *_keyed_frame("transaction_id", layout, schema_id),
+        )
+        for schema_id, layout in layouts.items()
+    )
+    sales = read_dataset(spark, data_dir, "sales_transactions")
+    return sales.select("transaction_id", "inserted_at", F.inline(F.array(*frames)))
+
+
+def replay_quarantined_frames(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Load framed telemetry knowing only its first schema, then replay the quarantine."""
+    workspace = workspace or new_workspace(spark, "frame-intake")
+    intake = FrameIntake(f"{workspace}/readings", f"{workspace}/quarantine", READING)
+    frames = stream_dataset(spark, data_dir, "telemetry_frames")
+    finish(intake.start(frames, {1: schemas.READING_LAYOUTS[1]}, Run(f"{workspace}/progress")))
+    intake.replay(spark, schemas.READING_LAYOUTS)
+    both = intake.records(spark).unionByName(intake.quarantined(spark), allowMissingColumns=True)
+    return both.selectExpr(
+        *POSITION,
+        "coalesce(frame_status, IF(replays = 0, 'first_run', 'recovered')) AS status",
+        *READING.names,
+        "hex(frame_bytes) AS frame_hex",
+    )
