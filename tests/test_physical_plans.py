@@ -26,6 +26,29 @@ def test_alerts_take_one_scan_of_the_needed_columns_and_no_shuffle(spark, small_
     assert "ReadSchema: struct<temperature:float,humidity:float>" in plan
 
 
+def test_the_alert_limits_reach_the_scan(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    pushed = physical_plan(alerts.sensor_alerts(session, small_dir)).partition("PushedFilters")[2]
+    assert "GreaterThan(temperature,35.0)" in pushed and "LessThan(humidity,20.0)" in pushed
+
+
+@pytest.mark.parametrize(
+    ("plan", "scans"),
+    [
+        (records.log_partition_health, 4),
+        (shop.price_outliers, 2),
+        (summaries.sales_changelog, 2),
+        (telemetry.sensor_clock_skew, 2),
+        (telemetry.smoothed_temperature, 1),
+    ],
+)
+def test_branches_of_a_plan_share_their_scan(spark, small_dir, plan, scans):
+    result = plan(spark, small_dir)
+    result.toArrow()
+    assert physical_plan(result).partition("== Initial Plan")[0].count("FileScan") == scans
+
+
 def test_the_summary_aggregates_before_its_only_shuffle(spark, small_dir):
     sales = read_dataset(spark, small_dir, "sales_transactions")
     _, below_shuffle = physical_plan(summarise_sales(sales, "inserted_at")).split("Exchange")

@@ -21,6 +21,8 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .groupBy(*keys, value)
         .count()
         .withColumn("_cell", F.shiftright(value, CELL_BITS))
+        # The join below adds this filter to one of its sides only; with it, both share one scan.
+        .where("_cell IS NOT NULL")
     )
     per_key = Window.partitionBy(*keys)
     middle_cells = (

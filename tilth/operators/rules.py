@@ -24,7 +24,10 @@ class Threshold:
         # The float 40.2 exceeds the double 40.2, so the limit takes the measure's precision.
         precision = "FLOAT" if schema[self.measure].dataType == FloatType() else "DOUBLE"
         value, limit = quoted(self.measure), f"CAST('{self.limit}' AS {precision})"
-        return F.expr(f"{value} {self.comparison} {limit} AND NOT isnan({value})")
+        # Spark orders NaN above infinity. Unlike `isnan`, this way to exclude it reaches the scan.
+        return F.expr(
+            f"{value} {self.comparison} {limit} AND {value} <= CAST('inf' AS {precision})"
+        )
 
 
 def above(measure: str, limit: float) -> Threshold:

@@ -110,11 +110,17 @@ class Series:
             return {name: merge(name).over(frame) for name, (merge, _) in wanted.items()}
 
         values = self.blocked.withColumns({name: value for name, (_, value) in wanted.items()})
+        values = values.repartition(*self.keys, BLOCK)
+        # With the same columns on both branches, the input is computed and shuffled only once.
+        others = (
+            F.first(name).alias(name) for name in values.drop(*self.keys, BLOCK, *wanted).columns
+        )
         carried = (
             values.groupBy(*self.keys, BLOCK)
-            .agg(*(merge(name).alias(name) for name, (merge, _) in wanted.items()))
+            .agg(*(merge(name).alias(name) for name, (merge, _) in wanted.items()), *others)
             .withColumns(running(Window.partitionBy(*self.keys).orderBy(BLOCK), -1))
             .withColumn("_is_row", F.lit(False))
+            .repartition(*self.keys, BLOCK)
         )
         carry_first = Window.partitionBy(*self.keys, BLOCK).orderBy("_is_row", *self.order)
         totals = (
