@@ -26,6 +26,8 @@ _END, _RARE, _FIRST_WORD = range(3)
 MAX_COMMON_WORDS = (1 << 16) - _FIRST_WORD
 # Fewer occurrences say too little about a word's states.
 _MIN_COMMON_COUNT = 3
+# Longer words count as rare, so the common ones take 4 MB at most.
+_MAX_COMMON_BYTES = 64
 
 _COUNTING_BYTES = 16 << 20
 _SCORING_BYTES = 6 << 20
@@ -45,6 +47,16 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The `limit` most frequent words. A histogram of the counts first rules out most others."""
+    words = counts.where(F.octet_length("word").between(1, _MAX_COMMON_BYTES))
+    histogram = words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(limit)
+    levels, holders = (column.to_numpy() for column in histogram.toArrow().columns)
+    least = levels[holders.cumsum() >= limit].max(initial=_MIN_COMMON_COUNT)
+    eligible = words.where(F.col("count") >= int(least))
+    return eligible.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
 def _symbols(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
     """The symbols of all texts, each text's offsets among them, and each text's rare words."""
     words, offsets = lower_case_words(texts)
@@ -178,8 +190,7 @@ def train_language_model(
     distinct, tokens, ends = counts.selectExpr(
         "count(*)", "zeroifnull(sum(count))", "zeroifnull(sum(IF(word = '', count, 0)))"
     ).first()
-    eligible = counts.where((F.col("word") != "") & (F.col("count") >= _MIN_COMMON_COUNT))
-    head = eligible.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    head = _commonest(counts, common_words)
     common, common_counts = head["word"].combine_chunks(), head["count"].to_numpy()
     frequencies = np.concatenate([[ends, tokens - ends - common_counts.sum()], common_counts])
 
