@@ -87,6 +87,15 @@ def test_any_mix_of_marker_fragments_survives(spark, template):
         assert learnt == "".join(text for role, text in expected[conv_id] if role == "assistant")
 
 
+def test_the_parts_of_an_endless_conversation_join_into_the_whole(spark):
+    rows = [(1, no, ("user", "assistant")[no % 2], f"<s>{no}") for no in range(1_000)]
+    turns = frame(spark, _TURNS, rows)
+    parts = format_conversations(turns, turns_per_part=64).sort("part").collect()
+    assert len(parts) == 16 and all(part.round_trip for part in parts)
+    whole = format_conversations(turns).first().formatted
+    assert "".join(part.formatted for part in parts) == whole
+
+
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
     texts = ["x", "<s>a", "<s>a[/INST]", "<s>a</s>b", "<s>a<s>b</s></s>", "[TURN]nameless[/TURN]"]
     rows = frame(spark, "text STRING", [(text,) for text in texts])

@@ -143,7 +143,10 @@ CHATML_TEMPLATE = ChatTemplate({}, other=("<|im_start|>", "<|im_end|>"))
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, learn_from: str = "assistant"
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    learn_from: str = "assistant",
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """One training example per `conv_id`, from rows with `turn`, `role` and `text`.
 
@@ -156,31 +159,37 @@ def format_conversations(
     Null roles and texts are empty. Rows are ordered by turn with null last, then by
     role and text; a repeated row is a repeated turn. Rows without an id form one
     conversation. Other columns are ignored. Turns are escaped before the shuffle,
-    but an example is one value, so a single conversation must fit in a row.
+    but an example is one value and must fit in a row. Where conversations may be too
+    long for that, `turns_per_part` makes an example of each `part` of so many turn
+    numbers; joined in order, the parts give the whole conversation's text.
     """
+    keys = ["conv_id"]
     source = turns.select(
         "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
     )
+    if turns_per_part is not None:
+        keys.append("part")
+        source = source.withColumn("part", F.floor(F.col("turn") / turns_per_part))
     rendered = source.withColumn("parts", template.render_turn(F.col("role"), F.col("text")))
     whole = F.concat("parts.head", "parts.body", "parts.tail")
     order = [F.isnull("turn"), F.col("turn"), F.col("role"), F.col("text")]
-    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     bounds = {}
     for prefix, size in (("", F.length), ("byte_", F.octet_length)):
         end = F.sum(size(whole)).over(so_far) - size("parts.tail")
         bounds |= {f"{prefix}start": end - size("parts.body"), f"{prefix}end": end}
     placed = rendered.select(
-        "conv_id",
+        *keys,
         "parts.level",
         record(span=record(**bounds), source=F.struct("role", "text"), whole=whole).alias("turn"),
     )
-    conversations = placed.groupBy("conv_id").agg(
+    conversations = placed.groupBy(*keys).agg(
         F.sort_array(F.collect_list("turn")).alias("turns"),
         F.count_if(F.col("level") > int(Escaping.NOTHING)).alias("n_escaped"),
     )
     learnt = F.filter("turns", lambda turn: turn["source"]["role"] == learn_from)
     return conversations.withColumn("formatted", F.concat_ws("", "turns.whole")).select(
-        "conv_id",
+        *keys,
         "formatted",
         learnt["span"].alias("loss_mask"),
         "n_escaped",
