@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import odd_documents, prose, write_documents
 from tilth.llm.plans import read_table
@@ -33,5 +35,22 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
     assert sorted(corpus_pipeline.run(spark, folder).collect(), key=str) == sorted(encoded, key=str)
 
 
+@pytest.mark.parametrize(
+    ("name", "copies"),
+    {
+        "quality_rules": 0,
+        "jaccard_join": 1,
+        "secret_scans": 1,
+        "source_mixing": 0,
+        "byte_level_bpe": 1,
+    }.items(),
+)
+def test_each_stage_takes_odd_rows_and_wordless_texts(spark, odd_corpus, name, copies):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, read_table(spark, odd_corpus), odd_corpus).collect()
+    found = Counter(row.doc_id for row in result)
+    assert [found[doc_id] for doc_id in range(3)] == [copies] * 3
+
+
 def test_an_empty_corpus_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0

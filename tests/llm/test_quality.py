@@ -77,7 +77,7 @@ def test_verdicts_agree_with_the_labels(spark, medium_dir):
     assert outcomes[0, True] <= 0.15 * outcomes[0, False]
 
 
-def test_the_rules_are_evaluated_once_without_python_or_a_shuffle(spark, medium_dir):
-    plan = quality_verdicts(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
+def test_the_rules_are_evaluated_once_without_python_or_a_shuffle(spark, odd_corpus):
+    plan = quality_verdicts(spark, odd_corpus)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
     assert plan.count("makeValid") == 1

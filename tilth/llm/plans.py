@@ -20,15 +20,21 @@ from tilth.llm.staging import stored
 from tilth.llm.token_counts import length_histogram
 from tilth.llm.warc import WarcArchive
 from tilth.operators.joins import join_lookup
-from tilth.storage import new_workspace
+from tilth.storage import estimated_bytes, new_workspace
 
 # Weights at the start, middle and end of training. They average 5, 2 and 1: the bulk
 # sources lead at first, and make room for the scarcer ones towards the end.
 SCHEDULES = ((6, 5.5, 3), (1.5, 1.75, 3), (0.5, 0.75, 2))
 
+_SMALL_BYTES_PER_CORE = 16 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """A table of `data_dir`. A single small file, often one row group, is dealt to all cores."""
+    rows = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) == 1 else rows
 
 
 def _sha256(value: Column | str) -> Column:
