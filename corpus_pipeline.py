@@ -3,7 +3,8 @@
     quality rules -> near duplicates -> secrets -> source mix -> byte-level BPE
 
 Each stage takes `(spark, docs, data_dir)` and works on all that the one before it
-kept. All but the last return the columns of their input.
+kept. All but the last return the columns of their input, whatever those are named.
+Any column may be null, texts are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +26,31 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by sharing 80% of their five-word shingles."""
+    """Keep the least id of each group linked by sharing 80% of their five-word shingles.
+
+    Repeats of a row go. Texts without words are linked with nothing, and stay.
+    """
     return jaccard_join(docs, words=5, similarity=0.8).one_per_group()
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask every secret, and keep all documents."""
+    """Mask every secret, and keep all rows; a null text stays null."""
     return mask_secrets(docs, SecretScanner())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document up to three times, as its source's weight asks, in training order."""
+    """Take each document up to three times, as its source's weight asks, in training order.
+
+    Null is a source like any other, a repeated row counts twice, and texts without words go.
+    """
     return plan_curriculum(docs, cycled_schedules(docs, SCHEDULES)).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn each row's text into `token_ids`, and tell whether they decode to the same bytes."""
+    """Turn each row's text into `token_ids`, and tell whether they decode to the same bytes.
+
+    Every row stays, repeated or not. A null or empty text has no ids.
+    """
     coded = docs.select("doc_id", "source", "text", BytePairCodec().round_trip().alias("coded"))
     return coded.select(
         "doc_id",
