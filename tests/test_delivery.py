@@ -14,12 +14,14 @@ from tilth.plans.records import dedupe_sales_stream
 from tilth.schemas import ALERT, POSITION, RAW_SALE, READING, STORED_SALE
 from tilth.sources.datasets import read_dataset
 from tilth.sources.documents import DocumentStore
+from tilth.sources.tables import ParquetTable, Stamps
 from tilth.sources.topics import FileTopic
 from tilth.storage import materialize
 from tilth.streaming import relay
 from tilth.streaming.delivery import start_document_writer
 from tilth.streaming.loader import start_table_loader
 from tilth.streaming.poller import POLLED_SALE, TablePoller
+from tilth.streaming.publisher import TablePublisher
 from tilth.streaming.runner import finish
 
 HOT_AND_DRY = dict(zip(READING.names, ["sensor_001", 0, 36.0, 10.0, 50.0]))
@@ -187,6 +189,37 @@ def test_holding_the_mark_back_catches_a_slow_commit(spark, poller):
     assert published == [(1, "tx1"), (2, "tx8"), (2, "tx9")]
 
 
+def test_a_row_that_arrives_during_a_crashed_poll_is_published_once(spark, run, poller):
+    table, feed = poller.table, poller.destination
+    publisher = TablePublisher(table, feed, run, hold_back=timedelta(0))
+    table.append(stored_sales(spark, 1, 200_000))
+    with pytest.raises(Crash):
+        replace(publisher, destination=CrashAfter(feed, "publish")).catch_up(spark)
+    table.append(stored_sales(spark, 2, 100_000))
+    publisher.catch_up(spark)
+    old = stored_sales(spark, -10**8)
+    table.append(old)
+    publisher.announce(spark, Stamps.of(old, "inserted_at"), "commit")
+    publisher.catch_up(spark)
+    published = tuples(feed.read(spark), "poll_no", "record_key")
+    assert published == [
+        (1, "tx1"), (1, "tx200000"), (2, "tx100000"), (2, "tx2"), (3, "tx-100000000")
+    ]
+
+
+def test_a_stamp_in_the_future_does_not_keep_the_publisher_from_falling_idle(spark, tmp_path, run):
+    table, feed = ParquetTable(f"{tmp_path}/table"), FileTopic(f"{tmp_path}/feed", POLLED_SALE)
+    table.append(stored_sales(spark, 1, 10**10))
+    timed = replace(run, interval="100 milliseconds")
+    query = TablePublisher(table, feed, timed, idle_after=timedelta(0)).start(spark)
+    try:
+        while not query.lastProgress or query.lastProgress.batchId < 1:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert feed.read(spark).count() == 2
+
+
 @pytest.mark.parametrize(("first", "offsets"), [("latest", [1, 2, 4, 5]), ("earliest", range(6))])
 def test_a_consumer_keeps_the_start_of_its_first_run(spark, tmp_path, run, first, offsets):
     inbox, consumed = Inbox(tmp_path, "raw_transactions"), FileTopic(f"{tmp_path}/consumed")

@@ -103,21 +103,21 @@ class TablePublisher:
 
     def _short_days(self, spark: SparkSession) -> list[Stamps]:
         """The days of which the table has more rows than the ledger."""
-        day = day_of(self._stamp).alias("day")
-        counted = self.table.read(spark).select(day, F.lit(1).alias("rows"))
+        place = [day_of(self._stamp).alias("day"), F.unix_micros(self._stamp).alias("at")]
+        counted = self.table.read(spark).select(*place, F.lit(1).alias("rows"))
         published = self._ledger.read(spark, self._ledger.days(spark), self.table.definition.schema)
         if published is not None:
-            counted = counted.union(published.select(day, F.lit(-1)))
-        short = counted.groupBy("day").agg(F.sum("rows").alias("missing")).where("missing > 0")
-        return [Stamps(no * _DAY_US, (no + 1) * _DAY_US, [no]) for no, _ in short.collect()]
-
-    def _cut_into_polls(self, spark: SparkSession, stamps: Stamps) -> list[Stamps]:
-        """Ranges with similar numbers of unpublished rows. Rows of one stamp stay together."""
-        rows = self._unpublished(spark, stamps)
-        count = math.ceil(rows.count() * _ROW_BYTES / batch_bytes(spark))
+            counted = counted.union(published.select(*place, F.lit(-1)))
+        days = counted.groupBy("day").agg(F.min("at"), F.max("at"), F.sum("rows").alias("missing"))
+        short = days.where("missing > 0").collect()
+        return [Stamps(first, last + 1, [day]) for day, first, last, _ in short]
+
+    def _cut_into_polls(self, spark: SparkSession, stamps: Stamps, size: int) -> list[Stamps]:
+        """Ranges with similar shares of `size` unpublished rows; equal stamps stay together."""
+        count = math.ceil(size * _ROW_BYTES / batch_bytes(spark))
         bounds = [stamps.first, stamps.end] if count else []
         if count > 1:
-            shares = [no / count for no in range(1, count)]
+            rows, shares = self._unpublished(spark, stamps), [no / count for no in range(1, count)]
             cuts = rows.agg(F.percentile_approx(F.unix_millis(self._stamp), shares)).first()[0]
             bounds = sorted({*bounds, *(max(1000 * cut, stamps.first) for cut in cuts)})
         return [
@@ -132,8 +132,8 @@ class TablePublisher:
         spark: SparkSession,
         flush: bool = False,
         after_poll: Callable[[], object] = lambda: None,
-    ) -> None:
-        """Publish the rows that are due; with `flush`, all that the table holds.
+    ) -> int:
+        """Publish the rows that are due, or with `flush` all; return how many are held back.
 
         A stamp in the future counts as the present, so it cannot push the mark ahead.
         """
@@ -153,15 +153,18 @@ class TablePublisher:
             due = min(stamps.end, to_micros(datetime.now(UTC))) - self.hold_back // MICROSECOND
             mark = due if mark is None else max(mark, due)
         if not places:
-            return
+            return 0
         sought = _together(places)
-        if not flush:
-            sought = sought._replace(end=max(sought.first, min(sought.end, mark)))
-        for planned in self._cut_into_polls(spark, sought):
+        end = sought.end if flush else min(sought.end, mark)
+        is_due = F.unix_micros(self._stamp) < end
+        unpublished = self._unpublished(spark, sought)
+        due, held = unpublished.agg(F.count_if(is_due), F.count_if(~is_due)).first()
+        for planned in self._cut_into_polls(spark, sought._replace(end=end), due):
             self._progress(spark, planned=planned)
             self._complete_planned_poll(spark)
             after_poll()
         self._progress(spark, mark=mark, notice=max([progress["notice"], *notices]))
+        return held
 
     def start(self, spark: SparkSession) -> StreamingQuery:
         """Catch up at the run's interval, and flush once nothing has happened for `idle_after`.
@@ -172,9 +175,9 @@ class TablePublisher:
 
         def tick(*_: object) -> None:
             nonlocal seen, quiet_since, patience
-            self.catch_up(spark)
-            if self._progress(spark) != seen:
-                seen = self._progress(spark)
+            activity = self.catch_up(spark), self._progress(spark)["polls"]
+            if activity != seen:
+                seen = activity
                 quiet_since, patience = time.monotonic(), self.idle_after.total_seconds()
             elif time.monotonic() >= quiet_since + patience:
                 self.catch_up(spark, flush=True)
