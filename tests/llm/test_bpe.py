@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from collections import Counter
 from hashlib import sha256
 from itertools import product
@@ -8,6 +10,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.helpers import frame
 from tests.llm.corpora import prose, read_documents
@@ -69,6 +72,13 @@ def test_any_order_of_ranks_merges_like_tiktoken(tokens, pieces):
     assert found == [expected.encode_ordinary(piece) for piece in pieces]
 
 
+def test_a_codec_travels_to_executors_that_lack_the_package():
+    program = "import pickle, sys; sys.modules['tilth'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run(
+        [sys.executable, "-c", program], input=cloudpickle.dumps(BytePairCodec()), check=True
+    )
+
+
 def test_a_vocabulary_must_cover_every_byte(tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="single byte"):

@@ -1,7 +1,5 @@
 """Cutting texts into the pieces within which byte pairs are merged."""
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +10,6 @@ import tiktoken
 _STAND_IN = "\U0010fffd"
 
 
-@cache
 def _newer_characters() -> str:
     """A class of the letters and digits that `regex` knows, but tiktoken's Unicode tables don't."""
     points = np.r_[:0xD800, 0xE000:0x110000]
