@@ -7,6 +7,8 @@ kept. All but the last return the columns of their input, whatever those are nam
 Any column may be null, texts are read whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tilth.llm.quality import keep_good_documents
 from tilth.llm.secret_scan import SecretScanner, mask_secrets
 from tilth.llm.staging import stored
 from tilth.llm.words import text_or_empty
+from tilth.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -76,3 +79,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(
+        description="From raw documents to token ids in training order."
+    )
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
