@@ -12,13 +12,14 @@ from itertools import groupby
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import row_slices
 from tilth.llm.staging import stored
-from tilth.llm.wand import SEGMENT_SCHEMA, Bm25, Queries, invert, search_shard
+from tilth.llm.wand import MAX_SEGMENT_DOCS, SEGMENT_SCHEMA, Bm25, Queries, invert, search_shard
 from tilth.llm.words import WORD, text_or_empty
+from tilth.operators.keys import top_per_key
 
 SEGMENT_BYTES = 16 << 20
 # A task holds one group of queries in memory, and streams one shard past it.
@@ -32,7 +33,8 @@ def _segments(texts: DataFrame) -> DataFrame:
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text", limit):
-            yield invert(rows["id"], rows["text"])
+            for start in range(0, len(rows), MAX_SEGMENT_DOCS):
+                yield invert(*rows.slice(start, MAX_SEGMENT_DOCS).columns)
 
     rows = texts.toDF("id", "text").selectExpr("bigint(id) AS id", "text").where("id IS NOT NULL")
     segments = rows.mapInArrow(build, SEGMENT_SCHEMA)
@@ -72,7 +74,9 @@ class SearchIndex:
         )
         return queries.join(holders, "segment")
 
-    def search(self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    ) -> DataFrame:
         """The `k` best documents for each `query_id` and `text`, as `rank`, `doc_id` and `score`.
 
         Each distinct word of a query counts once. Ties go to the smaller id. Only
@@ -112,5 +116,5 @@ class SearchIndex:
             .sortWithinPartitions(F.isnull("holders"))
             .mapInArrow(search_tile, "query_id long, doc_id long, score double")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-        return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+        best = top_per_key(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
+        return best.select("query_id", "rank", "doc_id", "score")

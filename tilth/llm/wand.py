@@ -20,20 +20,21 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tilth.llm.batches import lists, offsets_of, owners_of, pack, unpack
+from tilth.llm.batches import lists, offsets_of, owners_of
 from tilth.llm.words import hashed_vocabulary, lower_case_words
 
 SEGMENT_SCHEMA = (
     "ids array<long>, lengths array<long>, terms array<long>, list_lengths array<long>, "
     "postings binary, n_docs long, n_words long, n_postings long"
 )
+MAX_SEGMENT_DOCS = 1 << 16
 BLOCK_DOCS = 128
 # A list is long if it has more than this many postings to a block.
 LONG_LIST_POSTINGS = 12
 
 _RESOLUTION = 2.0**-30
 _MATRIX_CELLS = 1 << 21
-_POSTINGS_AT_ONCE = 1 << 17
+_DOC_MASK = MAX_SEGMENT_DOCS - 1
 
 
 def invert(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -46,7 +47,9 @@ def invert(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     hashes, codes = hashed_vocabulary(words)
     terms, term_of_code = np.unique(hashes.view(np.int64), return_inverse=True)
     lengths = np.diff(offsets)
-    pairs, frequencies = np.unique(term_of_code[codes] << 32 | owners_of(offsets), return_counts=True)
+    pairs, frequencies = np.unique(
+        term_of_code[codes] << 32 | owners_of(offsets), return_counts=True
+    )
     term_of, doc_of = pairs >> 32, pairs & 0xFFFFFFFF
     commonest = np.zeros(len(ids), np.int64)
     np.maximum.at(commonest, doc_of, frequencies << 32 | term_of)
@@ -109,7 +112,9 @@ class Queries:
         for segment in segments:
             queries, _ = _postings(segment)
             places = self.vocabulary.searchsorted(_array(segment, "terms")).astype(np.int32)
-            rows.append(places.repeat(_array(segment, "list_lengths"))[queries.argsort(stable=True)])
+            rows.append(
+                places.repeat(_array(segment, "list_lengths"))[queries.argsort(stable=True)]
+            )
             sizes.append(np.bincount(queries, minlength=segment["n_docs"][0].as_py()))
         self.terms, self.offsets = np.concatenate(rows), offsets_of(np.concatenate(sizes))
 
@@ -131,7 +136,8 @@ class _OpenSegment:
         self.list_of_term = np.full(len(queries.vocabulary), -1, np.int32)
         self.list_of_term[places] = np.arange(len(places))
         self._list_maxima = np.maximum.reduceat(weights, offsets[:-1])
-        self._docs, self._weights = pack(docs, offsets), pack(weights, offsets)
+        # A weight's last bits are free to hold its document, so a posting is one read of memory.
+        self._starts, self._postings = offsets, weights.view(np.int64) & ~_DOC_MASK | docs
 
         is_long = self._lengths > LONG_LIST_POSTINGS * self.blocks
         self._columns = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
@@ -141,20 +147,21 @@ class _OpenSegment:
         self._long_lists = matrix.reshape(self.blocks, BLOCK_DOCS, columns)
         self._block_maxima = self._long_lists.max(axis=1)
         self.queries_at_once = max(1, _MATRIX_CELLS // max(matrix.shape))
+        self._scores = np.empty((self.queries_at_once, len(matrix)))
 
     def _short_scores(self, owners: np.ndarray, short_lists: np.ndarray, count: int) -> np.ndarray:
         """What the short lists give each query and document, by block."""
-        scores = np.zeros((count, self.blocks * BLOCK_DOCS))
-        firsts = owners.searchsorted(np.arange(count + 1))
-        reach = offsets_of(self._lengths[short_lists])[firsts]
-        cuts = np.unique(reach[:-1] // _POSTINGS_AT_ONCE, return_index=True)[1]
-        for begin, end in pairwise([*cuts.tolist(), count]):
-            chosen = pa.array(short_lists[firsts[begin] : firsts[end]])
-            docs, _ = unpack(self._docs.take(chosen), np.int32)
-            weights, _ = unpack(self._weights.take(chosen), np.float64)
-            bounds = pairwise((reach[begin : end + 1] - reach[begin]).tolist())
-            for row, (start, stop) in zip(scores[begin:end], bounds):
-                np.add.at(row, docs[start:stop], weights[start:stop])
+        scores, lengths = self._scores[:count], self._lengths[short_lists]
+        firsts, reach = owners.searchsorted(np.arange(count + 1)), offsets_of(lengths)
+        shifts = self._starts[short_lists] - reach[:-1] + reach[firsts][owners]
+        steps = np.arange(np.diff(reach[firsts]).max())
+        for row, (begin, end) in zip(scores, pairwise(firsts.tolist())):
+            places = shifts[begin:end].repeat(lengths[begin:end])
+            places += steps[: len(places)]
+            postings = self._postings.take(places, mode="clip")
+            docs = np.bitwise_and(postings, _DOC_MASK, out=places)
+            postings -= docs
+            row[:] = np.bincount(docs, postings.view(np.float64), len(row))
         return scores.reshape(count, self.blocks, BLOCK_DOCS)
 
     def search(self, terms: np.ndarray, offsets: np.ndarray, best: np.ndarray) -> Iterator[tuple]:
@@ -206,6 +213,7 @@ def search_shard(
             end = begin + segment.queries_at_once
             offsets = queries.offsets[begin : end + 1]
             terms = queries.terms[offsets[0] : offsets[-1]]
-            found += [(begin + rows, *hit) for rows, *hit in segment.search(terms, offsets, best[begin:end])]
+            for rows, ids, scores in segment.search(terms, offsets, best[begin:end]):
+                found.append((begin + rows, ids, scores))
         hits = _top(found, best[:, 0], k)
     return pa.record_batch([queries.ids[hits[0]], *hits[1:]], ["query_id", "doc_id", "score"])
