@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tilth.llm.batches import lists, owners_of, row_slices, unpack
 from tilth.llm.pigeonhole import cut_into_segments, shingle_sets
+from tilth.llm.staging import join_summary
 
 _LIST = ["signature", "is_cut"]
 
@@ -65,7 +66,7 @@ def mark_suspects(outlines: DataFrame) -> DataFrame:
         .groupBy("owner")
         .agg(F.count("*").alias("unshared"))
     )
-    return owned.join(unshared, "owner", "left").selectExpr(
+    return join_summary(owned, unshared, ["owner"], "left").selectExpr(
         "document",
         "digest",
         "size",
@@ -109,7 +110,7 @@ def shared_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
         )
         .where("whole > 0 AND whole + cut > 1")
     )
-    return entries.join(lengths, "signature")
+    return join_summary(entries, lengths, ["signature"])
 
 
 def allocate_probes(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -158,4 +159,4 @@ def candidate_cells(postings: DataFrame, probes: DataFrame) -> DataFrame:
     """
     cells = probes.groupBy(*_LIST).agg(F.min("pivot").alias("cell"))
     members = postings.select("node", "size", *_LIST).unionByName(probes.drop("pivot"))
-    return members.join(cells, _LIST).select("cell", "node", "size").distinct()
+    return join_summary(members, cells, _LIST).select("cell", "node", "size").distinct()

@@ -5,7 +5,7 @@ tiles of bounded size. Copies of a set are one node throughout. Shingles are com
 by 64-bit hash and sets by 128-bit digest; nothing else is approximate.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from tilth.llm import jaccard_candidates as candidates
 from tilth.llm.batches import row_slices
 from tilth.llm.pigeonhole import shingle_sets, spanning_links
-from tilth.llm.staging import scratch_tables, stored
+from tilth.llm.staging import Store, join_summary, scratch_tables, stored
 from tilth.llm.words import text_or_empty
 from tilth.operators.components import connected_components
+from tilth.storage import materialize
 
 # A cell is cut into blocks of about this many sets or shingles, and a task verifies two blocks.
 BLOCK_SETS = 1_000
 BLOCK_SHINGLES = 1_000_000
 
 _LINK = ("one", "other", "intersection", "union")
+_LABELS = ("one_label", "other_label")
 
 
 def _document() -> Column:
@@ -61,8 +63,8 @@ def _block_count() -> Column:
 
 def _in_blocks(members: DataFrame) -> DataFrame:
     cells = members.groupBy("cell").agg(F.count("*").alias("sets"), F.sum("size").alias("size"))
-    blocks = cells.select("cell", _block_count().alias("blocks"))
-    return members.join(blocks, "cell").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    placed = join_summary(members, cells.select("cell", _block_count().alias("blocks")), ["cell"])
+    return placed.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
 
 
 def _verify(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -73,8 +75,8 @@ def _verify(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         found = list(spanning_links(tile["shingles"].combine_chunks(), threshold))
         one, other, shared, union = np.array(found, np.int64).reshape(-1, len(_LINK)).T
         nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy()
-        links = pa.table([nodes[one], nodes[other], shared, union], list(_LINK))
-        return links.filter(labels[one] != labels[other])
+        links = [nodes[one], nodes[other], shared, union, labels[one], labels[other]]
+        return pa.table(links, [*_LINK, *_LABELS]).filter(labels[one] != labels[other])
 
     tiles = """explode(array_union(
         transform(sequence(0, guest_blocks - 1), guests -> guests * blocks + block),
@@ -85,15 +87,19 @@ def _verify(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         members.join(sets.select("node", "shingles"), "node")
         .selectExpr("cell", tiles, "node", "label", "shingles")
         .groupBy("cell", "tile")
-        .applyInArrow(link, ", ".join(f"`{name}` long" for name in _LINK))
+        .applyInArrow(link, ", ".join(f"`{name}` long" for name in (*_LINK, *_LABELS)))
     )
 
 
+def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each `label` by its component, if it has one."""
+    joined = rows.join(components.toDF("label", "component"), "label", "left")
+    return joined.withColumn("label", F.coalesce("component", "label")).drop("component")
+
+
 def _with_outsiders_as_guests(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Cells of several blocks, in which all sets outside the largest component are guests."""
-    labelled = members.join(labels, "node", "left").withColumn(
-        "label", F.coalesce("component", "node")
-    )
+    labelled = materialize(_relabelled(members, labels))
     outsiders = (
         labelled.groupBy("cell", "label")
         .agg(F.count("*").alias("sets"), F.sum("size").alias("size"))
@@ -108,33 +114,32 @@ def _with_outsiders_as_guests(members: DataFrame, labels: DataFrame) -> DataFram
         .select("cell", "main", _block_count().alias("guest_blocks"))
     )
     guest_block = F.expr("IF(label = main.label, NULL, pmod(xxhash64(node), guest_blocks))")
-    return labelled.join(outsiders, "cell").withColumn("guest_block", guest_block)
+    return join_summary(labelled, outsiders, ["cell"]).withColumn("guest_block", guest_block)
 
 
-def _connect(
-    sets: DataFrame, threshold: Fraction, scratch: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The verified links between nodes, and each linked node's component.
+def _connect(sets: DataFrame, threshold: Fraction, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The verified links between nodes, and the nodes with the `label` of their component.
 
     First every block of a cell meets the cell's first block, which connects a family
     of near copies in linear time. Only the sets that this leaves outside the cell's
     largest component then meet all blocks, so no link between components is missed.
     """
-    postings = scratch(candidates.shared_postings(sets, threshold))
-    probes = scratch(candidates.allocate_probes(postings, threshold))
-    members = scratch(_in_blocks(candidates.candidate_cells(postings, probes)))
+    postings = store(candidates.shared_postings(sets, threshold))
+    probes = store(candidates.allocate_probes(postings, threshold))
+    members = materialize(_in_blocks(materialize(candidates.candidate_cells(postings, probes))))
+    members = members.withColumn("label", F.col("node"))
     with_first_block = members.selectExpr(
-        "*", "node AS label", "1L AS guest_blocks", "IF(block = 0, 0L, NULL) AS guest_block"
+        "*", "1L AS guest_blocks", "IF(block = 0, 0L, NULL) AS guest_block"
     )
     links = stored(_verify(with_first_block, sets, threshold))
-    labels = connected_components(links.select("one", "other"))
+    labels = connected_components(links.select(*_LABELS))
+    nodes = _relabelled(sets.selectExpr("node", "digest", "document", "node AS label"), labels)
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
         missed = stored(_verify(_with_outsiders_as_guests(crowded, labels), sets, threshold))
-        if not missed.isEmpty():
-            links = links.union(missed)
-            labels = connected_components(links.select("one", "other"))
-    return links, labels
+        nodes = _relabelled(nodes, connected_components(missed.select(*_LABELS)))
+        links = links.union(missed)
+    return links, materialize(nodes)
 
 
 @dataclass(frozen=True)
@@ -148,10 +153,7 @@ class JaccardJoin:
     _links: DataFrame
 
     def _placed_rows(self) -> DataFrame:
-        leaders = self._nodes.groupBy("component").agg(_first("document").alias("leader"))
-        led = self._nodes.join(leaders, "component").select("digest", "leader")
-        classes = self._classes.where("size > 0").selectExpr("digest", "document AS first")
-        return self._rows.join(classes.join(led, "digest", "left"), "digest", "left").selectExpr(
+        return self._rows.join(self._classes, "digest", "left").selectExpr(
             "document",
             "size",
             "coalesce(first, document) AS first",
@@ -203,17 +205,18 @@ def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> Ja
         raise ValueError("shingles need at least one word, and a similarity from 0.01 to 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     texts = docs.select(_document(), text_or_empty().alias("text"))
-    with scratch_tables(docs.sparkSession) as scratch:
-        marked = stored(
-            candidates.mark_suspects(scratch(candidates.outline(texts, words, threshold)))
+    with scratch_tables(docs.sparkSession) as store:
+        outlines = store(candidates.outline(texts, words, threshold))
+        marked = stored(candidates.mark_suspects(outlines))
+    with scratch_tables(docs.sparkSession) as store:
+        classes = store(
+            marked.groupBy("digest", "size").agg(
+                _first("document").alias("document"), F.bool_or("is_suspect").alias("is_suspect")
+            )
         )
-    classes = stored(
-        marked.groupBy("digest", "size").agg(
-            _first("document").alias("document"), F.bool_or("is_suspect").alias("is_suspect")
-        )
-    )
-    with scratch_tables(docs.sparkSession) as scratch:
-        sets = scratch(_suspect_sets(texts, classes, words))
-        links, labels = _connect(sets, threshold, scratch)
-        nodes = stored(sets.select("node", "digest", "document").join(labels, "node"))
+        links, nodes = _connect(store(_suspect_sets(texts, classes, words)), threshold, store)
+        leaders = nodes.groupBy("label").agg(_first("document").alias("leader"))
+        led = join_summary(nodes, leaders, ["label"]).select("digest", "leader")
+        firsts = classes.where("size > 0").selectExpr("digest", "document AS first")
+        classes = materialize(firsts.join(led, "digest", "left"))
     return JaccardJoin(docs, marked.where("is_home"), classes, nodes, links)

@@ -7,22 +7,33 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.storage import OwnFolder, SharedPath, checkpoint_root, new_workspace
+from tilth.storage import OwnFolder, SharedPath, checkpoint_root, materialize, new_workspace
+
+# Writes rows and reads them back.
+Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Nothing reads the shuffle files behind a written table, so Spark may free them at once."""
-    spark = rows.sparkSession
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffle files behind a saved table, so Spark may free them at once.
+
+    This holds for the DataFrames that are made and saved within the block.
+    """
     setting = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
-        # Rows can hold megabytes, so the writer must watch its buffers from the first row on.
-        rows.select("*").write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, setting)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    with _freeing_shuffles(rows.sparkSession):
+        # Rows can hold megabytes, so the writer must watch its buffers from the first row on.
+        rows.select("*").write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -31,7 +42,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like `stored`, whose tables are removed when the block ends."""
     folder = OwnFolder(SharedPath(spark, f"{checkpoint_root(spark)}/tilth"))
     try:
@@ -40,6 +51,19 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         folder.remove()
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, so that the rows of a hot key are split.
+
+    Adaptive execution splits them only if both sides come straight from a shuffle,
+    which an aggregate does not until it has been saved.
+    """
+    with _freeing_shuffles(rows.sparkSession):
+        saved = materialize(summary.select("*"))
+    return rows.join(saved, list(keys), how)
+
+
 def with_preceding_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
 ) -> DataFrame:
