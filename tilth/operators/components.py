@@ -23,8 +23,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     steps = edges.selectExpr(
         "inline(array(struct(one AS node, other AS via), struct(other AS node, one AS via)))"
     )
-    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in steps.columns)
-    near = steps.groupBy("via").agg(F.expr(f"min(least({ranked})) AS best"))
+    ranked = ", ".join(
+        f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in steps.columns
+    )
+    near = materialize(steps.groupBy("via").agg(F.expr(f"min(least({ranked})) AS best")))
     return steps.join(near, "via").groupBy("node").agg(F.expr("min(best).id AS leader"))
 
 
