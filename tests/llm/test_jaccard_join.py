@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.helpers import frame
+from tests.helpers import frame, tuples
 from tests.llm.corpora import lowered_words, read_documents
 from tilth.llm import jaccard_join as module
 from tilth.llm.jaccard_join import jaccard_join
@@ -84,6 +84,19 @@ def test_crowded_cells_are_split_without_losing_links_or_listing_all_pairs(
         assert 5 * link.intersection >= 4 * link.union
 
 
+def test_all_links_between_different_sets_can_be_listed(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_SETS", 40)
+    docs = list(enumerate(_variants(random.Random(2), [f"w{no}" for no in range(40)], 200, 8) * 2))
+    classes = {_shingles(text, 1): doc_id for doc_id, text in reversed(docs)}
+    expected = [
+        (*sorted([classes[one], classes[other]]), len(one & other), len(one | other))
+        for one, other in combinations(classes, 2)
+        if 5 * len(one & other) >= 4 * len(one | other)
+    ]
+    joined = jaccard_join(frame(spark, _DOCS, docs), words=1, all_links=True)
+    assert tuples(joined.links()) == sorted(expected)
+
+
 def test_one_whole_row_of_each_group_stays(spark, odd_corpus):
     docs = read_table(spark, odd_corpus)
     kept = jaccard_join(docs).one_per_group()

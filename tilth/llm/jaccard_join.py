@@ -11,12 +11,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tilth.llm import jaccard_candidates as candidates
 from tilth.llm.batches import row_slices
-from tilth.llm.pigeonhole import shingle_sets, spanning_links
+from tilth.llm.pigeonhole import shingle_sets, similar_pairs, spanning_links
 from tilth.llm.staging import Store, join_summary, scratch_tables, stored
 from tilth.llm.words import text_or_empty
 from tilth.operators.components import connected_components
@@ -67,8 +67,23 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return placed.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
 
 
+def _tiles(members: DataFrame, sets: DataFrame, *columns: str) -> GroupedData:
+    """The sets of each cell by `tile`, which is one `block` together with one `guest_block`."""
+    tiles = """explode(array_union(
+        transform(sequence(0, guest_blocks - 1), guests -> guests * blocks + block),
+        IF(guest_block IS NULL, array(),
+           sequence(guest_block * blocks, (guest_block + 1) * blocks - 1))
+    )) AS tile"""
+    whole = members.join(sets.select("node", "shingles"), "node")
+    return whole.selectExpr("cell", tiles, "node", "shingles", *columns).groupBy("cell", "tile")
+
+
+def _longs(*names: str) -> str:
+    return ", ".join(f"`{name}` long" for name in names)
+
+
 def _verify(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between different `label`s, from tiles of a cell's `block` and `guest_block`."""
+    """Enough links between different `label`s to connect all that is connected in each tile."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -78,17 +93,23 @@ def _verify(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         links = [nodes[one], nodes[other], shared, union, labels[one], labels[other]]
         return pa.table(links, [*_LINK, *_LABELS]).filter(labels[one] != labels[other])
 
-    tiles = """explode(array_union(
-        transform(sequence(0, guest_blocks - 1), guests -> guests * blocks + block),
-        IF(guest_block IS NULL, array(),
-           sequence(guest_block * blocks, (guest_block + 1) * blocks - 1))
-    )) AS tile"""
-    return (
-        members.join(sets.select("node", "shingles"), "node")
-        .selectExpr("cell", tiles, "node", "label", "shingles")
-        .groupBy("cell", "tile")
-        .applyInArrow(link, ", ".join(f"`{name}` long" for name in (*_LINK, *_LABELS)))
-    )
+    return _tiles(members, sets, "label").applyInArrow(link, _longs(*_LINK, *_LABELS))
+
+
+def _every_link(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All links within each cell. A pair is reported by the tile of its two blocks only."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        one, other, *sizes = similar_pairs(tile["shingles"].combine_chunks(), threshold)
+        nodes, block, blocks, number = (
+            tile[name].to_numpy() for name in ("node", "block", "blocks", "tile")
+        )
+        is_own = block[one] * blocks[0] + block[other] == number[0]
+        return pa.table([nodes[one], nodes[other], *sizes], list(_LINK)).filter(is_own)
+
+    all_guests = members.selectExpr("*", "blocks AS guest_blocks", "block AS guest_block")
+    return _tiles(all_guests, sets, "block", "blocks").applyInArrow(link, _longs(*_LINK))
 
 
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -117,16 +138,21 @@ def _with_outsiders_as_guests(members: DataFrame, labels: DataFrame) -> DataFram
     return join_summary(labelled, outsiders, ["cell"]).withColumn("guest_block", guest_block)
 
 
-def _connect(sets: DataFrame, threshold: Fraction, store: Store) -> tuple[DataFrame, DataFrame]:
+def _candidates(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    postings = store(candidates.shared_postings(sets, threshold))
+    probes = store(candidates.allocate_probes(postings, threshold))
+    return materialize(_in_blocks(materialize(candidates.candidate_cells(postings, probes))))
+
+
+def _connect(
+    members: DataFrame, sets: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
     """The verified links between nodes, and the nodes with the `label` of their component.
 
     First every block of a cell meets the cell's first block, which connects a family
     of near copies in linear time. Only the sets that this leaves outside the cell's
     largest component then meet all blocks, so no link between components is missed.
     """
-    postings = store(candidates.shared_postings(sets, threshold))
-    probes = store(candidates.allocate_probes(postings, threshold))
-    members = materialize(_in_blocks(materialize(candidates.candidate_cells(postings, probes))))
     members = members.withColumn("label", F.col("node"))
     with_first_block = members.selectExpr(
         "*", "1L AS guest_blocks", "IF(block = 0, 0L, NULL) AS guest_block"
@@ -176,7 +202,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Similar classes `one` and `other`, with the sizes of their `intersection` and `union`.
 
-        These pairs connect every component, but are not all of its similar pairs.
+        Unless the join was asked for all links, these are just enough to connect each component.
         """
         links = self._links
         for end in ("one", "other"):
@@ -193,13 +219,18 @@ class JaccardJoin:
         return distinct.join(leaders, "document", "left_semi").select("row.*")
 
 
-def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> JaccardJoin:
+def jaccard_join(
+    docs: DataFrame, words: int = 5, similarity: float = 0.8, all_links: bool = False
+) -> JaccardJoin:
     """Link the documents whose sets of `words`-word shingles reach `similarity`, bound included.
 
     Whole texts are read, with A to Z lowered. A text of fewer words is one shingle.
     A null text or one without words has an empty set, and links with nothing. Rows
     are linked by their texts alone, so ids may be null or repeated. Other columns
     play no part.
+
+    With `all_links`, every similar pair of different sets is listed. A family of near
+    copies has a quadratic number of those, none of which the groups need.
     """
     if words < 1 or not 0.01 <= similarity <= 1:
         raise ValueError("shingles need at least one word, and a similarity from 0.01 to 1")
@@ -214,7 +245,11 @@ def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> Ja
                 _first("document").alias("document"), F.bool_or("is_suspect").alias("is_suspect")
             )
         )
-        links, nodes = _connect(store(_suspect_sets(texts, classes, words)), threshold, store)
+        sets = store(_suspect_sets(texts, classes, words))
+        members = _candidates(sets, threshold, store)
+        links, nodes = _connect(members, sets, threshold)
+        if all_links:
+            links = stored(_every_link(members, sets, threshold))
         leaders = nodes.groupBy("label").agg(_first("document").alias("leader"))
         led = join_summary(nodes, leaders, ["label"]).select("digest", "leader")
         firsts = classes.where("size > 0").selectExpr("digest", "document AS first")

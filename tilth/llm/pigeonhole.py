@@ -139,3 +139,12 @@ def spanning_links(sets: pa.BinaryArray, threshold: Fraction) -> Iterator[tuple[
             waiting = waiting[~similar]
             if not len(waiting):
                 break
+
+
+def similar_pairs(sets: pa.BinaryArray, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """All similar pairs, the earlier set first, with their intersections and unions."""
+    shingles, offsets = unpack(sets, np.uint64)
+    sizes, overlaps = np.diff(offsets), _overlaps(shingles, offsets).astype(np.int64)
+    unions = sizes[:, None] + sizes - overlaps
+    pairs = np.nonzero(np.triu(overlaps * threshold.denominator >= unions * threshold.numerator, 1))
+    return *pairs, overlaps[pairs], unions[pairs]
