@@ -11,7 +11,7 @@ from tests.helpers import frame
 from tests.llm.corpora import lowered_words, read_documents
 from tilth.llm.batches import offsets_of
 from tilth.llm.hmm import Parameters
-from tilth.llm.language_model import train_language_model
+from tilth.llm.language_model import LanguageModel, train_language_model
 from tilth.llm.plans import language_model_scores, read_table
 
 
@@ -63,7 +63,9 @@ def test_the_recursions_equal_a_sum_over_all_paths():
     assert model.expected_counts(*ragged) == pytest.approx(counts)
 
 
-def test_scores_equal_a_plain_forward_pass_with_rare_and_unseen_words(large_scale, odd_corpus):
+def test_scores_equal_a_plain_forward_pass_with_rare_and_unseen_words(
+    large_scale, odd_corpus, tmp_path
+):
     docs = read_table(large_scale, odd_corpus)
     model = train_language_model(docs.where("doc_id > 20"), states=3, iterations=1, common_words=20)
     symbols = {word: no for no, word in enumerate(model.common_words.to_pylist(), 2)} | {"": 0}
@@ -79,7 +81,9 @@ def test_scores_equal_a_plain_forward_pass_with_rare_and_unseen_words(large_scal
             belief = belief / belief.sum() @ parameters.transitions
         expected.append(score)
     assert parameters.emissions.sum(axis=0) == pytest.approx(1)
-    scores = [row.score for row in model.score(docs).collect()]
+    model.save(str(tmp_path))
+    reloaded = LanguageModel.load(large_scale, str(tmp_path))
+    scores = [row.score for row in reloaded.score(docs).collect()]
     assert sorted(scores) == pytest.approx(sorted(expected))
 
 

@@ -2,11 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import frame, tuples
 from tests.llm.corpora import lowered_words, read_documents
-from tilth.llm import search
+from tilth.llm import search, wand
 from tilth.llm.plans import read_table, related_documents
 from tilth.llm.search import SearchIndex
 
@@ -60,9 +62,20 @@ def test_any_sharding_prunes_to_the_same_hits_with_many_ties(
     _assert_exact(index.search(frame(large_scale, _QUERIES, queries), k=5), docs, queries, k=5)
 
 
-def test_odd_queries_and_more_places_than_documents(spark, odd_corpus):
+def test_blocks_whose_bound_falls_below_the_rising_threshold_are_skipped():
+    texts = [" ".join(["common"] + ["filler"] * (2 + no // 20)) for no in range(2_000)]
+    query = wand.invert(pa.array([0]), pa.array(["common"])).append_column("holders", [[2_000]])
+    bm25 = wand.Bm25(2_000, 50, 1.2, 0.75)
+    queries = wand.Queries([query], bm25)
+    segment = wand._OpenSegment(wand.invert(pa.array(range(2_000)), pa.array(texts)), queries, bm25)
+    scored = list(segment.search(queries.terms, queries.offsets, np.full((1, 10), 1e-9)))
+    assert (len(scored), segment.blocks) == (1, 16)
+
+
+def test_odd_queries_and_more_places_than_documents(spark, odd_corpus, tmp_path):
     queries = [(1, None), (2, " "), (3, "unheard-of"), (4, "ONE one"), (4, "A"), (5, "the Éa")]
-    index = SearchIndex.build(read_table(spark, odd_corpus))
+    SearchIndex.build(read_table(spark, odd_corpus)).save(str(tmp_path))
+    index = SearchIndex.load(spark, str(tmp_path))
     hits = index.search(frame(spark, _QUERIES, [*queries, (None, "the")]), k=500)
     _assert_exact(hits, read_documents(odd_corpus), queries, k=500)
     assert index.search(frame(spark, _QUERIES, queries[:3])).count() == 0

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import lists, offsets_of, pack, row_slices, unpack
 from tilth.llm.hmm import Parameters
 from tilth.llm.staging import scratch_tables, stored
 from tilth.llm.words import lower_case_words, text_or_empty
+from tilth.storage import SharedPath
 
 # Symbols are 16-bit numbers: these two, and then the common words.
 _END, _RARE, _FIRST_WORD = range(3)
@@ -97,6 +98,30 @@ class LanguageModel:
     word_counts: DataFrame
     distinct_tokens: int
 
+    def save(self, path: str) -> None:
+        """Write the model into a new folder."""
+        self.word_counts.write.parquet(f"{path}/word_counts")
+        SharedPath(self.word_counts.sparkSession, f"{path}/model.json").write_json(
+            {
+                "parameters": {name: part.tolist() for name, part in vars(self.parameters).items()},
+                "common_words": self.common_words.to_pylist(),
+                "frequencies": self.frequencies.tolist(),
+                "distinct_tokens": self.distinct_tokens,
+            }
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        word_counts = spark.read.parquet(f"{path}/word_counts")
+        saved = SharedPath(spark, f"{path}/model.json").read_json()
+        return cls(
+            Parameters(**{name: np.array(part) for name, part in saved["parameters"].items()}),
+            pa.array(saved["common_words"], pa.string()),
+            np.array(saved["frequencies"]),
+            word_counts,
+            saved["distinct_tokens"],
+        )
+
     def _score_symbols(self, docs: DataFrame) -> DataFrame:
         parameters, common, counts = self.parameters, self.common_words, self.frequencies.copy()
         counts[_RARE] = 0

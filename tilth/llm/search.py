@@ -12,11 +12,11 @@ from itertools import groupby
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import row_slices
-from tilth.llm.staging import stored
+from tilth.llm.staging import stored, write_wide_rows
 from tilth.llm.wand import MAX_SEGMENT_DOCS, SEGMENT_SCHEMA, Bm25, Queries, invert, search_shard
 from tilth.llm.words import WORD, text_or_empty
 from tilth.operators.keys import top_per_key
@@ -64,6 +64,15 @@ class SearchIndex:
         counts = segments.selectExpr("inline(arrays_zip(terms, list_lengths)) AS (term, holders)")
         return cls(segments, stored(counts.groupBy("term").agg(F.sum("holders").alias("holders"))))
 
+    def save(self, path: str) -> None:
+        """Write the index into a new folder."""
+        write_wide_rows(self.segments, f"{path}/segments")
+        self.statistics.write.parquet(f"{path}/statistics")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SearchIndex":
+        return cls(spark.read.parquet(f"{path}/segments"), spark.read.parquet(f"{path}/statistics"))
+
     def _with_holders(self, queries: DataFrame) -> DataFrame:
         entry = F.struct("term", F.zeroifnull("holders").alias("holders"))
         holders = (

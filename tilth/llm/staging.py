@@ -15,6 +15,11 @@ Store = Callable[[DataFrame], DataFrame]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def write_wide_rows(rows: DataFrame, path: str) -> None:
+    """Write rows that may hold megabytes each: the writer watches its buffers from the first."""
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Nothing reads the shuffle files behind a saved table, so Spark may free them at once.
@@ -31,8 +36,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     with _freeing_shuffles(rows.sparkSession):
-        # Rows can hold megabytes, so the writer must watch its buffers from the first row on.
-        rows.select("*").write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        write_wide_rows(rows.select("*"), path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
