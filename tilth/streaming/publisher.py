@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,10 +122,8 @@ class TablePublisher:
             cuts = rows.agg(F.percentile_approx(F.unix_millis(self._stamp), shares)).first()[0]
             bounds = sorted({*bounds, *(max(1000 * cut, stamps.first) for cut in cuts)})
         return [
-            Stamps(
-                first, end, [day for day in stamps.days if first - _DAY_US < day * _DAY_US < end]
-            )
-            for first, end in zip(bounds, bounds[1:])
+            Stamps(first, end, [no for no in stamps.days if first - _DAY_US < no * _DAY_US < end])
+            for first, end in pairwise(bounds)
         ]
 
     def catch_up(
@@ -150,8 +149,8 @@ class TablePublisher:
         recent = self.table.read(spark, None if mark is None else from_micros(mark))
         if stamps := Stamps.of(recent, self._stamp):
             places.append(stamps)
-            due = min(stamps.end, to_micros(datetime.now(UTC))) - self.hold_back // MICROSECOND
-            mark = due if mark is None else max(mark, due)
+            reached = min(stamps.end, to_micros(datetime.now(UTC))) - self.hold_back // MICROSECOND
+            mark = reached if mark is None else max(mark, reached)
         if not places:
             return 0
         sought = _together(places)
