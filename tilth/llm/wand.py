@@ -4,9 +4,9 @@ Block-max WAND (Ding and Suel, 2011) scores a document only if two bounds reach
 query's current k-th best score: the sum of its terms' maxima over whole lists, and
 then the sum of their maxima in the block at hand. Here blocks are ranges of
 documents, shared by all terms, and a batch of queries moves through them together,
-so that each test is one array operation. Short lists have few postings in a block,
-and enter its bound with their exact weights. Long lists enter with their block
-maxima, and are read only in the blocks that survive.
+so that each test is one array operation. A term that is sparse in a block enters its
+bound with its exact weights. One that is dense there enters with its block maximum,
+and its postings are read only if the block survives.
 
 Weights are rounded up to multiples of 2^-30. Their sums are then exact in any order,
 so that scores, ties and pruning do not depend on how the corpus is split.
@@ -29,27 +29,32 @@ SEGMENT_SCHEMA = (
 )
 MAX_SEGMENT_DOCS = 1 << 16
 BLOCK_DOCS = 128
-# A list is long if it has more than this many postings to a block.
-LONG_LIST_POSTINGS = 12
+# A term is dense in a block where it has this many postings, and where reading them one by one
+# would cost each query, on average, more reads than a row of a matrix product is worth.
+_DENSE_POSTINGS, _DENSE_READS = 8, 0.8
 
 _RESOLUTION = 2.0**-30
+_LINE_POSTINGS = 8
 _MATRIX_CELLS = 1 << 21
 _DOC_MASK = MAX_SEGMENT_DOCS - 1
 
 
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted terms, each text's length, and for each word its term's and its text's number."""
+    words, offsets = lower_case_words(texts)
+    hashes, codes = hashed_vocabulary(words)
+    terms, term_of_code = np.unique(hashes.view(np.int64), return_inverse=True)
+    return terms, np.diff(offsets), term_of_code[codes] << 32 | owners_of(offsets)
+
+
 def invert(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """One segment: sorted term hashes, and for each the documents that have it and how often.
 
     Documents are ordered by their commonest word and then by length. That brings
     texts of one language and size into the same blocks, whose bounds are then tight.
     """
-    words, offsets = lower_case_words(texts)
-    hashes, codes = hashed_vocabulary(words)
-    terms, term_of_code = np.unique(hashes.view(np.int64), return_inverse=True)
-    lengths = np.diff(offsets)
-    pairs, frequencies = np.unique(
-        term_of_code[codes] << 32 | owners_of(offsets), return_counts=True
-    )
+    terms, lengths, occurrences = _occurrences(texts)
+    pairs, frequencies = np.unique(occurrences, return_counts=True)
     term_of, doc_of = pairs >> 32, pairs & 0xFFFFFFFF
     commonest = np.zeros(len(ids), np.int64)
     np.maximum.at(commonest, doc_of, frequencies << 32 | term_of)
@@ -66,7 +71,7 @@ def invert(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             **{name: lists(values, [0, len(values)]) for name, values in arrays.items()},
             "postings": [zstandard.compress(postings.tobytes(), 1)],
             "n_docs": [len(ids)],
-            "n_words": [len(words)],
+            "n_words": [len(occurrences)],
             "n_postings": [len(pairs)],
         }
     )
@@ -117,6 +122,71 @@ class Queries:
             )
             sizes.append(np.bincount(queries, minlength=segment["n_docs"][0].as_py()))
         self.terms, self.offsets = np.concatenate(rows), offsets_of(np.concatenate(sizes))
+        self.demand = np.bincount(self.terms) / len(self.ids)
+
+
+class _SparseLists:
+    """Postings that are read list by list."""
+
+    def __init__(self, lengths: np.ndarray, docs: np.ndarray, weights: np.ndarray):
+        # A weight's last bits are free to hold its document. Lists are padded with zeros to whole
+        # cache lines, so that reading one takes a single step for several postings.
+        self._counts = -(-lengths // _LINE_POSTINGS)
+        self._firsts = offsets_of(self._counts)
+        self._lines = np.zeros((self._firsts[-1], _LINE_POSTINGS), np.int64)
+        padding = (self._firsts * _LINE_POSTINGS - offsets_of(lengths))[:-1].repeat(lengths)
+        self._lines.put(np.arange(len(docs)) + padding, weights.view(np.int64) & ~_DOC_MASK | docs)
+
+    def add_up(self, owners: np.ndarray, term_lists: np.ndarray, scores: np.ndarray) -> None:
+        """Fill each owner's row of `scores` with what its lists give each document."""
+        counts = self._counts[term_lists]
+        reach = offsets_of(counts)
+        lines = np.arange(reach[-1]) + (self._firsts[term_lists] - reach[:-1]).repeat(counts)
+        bounds = reach[owners.searchsorted(np.arange(len(scores) + 1))].tolist()
+        for row, (begin, end) in zip(scores, pairwise(bounds)):
+            postings = self._lines.take(lines[begin:end], axis=0).ravel()
+            docs = postings & _DOC_MASK
+            postings -= docs
+            row[:] = np.bincount(docs, postings.view(np.float64), len(row))
+
+
+class _DenseBlocks:
+    """Postings that are read block by block, as a matrix of the block's terms and documents."""
+
+    def __init__(self, blocks: int, columns: np.ndarray, docs: np.ndarray, weights: np.ndarray):
+        self.width = columns.max(initial=-1) + 1
+        cells = docs // BLOCK_DOCS * self.width + columns
+        is_filled = np.bincount(cells, minlength=blocks * self.width) > 0
+        rows = np.zeros((np.count_nonzero(is_filled), BLOCK_DOCS))
+        rows[offsets_of(is_filled)[cells], docs % BLOCK_DOCS] = weights
+        is_filled = is_filled.reshape(blocks, self.width)
+        self._columns = [np.flatnonzero(block) for block in is_filled]
+        self._matrices = np.split(rows, is_filled.sum(axis=1).cumsum()[:-1])
+        self._maxima = np.zeros(is_filled.shape)
+        self._maxima[is_filled] = rows.max(axis=1)
+        self._totals = np.array([matrix.sum(axis=0).max() for matrix in self._matrices])
+
+    def bounds(self, asks: np.ndarray) -> np.ndarray:
+        """Per query and block, the sum of its terms' maxima, or all that a document there has."""
+        return np.minimum(asks @ self._maxima.T, self._totals)
+
+    def scores(self, asks: np.ndarray, block: int) -> np.ndarray:
+        return asks.take(self._columns[block], axis=1).astype(float) @ self._matrices[block]
+
+
+def _is_dense(
+    term_lists: np.ndarray, docs: np.ndarray, demand: np.ndarray, blocks: int
+) -> np.ndarray:
+    """Whether each posting's term is common in its block, and among the queries."""
+    is_wanted = demand * BLOCK_DOCS > _DENSE_READS
+    is_dense = is_wanted[term_lists]
+    term_lists, docs = term_lists[is_dense], docs[is_dense]
+    cells = offsets_of(is_wanted)[term_lists] * blocks + docs // BLOCK_DOCS
+    postings = np.bincount(cells)[cells]
+    is_dense[is_dense] = (postings >= _DENSE_POSTINGS) & (
+        postings * demand[term_lists] > _DENSE_READS
+    )
+    return is_dense
 
 
 class _OpenSegment:
@@ -128,63 +198,48 @@ class _OpenSegment:
         places = np.minimum(queries.vocabulary.searchsorted(terms), len(queries.vocabulary) - 1)
         is_asked, lengths = queries.vocabulary[places] == terms, _array(segment, "list_lengths")
         docs, frequencies = _postings(segment).compress(is_asked.repeat(lengths), axis=1)
-        places, self._lengths = places[is_asked], lengths[is_asked]
-        offsets = offsets_of(self._lengths)
-        idf = queries.idf[places].repeat(self._lengths)
+        places, offsets = places[is_asked], offsets_of(lengths[is_asked])
+        term_lists = owners_of(offsets)
+        idf = queries.idf[places][term_lists]
         weights = bm25.weights(idf, frequencies, _array(segment, "lengths")[docs])
 
-        self.list_of_term = np.full(len(queries.vocabulary), -1, np.int32)
-        self.list_of_term[places] = np.arange(len(places))
+        self._list_of_term = np.full(len(queries.vocabulary), -1, np.int32)
+        self._list_of_term[places] = np.arange(len(places))
         self._list_maxima = np.maximum.reduceat(weights, offsets[:-1])
-        # A weight's last bits are free to hold its document, so a posting is one read of memory.
-        self._starts, self._postings = offsets, weights.view(np.int64) & ~_DOC_MASK | docs
-
-        is_long = self._lengths > LONG_LIST_POSTINGS * self.blocks
-        self._columns = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
-        in_long, columns = is_long.repeat(self._lengths), np.count_nonzero(is_long)
-        matrix = np.zeros((self.blocks * BLOCK_DOCS, columns))
-        matrix[docs[in_long], np.arange(columns).repeat(self._lengths[is_long])] = weights[in_long]
-        self._long_lists = matrix.reshape(self.blocks, BLOCK_DOCS, columns)
-        self._block_maxima = self._long_lists.max(axis=1)
-        self.queries_at_once = max(1, _MATRIX_CELLS // max(matrix.shape))
-        self._scores = np.empty((self.queries_at_once, len(matrix)))
-
-    def _short_scores(self, owners: np.ndarray, short_lists: np.ndarray, count: int) -> np.ndarray:
-        """What the short lists give each query and document, by block."""
-        scores, lengths = self._scores[:count], self._lengths[short_lists]
-        firsts, reach = owners.searchsorted(np.arange(count + 1)), offsets_of(lengths)
-        shifts = self._starts[short_lists] - reach[:-1] + reach[firsts][owners]
-        steps = np.arange(np.diff(reach[firsts]).max())
-        for row, (begin, end) in zip(scores, pairwise(firsts.tolist())):
-            places = shifts[begin:end].repeat(lengths[begin:end])
-            places += steps[: len(places)]
-            postings = self._postings.take(places, mode="clip")
-            docs = np.bitwise_and(postings, _DOC_MASK, out=places)
-            postings -= docs
-            row[:] = np.bincount(docs, postings.view(np.float64), len(row))
-        return scores.reshape(count, self.blocks, BLOCK_DOCS)
+
+        dense = _is_dense(term_lists, docs, queries.demand[places], self.blocks)
+        sparse_lengths = np.bincount(term_lists[~dense], minlength=len(places))
+        has_column = sparse_lengths < np.diff(offsets)
+        self._columns = np.where(has_column, has_column.cumsum() - 1, -1).astype(np.int32)
+        columns = self._columns[term_lists[dense]]
+        self._sparse = _SparseLists(sparse_lengths, docs[~dense], weights[~dense])
+        self._dense = _DenseBlocks(self.blocks, columns, docs[dense], weights[dense])
+        widest = max(self.blocks * BLOCK_DOCS, self._dense.width)
+        self.queries_at_once = max(1, _MATRIX_CELLS // widest)
+        self._scores = np.empty((self.queries_at_once, self.blocks, BLOCK_DOCS))
 
     def search(self, terms: np.ndarray, offsets: np.ndarray, best: np.ndarray) -> Iterator[tuple]:
         """Queries, ids and scores that may be among the best. Raises the scores in `best`.
 
         Each row of `best` holds a query's k best scores so far, the least of them first.
         """
-        term_lists = self.list_of_term[terms]
+        term_lists = self._list_of_term[terms]
         owners, term_lists = owners_of(offsets)[term_lists >= 0], term_lists[term_lists >= 0]
         may_reach = np.bincount(owners, self._list_maxima[term_lists], len(best)) >= best[:, 0]
+        owners, term_lists = owners[may_reach[owners]], term_lists[may_reach[owners]]
         columns = self._columns[term_lists]
-        is_long, is_short = may_reach[owners] & (columns >= 0), may_reach[owners] & (columns < 0)
-        asks = np.zeros((len(best), self._long_lists.shape[2]))
-        asks[owners[is_long], columns[is_long]] = 1
-        short_scores = self._short_scores(owners[is_short], term_lists[is_short], len(best))
-        bounds = short_scores.max(axis=2) + asks @ self._block_maxima.T
+        asks = np.zeros((len(best), self._dense.width), bool)
+        asks[owners[columns >= 0], columns[columns >= 0]] = True
+        sparse_scores = self._scores[: len(best)]
+        self._sparse.add_up(owners, term_lists, sparse_scores.reshape(len(best), -1))
+        bounds = sparse_scores.max(axis=2) + self._dense.bounds(asks)
 
         for block in np.argsort(-bounds.sum(axis=0)):
             live = np.flatnonzero(bounds[:, block] >= best[:, 0])
             if not len(live):
                 continue
-            scores = asks[live] @ self._long_lists[block].T
-            scores += short_scores[live, block]
+            scores = self._dense.scores(asks[live], block)
+            scores += sparse_scores[live, block]
             improves = scores.max(axis=1) >= best[live, 0]
             live, scores = live[improves], scores[improves]
             best[live] = np.partition(np.hstack([scores, best[live]]), BLOCK_DOCS)[:, BLOCK_DOCS:]
