@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import row_slices
-from tilth.llm.staging import stored, write_wide_rows
+from tilth.llm.staging import setting, stored, write_wide_rows
 from tilth.llm.wand import MAX_SEGMENT_DOCS, SEGMENT_SCHEMA, Bm25, Queries, invert, search_shard
 from tilth.llm.words import WORD, text_or_empty
 from tilth.operators.keys import top_per_key
@@ -25,6 +25,8 @@ SEGMENT_BYTES = 16 << 20
 # A task holds one group of queries in memory, and streams one shard past it.
 GROUP_POSTINGS = 8_000_000
 SHARD_POSTINGS = 64_000_000
+# Segments are searched one at a time, so larger batches of them would only take up memory.
+_BATCH_BYTES = 1 << 20
 
 
 def _segments(texts: DataFrame) -> DataFrame:
@@ -125,5 +127,7 @@ class SearchIndex:
             .sortWithinPartitions(F.isnull("holders"))
             .mapInArrow(search_tile, "query_id long, doc_id long, score double")
         )
+        with setting(hits.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+            hits = stored(hits)
         best = top_per_key(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
         return best.select("query_id", "rank", "doc_id", "score")

@@ -12,6 +12,7 @@ from tilth.storage import OwnFolder, SharedPath, checkpoint_root, materialize, n
 # Writes rows and reads them back.
 Store = Callable[[DataFrame], DataFrame]
 
+# Nothing reads the shuffle files behind a saved table, so Spark may free them at once.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,21 +22,18 @@ def write_wide_rows(rows: DataFrame, path: str) -> None:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffle files behind a saved table, so Spark may free them at once.
-
-    This holds for the DataFrames that are made and saved within the block.
-    """
-    setting = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change a setting of the session for the DataFrames made and saved within the block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
+        spark.conf.set(name, earlier)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with _freeing_shuffles(rows.sparkSession):
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, True):
         write_wide_rows(rows.select("*"), path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -63,7 +61,7 @@ def join_summary(
     Adaptive execution splits them only if both sides come straight from a shuffle,
     which an aggregate does not until it has been saved.
     """
-    with _freeing_shuffles(rows.sparkSession):
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, True):
         saved = materialize(summary.select("*"))
     return rows.join(saved, list(keys), how)
 

@@ -140,11 +140,12 @@ class _SparseLists:
     def add_up(self, owners: np.ndarray, term_lists: np.ndarray, scores: np.ndarray) -> None:
         """Fill each owner's row of `scores` with what its lists give each document."""
         counts = self._counts[term_lists]
-        reach = offsets_of(counts)
-        lines = np.arange(reach[-1]) + (self._firsts[term_lists] - reach[:-1]).repeat(counts)
-        bounds = reach[owners.searchsorted(np.arange(len(scores) + 1))].tolist()
-        for row, (begin, end) in zip(scores, pairwise(bounds)):
-            postings = self._lines.take(lines[begin:end], axis=0).ravel()
+        reach, firsts = offsets_of(counts), owners.searchsorted(np.arange(len(scores) + 1))
+        shifts = self._firsts[term_lists] - reach[:-1]
+        for row, (begin, end) in zip(scores, pairwise(firsts.tolist())):
+            lines = shifts[begin:end].repeat(counts[begin:end])
+            lines += np.arange(reach[begin], reach[end])
+            postings = self._lines.take(lines, axis=0).ravel()
             docs = postings & _DOC_MASK
             postings -= docs
             row[:] = np.bincount(docs, postings.view(np.float64), len(row))
@@ -247,6 +248,15 @@ class _OpenSegment:
             yield live[rows], self.ids[block * BLOCK_DOCS + docs], scores[rows, docs]
 
 
+def _search_segment(segment: _OpenSegment, queries: Queries, best: np.ndarray) -> Iterator[tuple]:
+    for begin in range(0, len(best), segment.queries_at_once):
+        end = begin + segment.queries_at_once
+        offsets = queries.offsets[begin : end + 1]
+        terms = queries.terms[offsets[0] : offsets[-1]]
+        for rows, ids, scores in segment.search(terms, offsets, best[begin:end]):
+            yield begin + rows, ids, scores
+
+
 def _top(found: list[tuple], floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The `k` best hits of each query, by score and then by id."""
     queries, ids, scores = map(np.concatenate, zip(*found))
@@ -263,12 +273,6 @@ def search_shard(
     best = np.full((len(queries.ids), k), _RESOLUTION)
     hits = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     for packed in segments:
-        segment, found = _OpenSegment(packed, queries, bm25), [hits]
-        for begin in range(0, len(best), segment.queries_at_once):
-            end = begin + segment.queries_at_once
-            offsets = queries.offsets[begin : end + 1]
-            terms = queries.terms[offsets[0] : offsets[-1]]
-            for rows, ids, scores in segment.search(terms, offsets, best[begin:end]):
-                found.append((begin + rows, ids, scores))
-        hits = _top(found, best[:, 0], k)
+        found = _search_segment(_OpenSegment(packed, queries, bm25), queries, best)
+        hits = _top([hits, *found], best[:, 0], k)
     return pa.record_batch([queries.ids[hits[0]], *hits[1:]], ["query_id", "doc_id", "score"])
