@@ -193,7 +193,7 @@ def test_a_document_is_one_line_of_json(spark, tmp_path):
     store.insert(frame(spark, store.read(spark).schema, [document]))
     (line,) = [line for path in tmp_path.glob("*.json") for line in path.read_bytes().splitlines()]
     assert json.loads(line)["_id"] == "0:1"
-    assert tuples(store.read(spark)) == [document]
+    assert tuples(store.read(spark)) == [(*document, None)]
 
 
 def test_archiving_a_day_again_replaces_that_day_only(spark, tmp_path):
