@@ -57,6 +57,13 @@ def test_random_keys_of_unknown_form_are_found(spark):
     assert masked.count("use [SECRET] here") >= 0.95 * len(keys)
 
 
+def test_random_letters_of_one_case_are_not_taken_for_words(spark):
+    draw = random.Random(2)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase] * 10
+    keys = ["".join(draw.choices(letters, k=k)) for letters in alphabets for k in range(20, 40)]
+    assert _masked(spark, keys).count("[SECRET]") >= 0.9 * len(keys)
+
+
 def test_digests_identifiers_and_words_are_left_alone(spark):
     texts = [
         "id 123e4567-e89b-12d3-a456-426614174000 and 01ARZ3NDEKTSV4RRFFQ69G5FAV",
@@ -64,6 +71,7 @@ def test_digests_identifiers_and_words_are_left_alone(spark):
         f"sha384-{_KEY} checksum: {_KEY} data:image/png;base64,{_KEY}",
         "getElementsByTagNameNS XMLHttpRequestUpload2 MAX_CONNECTION_POOL_SIZE_V2",
         "Donaudampfschifffahrtsgesellschaft https://example.com/docs/v2/getting-started/page10",
+        "KRAFTFAHRZEUGHAFTPFLICHT anticonstitutionnellement electroencefalografista",
         "2024-01-02T030405Z-000123 12345678901234567890",
         "Ab" * 50_000,
     ]

@@ -44,8 +44,8 @@ _DIGESTS_AND_IDENTIFIERS = {
     "UUID": r"(?i:(?:[a-z]++[-_/])*?[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "number or time": r"[0-9TZ+/_-]+",
-    "words, path or snake case": (
-        r"[+/_-]*+(?:(?:[A-Z]?[a-z]{1,39}\d{0,4}|[A-Z]{1,39}\d{0,4}|\d++)(?:[+/_-]++|$))++"
+    "path or snake case": (
+        r"(?=.*[+/_-])[+/_-]*+(?:(?:[A-Z]?[a-z]{1,39}\d{0,4}|[A-Z]{1,39}\d{0,4}|\d++)(?:[+/_-]++|$))++"
     ),
     "camel case": r"[a-z]*+(?:[A-Z]{1,5}[a-z]{2,}+)++[A-Z]{0,4}\d{0,4}",
 }
@@ -75,27 +75,40 @@ class SecretScanner:
 
     A random string is a run of at least `min_length` key characters that is no
     known digest or identifier, and has fewer than `chars_per_token` characters
-    per token. The default ratio suits vocabularies of about 50,000 tokens.
+    per token. Letters alone may be a rare word, and must stay under `letters_per_token`.
+    The default ratios suit vocabularies of about 50,000 tokens.
     """
 
     def __init__(
-        self, ranks_path: str | Path | None = None, chars_per_token: float = 2, min_length: int = 20
+        self,
+        ranks_path: str | Path | None = None,
+        chars_per_token: float = 2,
+        min_length: int = 20,
+        letters_per_token: float = 1.9,
     ):
         self._ranks = read_ranks(ranks_path)
         self._chars_per_token = chars_per_token
+        self._letters_per_token = min(letters_per_token, chars_per_token)
         self._run = f"{_KEY_CHARACTER}{{{min_length},}}"
         self._forms = [
             (kind, re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in FORMS.items()
         ]
         self._public = re.compile("|".join(_DIGESTS_AND_IDENTIFIERS.values()))
 
+    def _tokenizes_badly(self, run: str, count_tokens: Callable[[str], int]) -> bool:
+        if not run.isalpha():
+            return len(run) < self._chars_per_token * count_tokens(run)
+        # A vocabulary knows few words in capitals, so those are judged in lower case.
+        spelling = run.lower() if run.isupper() else run
+        return len(run) < self._letters_per_token * count_tokens(spelling)
+
     def _random_strings(self, text: str, count_tokens: Callable[[str], int]) -> Iterator[_Span]:
         for match in re.finditer(f"({self._run})={{0,2}}", text):
             run, start = match[1], match.start()
             label = text[max(0, start - _LABEL_REACH) : start]
             if self._public.fullmatch(run) or re.search(_PUBLIC_LABEL, label):
                 continue
-            if len(run) < self._chars_per_token * count_tokens(run):
+            if self._tokenizes_badly(run, count_tokens):
                 yield _Span(RANDOM, start, match.end(), start)
 
     def _spans(self, text: str, count_tokens: Callable[[str], int]) -> list[_Span]:
