@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import xxhash
 import zstandard
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, prose, write_table
 from tilth.llm.plans import read_table, warc_round_trip
 from tilth.llm.plans_sql import WARC_ROUND_TRIP_SQL
+from tilth.llm.seekable import FrameReader
 from tilth.llm.warc import WarcArchive
 
 _PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -60,6 +62,43 @@ def test_every_payload_is_recovered(spark, archive, odd_pages):
     assert found == Counter((page.page_id, (page.html or "").encode()) for page in pages)
 
 
+def test_pages_come_back_with_their_html(spark, archive, odd_pages):
+    pages = read_table(spark, odd_pages, "pages").collect()
+    found = Counter((page.page_id, page.html) for page in archive.pages().collect())
+    assert found == Counter((page.page_id, page.html or "") for page in pages)
+
+
+def test_a_wanted_revisit_gets_the_html_of_its_response(spark, archive):
+    revisit = archive.read().where("record_type = 'revisit' AND page_id IS NULL").first()
+    wanted = archive.index().where(f"record_id = '{revisit.record_id}'")
+    assert archive.pages(wanted).collect() == [(revisit.record_id, None, "about:blank", "é" * 500)]
+    assert archive.pages(wanted.limit(0)).isEmpty()
+
+
+def test_a_seek_table_with_checksums_is_read():
+    contents = [b"first", b"", b"third" * 100]
+    frames = [zstandard.compress(content) for content in contents]
+    entries = [
+        struct.pack("<III", len(frame), len(content), xxhash.xxh64_intdigest(content) % 2**32)
+        for frame, content in zip(frames, contents)
+    ]
+    table = b"".join([*entries, struct.pack("<IBI", len(frames), 0x80, 0x8F92EAB1)])
+    file = b"".join([*frames, struct.pack("<II", 0x184D2A5E, len(table)), table])
+    reader = FrameReader(pa.BufferReader(file))
+    assert [reader.read(frame) for frame in range(len(reader))] == contents
+
+
+# Deliberately corrupted files, made up for the test.
+@pytest.mark.parametrize(
+    "file",
+    [b"", b"\x28\xb5", bytes(40), bytes(8) + struct.pack("<IBI", 99, 0, 0x8F92EAB1)],
+    ids=["empty", "cut short", "no footer", "table too long"],
+)
+def test_a_file_without_a_whole_seek_table_is_refused(file):
+    with pytest.raises(ValueError, match="seek table"):
+        FrameReader(pa.BufferReader(file))
+
+
 def test_bundles_are_ordinary_zstandard_files_with_a_seek_table(archive, tmp_path):
     index = archive.index().collect()
     bundles = list(tmp_path.glob("*/bundles/*.warc.zst"))

@@ -15,7 +15,10 @@ _SKIPPABLE_MAGIC = 0x184D2A5E
 _SEEKABLE_MAGIC = 0x8F92EAB1
 _HEADER = "<II"  # magic, size of the rest
 _ENTRY = "<II"  # compressed size, plain size
+_CHECKED_ENTRY = "<II4x"  # the same and a checksum, if the footer has `_CHECKSUM_FLAG`
 _FOOTER = "<IBI"  # number of frames, flags, magic
+_CHECKSUM_FLAG = 0x80
+_RESERVED_FLAGS = 0x7C
 
 
 class FrameWriter:
@@ -40,20 +43,25 @@ class FrameWriter:
 
 
 class FrameReader:
-    """Reads single frames of a file through its seek table."""
+    """Reads single frames of a file through its seek table; its length is their number."""
 
     def __init__(self, file: pa.NativeFile):
         footer_size = struct.calcsize(_FOOTER)
         table_end = file.size() - footer_size
-        frames, flags, magic = struct.unpack(_FOOTER, file.read_at(footer_size, table_end))
-        if magic != _SEEKABLE_MAGIC or flags:
-            raise ValueError("the file does not end with a plain Zstandard seek table")
-        table_size = frames * struct.calcsize(_ENTRY)
-        entries = struct.iter_unpack(_ENTRY, file.read_at(table_size, table_end - table_size))
+        footer = file.read_at(footer_size, table_end) if table_end > 0 else bytes(footer_size)
+        frames, flags, magic = struct.unpack(_FOOTER, footer)
+        entry = _CHECKED_ENTRY if flags & _CHECKSUM_FLAG else _ENTRY
+        table_size = frames * struct.calcsize(entry)
+        if magic != _SEEKABLE_MAGIC or flags & _RESERVED_FLAGS or table_size > table_end:
+            raise ValueError("the file does not end with a Zstandard seek table")
+        entries = struct.iter_unpack(entry, file.read_at(table_size, table_end - table_size))
         self._starts = [0, *accumulate(compressed for compressed, _ in entries)]
         self._file = file
         self._decompressor = zstandard.ZstdDecompressor()
 
+    def __len__(self) -> int:
+        return len(self._starts) - 1
+
     def read(self, frame: int) -> bytes:
         """The content of a frame, checked against the frame's checksum."""
         start, end = self._starts[frame : frame + 2]

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tilth.llm.batches import offsets_of
 from tilth.llm.seekable import FrameReader, FrameWriter
+from tilth.llm.staging import stored
 from tilth.llm.warc_records import RECORD_SCHEMA, format_record, parse_record
 from tilth.operators.joins import join_lookup
 from tilth.storage import SharedPath
@@ -176,3 +177,20 @@ class WarcArchive:
             .sortWithinPartitions("bundle", "frame", "offset")
             .mapInArrow(read_frames, RECORD_SCHEMA)
         )
+
+    def pages(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The `record_id`, `page_id`, `url` and `html` of the records that `read` gives.
+
+        A revisit gets the html of its response, whether or not that one is wanted. Each
+        response is fetched once, and saved so that adaptive execution can split the
+        revisits of a popular one over several tasks.
+        """
+        records, is_revisit = stored(self.read(wanted)), F.col("record_type") == "revisit"
+        revisits = records.where(is_revisit).drop("payload")
+        originals = stored(
+            self.read(revisits.selectExpr("refers_to AS record_id"))
+            .selectExpr("record_id AS refers_to", "payload")
+            .dropDuplicates(["refers_to"])
+        )
+        whole = records.where(~is_revisit).unionByName(revisits.join(originals, "refers_to"))
+        return whole.selectExpr("record_id", "page_id", "url", "string(payload) AS html")
