@@ -62,6 +62,19 @@ def test_each_rule_catches_its_own_fault(spark, rule, text):
     assert _failed(spark, text) == [rule]
 
 
+def test_different_windows_with_one_hash_are_no_repeat(spark):
+    colliding = spark.sql(
+        """
+        SELECT collect_list(concat_ws(' ', id, 'b', 'c', 'd', 'e')) FROM range(400000)
+        GROUP BY hash(string(id), 'b', 'c', 'd', 'e') HAVING count(*) = 2
+        """
+    )
+    one, other = colliding.first()[0]
+    texts = frame(spark, "text STRING", [(f"{one} {other}",), (f"{one} x {other} y {one}",)])
+    found = texts.select(quality()["counts"]["n_repeat_words"]).collect()
+    assert sorted(found) == [(0,), (10,)]
+
+
 def test_a_ratio_exactly_on_its_bound_passes(spark):
     rules = [Threshold("own", "n_symbols", "n_words", at_least=0.3, at_most=0.3)]
     assert _failed(spark, "# # # a a a a a a a", rules=rules) == []
@@ -81,3 +94,8 @@ def test_the_rules_are_evaluated_once_without_python_or_a_shuffle(spark, odd_cor
     plan = quality_verdicts(spark, odd_corpus)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
     assert plan.count("makeValid") == 1
+
+
+def test_the_filter_evaluates_the_rules_once(spark, odd_corpus):
+    kept = keep_good_documents(read_table(spark, odd_corpus))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("makeValid") == 1

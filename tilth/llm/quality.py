@@ -5,7 +5,7 @@ et al., "The FineWeb Datasets" (2024). Only built-in functions are used, and no
 row is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -74,18 +74,24 @@ RULES = (
 )
 
 
-def _starts_of_repeats(windows: Column) -> Column:
-    """Where the windows that occur twice or more begin, ascending."""
-    ordered = F.sort_array(F.transform(windows, lambda words, i: record(words=words, start=i)))
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key` occurs twice or more. Items must sort by their key first."""
 
-    def with_equal_neighbour(items: Column) -> Column:
+    def with_equal_neighbour(ordered: Column) -> Column:
         return F.filter(
-            items,
-            lambda item, i: (F.get(items, i - 1)["words"] == item["words"])
-            | (F.get(items, i + 1)["words"] == item["words"]),
+            ordered,
+            lambda item, i: (key(F.get(ordered, i - 1)) == key(item))
+            | (key(F.get(ordered, i + 1)) == key(item)),
         )
 
-    return F.sort_array(bind(ordered, with_equal_neighbour)["start"])
+    return bind(F.sort_array(items), with_equal_neighbour)
+
+
+def _places_of_repeats(hashes: Column) -> Column:
+    """Where the 32-bit hashes that occur twice or more lie; each is sorted with its place."""
+    packed = F.transform(hashes, lambda value, place: F.shiftleft(value.cast("long"), 32) + place)
+    repeats = _sharing_a_key(packed, lambda pair: F.shiftright(pair, 32))
+    return F.transform(repeats, lambda pair: pair.bitwiseAND(0xFFFFFFFF).cast("int"))
 
 
 def _words_covered(starts: Column) -> Column:
@@ -96,15 +102,24 @@ def _words_covered(starts: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, bind(_starts_of_repeats(windows), _words_covered)).otherwise(0)
+    """Only the windows whose hashes repeat are spelled out, and compared exactly."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + i] for i in range(WINDOW_WORDS)]
+
+    def spelled(start: Column) -> Column:
+        return record(words=F.concat_ws(" ", *window(start)), start=start)
+
+    def covered(hashes: Column) -> Column:
+        suspects = F.transform(_places_of_repeats(hashes), spelled)
+        starts = F.sort_array(_sharing_a_key(suspects, lambda item: item["words"])["start"])
+        has_suspects = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_suspects, bind(starts, _words_covered)).otherwise(0)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
-        lambda start: F.concat_ws(" ", *(words[start + i] for i in range(WINDOW_WORDS))),
+    hashes = F.transform(
+        F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), lambda start: F.hash(*window(start))
     )
-    return F.when(F.size(words) > WINDOW_WORDS, bind(windows, covered)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, bind(hashes, covered)).otherwise(0)
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
