@@ -6,11 +6,13 @@ from functools import partial
 import pytest
 
 from tests.helpers import START, CrashAfter, Inbox, at, expect_crash, tuples
+from tilth.operators import series
 from tilth.operators.frames import read_frames
 from tilth.operators.keys import last_per_key
 from tilth.schemas import POSITION, READING
 from tilth.sources.topics import COMMIT_ID, FileTopic
-from tilth.streaming import alarms, incidents, serving
+from tilth.storage import materialize
+from tilth.streaming import alarms, cooldown, incidents, serving
 from tilth.streaming.cooldown import start_cooldown
 from tilth.streaming.relay import start_reordering
 from tilth.streaming.runner import Run, finish
@@ -93,6 +95,46 @@ def test_a_key_with_nine_tenths_of_the_alerts_is_throttled_across_tasks(
     assert tuples(output.read(large_scale), "log_offset", "suppressed_before") == expected
 
 
+def test_short_bursts_are_throttled_without_passes_over_all_alerts(feeder, output, monkeypatch):
+    saved = []
+
+    def save(rows):
+        saved.append(materialize(rows))
+        return saved[-1]
+
+    for module in (cooldown, series):
+        monkeypatch.setattr(module, "materialize", save)
+    alerts = [hot(100 * burst + minute) for burst in range(20) for minute in range(10)]
+    notified = feeder("alert_log", start_cooldown, output)(*alerts)
+    assert tuples(notified, "log_offset") == [(offset,) for offset in range(0, 200, 10)]
+    assert sum(rows.count() for rows in saved) < 3 * len(alerts)
+
+
+@pytest.mark.parametrize("rows_per_block", [3, 40])
+def test_bursts_and_equal_times_are_throttled_across_blocks(
+    feeder, output, monkeypatch, rows_per_block
+):
+    monkeypatch.setattr(series, "ROWS_PER_BLOCK", rows_per_block)
+    draw, alerts, expected = random.Random(rows_per_block), [], []
+    for sensor, gaps in {"a": [0, 0, 1, 2], "b": [0, 1, 20, 59, 60, 61], "c": [10, 30]}.items():
+        minute = due = suppressed = 0
+        for gap in draw.choices(gaps, k=300):
+            minute += gap
+            expected += [] if minute < due else [(len(alerts), suppressed)]
+            due, suppressed = (due, suppressed + 1) if minute < due else (minute + 60, 0)
+            alerts.append(hot(minute, sensor=sensor))
+    notified = feeder("alert_log", start_cooldown, output)(*alerts)
+    assert tuples(notified, "log_offset", "suppressed_before") == expected
+
+
+def test_the_cooldown_keeps_its_standing_through_nulls_copies_and_late_alerts(feeder, output):
+    deliver = feeder("alert_log", start_cooldown, output)
+    deliver(hot(10), hot(20), hot(20, record_ts=None), hot(20, sensor=""))
+    deliver(hot(20, log_offset=1), hot(30, sensor=None), record(30))
+    notified = deliver(hot(20, log_offset=1), hot(-100), hot(70), hot(80, sensor=""))
+    assert tuples(notified, "log_offset", "suppressed_before") == [(0, 0), (3, 0), (9, 3), (10, 0)]
+
+
 def test_a_dryness_alarm_does_not_flap_near_its_limit(feeder, output):
     deliver = feeder("sensor_telemetry", alarms.start_dryness_alarms, output)
     readings = [record(no, humidity=h) for no, h in enumerate([30, 20, 19.9, 21, 19, 22, 21, 5])]

alert_cooldown: follow successors only within bursts of alerts

Symptom: Throttling 410,060 alerts, under 7 MB of input, wrote 177 MB of shuffle.
Evidence: Every instant was shuffled as two events to find its successor, regrouped, and then joined again in each pass of pointer doubling over its key's whole chain, in 162 stages.
Fix: Successors come from a window within each bounded block, with only the seams shuffled again, and doubling runs only on instants that can be notified inside a burst, since an alert after a full cooldown of quiet is always notified.
Effect: at 1 GB of input CPU 851 -> 848 s, shuffle 2.17 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 2272 -> 1834 s, shuffle 12.64 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 799 -> 752 s, shuffle 2.11 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -2,18 +2,19 @@
 
 Whether an alert is notified depends on when the previous notification was, yet no
 task walks through a key's alerts. Every instant finds, in parallel, its successor:
-the first instant at least a cooldown later. The notifications are the chain of
-successors from the key's start, which pointer doubling follows in a number of
-passes that grows with the logarithm of its length.
+the first instant at least a cooldown later. An alert after a whole cooldown of quiet
+opens a burst, and is notified whatever came before. The other notifications are the
+chains of successors within the bursts, which pointer doubling follows in a number
+of passes that grows with the logarithm of the longest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.times import HOUR_MS
 from tilth.operators.joins import join_lookup
-from tilth.operators.series import Series
+from tilth.operators.series import BLOCK, Series
 from tilth.schemas import POSITION
 from tilth.sources.topics import Destination
 from tilth.storage import materialize
@@ -22,67 +23,100 @@ from tilth.streaming.runner import Run, start
 
 _KEY = ["sensor_id", "alert_type"]
 _INSTANT = [*_KEY, "time_us"]
+_ORDER = ["time_us", "is_new", *POSITION]
 
 # Where a key stands: its last notification, the alerts suppressed since, and its last alert.
 _STANDING = """sensor_id STRING, alert_type STRING, notified_us BIGINT, suppressed BIGINT,
     log_partition BIGINT, log_offset BIGINT"""
 
 
-def _instants(alerts: DataFrame, standings: DataFrame | None) -> DataFrame:
-    """Per key and instant, the number of `alerts` and their `first` and `last` position.
+def _events(alerts: DataFrame, standings: DataFrame | None) -> Series:
+    """Each key's alerts in order, as events that stand for a number of `alerts`.
 
-    A key's last notification is its earliest instant, which `is_carried`, and takes in
-    the alerts suppressed since as well as any that come out of order before it.
+    A key's last notification is its first event, and the only one for which `is_new` is
+    false. It takes in the alerts suppressed since; any that come out of order get its time.
     """
-    events = alerts.select(
-        *_KEY,
-        F.unix_micros("record_ts").alias("time_us"),
-        F.struct(*POSITION).alias("position"),
-        F.lit(1).alias("alerts"),
+    events = alerts.selectExpr(
+        *_KEY, "unix_micros(record_ts) AS time_us", "true AS is_new", *POSITION, "1 AS alerts"
     )
     if standings is not None:
         events = join_lookup(events, standings.select(*_KEY, "notified_us"), _KEY, "left")
+        carried = ["notified_us AS time_us", "false AS is_new", "suppressed + 1 AS alerts"]
         events = with_carried(
-            events.withColumn("time_us", F.greatest("time_us", "notified_us")),
-            standings.selectExpr(*_KEY, "notified_us AS time_us", "suppressed + 1 AS alerts"),
+            events.withColumn("time_us", F.greatest("time_us", "notified_us")).drop("notified_us"),
+            standings.selectExpr(*_KEY, *POSITION, *carried),
         )
-    return events.groupBy(*_INSTANT).agg(
-        F.sum("alerts").alias("alerts"),
-        F.min("position").alias("first"),
-        F.max("position").alias("last"),
-        F.bool_or(F.isnull("position")).alias("is_carried"),
+    return Series.balanced(materialize(events), _KEY, _ORDER)
+
+
+def _instants(events: Series, cooldown_us: int) -> DataFrame:
+    """The first event of each instant that may be notified, with the key's alerts `before` it.
+
+    Such an instant `opens` a burst, or succeeds an instant of its own block, or lies
+    `at_seam`, where it may succeed one of an earlier block.
+    """
+    passed = events.with_running(
+        inclusive=False,
+        previous=(F.max, F.col("time_us")),
+        before=(F.sum, F.expr("IF(time_us IS NULL, 0, alerts)")),
     )
+    in_block = Window.partitionBy(*_KEY, BLOCK).orderBy("time_us")
+    cooled_down = in_block.rangeBetween(Window.unboundedPreceding, -cooldown_us)
+    # The instants up to this time have found their successor before the present one.
+    served = F.col("previous") - cooldown_us
+    instants = passed.blocked.where("time_us IS DISTINCT FROM previous").select(
+        *_KEY,
+        *_ORDER,
+        BLOCK,
+        F.zeroifnull("before").alias("before"),
+        F.expr(f"previous IS NULL OR previous <= time_us - {cooldown_us}").alias("opens"),
+        (F.max("time_us").over(cooled_down) > served).alias("succeeds"),
+        (F.first("previous").over(in_block) > served).alias("at_seam"),
+    )
+    return instants.where("opens OR succeeds OR at_seam").drop("succeeds")
 
 
 def _with_successors(instants: DataFrame, cooldown_us: int) -> DataFrame:
-    """Each instant with its `successor`, and the key's alerts `remaining` from it on."""
+    """Each instant with its `successor`, and the instant that opens the key's `next_burst`."""
+    sought = {"successor": F.col("time_us"), "next_burst": F.expr("IF(opens, time_us, NULL)")}
+    newest_first = Window.partitionBy(*_KEY, BLOCK).orderBy(F.desc("time_us"))
+    later = newest_first.rangeBetween(Window.unboundedPreceding, -cooldown_us)
+    in_block = {name: F.min(time).over(later) for name, time in sought.items()}
+    linked = materialize(instants.withColumns(in_block).drop(BLOCK))
+
+    # Only the last instants of a block are left to look further, among those at the seams.
     # Going back in time, a question posed a cooldown after an instant has just passed its answer.
-    events = instants.selectExpr(
-        *_INSTANT,
-        f"stack(2, -time_us, false, alerts, -time_us - {cooldown_us}, true, 0L)"
-        " AS (age, asks, alerts)",
-    )
-    passed = Series.balanced(events, _KEY, ["age", "asks"]).with_running(
-        soonest=(F.min, F.expr("IF(asks, NULL, time_us)")), remaining=(F.sum, F.col("alerts"))
+    age = -F.col("time_us")
+    questions = linked.where("successor IS NULL").withColumns(
+        {"age": age - cooldown_us, "asks": F.lit(True)}
     )
-    return passed.rows.groupBy(*_INSTANT).agg(
-        F.expr("max(IF(asks, soonest, NULL)) AS successor"), F.max("remaining").alias("remaining")
+    answers = linked.where("at_seam").withColumns({**sought, "age": age, "asks": F.lit(False)})
+    passed = Series.balanced(questions.unionByName(answers), _KEY, ["age", "asks"]).with_running(
+        **{name: (F.min, F.col(name)) for name in sought}
     )
+    mended = materialize(passed.rows.where("asks").drop("age", "asks"))
+    return linked.where("successor IS NOT NULL").unionByName(mended).drop("at_seam")
 
 
 def _chains(linked: DataFrame) -> DataFrame:
-    """The instants that successors lead to from each key's earliest, that one included."""
-    reached = linked.groupBy(*_KEY).agg(F.min("time_us").alias("time_us"))
-    jumps = linked.where("successor IS NOT NULL").selectExpr(*_INSTANT, "successor AS target")
+    """The instants that successors lead to from the start of each burst, that one included."""
+    in_burst = linked.where("successor IS DISTINCT FROM next_burst")
+    jumps = in_burst.selectExpr(*_INSTANT, "successor AS target")
+    moving = in_burst.where("opens").selectExpr(*_KEY, "time_us AS via")
+    reached = linked.select(*_INSTANT).limit(0)
     while True:
-        further = materialize(jumps.join(reached, _INSTANT).selectExpr(*_KEY, "target AS time_us"))
+        # One join doubles the jumps and takes them from the reached instants, which have no origin.
+        halves = jumps.toDF(*_KEY, "origin", "via").unionByName(moving, allowMissingColumns=True)
+        landed = materialize(halves.join(jumps.toDF(*_KEY, "via", "target"), [*_KEY, "via"]))
+        further = landed.where("origin IS NULL")
         if further.isEmpty():
-            return reached
-        reached = reached.union(further)
-        doubled = jumps.toDF(*_INSTANT, "via").join(
-            jumps.toDF(*_KEY, "via", "target"), [*_KEY, "via"]
-        )
-        jumps = materialize(doubled.select(*_INSTANT, "target"))
+            break
+        reached = reached.union(further.select(*_KEY, "target"))
+        jumps = landed.where("origin IS NOT NULL").select(*_KEY, "origin", "target")
+        # An instant without a jump of this length has no longer one either.
+        moving = further.selectExpr(*_KEY, "stack(2, via, target) AS via")
+    followers = linked.where("NOT opens").join(reached, _INSTANT, "left_semi")
+    return linked.where("opens").unionByName(followers).drop("opens", "next_burst")
 
 
 def start_cooldown(
@@ -95,32 +129,37 @@ def start_cooldown(
     """
     if cooldown_ms <= 0:
         raise ValueError(f"the cooldown must be positive, not {cooldown_ms}")
-    saved = CarriedTable(f"{run.checkpoint}/standings")
+    saved, cooldown_us = CarriedTable(f"{run.checkpoint}/standings"), 1000 * cooldown_ms
 
     def handle(batch: DataFrame, commit_id: str) -> None:
-        batch, active, quiet = batch.distinct(), None, None
+        fresh, active, quiet = batch.distinct(), None, None
         standings = saved.before(batch.sparkSession, commit_id, _STANDING)
         if standings is not None:
             # In this order, only copies of a key's last alert can fall into the next batch.
-            batch = batch.join(standings, list(POSITION), "left_anti")
+            fresh = fresh.join(standings, list(POSITION), "left_anti")
             keys = batch.select(*_KEY).distinct()
             active, quiet = (standings.join(keys, _KEY, how) for how in ("left_semi", "left_anti"))
-        instants = materialize(_instants(batch, active))
-        linked = materialize(_with_successors(instants, 1000 * cooldown_ms))
-        chain = materialize(linked.join(_chains(linked), _INSTANT).join(instants, _INSTANT))
+        events = _events(fresh, active)
+        linked = _with_successors(_instants(events, cooldown_us), cooldown_us)
+        chain = materialize(_chains(linked))
 
-        previous = chain.selectExpr(*_KEY, "successor AS time_us", "remaining AS remained")
-        notified = chain.where("NOT is_carried").join(previous, _INSTANT, "left").selectExpr(
-            "first.*",
+        previous = chain.selectExpr(*_KEY, "successor AS time_us", "before AS before_previous")
+        notified = chain.where("is_new").join(previous, _INSTANT, "left").selectExpr(
+            *POSITION,
             *_KEY,
             "timestamp_micros(time_us) AS record_ts",
-            "zeroifnull(remained - remaining - 1) AS suppressed_before",
+            "zeroifnull(before - before_previous - 1) AS suppressed_before",
         )
         notifications.publish(notified, commit_id)
 
-        newest = instants.dropna().groupBy(*_KEY).agg(F.max_by("last", "time_us").alias("newest"))
-        ends = chain.where("successor IS NULL").join(newest, _KEY).selectExpr(
-            *_KEY, "time_us AS notified_us", "remaining - 1 AS suppressed", "newest.*"
+        totals = events.rows.groupBy(*_KEY).agg(
+            F.sum("alerts").alias("alerts"), F.max(F.struct(*_ORDER)).alias("newest")
+        )
+        ends = chain.where("successor IS NULL").join(totals, _KEY).selectExpr(
+            *_KEY,
+            "time_us AS notified_us",
+            "alerts - before - 1 AS suppressed",
+            *(f"newest.{name}" for name in POSITION),
         )
         saved.save(with_carried(ends, quiet), commit_id)
 
